@@ -1,0 +1,58 @@
+"""Strict reading of one CSV line.
+
+Spark's CSV reader repairs stray quotes silently. A load must refuse such records instead, so
+these expressions judge and split lines that were read whole.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _literal(character: str) -> str:
+    return character if character.isalnum() else "\\" + character
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """One record per line. A field is free of separators and quotes, or wholly quoted."""
+
+    separator: str = ","
+    quote: str = '"'
+    encoding: str = "UTF-8"
+
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
+            raise ValueError("separator and quote must be two different single characters")
+        if "\n".encode(self.encoding) != b"\n":
+            raise ValueError(f"{self.encoding} does not end its lines with a single byte")
+
+    @property
+    def _field_pattern(self) -> str:
+        separator, quote = _literal(self.separator), _literal(self.quote)
+        quoted = rf"{quote}(?:[^{quote}\r\n]++|{quote}{quote})*+{quote}"
+        return rf"(?:{quoted}|[^{separator}{quote}\r\n]*+)"
+
+    def split(self, line: Column) -> Column:
+        """The fields of a line, still quoted, or null if the line breaks the syntax."""
+        field, separator = self._field_pattern, _literal(self.separator)
+        is_plain = ~(line.contains(self.quote) | line.contains("\r") | line.contains("\n"))
+        terminated = F.concat(line, F.lit(self.separator))
+        return F.when(is_plain, F.split(line, separator)).when(
+            line.rlike(rf"^{field}(?:{separator}{field})*+\z"),
+            F.regexp_extract_all(terminated, F.lit(f"({field}){separator}"), 1),
+        )
+
+    def value(self, field: Column) -> Column:
+        """The text of one field from :meth:`split`. An empty field, quoted or not, is null."""
+        inner = F.substring(field, 2, F.length(field) - 2)
+        unquoted = F.replace(inner, F.lit(self.quote * 2), F.lit(self.quote))
+        return (
+            F.when(field.isin("", self.quote * 2), None)
+            .when(field.startswith(self.quote), unquoted)
+            .otherwise(field)
+        )
+
+
+STANDARD_CSV = Dialect()

@@ -1,0 +1,139 @@
+"""Jobs that take a whole feed history at once, setting single records aside instead of failing."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
+from claimdock.functions.text import is_too_wide
+from claimdock.operators.extract import stamp_source, with_key
+from claimdock.operators.load import NEW, classify_by_value, foreign_rows, inserted_rows
+from claimdock.operators.stage import (
+    hold_reason,
+    is_valid,
+    quarantine_rows,
+    validate,
+    with_row_hash,
+)
+from claimdock.operators.versions import arrivals, conflicting_rows
+from claimdock.plans.layers import Layers
+from claimdock.plans.phases import write_changes
+from claimdock.runs import Run
+from claimdock.sources.scratch import materialize
+from claimdock.sources.table import Table
+
+CONFLICT = "differing rows in one delivery"
+KEY_TOO_WIDE = "natural key too wide"
+KEY_TAKEN = "natural key stored under another key"
+
+HISTORY_COLUMNS = "first_delivery date, last_delivery date, valid_versions bigint"
+ACTION_COLUMN = "action string"
+
+
+def set_aside_table(layers: Layers) -> Table:
+    """The rows that the last of these jobs could not load, each with its ``reason``."""
+    schema = layers.entity.schema_of(*layers.entity.columns).add("delivery", "date")
+    return Table(layers.location / "set_aside", schema.add("reason", "string"))
+
+
+def rebuild_warehouse(
+    feed: DataFrame, layers: Layers, run: Run, source_system: str = DEFAULT_SOURCE_SYSTEM
+) -> None:
+    """Replace warehouse and quarantine by what the feed's history leads to.
+
+    The warehouse gets each record's last valid version, and ``HISTORY_COLUMNS`` if it has them.
+    Records whose very last version is invalid are quarantined, and conflicting rows set aside.
+    """
+    entity = layers.entity
+    with layers.exclusive():
+        arrived = materialize(arrivals(feed, entity))
+        outcomes = materialize(_outcomes(arrived, entity))
+        last_valid = _as_batch(outcomes, "last_valid", entity, run, source_system)
+        last_invalid = _as_batch(outcomes, "still_invalid", entity, run, source_system)
+        conflicts = conflicting_rows(feed, arrived, entity).withColumn("reason", F.lit(CONFLICT))
+        set_aside_table(layers).replace(conflicts)
+        layers.hold.replace(quarantine_rows(validate(last_invalid, entity), entity, run.now))
+        layers.dw.replace(inserted_rows(last_valid, entity, run, after=0))
+
+
+def merge_by_value(
+    feed: DataFrame, layers: Layers, run: Run, source_system: str = DEFAULT_SOURCE_SYSTEM
+) -> None:
+    """Upsert each record's last valid version, comparing values instead of fingerprints.
+
+    So missing, stale and ambiguous fingerprints hide no change. A record that would break a
+    constraint is set aside and the others load. Written rows say in ``ACTION_COLUMN``, if the
+    warehouse has it, whether they were ``inserted`` or ``updated``.
+    """
+    entity = layers.entity
+    with layers.exclusive():
+        warehouse = layers.dw.read()
+        arrived = materialize(arrivals(feed, entity))
+        incoming = _as_batch(_outcomes(arrived, entity), "last_valid", entity, run, source_system)
+        judged = _with_refusal(incoming, warehouse, entity, source_system)
+        classified = materialize(classify_by_value(judged, warehouse, entity))
+
+        invalid = arrived.filter(~F.col("conflicting") & ~is_valid(entity))
+        aside = set_aside_table(layers)
+        conflicts, missing, refused = (
+            rows.select(*aside.schema.names)
+            for rows in (
+                conflicting_rows(feed, arrived, entity).withColumn("reason", F.lit(CONFLICT)),
+                invalid.withColumn("reason", hold_reason(entity)),
+                classified.filter(F.isnotnull("reason")),
+            )
+        )
+        aside.replace(conflicts.union(missing).union(refused))
+
+        action = F.when(F.col("data_change_code") == NEW, "inserted").otherwise("updated")
+        accepted = classified.filter(F.isnull("reason")).withColumn("action", action)
+        write_changes(layers.dw, accepted, entity, run)
+
+
+def _outcomes(arrived: DataFrame, entity: Entity) -> DataFrame:
+    """Per record: its ``last_valid`` version, any later one that is ``still_invalid``, and the
+    span and number of its valid versions."""
+    values = [name for name in entity.columns if name not in entity.natural_key]
+    version, valid = F.struct("delivery", *values), is_valid(entity)
+
+    def if_valid(value: Column) -> Column:
+        return F.when(valid, value)
+
+    repaired = F.col("last_delivery") > F.col("last_invalid.delivery")
+    return (
+        arrived.filter("NOT conflicting")
+        .groupBy(*entity.natural_key)
+        .agg(
+            F.max(if_valid(version)).alias("last_valid"),
+            F.max(F.when(~valid, version)).alias("last_invalid"),
+            F.min(if_valid(F.col("delivery"))).alias("first_delivery"),
+            F.max(if_valid(F.col("delivery"))).alias("last_delivery"),
+            F.count_if(valid).alias("valid_versions"),
+        )
+        .withColumn("still_invalid", F.when(repaired, None).otherwise(F.col("last_invalid")))
+        .drop("last_invalid")
+    )
+
+
+def _as_batch(
+    outcomes: DataFrame, version: str, entity: Entity, run: Run, source_system: str
+) -> DataFrame:
+    """One of the versions in :func:`_outcomes` as keyed and fingerprinted rows."""
+    rows = outcomes.filter(F.isnotnull(version)).select("*", f"{version}.*")
+    stamped = stamp_source(rows.drop("last_valid", "still_invalid"), source_system, run.now)
+    return with_row_hash(with_key(stamped, entity), entity)
+
+
+def _with_refusal(
+    incoming: DataFrame, warehouse: DataFrame, entity: Entity, source_system: str
+) -> DataFrame:
+    """Add the ``reason`` for which the warehouse cannot take a row, or null."""
+    key = list(entity.natural_key)
+    reason = F.when(is_too_wide(map(entity.field, key)), KEY_TOO_WIDE)
+    if not entity.unique_across_sources:
+        return incoming.withColumn("reason", reason)
+    taken = foreign_rows(warehouse, entity, source_system).select(*key).distinct()
+    return (
+        incoming.join(taken.withColumn("_taken", F.lit(True)), key, "left")
+        .withColumn("reason", reason.when(F.col("_taken"), KEY_TAKEN))
+        .drop("_taken")
+    )

@@ -1,0 +1,49 @@
+"""Lock files, by which runs take turns on the tables they share."""
+
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+
+from py4j.protocol import Py4JJavaError
+
+from claimdock.sources.location import Location
+
+_FIRST_PAUSE_SEC = 0.02
+_LONGEST_PAUSE_SEC = 10.0
+
+# Cluster file systems create a file exclusively in one step. The local one checks first and
+# creates afterwards, so threads of one application must not try at the same moment.
+_creating = threading.Lock()
+
+
+@contextmanager
+def exclusive(folder: Location, lease: timedelta) -> Iterator[None]:
+    """Hold the folder's lock, waiting for as long as another run has it.
+
+    A lock older than ``lease`` was left by an application that died. It is not removed; everyone
+    moves on to the next lock name.
+    """
+    generation, pause = 0, _FIRST_PAUSE_SEC
+    while not _acquire(lock := folder / f"_lock-{generation}"):
+        if lock.age() > lease.total_seconds():
+            generation += 1
+        else:
+            time.sleep(pause)
+            pause = min(pause * 1.05, _LONGEST_PAUSE_SEC)
+    try:
+        yield
+    finally:
+        lock.discard()
+
+
+def _acquire(lock: Location) -> bool:
+    with _creating:
+        try:
+            lock.write_line(lock.spark.sparkContext.applicationId)
+        except Py4JJavaError as error:
+            if "Already" not in error.java_exception.getClass().getSimpleName():
+                raise
+            return False
+    return True
