@@ -3,10 +3,9 @@
 from claimdock.entities import AMOUNT, CLAIM, DATE, ENTITIES, TEXT, Entity, Field
 from claimdock.errors import LandingError, LoadError, UniqueKeyError
 from claimdock.functions.csv import Dialect
-from claimdock.plans.group_load import GroupLoader, targets_under
 from claimdock.plans.layers import Layers
 from claimdock.plans.phases import load_file
-from claimdock.plans.run_log import RunLog
+from claimdock.plans.warehouse import Warehouse
 from claimdock.runs import Run
 from claimdock.sources.inbox import Inbox
 from claimdock.sources.location import Location
@@ -20,15 +19,13 @@ __all__ = [
     "Dialect",
     "Entity",
     "Field",
-    "GroupLoader",
     "Inbox",
     "LandingError",
     "Layers",
     "LoadError",
     "Location",
     "Run",
-    "RunLog",
     "UniqueKeyError",
+    "Warehouse",
     "load_file",
-    "targets_under",
 ]

@@ -1,7 +1,7 @@
 """Tolerant conversion of landed text: what cannot be read becomes null and never fails a job.
 
-Spark's own casts accept too much (``2024-01``, ``2024-01-05 junk``, ``1e3``) and report the rest
-by exception, which is slow. So a pattern admits the text first and only then is it cast.
+Spark's own casts accept too much (``2024-01``, ``2024-01-05 junk``, ``1e3``), so a pattern admits
+the text first and only then is it cast.
 """
 
 from collections.abc import Sequence
@@ -15,21 +15,21 @@ _YEAR = r"((?!0000)\d{4})"
 _TIME_OF_DAY = r"[ T](?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 _DASHED = rf"^ *+{_YEAR}-\d\d?-\d\d?(?:{_TIME_OF_DAY})? *+\z"
 
-# The other date forms, each with the rewrite that turns it into the dashed one.
-_DATE_REWRITES = {
-    rf"^ *+(\d\d?)/(\d\d?)/{_YEAR} *+\z": "$3-$1-$2",
-    rf"^ *+{_YEAR}(\d\d)(\d\d) *+\z": "$1-$2-$3",
-    rf"^ *+{_YEAR}/(\d\d?)/(\d\d?) *+\z": "$1-$2-$3",
-}
+# The other forms are rewritten to the dashed one in a single pass. Groups of the forms that did not
+# match are empty, and text that matches none becomes "--".
+_MONTH_FIRST = rf"(\d\d?)/(\d\d?)/{_YEAR}"
+_COMPACT = rf"{_YEAR}(\d\d)(\d\d)"
+_SLASHED = rf"{_YEAR}/(\d\d?)/(\d\d?)"
+_OTHER_TEXT = rf"(?s)^(?: *+(?:{_MONTH_FIRST}|{_COMPACT}|{_SLASHED}) *+\z|.*)"
+_AS_DASHED = "$3$4$7-$1$5$8-$2$6$9"
 
 _PLAIN_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
 
 
 def to_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-M-d`` (with an optional time), ``M/d/yyyy``, ``yyyyMMdd`` or ``yyyy/M/d``."""
-    dashed = F.when(text.rlike(_DASHED), text)
-    for pattern, rewrite in _DATE_REWRITES.items():
-        dashed = dashed.when(text.rlike(pattern), F.regexp_replace(text, pattern, rewrite))
+    rewritten = F.regexp_replace(text, _OTHER_TEXT, _AS_DASHED)
+    dashed = F.when(text.rlike(_DASHED), text).otherwise(rewritten)
     extras = [F.try_to_date(F.trim(text), pattern) for pattern in extra_formats]
     return F.coalesce(dashed.try_cast(DATE), *extras)
 

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.operators.skew import lookup_join
-from claimdock.sources.scratch import materialize
+from claimdock.operators.skew import Lookup
 
 REVIEW_SCORE = 5.0
 
@@ -44,7 +43,7 @@ class AnomalyModel:
     """
 
     overall: dict[str, list[float]]
-    providers: DataFrame
+    providers: Lookup
 
     @classmethod
     def fit(cls, claims: DataFrame) -> AnomalyModel:
@@ -59,7 +58,7 @@ class AnomalyModel:
             F.count("*").alias("_rows"), F.struct(*profiles).alias("_profile")
         )
         deciles = {name: found or [0.0] * 3 for name, found in overall.head().asDict().items()}
-        return cls(deciles, materialize(providers))
+        return cls(deciles, Lookup(providers, ["provider_id"], demand="_rows"))
 
     def score(self, claims: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
         """Add ``anomaly_score``, the ``top_measure`` behind it and whether it ``needs_review``.
@@ -73,7 +72,7 @@ class AnomalyModel:
         ]
         score = F.col("_top.score")
         return (
-            lookup_join(claims, self.providers, ["provider_id"], demand="_rows", how="left")
+            self.providers.join(claims, "left")
             .withColumn("_top", F.greatest(*distances))
             .select(
                 *claims.columns,

@@ -7,16 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.operators.skew import lookup_join
-from claimdock.sources.scratch import materialize
+from claimdock.operators.skew import Lookup
 
 
 @dataclass(frozen=True)
 class KeyEffects:
-    """An additive ``effect`` for each value of ``key``, kept as a table of any size."""
+    """An additive effect for each value of a key column.
 
-    key: str
-    effects: DataFrame
+    Attributes:
+        sums: Each key's summed residual and weight, as a table of any size.
+        prior_weight: The weight of the belief that a key has no effect; None if none has any.
+    """
+
+    sums: Lookup
+    prior_weight: float | None
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, residual: Column, weight: Column) -> KeyEffects:
@@ -32,26 +36,26 @@ class KeyEffects:
             residual: Observed minus predicted value.
             weight: 1 for a linear model, and ``p * (1 - p)`` for a logistic one.
         """
-        sums = materialize(
-            rows.groupBy(key).agg(
-                F.count("*").alias("rows"),
-                F.sum(residual).alias("residual"),
-                F.sum(weight).cast("double").alias("weight"),
-                F.sum(residual * residual / weight).alias("squares"),
-            )
+        per_key = rows.groupBy(key).agg(
+            F.count("*").alias("_rows"),
+            F.sum(residual).alias("_residual"),
+            F.sum(weight).alias("_weight"),
+            F.sum(residual * residual / weight).alias("_squares"),
         )
-        explained = F.sum(F.col("residual") ** 2 / F.col("weight"))
-        noise = F.try_divide(F.sum("squares") - explained, F.sum("rows") - F.count("*"))
+        sums = Lookup(per_key, [key], demand="_rows")
+        explained = F.sum(F.col("_residual") ** 2 / F.col("_weight"))
+        noise = F.try_divide(F.sum("_squares") - explained, F.sum("_rows") - F.count("*"))
         spread = F.try_divide(
             explained - (F.count("*") - 1) * noise,
-            F.sum("weight") - F.sum(F.col("weight") ** 2) / F.sum("weight"),
+            F.sum("_weight") - F.sum(F.col("_weight") ** 2) / F.sum("_weight"),
         )
-        (prior_weight,) = sums.agg(F.when(spread > 0, F.greatest(noise, F.lit(0)) / spread)).head()
-        effect = F.col("residual") / (F.col("weight") + F.lit(prior_weight).cast("double"))
-        return cls(key, sums.select(key, F.col("rows").alias("_rows"), effect.alias("_effect")))
+        prior_weight = F.when((F.count("*") > 1) & (spread > 0), F.abs(noise) / spread)
+        return cls(sums, sums.values.agg(prior_weight).head()[0])
 
     def add_to(self, rows: DataFrame, column: str) -> DataFrame:
         """Add each row's effect to one of its columns. A key that was never seen has none."""
-        joined = lookup_join(rows, self.effects, [self.key], demand="_rows", how="left")
-        adjusted = joined.withColumn(column, F.col(column) + F.zeroifnull("_effect"))
+        if self.prior_weight is None:
+            return rows
+        effect = F.zeroifnull(F.col("_residual") / (F.col("_weight") + self.prior_weight))
+        adjusted = self.sums.join(rows, "left").withColumn(column, F.col(column) + effect)
         return adjusted.select(*rows.columns)

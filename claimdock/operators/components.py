@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimdock.operators.skew import lookup_join
+from claimdock.operators.skew import Lookup
 from claimdock.sources.scratch import materialize
 
 BATCHES_PER_SLICE = 100
@@ -30,23 +30,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         stars = materialize(_local_stars(edges, step))
         seen = Observation()
-        parents = materialize(
-            stars.groupBy("node")
-            .agg(
-                F.min_by("root", _priority("root", step)).alias("component"),
-                F.count("*").alias("slices"),
-                F.sum("followers").alias("followers"),
-            )
-            .observe(seen, F.count_if(F.col("slices") > 1).alias("shared_nodes"))
+        choices = stars.groupBy("node").agg(
+            F.min_by("root", _priority("root", step)).alias("component"),
+            F.count("*").alias("slices"),
+            F.sum("followers").alias("followers"),
         )
-        merges.append(parents.select("node", "component"))
+        shared_nodes = F.count_if(F.col("slices") > 1).alias("shared_nodes")
+        parents = Lookup(choices.observe(seen, shared_nodes), ["node"], demand="followers")
+        merges.append(parents.values.select("node", "component"))
         if not seen.get["shared_nodes"]:
             break
         edges = _contracted(stars, parents)
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = materialize(_followed(earlier, labels))
+        labels = _followed(earlier, labels)
     return labels
 
 
@@ -92,19 +90,17 @@ def _local_stars(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _contracted(stars: DataFrame, parents: DataFrame) -> DataFrame:
+def _contracted(stars: DataFrame, parents: Lookup) -> DataFrame:
     """The edges that remain once both ends of each star edge are merged into their parents."""
-    of_node = parents.select("node", F.col("component").alias("left"))
-    of_root = parents.select(
-        F.col("node").alias("root"), F.col("component").alias("right"), "followers"
-    )
-    spokes = lookup_join(stars.select("node", "root"), of_root, ["root"], demand="followers")
-    return spokes.join(of_node, "node").filter(F.col("left") != F.col("right"))
+    from_parents = stars.select("node", "root").join(parents.values, "node")
+    at_roots = from_parents.select(F.col("component").alias("left"), F.col("root").alias("node"))
+    merged = parents.join(at_roots).withColumnRenamed("component", "right")
+    return merged.filter(F.col("left") != F.col("right"))
 
 
 def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each component of an earlier step by the one that later steps merged it into."""
     sizes = earlier.groupBy("component").agg(F.count("*").alias("size"))
     merged = sizes.join(later.toDF("component", "final"), "component")
-    joined = lookup_join(earlier, merged, ["component"], demand="size", how="left")
+    joined = Lookup(merged, ["component"], demand="size").join(earlier, "left")
     return joined.select("node", F.coalesce("final", "component").alias("component"))

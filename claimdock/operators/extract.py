@@ -10,6 +10,7 @@ from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity, Field
 from claimdock.functions.casts import converted
 from claimdock.functions.hashing import alternate_key, key_text
 from claimdock.functions.values import any_null, moment
+from claimdock.operators.skew import Lookup
 
 
 def drop_null_keys(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -48,14 +49,18 @@ def with_key(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def merge_repeats(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key, marked ``conflicting`` if the key's rows differ in any of the values.
+    """One row per key, with its number of ``records`` and whether they are ``conflicting``.
 
     Rows agree exactly when the least equals the greatest. So one aggregate both merges repeats
     and checks the key, and each task passes on at most two rows of a key however many it has.
     """
     content = F.struct(*values)
-    bounds = rows.groupBy(*key).agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
-    return bounds.select(*key, "least.*", F.expr("least != greatest").alias("conflicting"))
+    bounds = rows.groupBy(*key).agg(
+        F.min(content).alias("least"),
+        (F.min(content) != F.max(content)).alias("conflicting"),
+        F.count("*").alias("records"),
+    )
+    return bounds.select(*key, "least.*", "conflicting", "records")
 
 
 def extract_batch(
@@ -72,7 +77,7 @@ def extract_batch(
     typed = typed_rows(landed, entity).withColumn("_key", key_text(entity, F.lit(source_system)))
     merged = merge_repeats(typed, ["_key", *within], entity.columns)
     keyed = with_key(stamp_source(merged, source_system, now), entity)
-    return keyed.select(*within, *entity.raw_schema.names, "conflicting")
+    return keyed.select(*within, *entity.raw_schema.names, "conflicting", "records")
 
 
 def distinct_rows(landed: DataFrame, entity: Entity, within: Sequence[str] = ()) -> DataFrame:
@@ -90,9 +95,9 @@ def expand_conflicts(
 ) -> DataFrame:
     """Replace each conflicting row of :func:`extract_batch` by all the rows that it stands for."""
     key = key_text(entity, F.lit(source_system)).alias("_key")
-    conflicts = batch.filter("conflicting").select(key, *within)
-    involved = landed.select("*", key).join(conflicts, ["_key", *within], "left_semi")
+    conflicts = batch.filter("conflicting").select(key, *within, "records")
+    involved = Lookup(conflicts, ["_key", *within], "records").join(landed.select("*", key))
     variants = stamp_source(distinct_rows(involved, entity, within), source_system, now)
     flagged = with_key(variants, entity).withColumn("conflicting", F.lit(True))
     columns = [*within, *entity.raw_schema.names, "conflicting"]
-    return batch.filter("NOT conflicting").unionByName(flagged).select(*columns)
+    return batch.filter("NOT conflicting").select(*columns).union(flagged.select(*columns))

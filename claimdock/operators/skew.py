@@ -2,27 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimdock.sources.scratch import materialize
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], demand: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join to ``lookup``, which has one row per key, without a hot task.
+class Lookup:
+    """Stored values, one row per key, that rows of any skew can be joined to.
 
-    ``demand`` names the column of ``lookup`` that tells about how many rows have the key. The
-    busiest keys, at most ``MAX_HOT_KEYS``, are broadcast, so their rows are never shuffled. All
-    other keys take an ordinary join. Adaptive execution alone would not do: it cannot split a
-    join whose other side is an aggregate on the same key.
+    The busiest keys, at most ``MAX_HOT_KEYS``, are broadcast, so their rows are never shuffled.
+    All other keys take an ordinary join, which Spark plans knowing the stored size.
 
-    Both inputs are read twice and must be deterministic.
+    Args:
+        values: One row per key, typically an aggregate of the rows that will be joined.
+        key: The columns to join on.
+        demand: The column of ``values`` that tells about how many rows have the key.
     """
-    key = list(key)
-    busiest = lookup.filter(F.col(demand) >= HOT_KEY_ROWS).orderBy(F.desc(demand), *key)
-    hot = F.broadcast(busiest.limit(MAX_HOT_KEYS))
-    others = rows.join(hot, key, "left_anti").join(lookup, key, how)
-    return others.unionByName(rows.join(hot, key))
+
+    def __init__(self, values: DataFrame, key: Sequence[str], demand: str) -> None:
+        is_hot, seen = F.col(demand) >= HOT_KEY_ROWS, Observation()
+        self.key = list(key)
+        self.values = materialize(values.observe(seen, F.count_if(is_hot).alias("hot_keys")))
+        self._hot = None
+        if seen.get["hot_keys"]:
+            busiest = self.values.filter(is_hot).orderBy(F.desc(demand), *self.key)
+            self._hot = F.broadcast(materialize(busiest.limit(MAX_HOT_KEYS)))
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An ``inner`` or ``left`` join of the rows, which are read twice if any key is hot."""
+        if self._hot is None:
+            return rows.join(self.values, self.key, how)
+        others = rows.join(self._hot, self.key, "left_anti").join(self.values, self.key, how)
+        return others.unionByName(rows.join(self._hot, self.key))

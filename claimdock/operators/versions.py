@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from claimdock.entities import Entity
 from claimdock.functions.values import delivery_day
 from claimdock.operators.extract import distinct_rows, merge_repeats, typed_rows
+from claimdock.operators.skew import Lookup
 from claimdock.operators.stage import is_valid
 
 
@@ -27,9 +28,9 @@ def valid_versions(feed: DataFrame, entity: Entity) -> DataFrame:
 
 def conflicting_rows(feed: DataFrame, arrived: DataFrame, entity: Entity) -> DataFrame:
     """Every distinct typed row behind the conflicting ones among :func:`arrivals`."""
-    involved = feed.select(delivery_day(), *entity.columns).join(
-        arrived.filter("conflicting"), ["delivery", *entity.natural_key], "left_semi"
-    )
+    key = ["delivery", *entity.natural_key]
+    conflicts = Lookup(arrived.filter("conflicting").select(*key, "records"), key, "records")
+    involved = conflicts.join(feed.select(delivery_day(), *entity.columns))
     return distinct_rows(involved, entity, within=["delivery"])
 
 

@@ -1,12 +1,12 @@
 """Jobs that take a whole feed history at once, setting single records aside instead of failing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
 from claimdock.functions.text import is_too_wide
 from claimdock.operators.extract import stamp_source, with_key
-from claimdock.operators.load import NEW, classify_by_value, foreign_rows, inserted_rows
+from claimdock.operators.load import NEW, UNCHANGED, classify_by_value, foreign_rows, inserted_rows
 from claimdock.operators.stage import (
     hold_reason,
     is_valid,
@@ -44,15 +44,12 @@ def rebuild_warehouse(
     Records whose very last version is invalid are quarantined, and conflicting rows set aside.
     """
     entity = layers.entity
+    history = _history(feed, entity, run, source_system)
+    last, last_valid = history.filter("is_last"), history.filter("delivery = last_delivery")
     with layers.exclusive():
-        arrived = materialize(arrivals(feed, entity))
-        outcomes = materialize(_outcomes(arrived, entity))
-        last_valid = _as_batch(outcomes, "last_valid", entity, run, source_system)
-        last_invalid = _as_batch(outcomes, "still_invalid", entity, run, source_system)
-        conflicts = conflicting_rows(feed, arrived, entity).withColumn("reason", F.lit(CONFLICT))
-        set_aside_table(layers).replace(conflicts)
-        layers.hold.replace(quarantine_rows(validate(last_invalid, entity), entity, run.now))
-        layers.dw.replace(inserted_rows(last_valid, entity, run, after=0))
+        set_aside_table(layers).replace(_conflicts(feed, history, entity))
+        layers.hold.replace(quarantine_rows(validate(last, entity), entity, run.now))
+        layers.dw.replace(inserted_rows(with_row_hash(last_valid, entity), entity, run, after=0))
 
 
 def merge_by_value(
@@ -64,63 +61,44 @@ def merge_by_value(
     constraint is set aside and the others load. Written rows say in ``ACTION_COLUMN``, if the
     warehouse has it, whether they were ``inserted`` or ``updated``.
     """
-    entity = layers.entity
+    entity, code, is_refused = layers.entity, F.col("data_change_code"), F.isnotnull("reason")
+    history = _history(feed, entity, run, source_system)
+    invalid = history.filter(~F.col("conflicting") & ~is_valid(entity))
     with layers.exclusive():
         warehouse = layers.dw.read()
-        arrived = materialize(arrivals(feed, entity))
-        incoming = _as_batch(_outcomes(arrived, entity), "last_valid", entity, run, source_system)
+        incoming = history.filter("delivery = last_delivery")
         judged = _with_refusal(incoming, warehouse, entity, source_system)
-        classified = materialize(classify_by_value(judged, warehouse, entity))
-
-        invalid = arrived.filter(~F.col("conflicting") & ~is_valid(entity))
-        aside = set_aside_table(layers)
-        conflicts, missing, refused = (
-            rows.select(*aside.schema.names)
-            for rows in (
-                conflicting_rows(feed, arrived, entity).withColumn("reason", F.lit(CONFLICT)),
-                invalid.withColumn("reason", hold_reason(entity)),
-                classified.filter(F.isnotnull("reason")),
-            )
+        classified = classify_by_value(judged, warehouse, entity)
+        outcomes = materialize(classified.filter(is_refused | (code != UNCHANGED)))
+        set_aside_table(layers).replace(
+            outcomes.filter(is_refused)
+            .unionByName(invalid.withColumn("reason", hold_reason(entity)), allowMissingColumns=True)
+            .unionByName(_conflicts(feed, history, entity), allowMissingColumns=True)
         )
-        aside.replace(conflicts.union(missing).union(refused))
-
-        action = F.when(F.col("data_change_code") == NEW, "inserted").otherwise("updated")
-        accepted = classified.filter(F.isnull("reason")).withColumn("action", action)
+        action = F.when(code == NEW, "inserted").otherwise("updated")
+        accepted = with_row_hash(outcomes.filter(~is_refused), entity).withColumn("action", action)
         write_changes(layers.dw, accepted, entity, run)
 
 
-def _outcomes(arrived: DataFrame, entity: Entity) -> DataFrame:
-    """Per record: its ``last_valid`` version, any later one that is ``still_invalid``, and the
-    span and number of its valid versions."""
-    values = [name for name in entity.columns if name not in entity.natural_key]
-    version, valid = F.struct("delivery", *values), is_valid(entity)
-
-    def if_valid(value: Column) -> Column:
-        return F.when(valid, value)
-
-    repaired = F.col("last_delivery") > F.col("last_invalid.delivery")
-    return (
-        arrived.filter("NOT conflicting")
-        .groupBy(*entity.natural_key)
-        .agg(
-            F.max(if_valid(version)).alias("last_valid"),
-            F.max(F.when(~valid, version)).alias("last_invalid"),
-            F.min(if_valid(F.col("delivery"))).alias("first_delivery"),
-            F.max(if_valid(F.col("delivery"))).alias("last_delivery"),
-            F.count_if(valid).alias("valid_versions"),
-        )
-        .withColumn("still_invalid", F.when(repaired, None).otherwise(F.col("last_invalid")))
-        .drop("last_invalid")
+def _history(feed: DataFrame, entity: Entity, run: Run, source_system: str) -> DataFrame:
+    """The keyed arrivals, each with its record's ``HISTORY_COLUMNS`` and whether it ``is_last``
+    of the record's versions."""
+    record = Window.partitionBy(*entity.natural_key)
+    version_day = F.when(~F.col("conflicting"), F.col("delivery"))
+    valid_day = F.when(is_valid(entity), version_day)
+    history = arrivals(feed, entity).withColumns(
+        {
+            "first_delivery": F.min(valid_day).over(record),
+            "last_delivery": F.max(valid_day).over(record),
+            "valid_versions": F.count(valid_day).over(record),
+            "is_last": F.col("delivery") == F.max(version_day).over(record),
+        }
     )
+    return with_key(stamp_source(materialize(history), source_system, run.now), entity)
 
 
-def _as_batch(
-    outcomes: DataFrame, version: str, entity: Entity, run: Run, source_system: str
-) -> DataFrame:
-    """One of the versions in :func:`_outcomes` as keyed and fingerprinted rows."""
-    rows = outcomes.filter(F.isnotnull(version)).select("*", f"{version}.*")
-    stamped = stamp_source(rows.drop("last_valid", "still_invalid"), source_system, run.now)
-    return with_row_hash(with_key(stamped, entity), entity)
+def _conflicts(feed: DataFrame, history: DataFrame, entity: Entity) -> DataFrame:
+    return conflicting_rows(feed, history, entity).withColumn("reason", F.lit(CONFLICT))
 
 
 def _with_refusal(
@@ -131,7 +109,7 @@ def _with_refusal(
     reason = F.when(is_too_wide(map(entity.field, key)), KEY_TOO_WIDE)
     if not entity.unique_across_sources:
         return incoming.withColumn("reason", reason)
-    taken = foreign_rows(warehouse, entity, source_system).select(*key).distinct()
+    taken = materialize(foreign_rows(warehouse, entity, source_system).select(*key).distinct())
     return (
         incoming.join(taken.withColumn("_taken", F.lit(True)), key, "left")
         .withColumn("reason", reason.when(F.col("_taken"), KEY_TAKEN))

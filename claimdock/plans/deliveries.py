@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 
 from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
-from claimdock.errors import LandingError, UniqueKeyError
+from claimdock.errors import LandingError
 from claimdock.functions.text import is_too_wide
 from claimdock.functions.values import delivery_day
 from claimdock.operators.extract import expand_conflicts, extract_batch
 from claimdock.plans.layers import Layers
-from claimdock.plans.phases import Counts, LoadResult, conflict_message, load, run_phases, stage
+from claimdock.plans.phases import (
+    Counts,
+    LoadResult,
+    conflict_measures,
+    load,
+    refuse_conflicts,
+    run_phases,
+    stage,
+)
 from claimdock.plans.run_log import RunLog
 from claimdock.runs import Run, utc_now
 from claimdock.sources.location import Location
@@ -50,8 +58,7 @@ class Delivery:
 
     def store_as(self, raw: Table) -> Counts:
         """Make the rows the content of a raw layer, unless differing ones share a key."""
-        if self.conflicts:
-            raise UniqueKeyError(conflict_message(self.conflicts, self.example))
+        refuse_conflicts(self.conflicts, self.example)
         if self.extracted:
             raw.adopt(self.folder)
         else:
@@ -70,46 +77,47 @@ class Delivery:
         )
 
 
-@dataclass(frozen=True)
 class Backlog:
-    """The deliveries of a feed, oldest first, and every distinct raw row of each."""
-
-    deliveries: list[Delivery]
-    distinct_rows: DataFrame
-
-
-def extract_deliveries(
-    feed: DataFrame,
-    entity: Entity,
-    folder: Location,
-    now: datetime,
-    source_system: str = DEFAULT_SOURCE_SYSTEM,
-) -> Backlog:
-    """Extract every delivery of a feed into a new working folder, and measure what could fail."""
-    dated = feed.select("*", delivery_day())
-    batches = extract_batch(dated, entity, now, source_system, within=["delivery"])
-
-    def read_back() -> DataFrame:
-        return feed.sparkSession.read.schema(batches.schema).parquet(folder.pattern)
-
-    def measure_widths() -> list[Row]:
-        too_wide = F.count_if(is_too_wide(entity.landed_fields))
-        return dated.groupBy("delivery").agg(F.count("*"), too_wide).collect()
-
-    def extract_and_measure_keys() -> list[Row]:
-        batches.write.partitionBy("delivery").parquet(folder.path)
-        example = F.min(F.when(F.col("conflicting"), F.concat_ws(", ", *entity.natural_key)))
-        by_day = read_back().groupBy("delivery")
-        return by_day.agg(F.count("*"), F.count_if("conflicting"), example).collect()
-
-    widths, keys = concurrently(feed.sparkSession, [measure_widths, extract_and_measure_keys])
-    keys_by_day = {day: findings for day, *findings in keys}
-    deliveries = [
-        Delivery(day, folder / f"delivery={day}", landed, too_wide, *keys_by_day.get(day, ()))
-        for day, landed, too_wide in sorted(widths)
-    ]
-    rows = expand_conflicts(read_back(), dated, entity, now, source_system, within=["delivery"])
-    return Backlog(deliveries, rows)
+    """A feed's deliveries, which are extracted together into one new working folder."""
+
+    def __init__(
+        self,
+        feed: DataFrame,
+        entity: Entity,
+        folder: Location,
+        now: datetime,
+        source_system: str = DEFAULT_SOURCE_SYSTEM,
+    ) -> None:
+        self._landed = feed.select("*", delivery_day())
+        self._entity = entity
+        self._folder = folder
+        self._how = {"now": now, "source_system": source_system, "within": ["delivery"]}
+        self._batches = extract_batch(self._landed, entity, **self._how)
+
+    def extract(self) -> list[Delivery]:
+        """Extract and check all deliveries, and return them oldest first."""
+        widths, keys = concurrently(self._folder.spark, [self._check_widths, self._check_keys])
+        keys_by_day = {day: findings for day, *findings in keys}
+        return [
+            Delivery(day, self._folder / f"delivery={day}", *findings, *keys_by_day.get(day, ()))
+            for day, *findings in sorted(widths)
+        ]
+
+    def distinct_rows(self) -> DataFrame:
+        """After :meth:`extract`, every distinct raw row by delivery, conflicting ones included."""
+        return expand_conflicts(self._extracted(), self._landed, self._entity, **self._how)
+
+    def _extracted(self) -> DataFrame:
+        return self._folder.spark.read.schema(self._batches.schema).parquet(self._folder.pattern)
+
+    def _check_widths(self) -> list[Row]:
+        too_wide = F.count_if(is_too_wide(self._entity.landed_fields))
+        return self._landed.groupBy("delivery").agg(F.count("*"), too_wide).collect()
+
+    def _check_keys(self) -> list[Row]:
+        self._batches.write.partitionBy("delivery").parquet(self._folder.path)
+        conflicts = conflict_measures(self._entity).values()
+        return self._extracted().groupBy("delivery").agg(F.count("*"), *conflicts).collect()
 
 
 def catch_up(
@@ -133,14 +141,11 @@ def catch_up(
     results = {}
     with layers.exclusive():
         folder = layers.raw.location.new_child("backlog")
-        backlog = extract_deliveries(feed, layers.entity, folder, utc_now(), source_system)
-        for delivery in backlog.deliveries:
+        for delivery in Backlog(feed, layers.entity, folder, utc_now(), source_system).extract():
             with log.audited(JOB_NAME) as record:
                 run = Run(record.run_id, time_of(delivery.day)) if time_of else record.run
-                result = results[delivery.day] = delivery.load_into(layers, run)
-                record.rows_processed = result.counts.get("extracted")
-                if result.failed_phase:
-                    record.fail(f"{layers.entity.name} {result.failed_phase}", result.error)
+                results[delivery.day] = delivery.load_into(layers, run)
+                record.add(layers.entity.name, results[delivery.day])
             if after_each:
                 after_each(delivery.day)
     return results

@@ -17,18 +17,10 @@ from claimdock.plans.phases import LoadResult, load_file
 from claimdock.plans.run_log import RunLog, RunRecord
 from claimdock.runs import Run
 from claimdock.sources.inbox import Inbox
-from claimdock.sources.location import Location
 
 JOB_NAME = "group_load"
 
-Targets = Callable[[Row, Entity], Layers]
-
-
-def targets_under(root: Location) -> Targets:
-    """Store each configured target in ``<root>/<target schema>/<target table>``."""
-    return lambda entry, entity: Layers.of_target(
-        root, entry.target_schema_name, entry.target_table_name, entity
-    )
+Targets = Callable[[Entity, str, str], Layers]
 
 
 @dataclass(frozen=True)
@@ -47,7 +39,7 @@ class GroupLoader:
         groups: One row per group, as in ``table_group``.
         entries: One row per entity of a group, as in ``source_table_load``.
         inbox: Where the configured files arrive.
-        targets: Gives the layers that an entry loads into.
+        targets: Gives the layers for an entity, a target schema and a target table.
         log: The audit log, which also hands out run ids.
         entities: The known layouts by name.
         source_system: The provenance that loaded rows get.
@@ -76,9 +68,7 @@ class GroupLoader:
             for entry in sorted(entries, key=lambda row: row.load_position):
                 result = self._load(entry, record.run)
                 loads.append((entry, result))
-                if result.failed_phase:
-                    record.fail(f"{entry.source_table_name} {result.failed_phase}", result.error)
-            record.rows_processed = sum(result.counts.get("extracted", 0) for _, result in loads)
+                record.add(entry.source_table_name, result)
         return GroupResult(record, loads)
 
     def run_concurrently(self, group_names: Sequence[str]) -> list[GroupResult]:
@@ -89,6 +79,6 @@ class GroupLoader:
         entity = self.entities.get(entry.source_table_name)
         if entity is None:
             return LoadResult({}, "landing", f"there is no layout named {entry.source_table_name}")
-        layers = self.targets(entry, entity)
+        layers = self.targets(entity, entry.target_schema_name, entry.target_table_name)
         folder, name = entry.source_folder_path, entry.source_file_name
         return load_file(layers, self.inbox, folder, name, run, self.source_system)

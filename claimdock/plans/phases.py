@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
@@ -79,24 +79,25 @@ def extract(
 
     With ``since``, only rows that landed at or after that time are extracted.
     """
-
-    def keys_unique(found: Measures) -> None:
-        if found["conflicts"]:
-            raise UniqueKeyError(conflict_message(found["conflicts"], found["example"]))
-
     entity = layers.entity
-    example = F.min(F.when(F.col("conflicting"), F.concat_ws(", ", *entity.natural_key)))
     written = layers.raw.replace(
         extract_batch(landed_since(layers.src.read(), since), entity, run.now, source_system),
-        measure={"conflicts": F.count_if("conflicting"), "example": example},
-        check=keys_unique,
+        measure=conflict_measures(entity),
+        check=lambda found: refuse_conflicts(found["conflicts"], found["example"]),
     )
     return {"extracted": written["rows"]}
 
 
-def conflict_message(keys: int, example: str) -> str:
-    """How a batch is refused whose rows differ under one key."""
-    return f"{keys} keys have differing rows, such as {example!r}"
+def conflict_measures(entity: Entity) -> dict[str, Column]:
+    """Aggregates over an extracted batch: its number of conflicting keys, and one of them."""
+    example = F.min(F.when(F.col("conflicting"), F.concat_ws(", ", *entity.natural_key)))
+    return {"conflicts": F.count_if("conflicting"), "example": example}
+
+
+def refuse_conflicts(conflicts: int, example: str | None) -> None:
+    """Fail a batch that has differing rows under one key, rather than pick a winner."""
+    if conflicts:
+        raise UniqueKeyError(f"{conflicts} keys have differing rows, such as {example!r}")
 
 
 def stage(layers: Layers, run: Run) -> Counts:
@@ -121,10 +122,9 @@ def load(layers: Layers, run: Run) -> Counts:
     The warehouse is joined once, on a few columns. What an update must keep of the matched row is
     stored with the change code, so writing the changes needs no second look at the warehouse.
     """
-    entity, warehouse = layers.entity, layers.dw.read()
-    code = F.col("data_change_code")
+    entity, code = layers.entity, F.col("data_change_code")
     found = layers.stg.replace(
-        classify_by_hash(layers.stg.read(), warehouse, entity),
+        classify_by_hash(layers.stg.read(), layers.dw.read(), entity),
         measure={
             "inserted": F.count_if(code == NEW),
             "updated": F.count_if(code == CHANGED),
@@ -136,17 +136,20 @@ def load(layers: Layers, run: Run) -> Counts:
     if found["key_taken"]:
         raise UniqueKeyError(f"{found['key_taken']} keys are stored without a fingerprint")
     if found["inserted"] and entity.unique_across_sources:
-        _require_free_natural_keys(route_rows(classified).new, warehouse, entity)
+        _require_free_natural_keys(route_rows(classified).new, layers.dw, entity)
     if found["inserted"] or found["updated"]:
         write_changes(layers.dw, classified, entity, run)
     return {name: found[name] for name in ("inserted", "updated", "unchanged")}
 
 
-def _require_free_natural_keys(new: DataFrame, warehouse: DataFrame, entity: Entity) -> None:
-    clashes = natural_key_clashes(new, warehouse, entity)
-    total, example = clashes.agg(F.count("*"), F.min(F.concat_ws(", ", *entity.natural_key))).head()
-    if total:
-        raise UniqueKeyError(f"{total} natural keys are already in use, such as {example!r}")
+def _require_free_natural_keys(new: DataFrame, warehouse: Table, entity: Entity) -> None:
+    """Clashes are rare, so the warehouse's exact content is only read to confirm one."""
+    for stored in (warehouse.read_superset, warehouse.read):
+        examples = natural_key_clashes(new, stored(), entity).orderBy(*entity.natural_key).take(3)
+        if not examples:
+            return
+    keys = ", ".join(repr(row[name]) for row in examples for name in entity.natural_key)
+    raise UniqueKeyError(f"natural keys are already in use, such as {keys}")
 
 
 def write_changes(

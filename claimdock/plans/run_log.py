@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from claimdock.operators.run_calls import closed_runs, opened_runs
+from claimdock.plans.phases import LoadResult
 from claimdock.runs import FAILED, RUNNING, SUCCEEDED, Run, utc_now
 from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
@@ -39,6 +40,12 @@ class RunRecord:
         """The stamp for the rows that this run writes."""
         return Run(self.run_id, self.start_time)
 
+    def add(self, entity_name: str, result: LoadResult) -> None:
+        """Count a load's extracted rows as processed, and note the phase that failed, if any."""
+        self.rows_processed = (self.rows_processed or 0) + result.counts.get("extracted", 0)
+        if result.failed_phase:
+            self.fail(f"{entity_name} {result.failed_phase}", result.error)
+
     def fail(self, activity: str, message: str) -> None:
         """Note a failure. The first one names the activity, and each adds a line of message."""
         self.status = FAILED

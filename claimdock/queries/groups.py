@@ -2,18 +2,20 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.entities import CLAIM, ENTITIES, Entity
 from claimdock.operators.configuration import active_entries
-from claimdock.plans.group_load import GroupLoader, Targets, targets_under
+from claimdock.plans.group_load import GroupLoader, Targets
 from claimdock.plans.layers import Layers
 from claimdock.queries.loads import PHASE_COUNTS
 from claimdock.queries.shared import archive_of, run_log_of, start_from
 from claimdock.reports.operations import readiness
 from claimdock.sources.dataset import Dataset
 from claimdock.sources.frames import small_frame
+from claimdock.sources.location import safe_name
 from claimdock.sources.scratch import scratch_folder
 
 TROUBLED_GROUPS = ("ROSTERS", "CORRECTIONS", "ARCHIVE", "EXTERNAL", "NO_SUCH_GROUP")
@@ -30,8 +32,8 @@ def active_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fresh_targets(data: Dataset) -> Targets:
     """Gives each call new layers: the exported state for claims, and empty ones otherwise."""
 
-    def open_target(entry: Row, entity: Entity) -> Layers:
-        layers = targets_under(scratch_folder(data.spark, "warehouse"))(entry, entity)
+    def open_target(entity: Entity, schema: str, table: str) -> Layers:
+        layers = Layers(scratch_folder(data.spark, safe_name(f"{schema}.{table}")), entity)
         return start_from(layers, data, "hold", "dw") if entity == CLAIM else layers
 
     return open_target
@@ -90,18 +92,16 @@ def concurrent_group_loads(spark: SparkSession, data_dir: str, copies: int = 2)
     """
     data = Dataset(spark, data_dir)
     entries = active_entries(data["table_group"], data["source_table_load"]).collect()
-    identity = ("target_schema_name", "target_table_name", "source_table_name")
-
-    def target_of(entry: Row) -> tuple[str, ...]:
-        return tuple(entry[name] for name in identity)
-
-    known = {target_of(entry): entry for entry in entries if entry.source_table_name in ENTITIES}
+    identity = ("source_table_name", "target_schema_name", "target_table_name")
+    target_of, open_target = itemgetter(*identity), _fresh_targets(data)
     shared = {
-        target: _fresh_targets(data)(entry, ENTITIES[entry.source_table_name])
-        for target, entry in known.items()
+        (layout, schema, table): open_target(ENTITIES[layout], schema, table)
+        for layout, schema, table in set(map(target_of, entries))
+        if layout in ENTITIES
     }
     before = {target: layers.dw.read().count() for target, layers in shared.items()}
-    loader = _loader(data, lambda entry, _: shared[target_of(entry)])
+
+    loader = _loader(data, lambda entity, schema, table: shared[entity.name, schema, table])
     totals = defaultdict(Counter)
     for outcome in loader.run_concurrently(sorted({e.group_name for e in entries}) * copies):
         for entry, result in outcome.loads:

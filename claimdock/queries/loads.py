@@ -13,7 +13,7 @@ from claimdock.functions.values import MONEY_TOTAL, money_total
 from claimdock.operators.extract import expand_conflicts, extract_batch, landed_since
 from claimdock.operators.landing import TOO_WIDE, as_source_rows
 from claimdock.plans import backlog, phases
-from claimdock.plans.deliveries import catch_up, extract_deliveries
+from claimdock.plans.deliveries import Backlog, catch_up
 from claimdock.plans.folder_landing import FolderLanding
 from claimdock.plans.layers import Layers
 from claimdock.plans.run_log import RunLog
@@ -82,11 +82,11 @@ def claim_extract(
     """
     feed, now = Dataset(spark, data_dir)["claim_feed"], STANDALONE_RUN.now
     folder = scratch_folder(spark, "deliveries")
-    extracted = extract_deliveries(feed, CLAIM, folder / "backlog", now, source_system)
-    for delivery in extracted.deliveries:
+    deliveries = Backlog(feed, CLAIM, folder / "backlog", now, source_system)
+    for delivery in deliveries.extract():
         raw = Table(folder / f"raw-{delivery.day}", CLAIM.raw_schema)
         phases.run_phases({f"extract {delivery.day}": partial(delivery.store_as, raw)})
-    return readable(extracted.distinct_rows)
+    return readable(deliveries.distinct_rows())
 
 
 def claim_extract_incremental(

@@ -103,7 +103,10 @@ LAYER_COUNTS = f"""
 WITH {_LOADED_FILE_CTE}
 SELECT 'src' AS layer, count(*) AS row_count FROM records WHERE (SELECT landed FROM passed)
 UNION ALL SELECT unnest(['raw', 'stg']), count(*) FROM staged
-UNION ALL SELECT 'hold', count(*) FROM staged WHERE is_error
+UNION ALL
+SELECT 'hold', if(landed AND keys_unique,
+    (SELECT count(*) FROM staged WHERE is_error), (SELECT count(*) FROM hold))
+FROM passed
 UNION ALL SELECT 'dw', count(*) FROM loaded
 """
 

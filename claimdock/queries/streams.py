@@ -1,16 +1,18 @@
-"""The streaming jobs, fed from the exported tables in several batches with a stop after each."""
+"""The streaming jobs, fed from the exported tables in several batches with a stop in between."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from claimdock.entities import CLAIM, KEY
 from claimdock.functions.casts import to_amount
 from claimdock.functions.values import money_total
 from claimdock.plans.folder_landing import FolderLanding
 from claimdock.queries.shared import SENDERS_FOLDER, STANDALONE_RUN, archive_of, readable
-from claimdock.sources.dataset import Dataset
+from claimdock.sources.dataset import SCHEMAS, Dataset
 from claimdock.sources.scratch import scratch_folder
 from claimdock.streaming.landing import land_arriving_files
 from claimdock.streaming.monitors import LandingMonitor, RunBoard
@@ -18,14 +20,20 @@ from claimdock.streaming.records import DistinctVersions, LiveQuarantine, LiveWa
 from claimdock.streaming.source import replay, run_available
 
 
+def _replay(data: Dataset, name: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    replay(data.location(name), SCHEMAS[name], job)
+
+
 def stream_file_landing(
     spark: SparkSession, data_dir: str, folder: str = SENDERS_FOLDER
 ) -> DataFrame:
-    """Land the senders' files as they arrive one by one, and return a receipt for each."""
+    """Land the senders' files as they arrive, and return a receipt for each."""
     archive, work = archive_of(Dataset(spark, data_dir)), scratch_folder(spark, "landing")
     landing = FolderLanding(work, CLAIM)
-    for entry in archive.entries(folder):
-        archive.restore(entry, archive.root / "watched")
+    entries = archive.entries(folder)
+    for arriving in filter(None, (entries[:1], entries[1:])):
+        for entry in arriving:
+            archive.restore(entry, archive.root / "watched")
         run_available(land_arriving_files(archive, "watched", landing, "*"), work / "checkpoint")
 
     is_landed = F.isnull("reject_reason")
@@ -46,7 +54,7 @@ def stream_file_landing(
 def stream_claim_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the claim feed continuously, and return each distinct version once."""
     job = DistinctVersions(scratch_folder(spark, "versions"), CLAIM)
-    replay(Dataset(spark, data_dir)["claim_feed"], job.writer)
+    _replay(Dataset(spark, data_dir), "claim_feed", job.writer)
     return readable(job.table.read())
 
 
@@ -54,7 +62,7 @@ def stream_claim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the warehouse current from the claim feed, and return it at the end."""
     data, job = Dataset(spark, data_dir), LiveWarehouse(scratch_folder(spark, "claim"), CLAIM)
     job.table.adopt(data.location("dw_claim"))
-    replay(data["claim_feed"], partial(job.writer, run_id=STANDALONE_RUN.id))
+    _replay(data, "claim_feed", partial(job.writer, run_id=STANDALONE_RUN.id))
     shown = ("claim_sk", KEY, "source_system", *CLAIM.columns, "landed_at")
     return readable(job.table.read().select(*shown))
 
@@ -63,14 +71,14 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold and release claims as the feed arrives, and return the quarantine at the end."""
     data, job = Dataset(spark, data_dir), LiveQuarantine(scratch_folder(spark, "hold"), CLAIM)
     job.start_from(data["hold_claim"])
-    replay(data["claim_feed"], job.writer)
+    _replay(data, "claim_feed", job.writer)
     return readable(job.table.read())
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count volume and quality per sender in ten-minute windows while the claims land."""
     job = LandingMonitor(scratch_folder(spark, "monitor"))
-    replay(Dataset(spark, data_dir)["claim_feed"], job.writer)
+    _replay(Dataset(spark, data_dir), "claim_feed", job.writer)
     return job.table.read()
 
 
@@ -78,5 +86,5 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the start and end calls, and return the number of runs per group and status."""
     data, job = Dataset(spark, data_dir), RunBoard(scratch_folder(spark, "run_board"))
     job.start_from(data["run_log"])
-    replay(data["run_calls"], job.writer)
+    _replay(data, "run_calls", job.writer)
     return job.counts.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimdock.functions.text import is_blank, normal_id
 from claimdock.functions.values import money_total
 from claimdock.operators.components import connected_components
-from claimdock.operators.skew import lookup_join
+from claimdock.operators.skew import Lookup
 from claimdock.sources.scratch import materialize
 
 SAME_SERVICE = ("member_id", "provider_id", "service_from_date", "billed_amount")
@@ -21,9 +21,9 @@ def claim_clusters(claims: DataFrame) -> DataFrame:
     ids = claims.select("claim_sk", normal_id("claim_id").alias("normal_id"))
     edges = _links(services, "claim_sk", SAME_SERVICE).union(_links(ids, "claim_sk", ["normal_id"]))
     labels = connected_components(edges).withColumnRenamed("node", "claim_sk")
-    linked = materialize(claims.select("claim_sk", "claim_id", "paid_amount").join(labels, "claim_sk"))
+    linked = claims.select("claim_sk", "claim_id", "paid_amount").join(labels, "claim_sk")
     clustered = _with_cluster_totals(
-        linked,
+        materialize(linked),
         F.min("claim_sk").alias("cluster_sk"),
         money_total("paid_amount").alias("cluster_paid"),
     )
@@ -46,10 +46,10 @@ def _links(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
         .agg(F.min(node).alias("right"), F.max(node).alias("greatest"), F.count("*").alias("rows"))
         .filter("right != greatest")
     )
-    members = lookup_join(rows, materialize(groups), shared, demand="rows")
+    members = Lookup(groups, shared, demand="rows").join(rows)
     return members.select(F.col(node).alias("left"), "right").filter("left != right")
 
 
 def _with_cluster_totals(labelled: DataFrame, *totals: Column) -> DataFrame:
     clusters = labelled.groupBy("component").agg(F.count("*").alias("cluster_size"), *totals)
-    return lookup_join(labelled, clusters, ["component"], demand="cluster_size")
+    return Lookup(clusters, ["component"], demand="cluster_size").join(labelled)

@@ -10,19 +10,14 @@ from claimdock.functions.casts import is_unreadable
 from claimdock.functions.csv import STANDARD_CSV
 from claimdock.functions.hashing import alternate_key
 from claimdock.functions.text import is_blank, normal_id
-from claimdock.functions.values import (
-    any_of,
-    computed_once,
-    delivery_day,
-    money_total,
-    names_where,
-)
+from claimdock.functions.values import computed_once, delivery_day, money_total, names_where
 from claimdock.operators.checks import repeated_keys
-from claimdock.operators.extract import convert_fields, drop_null_keys, typed_rows
+from claimdock.operators.extract import convert_fields, drop_null_keys
 from claimdock.operators.landing import reject_reason
 from claimdock.operators.load import foreign_rows
-from claimdock.operators.skew import lookup_join
+from claimdock.operators.skew import Lookup
 from claimdock.operators.stage import is_valid
+from claimdock.sources.scratch import materialize
 
 
 def rejected_lines(
@@ -46,13 +41,12 @@ def rejected_lines(
         F.coalesce(*layouts).alias("limits"),
     )
     fields = F.col("fields")
-    most_fields = max(len(entity.landed_fields) for entity in entities.values())
-    limits = [F.get("limits", index) for index in range(most_fields)]
-    too_wide = any_of(
-        F.length(STANDARD_CSV.value(F.get(fields, limit["position"]))) > limit["width"]
-        for limit in limits
-    )
-    reason = reject_reason(fields, F.col("header_size"), too_wide)
+
+    def is_exceeded(limit: Column) -> Column:
+        field, width = F.get(fields, limit["position"]), limit["width"]
+        return (F.octet_length(field) > width) & (F.length(STANDARD_CSV.value(field)) > width)
+
+    reason = reject_reason(fields, F.col("header_size"), F.exists("limits", is_exceeded))
     return (
         lines.filter(~is_blank("line_text"))
         .join(described, "file_id")
@@ -82,11 +76,16 @@ def _width_limits(header: Column, entity: Entity) -> Column:
 
 
 def key_conflicts(feed: DataFrame, entity: Entity) -> DataFrame:
-    """Natural keys with differing typed rows in one delivery, and the columns that differ."""
+    """Natural keys with differing typed rows in one delivery, and the columns that differ.
+
+    Most keys come once, so only the rows of repeated keys are typed and compared.
+    """
     key = ["delivery", *entity.natural_key]
+    landed = drop_null_keys(feed, entity).select(delivery_day(), *entity.columns)
+    repeated = Lookup(repeated_keys(landed, key), key, demand="row_count").join(landed)
     variants = (
-        typed_rows(feed, entity)
-        .groupBy(delivery_day(), *entity.columns)
+        convert_fields(repeated, entity)
+        .groupBy("delivery", *entity.columns)
         .agg(F.count("*").alias("copies"))
     )
     differs = {
@@ -197,7 +196,7 @@ def id_spellings(feed: DataFrame, warehouse: DataFrame) -> DataFrame:
         rows.select("claim_id", F.lit(is_feed).alias("is_feed"))
         for rows, is_feed in ((feed, True), (warehouse, False))
     )
-    ids = (
+    ids = materialize(
         drop_null_keys(from_feed.union(from_warehouse), CLAIM)
         .groupBy("claim_id")
         .agg(
@@ -207,7 +206,7 @@ def id_spellings(feed: DataFrame, warehouse: DataFrame) -> DataFrame:
         .withColumn("normal_id", normal_id("claim_id"))
     )
     shared = repeated_keys(ids, ["normal_id"]).withColumnRenamed("row_count", "spellings")
-    return lookup_join(ids, shared, ["normal_id"], demand="spellings").select(
+    return Lookup(shared, ["normal_id"], demand="spellings").join(ids).select(
         "claim_id", "normal_id", "spellings", "feed_rows", "warehouse_rows"
     )
 

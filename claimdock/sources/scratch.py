@@ -1,16 +1,26 @@
 """Working space on shared storage, for intermediate results that must survive lost executors."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.sources.location import Location
 
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return _session_folder(spark, _shared_root(spark)).new_child(purpose)
+    root = _shared_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _own_folders:
+        folder = Location(spark, root).new_child("claimdock")
+        folder.make_folder()
+        folder.discard_on_exit()
+        _own_folders[owner] = folder.path
+    return Location(spark, _own_folders[owner]).new_child(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,7 +29,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like a checkpoint. In addition, later readers prune columns and the planner
     knows the true size when it chooses a join.
     """
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream leaves nothing behind."""
     folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
@@ -32,11 +55,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="claimdock-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _session_folder(spark: SparkSession, root: str) -> Location:
-    folder = Location(spark, root).new_child("claimdock")
-    folder.make_folder()
-    folder.discard_on_exit()
-    return folder

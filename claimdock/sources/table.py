@@ -34,11 +34,24 @@ Measures = dict[str, Any]
 
 @dataclass(frozen=True)
 class _Version:
+    number: int = 0
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     last_id: int | None = None
     batch_id: int | None = None
 
+    @property
+    def folders(self) -> list[str]:
+        return self.base + self.changes
+
+    def advanced(self, added_id: int | None, batch_id: int | None) -> _Version:
+        """With last id and batch moved on past a further write. An unknown id stays unknown."""
+        last_id = self.last_id if self.folders else added_id
+        if last_id is not None and added_id is not None:
+            last_id = max(last_id, added_id)
+        last_batch = self.batch_id if batch_id is None else batch_id
+        return replace(self, last_id=last_id, batch_id=last_batch)
+
 
 class Table:
     """A stored table with a fixed schema. One that was never written is empty.
@@ -46,7 +59,7 @@ class Table:
     Args:
         location: The table's folder.
         schema: Columns that are stored; written rows may have others too.
-        key: Columns by which :meth:`upsert` matches rows, null matching null.
+        key: Columns by which :meth:`upsert` matches rows. Only a part of a key may be null.
         id_column: A column of ascending ids, for :meth:`last_id`.
         partition_by: Columns to split folders by, for tables that are only ever replaced.
         rows_per_file: The most rows that one file gets.
@@ -68,7 +81,7 @@ class Table:
         self.id_column = id_column
         self.partition_by = list(partition_by)
         self.rows_per_file = rows_per_file
-        self._number, self._version = 0, _Version()
+        self._last_seen = _Version()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -76,26 +89,29 @@ class Table:
         base = self._scan(version.base)
         if not version.changes:
             return base
-        changed_keys = self._scan(version.changes).select(*self.key)
-        same_key = [base[name].eqNullSafe(changed_keys[name]) for name in self.key]
-        return base.join(changed_keys, same_key, "left_anti").unionByName(self._changed(version))
+        key = F.struct(*self.key) if len(self.key) > 1 else F.col(*self.key)
+        changed_keys = self._scan(version.changes).select(key.alias("_changed"))
+        untouched = base.join(changed_keys, key == F.col("_changed"), "left_anti")
+        return untouched.union(self._newest_changes(version))
+
+    def read_superset(self) -> DataFrame:
+        """All rows, and possibly some that have since been overwritten. It needs no join."""
+        return self._scan(self._current().folders)
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        self._current()
-        return self._number > 0
+        return self._current().number > 0
 
     def is_blank(self) -> bool:
         """Whether the table is known to have no rows, without running a job."""
-        version = self._current()
-        return not version.base and not version.changes
+        return not self._current().folders
 
     def last_id(self) -> int:
         """The greatest id in the table, or 0. Only adopted data has to be scanned for it."""
         version = self._current()
-        if version.last_id is None and not self.is_blank():
-            greatest = self._scan(version.base + version.changes).agg(F.max(self.id_column))
-            self._version = version = replace(version, last_id=greatest.first()[0])
+        if version.last_id is None and version.folders:
+            (greatest,) = self.read_superset().agg(F.max(self.id_column)).head()
+            self._last_seen = version = replace(version, last_id=greatest)
         return version.last_id or 0
 
     def has_batch(self, batch_id: int) -> bool:
@@ -105,11 +121,12 @@ class Table:
 
     def adopt(self, data: Location) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
-        self._publish(_Version(base=[data.path.removeprefix(f"{self.location}/")]))
+        folder = data.path.removeprefix(f"{self.location}/")
+        self._publish(_Version(self._current().number, [folder]))
 
     def clear(self) -> None:
         """Make the table empty."""
-        self._publish(_Version())
+        self._publish(_Version(self._current().number))
 
     def replace(
         self,
@@ -127,14 +144,16 @@ class Table:
             check: Sees the measures before the table changes, and raises to keep it as it was.
             batch_id: The micro-batch that this write belongs to.
         """
-        folders, measures = self._write(rows, measure or {}, check)
-        self._publish(_Version(folders, [], measures.get("last_id"), batch_id))
+        number = self._current().number
+        folders, measures = self._write(rows, measure, check)
+        self._publish(_Version(number, folders, [], measures.get("last_id"), batch_id))
         return measures
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> int:
         """Add rows, whose keys must be new, and return their number."""
-        folders, measures = self._write(rows, {})
-        version = self._advanced(measures, batch_id)
+        version = self._current()
+        folders, measures = self._write(rows)
+        version = version.advanced(measures.get("last_id"), batch_id)
         self._publish(replace(version, base=version.base + folders))
         return measures["rows"]
 
@@ -143,12 +162,13 @@ class Table:
 
         Only these rows are written. Readers lay them over the rest until :meth:`compact` does.
         """
-        if self.is_blank():
+        version = self._current()
+        if not version.folders:
             return self.append(rows, batch_id=batch_id)
-        folders, measures = self._write(rows, {})
-        version = self._advanced(measures, batch_id)
+        folders, measures = self._write(rows)
+        version = version.advanced(measures.get("last_id"), batch_id)
         self._publish(replace(version, changes=version.changes + folders))
-        if len(self._version.changes) > MAX_CHANGE_SETS:
+        if len(version.changes + folders) > MAX_CHANGE_SETS:
             self.compact(unless_below=REWRITE_SHARE)
         return measures["rows"]
 
@@ -160,14 +180,15 @@ class Table:
         """
         version = self._current()
         if self._size(version.changes) < unless_below * self._size(version.base):
-            self._publish(replace(version, changes=self._write(self._changed(version), {})[0]))
+            merged, _ = self._write(self._newest_changes(version))
+            self._publish(replace(version, changes=merged))
         else:
-            self._publish(replace(version, base=self._write(self.read(), {})[0], changes=[]))
+            whole, _ = self._write(self.read())
+            self._publish(replace(version, base=whole, changes=[]))
 
     def unused_folders(self) -> list[Location]:
         """Folders of earlier versions and of stopped writes, for a retention policy to remove."""
-        version = self._current()
-        used = {name.partition("/")[0] for name in version.base + version.changes} | {"versions"}
+        used = {"versions", *(name.partition("/")[0] for name in self._current().folders)}
         return [child for child in self.location.children() if child.name not in used]
 
     def _folder(self, name: str) -> Location:
@@ -183,37 +204,34 @@ class Table:
         patterns = [self._folder(name).pattern for name in folders]
         return spark.read.schema(self.schema).parquet(*patterns)
 
-    def _changed(self, version: _Version) -> DataFrame:
-        """The newest upserted row of each key."""
-        if len(version.changes) == 1:
+    def _newest_changes(self, version: _Version) -> DataFrame:
+        """The last upserted row of each key."""
+        if len(version.changes) < 2:
             return self._scan(version.changes)
         change_sets = [
             self._scan([name]).withColumn("_set", F.lit(position))
             for position, name in enumerate(version.changes)
         ]
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_set"))
-        return (
-            reduce(DataFrame.unionByName, change_sets)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .filter("_age = 1")
-            .drop("_set", "_age")
-        )
+        next_set = F.lead("_set").over(Window.partitionBy(*self.key).orderBy("_set"))
+        stacked = reduce(DataFrame.union, change_sets).withColumn("_next_set", next_set)
+        return stacked.filter(F.isnull("_next_set")).drop("_set", "_next_set")
 
     def _write(
         self,
         rows: DataFrame,
-        measure: Mapping[str, Column],
+        measure: Mapping[str, Column] | None = None,
         check: Callable[[Measures], None] | None = None,
     ) -> tuple[list[str], Measures]:
         """Write a folder that no version lists yet. Returns its name, unless it has no rows."""
-        aggregates = {"rows": F.count("*"), **measure}
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.location} lack {', '.join(sorted(missing))}")
+        aggregates = {"rows": F.count("*"), **(measure or {})}
         if self.id_column:
             aggregates["last_id"] = F.max(self.id_column)
         observation = Observation()
         folder = self.location.new_child("data")
         (
             rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-            .select(*self.schema.names)
             .to(self.schema)
             .write.option("maxRecordsPerFile", self.rows_per_file)
             .parquet(folder.path, partitionBy=self.partition_by)
@@ -227,33 +245,24 @@ class Table:
                 raise
         return [folder.name] if measures["rows"] else [], measures
 
-    def _advanced(self, measures: Measures, batch_id: int | None) -> _Version:
-        """The current version with its last id and batch moved on past an added folder."""
-        version = self._current()
-        last_id, added = version.last_id, measures.get("last_id")
-        if self.is_blank():
-            last_id = added
-        elif last_id is not None and added is not None:
-            last_id = max(last_id, added)
-        last_batch = version.batch_id if batch_id is None else batch_id
-        return replace(version, last_id=last_id, batch_id=last_batch)
-
     def _current(self) -> _Version:
         """The newest version. Numbers have no gaps, so growing strides find it without listing."""
-        number, stride = self._number, 1
+        version = self._last_seen
+        number, stride = version.number, 1
         while stride:
             if (self.location / f"versions/{number + stride}").exists():
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        if number != self._number:
+        if number != version.number:
             text = (self.location / f"versions/{number}").first_line()
-            self._number, self._version = number, _Version(**json.loads(text))
-        return self._version
+            self._last_seen = version = _Version(**json.loads(text))
+        return version
 
-    def _publish(self, version: _Version) -> None:
-        self._current()
+    def _publish(self, content: _Version) -> None:
+        """Store the successor of version ``content.number``. Fails if another writer was first."""
+        version = replace(content, number=content.number + 1)
         pending = (self.location / "versions").new_child("_pending")
         pending.write_line(json.dumps(asdict(version)))
-        pending.move_to(self.location / f"versions/{self._number + 1}")
-        self._number, self._version = self._number + 1, version
+        pending.move_to(self.location / f"versions/{version.number}")
+        self._last_seen = version

@@ -7,6 +7,7 @@ from claimdock.plans.folder_landing import FolderLanding
 from claimdock.runs import utc_now
 from claimdock.sources.inbox import Inbox
 from claimdock.sources.location import Location
+from claimdock.streaming.source import file_options
 
 FILES_PER_BATCH = 1_000
 
@@ -23,8 +24,7 @@ def land_arriving_files(
     arrivals = (
         inbox.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .option("maxFileAge", "36500d")
+        .options(**file_options(FILES_PER_BATCH))
         .load(f"{watched.pattern}/{names}")
     )
 

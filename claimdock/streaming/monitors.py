@@ -11,7 +11,7 @@ from claimdock.operators.run_calls import CALL_ORDER, closes_run, closing_status
 from claimdock.operators.stage import is_valid
 from claimdock.runs import RUNNING
 from claimdock.sources.location import Location
-from claimdock.sources.scratch import materialize
+from claimdock.sources.scratch import materialized
 from claimdock.sources.table import Table
 
 
@@ -79,10 +79,10 @@ class RunBoard:
         # The counts move first: the moves are derived from the runs as they stood before the batch.
         if self._runs.has_batch(batch_id):
             return
-        moves = materialize(self._moves(calls))
-        if not self.counts.has_batch(batch_id):
-            self.counts.replace(self._counts_after(calls, moves), batch_id=batch_id)
-        self._runs.upsert(moves, batch_id=batch_id)
+        with materialized(self._moves(calls)) as moves:
+            if not self.counts.has_batch(batch_id):
+                self.counts.replace(self._counts_after(calls, moves), batch_id=batch_id)
+            self._runs.upsert(moves, batch_id=batch_id)
 
     def _moves(self, calls: DataFrame) -> DataFrame:
         """The runs that get a later end call, with their new ``status`` and ``old_status``."""

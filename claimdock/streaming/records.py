@@ -19,7 +19,7 @@ from claimdock.plans.layers import Layers
 from claimdock.plans.phases import write_changes
 from claimdock.runs import Run, utc_now
 from claimdock.sources.location import Location
-from claimdock.sources.scratch import materialize
+from claimdock.sources.scratch import materialized
 from claimdock.sources.table import Table
 
 
@@ -41,7 +41,8 @@ class DistinctVersions:
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
-            advance_state(batch)
+            # The stream commits its state only for a batch that is computed.
+            batch.write.format("noop").mode("append").save()
         else:
             self.table.append(batch, batch_id=batch_id)
 
@@ -72,9 +73,9 @@ class LiveQuarantine:
         return latest.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        decided = materialize(batch)
-        untouched = self.table.read().join(decided, KEY, "left_anti")
-        self.table.replace(untouched.unionByName(self._invalid(decided)), batch_id=batch_id)
+        with materialized(batch) as decided:
+            untouched = self.table.read().join(decided, KEY, "left_anti")
+            self.table.replace(untouched.unionByName(self._invalid(decided)), batch_id=batch_id)
 
     def _invalid(self, rows: DataFrame) -> DataFrame:
         invalid = rows.filter(~is_valid(self.entity))
@@ -120,8 +121,8 @@ class LiveWarehouse:
             refused = complete.join(taken, key, "left_semi").withColumn("reason", F.lit(KEY_TAKEN))
             self.set_aside.append(lacking.unionByName(refused), batch_id=batch_id)
         if not self.table.has_batch(batch_id):
-            changes = materialize(self._changes(complete.join(taken, key, "left_anti")))
-            write_changes(self.table, changes, self.entity, run, batch_id)
+            with materialized(self._changes(complete.join(taken, key, "left_anti"))) as changes:
+                write_changes(self.table, changes, self.entity, run, batch_id)
 
     def _changes(self, accepted: DataFrame) -> DataFrame:
         entity = self.entity
@@ -133,11 +134,6 @@ class LiveWarehouse:
         return with_row_hash(classified.filter(F.col("data_change_code") != UNCHANGED), entity)
 
 
-def advance_state(batch: DataFrame) -> None:
-    """Compute a batch without storing it. A stateful stream commits its state only that way."""
-    batch.write.format("noop").mode("append").save()
-
-
 def _keyed(rows: DataFrame, entity: Entity, source_system: str) -> DataFrame:
     return with_key(rows.withColumn("source_system", F.lit(source_system)), entity)
 

@@ -1,10 +1,10 @@
-"""File streams, and replaying a stored table through one."""
+"""Starting streams, and replaying a stored table through one."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimdock.sources.location import Location
@@ -12,33 +12,54 @@ from claimdock.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def parquet_stream(folder: Location, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear in and below a folder."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(folder.pattern)
+
+def start(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
+    """Start a job, or resume it from its checkpoint.
+
+    State grows with the number of records, so it is kept in RocksDB rather than on the heap,
+    unless the session names a store of its own.
+    """
+    settings = checkpoint.spark.conf
+    writer = writer.option("checkpointLocation", checkpoint.path)
+    if settings.get(_STATE_STORE, None):
+        return writer.start()
+    settings.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: Location) -> None:
     """Resume from the checkpoint, process everything that has arrived since, and stop."""
-    started = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-    started.start().awaitTermination()
+    start(writer.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
 def replay(
-    rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = REPLAY_BATCHES
+    table: Location, schema: StructType | str, job: Callable[[DataFrame], DataStreamWriter]
 ) -> None:
-    """Send all rows of a stored table through a streaming job.
+    """Send a whole Parquet file, or a folder of them, through a streaming job in several batches.
 
-    The rows arrive in several batches, out of time order. The job stops after each batch and
-    resumes from its checkpoint for the next, as it does when it runs on a schedule.
+    The job stops after the first file and then resumes from its checkpoint, so a job that cannot
+    start or resume fails before the bulk of the work is spent.
     """
-    work = scratch_folder(rows.sparkSession, "replay")
-    waiting, arrived = work / "waiting", work / "arrived"
-    batch = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.path)
-    arrived.make_folder()
-    writer = job(parquet_stream(arrived, rows.schema))
-    for number, files in enumerate(waiting.children()):
-        files.move_to(arrived / f"batch-{number}")
-        run_available(writer, work / "checkpoint")
+    spark, work = table.spark, scratch_folder(table.spark, "replay")
+    if len(table.children()) < REPLAY_BATCHES:
+        rows = spark.read.schema(schema).parquet(table.pattern)
+        rows_per_file = max(1, math.ceil(rows.count() / REPLAY_BATCHES))
+        table = work / "files"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path)
+    first, *others = table.children()
+    files_per_batch = max(1, math.ceil(len(others) / (REPLAY_BATCHES - 1)))
+    for names in (first.pattern.rpartition("/")[2], "*"):
+        reader = spark.readStream.schema(schema).options(**file_options(files_per_batch))
+        stream = reader.parquet(table.pattern, pathGlobFilter=names)
+        run_available(job(stream), work / "checkpoint")
+
+
+def file_options(files_per_batch: int) -> dict[str, object]:
+    """Options of a file stream that takes every file; by default week-old ones are passed over."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
