@@ -160,10 +160,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if a run failed."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimdock").setLevel(logging.INFO)
-    succeeded = args.command(session_builder().getOrCreate(), args)
+    succeeded = args.command(spark or session_builder().getOrCreate(), args)
     return 1 if succeeded is False else 0

@@ -3,13 +3,15 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimdock.sources.dataset import SCHEMAS
+from claimdock.sources.frames import small_frame
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -17,6 +19,21 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def tuples(rows: DataFrame, *columns: Column | str) -> list[tuple]:
+    """Some columns of a DataFrame's rows, sorted."""
+    return sorted(tuple(row.values()) for row in records(rows.select(*columns)))
+
+
+def landed_claims(spark: SparkSession, described: Iterable[tuple]) -> DataFrame:
+    """Claims as they land, from (day of January 2025, claim id, member id, paid amount)."""
+    claims = [
+        {"claim_id": claim, "member_id": member, "provider_id": "P1", "paid_amount": paid}
+        | {"load_date": datetime(2025, 1, day)}
+        for day, claim, member, paid in described
+    ]
+    return small_frame(spark, claims, SCHEMAS["claim_feed"])
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     """An exported table's rows, read without Spark."""
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()

@@ -1,0 +1,78 @@
+"""What the bulk jobs store beside the warehouse. The claims are made up for the tests."""
+
+from datetime import datetime
+
+import pytest
+
+from claimdock.entities import CLAIM
+from claimdock.plans import backlog
+from claimdock.plans.deliveries import catch_up
+from claimdock.plans.layers import Layers
+from claimdock.plans.marts import publish_by_month
+from claimdock.plans.run_log import RunLog
+from claimdock.runs import Run
+from claimdock.sources.dataset import Dataset
+from tests.support import assert_same_rows, landed_claims, read_table, tuples
+
+RUN = Run(1, datetime(2025, 2, 1))
+FEED = [
+    (1, "REPAIRED", None, "1"),
+    (2, "REPAIRED", "M1", "2"),
+    (1, "BROKEN", "M1", "3"),
+    (2, "BROKEN", None, "4"),
+    (1, "TORN", "M1", "5"),
+    (2, "TORN", "M1", "6"),
+    (2, "TORN", None, "7"),
+    (2, "TORN", None, "7.0"),
+]
+
+
+@pytest.fixture
+def layers(folder) -> Layers:
+    return Layers(folder, CLAIM)
+
+
+def test_a_rebuild_quarantines_broken_claims_and_sets_conflicts_aside(spark, layers):
+    backlog.rebuild_warehouse(landed_claims(spark, FEED), layers, RUN)
+    stored, held, aside = (
+        tuples(table.read(), "claim_id", "paid_amount")
+        for table in (layers.dw, layers.hold, backlog.set_aside_table(layers))
+    )
+    assert stored == [("BROKEN", 3), ("REPAIRED", 2), ("TORN", 5)]
+    assert (held, aside) == ([("BROKEN", 4)], [("TORN", 6), ("TORN", 7)])
+
+
+def test_a_merge_gives_a_reason_for_every_row_that_it_leaves_out(spark, layers):
+    backlog.rebuild_warehouse(landed_claims(spark, [(1, "TAKEN", "M1", "0")]), layers, RUN, "TAPE")
+    refused = [(1, "TAKEN", "M1", "8"), (1, "W" * 21, "M1", "9")]
+    backlog.merge_by_value(landed_claims(spark, FEED + refused), layers, RUN)
+    assert tuples(backlog.set_aside_table(layers).read(), "paid_amount", "reason") == [
+        (1, "MemberID; "),
+        (4, "MemberID; "),
+        (6, backlog.CONFLICT),
+        (7, backlog.CONFLICT),
+        (8, backlog.KEY_TAKEN),
+        (9, backlog.KEY_TOO_WIDE),
+    ]
+    assert tuples(layers.dw.read(), "paid_amount") == [(0,), (2,), (3,), (5,)]
+
+
+def test_catching_up_logs_a_closed_run_per_delivery_and_stamps_its_rows(spark, layers):
+    log = RunLog(layers.location / "log")
+    catch_up(landed_claims(spark, [*FEED, (3, "REPAIRED", "M1", "8")]), layers, log)
+    assert tuples(log.read(), "run_id", "status", "error_activity") == [
+        (1, "Succeeded", ""),
+        (2, "Failed", "Claim extract"),
+        (3, "Succeeded", ""),
+    ]
+    stamps = tuples(layers.dw.read(), "claim_id", "run_id")
+    assert stamps == [("BROKEN", 1), ("REPAIRED", 3), ("TORN", 1)]
+
+
+def test_publishing_twice_leaves_each_claim_once_in_the_folder_of_its_month(spark, datasets, folder):
+    claims = Dataset(spark, datasets["awkward"])["dw_claim"]
+    publish_by_month(claims, folder)
+    published = publish_by_month(claims, folder).read()
+    assert_same_rows(published.drop("service_month"), read_table(datasets["awkward"], "dw_claim"))
+    months = {path.split("/")[-2] for path in published.inputFiles()}
+    assert {"service_month=2024-01", "service_month=unknown"} <= months
