@@ -35,7 +35,8 @@ class PaymentModel:
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add ``expected_paid``, which lies between nothing and the billed amount."""
-        shares = self.providers.add_to(claims.withColumn("_share", F.lit(self.mean_share)), "_share")
+        overall = claims.withColumn("_share", F.lit(self.mean_share))
+        shares = self.providers.add_to(overall, "_share")
         share = F.least(F.greatest("_share", F.lit(0.0)), F.lit(1.0))
         expected = share * F.col("billed_amount").cast("double")
         return shares.withColumn("expected_paid", expected).drop("_share")

@@ -30,10 +30,10 @@ def kept_columns(entity: Entity) -> list[str]:
     return [entity.surrogate_key, "is_current", "effective_start_date", "effective_end_date"]
 
 
-def match_stored(rows: DataFrame, warehouse: DataFrame, entity: Entity, stored: Column) -> DataFrame:
-    """Add the kept columns of the warehouse row with the same key, and an expression over that
-    row as ``_stored``. All are null without a match."""
-    known = warehouse.select(KEY, *kept_columns(entity), stored.alias("_stored"))
+def match_stored(rows: DataFrame, warehouse: DataFrame, entity: Entity, value: Column) -> DataFrame:
+    """Add the kept columns of the warehouse row with the same key, and a value of that row as
+    ``_stored``. All are null without a match."""
+    known = warehouse.select(KEY, *kept_columns(entity), value.alias("_stored"))
     return rows.drop(*kept_columns(entity)).join(known, KEY, "left")
 
 
@@ -98,6 +98,13 @@ def inserted_rows(new: DataFrame, entity: Entity, run: Run, after: int) -> DataF
     )
 
 
+def upsert_rows(classified: DataFrame, entity: Entity, run: Run, after: int) -> DataFrame:
+    """The new and the changed ones among stored, classified rows, as they will be stored."""
+    routes = route_rows(classified)
+    inserted = inserted_rows(routes.new, entity, run, after)
+    return inserted.unionByName(updated_rows(routes.changed, run))
+
+
 def natural_key_clashes(new: DataFrame, warehouse: DataFrame, entity: Entity) -> DataFrame:
     """Natural keys of new rows that the warehouse or another new row has too."""
     key = list(entity.natural_key)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
 from claimdock.functions.text import is_too_wide
 from claimdock.operators.extract import stamp_source, with_key
-from claimdock.operators.load import NEW, UNCHANGED, classify_by_value, foreign_rows, inserted_rows
+from claimdock.operators.load import (
+    NEW,
+    UNCHANGED,
+    classify_by_value,
+    foreign_rows,
+    inserted_rows,
+    upsert_rows,
+)
 from claimdock.operators.stage import (
     hold_reason,
     is_valid,
@@ -16,7 +23,6 @@ from claimdock.operators.stage import (
 )
 from claimdock.operators.versions import arrivals, conflicting_rows
 from claimdock.plans.layers import Layers
-from claimdock.plans.phases import write_changes
 from claimdock.runs import Run
 from claimdock.sources.scratch import materialize
 from claimdock.sources.table import Table
@@ -64,6 +70,7 @@ def merge_by_value(
     entity, code, is_refused = layers.entity, F.col("data_change_code"), F.isnotnull("reason")
     history = _history(feed, entity, run, source_system)
     invalid = history.filter(~F.col("conflicting") & ~is_valid(entity))
+    lacking = invalid.withColumn("reason", hold_reason(entity))
     with layers.exclusive():
         warehouse = layers.dw.read()
         incoming = history.filter("delivery = last_delivery")
@@ -72,12 +79,12 @@ def merge_by_value(
         outcomes = materialize(classified.filter(is_refused | (code != UNCHANGED)))
         set_aside_table(layers).replace(
             outcomes.filter(is_refused)
-            .unionByName(invalid.withColumn("reason", hold_reason(entity)), allowMissingColumns=True)
+            .unionByName(lacking, allowMissingColumns=True)
             .unionByName(_conflicts(feed, history, entity), allowMissingColumns=True)
         )
         action = F.when(code == NEW, "inserted").otherwise("updated")
         accepted = with_row_hash(outcomes.filter(~is_refused), entity).withColumn("action", action)
-        write_changes(layers.dw, accepted, entity, run)
+        layers.dw.upsert(upsert_rows(accepted, entity, run, layers.dw.last_id()))
 
 
 def _history(feed: DataFrame, entity: Entity, run: Run, source_system: str) -> DataFrame:

@@ -48,6 +48,12 @@ class Layers:
         """The tables by layer name, in the order in which a load writes them."""
         return {name: getattr(self, name) for name in LAYER_NAMES}
 
+    def create(self) -> None:
+        """Create the tables that don't exist yet, empty. A first write would do so too."""
+        for table in self.tables().values():
+            if not table.exists():
+                table.clear()
+
     def exclusive(self) -> AbstractContextManager[None]:
         """Keep other runs out, which would replace these layers in the middle of a load."""
         return exclusive(self.location, lease=RUN_TIMEOUT)

@@ -10,10 +10,12 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
 from claimdock.errors import LandingError, LoadError, UniqueKeyError
 from claimdock.operators.extract import extract_batch, landed_since
@@ -23,17 +25,16 @@ from claimdock.operators.load import (
     NEW,
     UNCHANGED,
     classify_by_hash,
-    inserted_rows,
     kept_columns,
     natural_key_clashes,
     route_rows,
-    updated_rows,
+    upsert_rows,
 )
 from claimdock.operators.stage import quarantine_rows, retried_rows, stage_rows
 from claimdock.plans.layers import Layers
 from claimdock.runs import Run
 from claimdock.sources.inbox import Inbox
-from claimdock.sources.table import Measures, Table
+from claimdock.sources.table import Measures
 
 logger = logging.getLogger(__name__)
 
@@ -103,7 +104,8 @@ def refuse_conflicts(conflicts: int, example: str | None) -> None:
 def stage(layers: Layers, run: Run) -> Counts:
     """Retry the quarantine along with the raw layer, and replace staging layer and quarantine.
 
-    The quarantine is written last, so a stop at any point loses no held row.
+    Retried rows are stored in the raw layer before anything is replaced, so a stop at any point
+    loses no held row.
     """
     entity = layers.entity
     retried = 0
@@ -111,9 +113,13 @@ def stage(layers: Layers, run: Run) -> Counts:
         waiting = retried_rows(layers.hold.read(), layers.raw.read(), entity, run.now)
         retried = layers.raw.append(waiting)
     unmatched = dict.fromkeys(kept_columns(entity), F.lit(None))
-    staged = layers.stg.replace(stage_rows(layers.raw.read(), entity, run).withColumns(unmatched))
-    held = layers.hold.replace(quarantine_rows(layers.stg.read(), entity, run.now))
-    return {"retried": retried, "staged": staged["rows"] - held["rows"], "held": held["rows"]}
+    rows = stage_rows(layers.raw.read(), entity, run).withColumns(unmatched)
+    writes = [
+        partial(layers.stg.replace, rows),
+        partial(layers.hold.replace, quarantine_rows(rows, entity, run.now)),
+    ]
+    total, held = (written["rows"] for written in concurrently(rows.sparkSession, writes))
+    return {"retried": retried, "staged": total - held, "held": held}
 
 
 def load(layers: Layers, run: Run) -> Counts:
@@ -122,9 +128,9 @@ def load(layers: Layers, run: Run) -> Counts:
     The warehouse is joined once, on a few columns. What an update must keep of the matched row is
     stored with the change code, so writing the changes needs no second look at the warehouse.
     """
-    entity, code = layers.entity, F.col("data_change_code")
+    entity, staged, code = layers.entity, layers.stg.read(), F.col("data_change_code")
     found = layers.stg.replace(
-        classify_by_hash(layers.stg.read(), layers.dw.read(), entity),
+        classify_by_hash(staged, layers.dw.read_around(staged), entity),
         measure={
             "inserted": F.count_if(code == NEW),
             "updated": F.count_if(code == CHANGED),
@@ -132,19 +138,22 @@ def load(layers: Layers, run: Run) -> Counts:
             "key_taken": F.count_if((code == NEW) & F.isnotnull(entity.surrogate_key)),
         },
     )
-    classified = layers.stg.read()
     if found["key_taken"]:
         raise UniqueKeyError(f"{found['key_taken']} keys are stored without a fingerprint")
-    if found["inserted"] and entity.unique_across_sources:
-        _require_free_natural_keys(route_rows(classified).new, layers.dw, entity)
     if found["inserted"] or found["updated"]:
-        write_changes(layers.dw, classified, entity, run)
+        classified = layers.stg.read()
+        preparations = [lambda: upsert_rows(classified, entity, run, layers.dw.last_id())]
+        if found["inserted"] and entity.unique_across_sources:
+            preparations.append(partial(_require_free_natural_keys, classified, layers))
+        changes, *_ = concurrently(classified.sparkSession, preparations)
+        layers.dw.upsert(changes)
     return {name: found[name] for name in ("inserted", "updated", "unchanged")}
 
 
-def _require_free_natural_keys(new: DataFrame, warehouse: Table, entity: Entity) -> None:
+def _require_free_natural_keys(classified: DataFrame, layers: Layers) -> None:
     """Clashes are rare, so the warehouse's exact content is only read to confirm one."""
-    for stored in (warehouse.read_superset, warehouse.read):
+    entity, new = layers.entity, route_rows(classified).new
+    for stored in (layers.dw.read_superset, layers.dw.read):
         examples = natural_key_clashes(new, stored(), entity).orderBy(*entity.natural_key).take(3)
         if not examples:
             return
@@ -152,15 +161,6 @@ def _require_free_natural_keys(new: DataFrame, warehouse: Table, entity: Entity)
     raise UniqueKeyError(f"natural keys are already in use, such as {keys}")
 
 
-def write_changes(
-    warehouse: Table, classified: DataFrame, entity: Entity, run: Run, batch_id: int | None = None
-) -> None:
-    """Insert the new and overwrite the changed ones among stored, classified rows, all at once."""
-    routes = route_rows(classified)
-    inserted = inserted_rows(routes.new, entity, run, after=warehouse.last_id())
-    warehouse.upsert(inserted.unionByName(updated_rows(routes.changed, run)), batch_id=batch_id)
-
-
 def run_phases(phases: Mapping[str, Callable[[], Counts]]) -> LoadResult:
     """Run named phases in order, up to the first that refuses its input."""
     result = LoadResult()

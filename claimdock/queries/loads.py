@@ -131,6 +131,7 @@ def claim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting batch into a new, empty warehouse, and return that warehouse."""
     layers = claim_layers(Dataset(spark, data_dir), "raw")
+    layers.create()
     phases.load_raw(layers, STANDALONE_RUN)
     return readable(layers.dw.read())
 

@@ -91,7 +91,8 @@ FROM run_log WHERE status = 'Failed' GROUP BY error_activity, message_pattern
 """
 
 RUN_DURATION_OUTLIERS = f"""
-SELECT run_id, group_name, duration_sec, quantile_disc(duration_sec, 0.5) OVER recent AS baseline_sec
+SELECT run_id, group_name, duration_sec,
+    quantile_disc(duration_sec, 0.5) OVER recent AS baseline_sec
 FROM (SELECT *, {_seconds()} AS duration_sec FROM run_log WHERE {_IS_TIMED})
 WINDOW recent AS (PARTITION BY group_name ORDER BY run_id ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER recent = 9 AND duration_sec > 3 * baseline_sec

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM, KEY, Entity
 from claimdock.functions.hashing import row_hash
-from claimdock.functions.values import money_total, names_where
+from claimdock.functions.values import computed_once, money_total, names_where
 from claimdock.operators.load import CHANGED, NEW, classify_by_hash
 from claimdock.operators.stage import hold_reason, is_valid, validate, with_row_hash
 
@@ -80,11 +80,12 @@ def hidden_changes(batch: DataFrame, warehouse: DataFrame, entity: Entity) -> Da
     if the stored values were edited without their fingerprint.
     """
     content = F.struct(*entity.columns)
-    new = with_row_hash(batch.filter(is_valid(entity)), entity)
+    valid = batch.filter(is_valid(entity))
     differs = {name: ~F.col(name).eqNullSafe(F.col(f"new.{name}")) for name in entity.columns}
     cause = F.when(row_hash(entity) == F.col("row_hash"), "ambiguous_hash").otherwise("stale_hash")
     return (
-        warehouse.join(new.select(KEY, "row_hash", content.alias("new")), [KEY, "row_hash"])
+        valid.select(KEY, computed_once(row_hash(entity)).alias("row_hash"), content.alias("new"))
+        .join(warehouse, [KEY, "row_hash"])
         .filter(content != F.col("new"))
         .select(
             entity.surrogate_key,

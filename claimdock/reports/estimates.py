@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimdock.entities import AMOUNT
 from claimdock.functions.casts import to_amount
 from claimdock.functions.values import delivery_day
+from claimdock.sources.frames import small_frame
 
 # 2^15 registers give distinct counts with a standard error of 0.6 percent.
 _HLL_REGISTER_BITS = 15
@@ -75,17 +76,20 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     A first pass keeps ``2 / share`` counters per column, which cannot miss such a value. A second
     pass counts only those candidates, and so removes the false ones.
     """
-    candidates = rows.freqItems(list(columns), share / 2).head()
-    hits = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(F.col(name).isin(values), F.col(name)).alias("key_value"),
-        )
-        for name, values in zip(columns, candidates)
-    ]
+    frequent = rows.freqItems(list(columns), share / 2).head()
+    candidates = small_frame(
+        rows.sparkSession,
+        [
+            {"column_name": name, "value": value, "key_value": value}
+            for name, values in zip(columns, frequent)
+            for value in values
+        ],
+        "column_name string, value string, key_value string",
+    )
     all_rows = F.sum("estimated_rows").over(Window.partitionBy("column_name"))
     return (
-        rows.select(F.inline(F.array(*hits)))
+        rows.unpivot([], list(columns), "column_name", "value")
+        .join(F.broadcast(candidates), ["column_name", "value"], "left")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("share", F.col("estimated_rows") / all_rows)

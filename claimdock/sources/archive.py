@@ -35,7 +35,10 @@ class Archive(Inbox):
         return sorted(found.collect(), key=lambda entry: (entry.arrived_at, entry.file_id))
 
     def restore(self, entry: Row, folder: Location) -> CsvFile:
-        """Write an archived file into a folder, in parts so that no one task writes all of it."""
+        """Write an archived file into a folder, in parts so that no one task writes all of it.
+
+        The lines are not sorted, because nothing depends on the order of records.
+        """
         target = folder / safe_name(entry.file_name)
         header = entry.header_text.translate({ord("\r"): " ", ord("\n"): " "})
         (

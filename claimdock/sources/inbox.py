@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimdock.concurrency import concurrently
 from claimdock.entities import Entity
 from claimdock.errors import LandingError
 from claimdock.functions.csv import STANDARD_CSV, Dialect
@@ -87,7 +88,8 @@ class Inbox:
 
     def files_in(self, folder: str) -> list[CsvFile]:
         """The files directly in a folder."""
-        return [file for file in map(self.open, (self.root / folder).children()) if file]
+        openings = [partial(self.open, child) for child in (self.root / folder).children()]
+        return [file for file in concurrently(self.spark, openings) if file]
 
     def _lines(self, paths: list[str], header: str, in_parts: bool) -> DataFrame:
         reader = self.spark.read.options(**WHOLE_LINES, encoding=self.dialect.encoding)

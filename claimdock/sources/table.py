@@ -28,6 +28,8 @@ from claimdock.sources.location import Location
 ROWS_PER_FILE = 150_000
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.1
+LARGE_TABLE_BYTES = 2**30
+SMALL_BATCH_ROWS = 1_000_000
 
 Measures = dict[str, Any]
 
@@ -39,6 +41,7 @@ class _Version:
     changes: list[str] = field(default_factory=list)
     last_id: int | None = None
     batch_id: int | None = None
+    schema: str = ""
 
     @property
     def folders(self) -> list[str]:
@@ -85,14 +88,19 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
+        return self._read(self._current())
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """At least the rows whose key the batch has, for joining the batch to.
+
+        The keys of a small batch are broadcast to filter a large table where it lies, so that only
+        the rows that matter are shuffled. In all other cases this is the whole table.
+        """
         version = self._current()
-        base = self._scan(version.base)
-        if not version.changes:
-            return base
-        key = F.struct(*self.key) if len(self.key) > 1 else F.col(*self.key)
-        changed_keys = self._scan(version.changes).select(key.alias("_changed"))
-        untouched = base.join(changed_keys, key == F.col("_changed"), "left_anti")
-        return untouched.union(self._newest_changes(version))
+        if self._size(version.folders) < LARGE_TABLE_BYTES or batch.count() > SMALL_BATCH_ROWS:
+            return self._read(version)
+        keys = F.broadcast(batch.select(*self.key))
+        return self._read(version, lambda rows: self._join_keys(rows, keys, "left_semi"))
 
     def read_superset(self) -> DataFrame:
         """All rows, and possibly some that have since been overwritten. It needs no join."""
@@ -125,7 +133,7 @@ class Table:
         self._publish(_Version(self._current().number, [folder]))
 
     def clear(self) -> None:
-        """Make the table empty."""
+        """Make the table empty, creating it if need be."""
         self._publish(_Version(self._current().number))
 
     def replace(
@@ -204,6 +212,19 @@ class Table:
         patterns = [self._folder(name).pattern for name in folders]
         return spark.read.schema(self.schema).parquet(*patterns)
 
+    def _read(
+        self, version: _Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        base = narrow(self._scan(version.base))
+        if not version.changes:
+            return base
+        untouched = self._join_keys(base, narrow(self._scan(version.changes)), "left_anti")
+        return untouched.union(narrow(self._newest_changes(version)))
+
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.key) if len(self.key) > 1 else F.col(*self.key)
+        return rows.join(others.select(key.alias("_other")), key == F.col("_other"), how)
+
     def _newest_changes(self, version: _Version) -> DataFrame:
         """The last upserted row of each key."""
         if len(version.changes) < 2:
@@ -261,7 +282,7 @@ class Table:
 
     def _publish(self, content: _Version) -> None:
         """Store the successor of version ``content.number``. Fails if another writer was first."""
-        version = replace(content, number=content.number + 1)
+        version = replace(content, number=content.number + 1, schema=self.schema.simpleString())
         pending = (self.location / "versions").new_child("_pending")
         pending.write_line(json.dumps(asdict(version)))
         pending.move_to(self.location / f"versions/{version.number}")

@@ -89,7 +89,7 @@ class RunBoard:
         ending = F.struct(*CALL_ORDER, closing_status().alias("status"))
         latest = calls.filter(closes_run()).groupBy("run_id").agg(F.max(ending).alias("ending"))
         return (
-            self._runs.read()
+            self._runs.read_around(latest)
             .join(latest, "run_id")
             .filter(F.col("ending") > F.struct(*CALL_ORDER, "status"))
             .select("run_id", "group_name", F.col("status").alias("old_status"), "ending.*")

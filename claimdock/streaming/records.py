@@ -12,11 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
 from claimdock.functions.hashing import key_text
 from claimdock.operators.extract import convert_fields, typed_rows, with_key
-from claimdock.operators.load import UNCHANGED, change_code, foreign_rows, match_stored
+from claimdock.operators.load import UNCHANGED, change_code, foreign_rows, match_stored, upsert_rows
 from claimdock.operators.stage import hold_reason, is_valid, with_row_hash
 from claimdock.plans.backlog import KEY_TAKEN
 from claimdock.plans.layers import Layers
-from claimdock.plans.phases import write_changes
 from claimdock.runs import Run, utc_now
 from claimdock.sources.location import Location
 from claimdock.sources.scratch import materialized
@@ -117,19 +116,21 @@ class LiveWarehouse:
         mandatory = self.entity.requiring([*key, *self.entity.required])
         complete = batch.filter(is_valid(mandatory))
         if not self.set_aside.has_batch(batch_id):
-            lacking = batch.filter(~is_valid(mandatory)).withColumn("reason", hold_reason(mandatory))
+            lacking = batch.withColumn("reason", hold_reason(mandatory)).dropna(subset="reason")
             refused = complete.join(taken, key, "left_semi").withColumn("reason", F.lit(KEY_TAKEN))
             self.set_aside.append(lacking.unionByName(refused), batch_id=batch_id)
         if not self.table.has_batch(batch_id):
             with materialized(self._changes(complete.join(taken, key, "left_anti"))) as changes:
-                write_changes(self.table, changes, self.entity, run, batch_id)
+                rows = upsert_rows(changes, self.entity, run, self.table.last_id())
+                self.table.upsert(rows, batch_id=batch_id)
 
     def _changes(self, accepted: DataFrame) -> DataFrame:
         entity = self.entity
         latest = _latest_arrivals(convert_fields(accepted, entity), entity, self.source_system)
         rank = _arrival_rank(entity, "landed_at")
         code = change_code(F.isnull("_stored"), rank > F.col("_stored"))
-        matched = match_stored(latest, self.table.read(), entity, rank)
+        stored = self.table.read_around(_keyed(accepted, entity, self.source_system))
+        matched = match_stored(latest, stored, entity, rank)
         classified = matched.withColumn("data_change_code", code).drop("_stored")
         return with_row_hash(classified.filter(F.col("data_change_code") != UNCHANGED), entity)
 

@@ -107,6 +107,18 @@ def test_many_upserts_are_merged_and_rewrite_the_rest_only_if_large(
     assert table.has_batch(2) and not table.has_batch(3)
 
 
+@pytest.mark.parametrize(("small_batch_rows", "ids"), [(3, [1, 2]), (2, [1, 2, 3, 4])])
+def test_only_a_small_batch_narrows_a_large_table(folder, rows, monkeypatch, small_batch_rows, ids):
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(table_module, "SMALL_BATCH_ROWS", small_batch_rows)
+    table = open_table(folder)
+    table.replace(rows({1: "new", 2: "old", 3: "new"}))
+    table.upsert(rows({2: "newer", 4: "new"}))
+    table.upsert(rows({2: "new"}))
+    found = table.read_around(rows({1: "", 2: "", 7: ""}))
+    assert sorted(map(tuple, found.collect())) == [(id, "new") for id in ids]
+
+
 def test_a_null_part_of_a_key_matches_null(folder, rows):
     table = Table(folder, f"{SCHEMA}, n int", key=["id", "text"])
     for n in range(3):
