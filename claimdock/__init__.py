@@ -2,7 +2,7 @@
 
 from claimdock.entities import AMOUNT, CLAIM, DATE, ENTITIES, TEXT, Entity, Field
 from claimdock.errors import LandingError, LoadError, UniqueKeyError
-from claimdock.functions.csv import Dialect
+from claimdock.functions.delimited import Dialect
 from claimdock.plans.layers import Layers
 from claimdock.plans.phases import load_file
 from claimdock.plans.warehouse import Warehouse

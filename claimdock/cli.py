@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, ENTITIES
-from claimdock.functions.csv import STANDARD_CSV, Dialect
+from claimdock.functions.delimited import STANDARD_CSV, Dialect
 from claimdock.plans import phases
 from claimdock.plans.layers import Layers
 from claimdock.plans.warehouse import DEFAULT_SCHEMA, Warehouse
@@ -40,7 +40,8 @@ def configure(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> bool:
     """Load the active entities of each group under an audited run."""
-    inbox = Inbox(spark, args.inbox, Dialect(args.separator, args.quote, args.encoding))
+    dialect = Dialect(args.separator, args.quote, args.encoding, args.quoted_header)
+    inbox = Inbox(spark, args.inbox, dialect)
     loader = Warehouse(spark, args.warehouse).loader(inbox, args.source_system)
     outcomes = loader.run_concurrently(args.groups)
     for outcome in outcomes:
@@ -139,6 +140,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--separator", default=STANDARD_CSV.separator)
     options.add_argument("--quote", default=STANDARD_CSV.quote)
     options.add_argument("--encoding", default=STANDARD_CSV.encoding)
+    options.add_argument("--quoted-header", action="store_true")
 
     options = add(phase, warehouse, target, provenance)
     options.add_argument("phase", choices=("extract", "stage", "load"))

@@ -4,6 +4,7 @@ Spark's CSV reader repairs stray quotes silently. A load must refuse such record
 these expressions judge and split lines that were read whole.
 """
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,11 +17,15 @@ def _literal(character: str) -> str:
 
 @dataclass(frozen=True)
 class Dialect:
-    """One record per line. A field is free of separators and quotes, or wholly quoted."""
+    """One record per line. A field is free of separators and quotes, or wholly quoted.
+
+    In the header, quotes are part of the names unless ``quoted_header`` is set.
+    """
 
     separator: str = ","
     quote: str = '"'
     encoding: str = "UTF-8"
+    quoted_header: bool = False
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
@@ -34,6 +39,12 @@ class Dialect:
         quoted = rf"{quote}(?:[^{quote}\r\n]++|{quote}{quote})*+{quote}"
         return rf"(?:{quoted}|[^{separator}{quote}\r\n]*+)"
 
+    def names(self, header: str) -> list[str]:
+        """The column names in a header line."""
+        if self.quoted_header and header:
+            return next(csv.reader([header], delimiter=self.separator, quotechar=self.quote))
+        return header.split(self.separator)
+
     def split(self, line: Column) -> Column:
         """The fields of a line, still quoted, or null if the line breaks the syntax."""
         field, separator = self._field_pattern, _literal(self.separator)

@@ -20,7 +20,7 @@ def is_settled() -> Column:
 @dataclass(frozen=True)
 class PaymentModel:
     """The share of the bill that gets paid: the overall mean plus a shrunken provider effect,
-    since that share is set by each provider's contract."""
+    since that share is set by each provider's agreed rates."""
 
     mean_share: float
     providers: KeyEffects

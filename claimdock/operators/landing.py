@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.entities import Entity
-from claimdock.functions.csv import STANDARD_CSV, Dialect
+from claimdock.functions.delimited import STANDARD_CSV, Dialect
 from claimdock.functions.text import is_blank, is_too_wide
 from claimdock.functions.values import computed_once, moment
 
@@ -32,7 +32,7 @@ def parse_records(
     Columns are matched to the header by exact name, the first of a repeated name counting. One
     that the header lacks is null, and unknown ones are ignored. Nothing is trimmed or clipped.
     """
-    names = header.split(dialect.separator)
+    names = dialect.names(header)
     fields = F.col("_fields")
     values = {
         field.name: dialect.value(F.get(fields, names.index(field.header)))

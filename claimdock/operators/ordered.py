@@ -16,6 +16,7 @@ from claimdock.sources.frames import small_frame
 from claimdock.sources.scratch import materialize
 
 BLOCK = "_block"
+_UNSPLIT = -1
 
 
 def split_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -27,6 +28,26 @@ def split_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def split_large_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """:func:`split_in_order` for only those groups that exceed one shuffle partition's share.
+
+    Use it where most groups are small, which then cost no more than under a plain window. There
+    are fewer large groups than partitions, which bounds the broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*group).count()
+    share = sizes.agg(F.sum("count") / partitions).scalar()
+    found = sizes.filter(F.col("count") > share).select(F.struct(*group).alias("_large")).toArrow()
+    if not found.num_rows:
+        return rows.withColumn(BLOCK, F.lit(_UNSPLIT))
+    large = F.broadcast(rows.sparkSession.createDataFrame(found))
+    is_large = F.struct(*group) == F.col("_large")
+    small = rows.join(large, is_large, "left_anti").withColumn(BLOCK, F.lit(_UNSPLIT))
+    return small.union(split_in_order(rows.join(large, is_large, "left_semi"), *group, *order))
+
+
 def number_rows(
     blocks: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
@@ -78,12 +99,13 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per group, null being a group like any other.
 
-    ``blocks`` comes from :func:`split_in_order` with a sort order that keeps each group together
-    and in ``order``. At most one group then runs on into each block, which bounds the broadcast.
+    ``blocks`` must have been split in a sort order that keeps each group together and in
+    ``order``. At most one group then runs on into each block, which bounds the broadcast.
     """
     earlier = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     brought_along = (
-        blocks.groupBy(BLOCK, *group)
+        blocks.filter(F.col(BLOCK) != _UNSPLIT)
+        .groupBy(BLOCK, *group)
         .agg(*[measure.aggregate.alias(name) for name, measure in measures.items()])
         .select(
             F.col(BLOCK).alias("_into"),

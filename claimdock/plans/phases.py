@@ -104,8 +104,8 @@ def refuse_conflicts(conflicts: int, example: str | None) -> None:
 def stage(layers: Layers, run: Run) -> Counts:
     """Retry the quarantine along with the raw layer, and replace staging layer and quarantine.
 
-    Retried rows are stored in the raw layer before anything is replaced, so a stop at any point
-    loses no held row.
+    Retried rows are stored in the raw layer before anything is replaced, so the phase can be
+    repeated after a stop at any point without losing a held row.
     """
     entity = layers.entity
     retried = 0

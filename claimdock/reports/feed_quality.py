@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM, DEFAULT_SOURCE_SYSTEM, ENTITIES, KEY, Entity
 from claimdock.functions.casts import is_unreadable
-from claimdock.functions.csv import STANDARD_CSV
+from claimdock.functions.delimited import STANDARD_CSV
 from claimdock.functions.hashing import alternate_key
 from claimdock.functions.text import is_blank, normal_id
 from claimdock.functions.values import computed_once, delivery_day, money_total, names_where
@@ -26,7 +26,8 @@ def rejected_lines(
     """The archived lines that could not land, with the first ``reason`` and their ``field_count``.
 
     Widths are those of the layout that a file's ``entity_name`` names; other layouts and unknown
-    columns have none.
+    columns have none. Neither side of the join is aggregated, so Spark broadcasts the files while
+    they are few, and otherwise splits a dominant file's lines by itself.
     """
     header = F.split("header_text", STANDARD_CSV.separator)
     layouts = [

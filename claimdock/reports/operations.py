@@ -215,8 +215,9 @@ def slow_runs(log: DataFrame, history: int = 9, factor: int = 3) -> DataFrame:
     Runs are numbered within their group and cut into slices. The last ``history`` runs of a slice
     are also copied into the next one, so every slice can compute its medians alone.
     """
-    timed = log.filter(_is_timed()).withColumn("duration_sec", _duration())
-    blocks = split_in_order(timed.select("run_id", "group_name", "duration_sec"), "group_name", "run_id")
+    duration = _duration().alias("duration_sec")
+    timed = log.filter(_is_timed()).select("run_id", "group_name", duration)
+    blocks = split_in_order(timed, "group_name", "run_id")
     numbered = with_running(blocks, ["group_name"], ["run_id"], position=running_count())
 
     size = max(RUNS_PER_SLICE, history)

@@ -11,6 +11,7 @@ from claimdock.operators.ordered import (
     running_count,
     running_sum,
     split_in_order,
+    split_large_groups,
     with_running,
 )
 from claimdock.sources.frames import small_frame
@@ -84,7 +85,7 @@ def member_timelines(claims: DataFrame) -> DataFrame:
         "member_id", *order, "paid_amount"
     )
     rows = with_running(
-        split_in_order(dated, "member_id", *order).withColumn("year", F.year("service_from_date")),
+        split_large_groups(dated, ["member_id"], order).withColumn("year", F.year(order[0])),
         ["member_id"],
         order,
         claim_no=running_count(),

@@ -10,7 +10,12 @@ from claimdock.sources.inbox import WHOLE_LINES, CsvFile, Inbox
 from claimdock.sources.location import Location, safe_name
 from claimdock.sources.scratch import scratch_folder
 
-_VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+_VERBATIM = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "",
+    "comment": "\n",
+}
 
 
 class Archive(Inbox):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from claimdock.concurrency import concurrently
 from claimdock.entities import Entity
 from claimdock.errors import LandingError
-from claimdock.functions.csv import STANDARD_CSV, Dialect
+from claimdock.functions.delimited import STANDARD_CSV, Dialect
 from claimdock.operators.landing import parse_records
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import Location

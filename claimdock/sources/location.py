@@ -11,6 +11,8 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_LONGEST_LINE_BYTES = 2**26
+
 
 def safe_name(name: str) -> str:
     """Percent-encode a name from data so that it is one visible path segment."""
@@ -85,7 +87,9 @@ class Location:
         plain = codec.createInputStream(stream) if codec else stream
         line = self._java("org.apache.hadoop.io.Text")()
         with closing(self._java("org.apache.hadoop.util.LineReader")(plain, b"\n")) as reader:
-            reader.readLine(line)
+            reader.readLine(line, _LONGEST_LINE_BYTES, _LONGEST_LINE_BYTES)
+        if line.getLength() == _LONGEST_LINE_BYTES:
+            raise ValueError(f"{self} does not seem to consist of lines")
         return bytes(line.copyBytes()).decode(encoding, errors="replace")
 
     def write_line(self, text: str) -> None:

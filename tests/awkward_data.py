@@ -26,9 +26,12 @@ AMOUNT_TEXTS = [
     *("100", "100.00", " +100. ", ".5", "-12.345", "12.344999", "-0.001", "0", "50", "007"),
     *("9999999999999999.99", "9999999999999999.995", "1e3", "1,200.00", "$5", ".", "-", "", None),
 ]
-ODD_CLAIM_IDS = ["", " ", "cl007", "CL7", " CL07 ", "CL0", "cl00", "é1", "É1", "😀1", "A0B00", None]
+ODD_CLAIM_IDS = [
+    *("cl007", "CL7", " CL07 ", "CL0", "cl00", "é1", "É1", "😀1", "A0B00", "", " ", None),
+]
+ODD_MEMBER_IDS = ["m1", "UNKNOWN", "", " ", None, None]
 TEXTS = {
-    "member_id": [*(f"M{n}" for n in range(30)), *["M1"] * 15, "m1", "UNKNOWN", "", " ", None, None],
+    "member_id": [*(f"M{n}" for n in range(30)), *["M1"] * 15, *ODD_MEMBER_IDS],
     "provider_id": ["P1", "P1", "P1", "P2", "P3", "p1", "😀", "￮", "", " ", None],
     "claim_status": ["PAID", "PAID", "DENIED", " denied ", "révisé", 'A,"B"', "PAID~2", "", None],
     "source_system": ["NORTH", "north", "", None],
@@ -94,13 +97,13 @@ class AwkwardData:
         odd += [(blocked, "FOREIGN"), (blocked, "UNHASHED"), (date(2025, 3, 1), None)]
         odd += [] if self.loadable else [(date(2025, 3, 2), "C251")] * 2
         for day, claim_id in odd:
-            complete = {"member_id": "M1", "provider_id": "P1", "load_date": self._landing_time(day)}
-            feed.append(self._record(CLAIM, claim_id=claim_id, **complete))
+            ids = {"claim_id": claim_id, "member_id": "M1", "provider_id": "P1"}
+            feed.append(self._record(CLAIM, load_date=self._landing_time(day), **ids))
         return self.random.sample(feed, len(feed))
 
     def _member_feed(self) -> list[dict]:
         ids = [f"M{number}" for number in range(25)] + ["m1", "", None]
-        days = [(day, member) for day in DELIVERY_DAYS[:4] for member in self.random.sample(ids, 15)]
+        days = [(day, sent) for day in DELIVERY_DAYS[:4] for sent in self.random.sample(ids, 15)]
         days += [(DELIVERY_DAYS[1], "M" * 21), *[(DELIVERY_DAYS[2], "M99")] * 3]
         return [
             self._record(MEMBER, member_id=member, load_date=self._landing_time(day))
@@ -140,10 +143,11 @@ class AwkwardData:
         held = [self._keyed(claim_id) for claim_id in self.random.sample(ids, 100)]
         for row in held[:70]:
             row[self.pick(["member_id", "provider_id", "provider_id"])] = None
+        once_each = {row["alternate_key"]: row for row in waiting}
         reasons = ["MemberID; ", "", None]
         return {
             "dw_claim": stored,
-            "raw_claim": [*{r["alternate_key"]: r | {"load_date": EPOCH} for r in waiting}.values()],
+            "raw_claim": [row | {"load_date": EPOCH} for row in once_each.values()],
             "hold_claim": [
                 row | {"insert_date": EPOCH, "hold_reason": self.pick(reasons)}
                 for row in [*held, self._keyed("OLD", "TAPE")]
@@ -228,12 +232,13 @@ class AwkwardData:
     def _runs(self) -> dict[str, list[dict]]:
         groups = ["CLAIMS", "CLAIMS", "CLAIMS", "claims", "", None]
         seconds = [-90.5, 0, 60, 60, 60, 120, 600, 600.9, 601, 3600, 86400]
+        messages = ["row 12 of 3\nmore", "row 7 of ٣\r\n", "\nx", "", None]
 
         def outcome() -> dict:
             return {
                 "group_name": self.pick(groups),
                 "error_activity": self.pick(["load", "", None]),
-                "error_message": self.pick(["row 12 of 3\nmore", "row 7 of ٣\r\n", "\nx", "", None]),
+                "error_message": self.pick(messages),
                 "rows_processed": self.pick([None, 0, 4_000_000_000]),
             }
 
@@ -242,8 +247,8 @@ class AwkwardData:
             start = EPOCH + timedelta(minutes=self.pick([1, 60, 6000]) * self.random.randrange(14))
             end = self.pick([None, *(start + timedelta(seconds=length) for length in seconds)])
             status = self.pick(["Succeeded"] * 3 + ["Failed"] * 3 + ["Running", "failed"])
-            times = {"start_time": start, "end_time": end}
-            log.append({"run_id": run_id, "job_name": "job", "status": status, **times, **outcome()})
+            run = {"run_id": run_id, "job_name": "job", "start_time": start, "end_time": end}
+            log.append(run | {"status": status} | outcome())
         for call_id in self.random.sample(range(1000), 300):
             call = {
                 "call_id": call_id,

@@ -12,6 +12,8 @@ from tests.awkward_data import AwkwardData, write_tables
 from tests.support import records
 
 QUERIES_AT_ONCE = 6
+# Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -41,7 +44,7 @@ def datasets(spark, tmp_path_factory) -> dict[str, str]:
         "empty": {},
     }
     return {"sample": str(samples / "sf0.001"), "larger sample": str(samples / "sf0.01")} | {
-        name: write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in made_up.items()
+        name: write_tables(tmp_path_factory.mktemp(name), made_up[name]) for name in made_up
     }
 
 

@@ -69,7 +69,7 @@ def test_catching_up_logs_a_closed_run_per_delivery_and_stamps_its_rows(spark, l
     assert stamps == [("BROKEN", 1), ("REPAIRED", 3), ("TORN", 1)]
 
 
-def test_publishing_twice_leaves_each_claim_once_in_the_folder_of_its_month(spark, datasets, folder):
+def test_publishing_twice_leaves_each_claim_once_under_its_month(spark, datasets, folder):
     claims = Dataset(spark, datasets["awkward"])["dw_claim"]
     publish_by_month(claims, folder)
     published = publish_by_month(claims, folder).read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM
 from claimdock.functions.casts import to_amount, to_date
-from claimdock.functions.csv import STANDARD_CSV, Dialect
+from claimdock.functions.delimited import STANDARD_CSV, Dialect
 from claimdock.functions.hashing import alternate_key, as_hex, row_hash
 from claimdock.functions.text import normal_id
 from claimdock.sources.frames import small_frame

@@ -1,14 +1,20 @@
 """Reading real files. Their content, including the corrupted lines, is made up for the tests."""
 
 import gzip
+import random
+from datetime import datetime
 
 import pytest
 
 from claimdock.entities import PROVIDER
 from claimdock.errors import LandingError
-from claimdock.functions.csv import STANDARD_CSV, Dialect
+from claimdock.functions.delimited import STANDARD_CSV, Dialect
+from claimdock.sources.archive import Archive
+from claimdock.sources.dataset import SCHEMAS
+from claimdock.sources.frames import small_frame
 from claimdock.sources.inbox import Inbox
-from tests.support import settings
+from tests.brute_force import read_file
+from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -42,8 +48,8 @@ def test_windows_line_ends_and_byte_order_mark(read):
 
 
 def test_compressed_file_in_another_dialect(read):
-    content = gzip.compress("ProviderID|ProviderName\nP1|'Zoë|O''Neil'\n".encode("latin-1"))
-    dialect = Dialect(separator="|", quote="'", encoding="ISO-8859-1")
+    content = gzip.compress("'ProviderID'|ProviderName\nP1|'Zoë|O''Neil'\n".encode("latin-1"))
+    dialect = Dialect(separator="|", quote="'", encoding="ISO-8859-1", quoted_header=True)
     assert read(content, dialect, "p.csv.gz") == [("P1", "Zoë|O'Neil", None, None)]
 
 
@@ -77,3 +83,21 @@ def test_a_folder_yields_its_files_by_name_but_not_its_subfolders(spark, tmp_pat
 def test_an_absent_file_cannot_land(spark, tmp_path):
     with pytest.raises(LandingError, match="no file gone.csv"):
         Inbox(spark, tmp_path).read_file("in/", "gone.csv", PROVIDER)
+
+
+@pytest.mark.parametrize("header", ["ProviderID,Specialty", '#a.`b`,"c",ProviderID', "", "\t"])
+def test_each_archived_line_is_restored_as_the_same_one_record(spark, header):
+    draw = random.Random(7)
+    characters = 'aa,,,,"" \t\r\n#\\😀' + "".join(map(chr, [0, 1, 26, 0x85, 0x2028, 0xFEFF, 0xFFFF]))
+    texts = ["".join(draw.choices(characters, k=draw.randrange(6))) for _ in range(4000)]
+    file = {"file_id": 1, "folder_path": "in/", "file_name": "p", "header_text": header}
+    lines = [{"file_id": 1, "line_text": text} for text in texts]
+    archive = Archive(
+        small_frame(spark, [file | {"arrived_at": datetime(2025, 1, 1)}], SCHEMAS["landing_files"]),
+        small_frame(spark, lines, SCHEMAS["landing_lines"]),
+    )
+    found = archive.read_file("in/", "p", PROVIDER)
+    expected = [read_file(PROVIDER, header, [text]) for text in texts]
+    assert found.filter("reject_reason IS NOT NULL").count() == expected.count(None)
+    accepted = found.filter("reject_reason IS NULL").select(*PROVIDER.columns)
+    assert_same_rows(accepted, sum(filter(None, expected), []))

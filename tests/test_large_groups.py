@@ -18,6 +18,7 @@ from claimdock.operators.ordered import (
     running_count,
     running_sum,
     split_in_order,
+    split_large_groups,
     with_running,
 )
 from claimdock.reports.estimates import amount_quantiles, dominant_values
@@ -58,10 +59,20 @@ def test_blocks_split_a_dominant_group(skewed):
     assert max(size for _, size in sizes.collect()) < ROWS / 5
 
 
-def test_running_aggregates_equal_plain_windows(skewed):
+def test_only_groups_above_a_partitions_share_count_as_large(skewed):
+    split = split_large_groups(skewed, ["key"], ["id"]).filter(F.col(BLOCK) >= 0)
+    assert {row["key"] for row in records(split)} == {0, None}
+
+
+@pytest.mark.parametrize("only_large", [False, True])
+def test_running_aggregates_equal_plain_windows(skewed, only_large):
     order = [F.desc("id")]
+    if only_large:
+        blocks = split_large_groups(skewed, ["key"], order)
+    else:
+        blocks = split_in_order(skewed, "key", *order)
     found = with_running(
-        split_in_order(skewed, "key", *order),
+        blocks,
         ["key"],
         order,
         position=running_count(),
@@ -113,7 +124,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, node_type):
     edges = [{"left": name(a), "right": name(b)} for a, b in pairs * 2 if a != b]
     rows = small_frame(spark, edges, f"left {node_type}, right {node_type}")
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        found = components.connected_components(rows).groupBy("component").agg(F.collect_list("node"))
+        labels = components.connected_components(rows)
+    found = labels.groupBy("component").agg(F.collect_list("node"))
     expected = clusters((node, number) for number, e in enumerate(edges) for node in e.values())
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == sorted(map(sorted, expected))
 

@@ -79,8 +79,9 @@ def test_denial_risk_beats_ranking_by_amount_and_is_calibrated(query, dataset, d
 @pytest.mark.parametrize(("query", "dataset"), [(paid_amount_model, "larger sample")])
 def test_expected_payments_halve_the_error_of_one_mean_share(query, dataset, datasets, result_of):
     older, _ = dated_claims(datasets[dataset])
-    paid = [r for r in older if r["claim_status"] == "PAID" and r["billed_amount"] and r["paid_amount"]]
-    overall = mean(s for r in paid if 0 <= (s := float(r["paid_amount"] / r["billed_amount"])) <= 1)
+    amounts = [(r["paid_amount"], r["billed_amount"]) for r in older if r["claim_status"] == "PAID"]
+    shares = [float(paid / billed) for paid, billed in amounts if paid is not None and billed]
+    overall = mean(share for share in shares if 0 <= share <= 1)
     settled = [row for row in result_of(query, dataset) if row["actual_paid"] is not None]
     actual, expected = (
         np.array([float(row[name]) / float(row["billed_amount"]) for row in settled])

@@ -112,7 +112,8 @@ def test_an_update_overwrites_with_null_and_keeps_key_and_start(history):
 
 def test_implausible_values_load_and_surrogate_keys_have_no_gaps(history):
     stored = history[1]["dw"]
-    assert (stored["C009"]["paid_amount"], stored["C009"]["service_to_date"]) == (-5, date(2024, 1, 5))
+    assert stored["C009"]["paid_amount"] == -5
+    assert stored["C009"]["service_to_date"] == date(2024, 1, 5)
     assert sorted(row["claim_sk"] for row in stored.values()) == [1, 2, 3, 4, 5, 6, 7]
 
 

@@ -116,7 +116,8 @@ def test_every_troubled_run_is_closed(query, dataset, datasets, result_of):
         failed = [bool(load_entry(data_dir, e)["failed_phase"]) for e in known.get(name, [])]
         succeeded = name in known and not any(failed)
         assert (run["group_name"], run["status"]) == (name, "Succeeded" if succeeded else "Failed")
-        assert (run["entities_loaded"], run["entities_failed"]) == (failed.count(False), sum(failed))
+        assert run["entities_loaded"] == failed.count(False)
+        assert run["entities_failed"] == failed.count(True)
         assert [len(run[n]) == 0 for n in ("error_activity", "error_message")] == [succeeded] * 2
         assert run["start_time"] <= run["end_time"]
 

@@ -11,11 +11,12 @@ from claimdock.plans.folder_landing import FolderLanding
 from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
 from claimdock.sources.inbox import Inbox
+from claimdock.sources.location import Location
 from claimdock.sources.table import Table
 from claimdock.streaming.landing import land_arriving_files
 from claimdock.streaming.monitors import LandingMonitor, RunBoard
 from claimdock.streaming.records import DistinctVersions, LiveQuarantine, LiveWarehouse
-from claimdock.streaming.source import run_available
+from claimdock.streaming.source import replay, run_available
 from tests.support import landed_claims, settings, tuples
 
 NEWER_ROWS = [(5, "FIXED", "M1", "2"), (5, "BROKEN", None, "4"), (5, "TIED", "M1", "6")]
@@ -49,10 +50,12 @@ def run_with_stops(spark, folder, monkeypatch):
 
 @pytest.fixture
 def stream(spark, tmp_path, run_with_stops):
+    arrived = f"{tmp_path}/arrived"
+
     def send(batches, job) -> None:
         for batch in batches:
-            batch.coalesce(1).write.mode("append").parquet(f"{tmp_path}/arrived")
-            run_with_stops(job(spark.readStream.schema(batch.schema).parquet(f"{tmp_path}/arrived")))
+            batch.coalesce(1).write.mode("append").parquet(arrived)
+            run_with_stops(job(spark.readStream.schema(batch.schema).parquet(arrived)))
 
     return send
 
@@ -97,8 +100,8 @@ def test_late_rows_count_once_in_their_own_window(folder, stream, claims):
 def test_a_run_counts_once_under_its_latest_status(spark, folder, stream):
     def calls(*described: tuple):
         rows = [
-            {"call_id": day, "called_at": datetime(2025, 1, day), "call_kind": kind, "status": status}
-            | {"run_id": 1, "job_name": "job"}
+            {"call_id": day, "called_at": datetime(2025, 1, day), "call_kind": kind}
+            | {"run_id": 1, "job_name": "job", "status": status}
             for day, kind, status in described
         ]
         return small_frame(spark, rows, SCHEMAS["run_calls"])
@@ -118,5 +121,19 @@ def test_each_arriving_file_lands_once_by_its_own_header(spark, tmp_path, folder
     for name, text in [("a 1.csv", 'ProviderID\nP1\n"P2\n'), ("b.csv", "Note,ProviderID\nx,P3\n")]:
         (tmp_path / "in" / name).write_text(text)
         run_with_stops(land_arriving_files(inbox, "in", landing))
-    assert tuples(landing.src.read(), "file_name", "provider_id") == [("a 1.csv", "P1"), ("b.csv", "P3")]
+    landed = tuples(landing.src.read(), "file_name", "provider_id")
+    assert landed == [("a 1.csv", "P1"), ("b.csv", "P3")]
     assert tuples(landing.rejects.read(), "line_text", "reject_reason") == [('"P2', "bad_syntax")]
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_sends_every_row_once_in_several_batches(spark, tmp_path, files):
+    spark.range(60, numPartitions=files).write.parquet(f"{tmp_path}/table")
+    batches = []
+
+    def remember(batch, _) -> None:
+        batches.append([row.id for row in batch.collect()])
+
+    table = Location(spark, f"{tmp_path}/table")
+    replay(table, "id bigint", lambda rows: rows.writeStream.foreachBatch(remember))
+    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(60))

@@ -14,7 +14,7 @@ SCHEMA = "id bigint, text string"
 @pytest.fixture
 def rows(spark):
     def make(content: dict):
-        return small_frame(spark, [{"id": id, "text": text} for id, text in content.items()], SCHEMA)
+        return small_frame(spark, [{"id": n, "text": text} for n, text in content.items()], SCHEMA)
 
     return make
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from claimdock import AMOUNT, Entity, Field, Inbox, Warehouse, cli
-from tests.support import records
+from tests.support import records, tuples
 
 INVOICE = Entity(
     name="Invoice",
@@ -36,8 +36,8 @@ def test_a_new_entity_takes_one_description_and_one_entry(spark, tmp_path, folde
     outcome = warehouse.loader(Inbox(spark, tmp_path)).run("BILLING")
 
     assert (outcome.record.status, outcome.record.rows_processed) == ("Succeeded", 4)
-    stored = warehouse.layers(INVOICE).dw.read().select("invoice_sk", "invoice_no", "total", "run_id")
-    assert sorted(map(tuple, stored.collect())) == [(1, "A", Decimal(3), 1), (2, "B", Decimal(2), 1)]
+    stored = tuples(warehouse.layers(INVOICE).dw.read(), "invoice_sk", *INVOICE.columns, "run_id")
+    assert stored == [(1, "A", Decimal(3), 1), (2, "B", Decimal(2), 1)]
 
 
 def test_an_operator_configures_runs_and_verifies_a_load(spark, tmp_path, command):
