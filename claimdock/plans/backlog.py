@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
 from claimdock.functions.text import is_too_wide
 from claimdock.operators.extract import stamp_source, with_key
@@ -52,10 +53,14 @@ def rebuild_warehouse(
     entity = layers.entity
     history = _history(feed, entity, run, source_system)
     last, last_valid = history.filter("is_last"), history.filter("delivery = last_delivery")
+    current = with_row_hash(last_valid, entity)
+    writes = [
+        lambda: layers.dw.replace(inserted_rows(current, entity, run, after=0)),
+        lambda: layers.hold.replace(quarantine_rows(validate(last, entity), entity, run.now)),
+        lambda: set_aside_table(layers).replace(_conflicts(feed, history, entity)),
+    ]
     with layers.exclusive():
-        set_aside_table(layers).replace(_conflicts(feed, history, entity))
-        layers.hold.replace(quarantine_rows(validate(last, entity), entity, run.now))
-        layers.dw.replace(inserted_rows(with_row_hash(last_valid, entity), entity, run, after=0))
+        concurrently(feed.sparkSession, writes)
 
 
 def merge_by_value(
@@ -69,22 +74,21 @@ def merge_by_value(
     """
     entity, code, is_refused = layers.entity, F.col("data_change_code"), F.isnotnull("reason")
     history = _history(feed, entity, run, source_system)
-    invalid = history.filter(~F.col("conflicting") & ~is_valid(entity))
-    lacking = invalid.withColumn("reason", hold_reason(entity))
     with layers.exclusive():
         warehouse = layers.dw.read()
         incoming = history.filter("delivery = last_delivery")
         judged = _with_refusal(incoming, warehouse, entity, source_system)
         classified = classify_by_value(judged, warehouse, entity)
         outcomes = materialize(classified.filter(is_refused | (code != UNCHANGED)))
-        set_aside_table(layers).replace(
-            outcomes.filter(is_refused)
-            .unionByName(lacking, allowMissingColumns=True)
-            .unionByName(_conflicts(feed, history, entity), allowMissingColumns=True)
-        )
+
         action = F.when(code == NEW, "inserted").otherwise("updated")
         accepted = with_row_hash(outcomes.filter(~is_refused), entity).withColumn("action", action)
-        layers.dw.upsert(upsert_rows(accepted, entity, run, layers.dw.last_id()))
+        refused = outcomes.filter(is_refused)
+        writes = [
+            lambda: layers.dw.upsert(upsert_rows(accepted, entity, run, layers.dw.last_id())),
+            lambda: set_aside_table(layers).replace(_left_out(feed, history, refused, entity)),
+        ]
+        concurrently(feed.sparkSession, writes)
 
 
 def _history(feed: DataFrame, entity: Entity, run: Run, source_system: str) -> DataFrame:
@@ -108,6 +112,15 @@ def _conflicts(feed: DataFrame, history: DataFrame, entity: Entity) -> DataFrame
     return conflicting_rows(feed, history, entity).withColumn("reason", F.lit(CONFLICT))
 
 
+def _left_out(feed: DataFrame, history: DataFrame, refused: DataFrame, entity: Entity) -> DataFrame:
+    """The refused records, all invalid versions and all conflicting rows, with their ``reason``."""
+    invalid = history.filter(~F.col("conflicting") & ~is_valid(entity))
+    lacking = invalid.withColumn("reason", hold_reason(entity))
+    conflicts = _conflicts(feed, history, entity)
+    columns = conflicts.columns
+    return conflicts.union(lacking.select(*columns)).union(refused.select(*columns))
+
+
 def _with_refusal(
     incoming: DataFrame, warehouse: DataFrame, entity: Entity, source_system: str
 ) -> DataFrame:

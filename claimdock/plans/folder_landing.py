@@ -1,10 +1,12 @@
 """Landing many senders' files together, where one bad record must not hold up the rest."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimdock.concurrency import concurrently
 from claimdock.entities import Entity
 from claimdock.operators.landing import as_source_rows
 from claimdock.sources.location import Location
@@ -24,14 +26,17 @@ class FolderLanding:
 
     def replace(self, records: DataFrame, now: datetime) -> None:
         """Replace both tables with records from :meth:`Inbox.read`."""
-        for table, rows in self._routed(records, now):
-            table.replace(rows)
+        writes = [partial(table.replace, rows) for table, rows in self._routed(records, now)]
+        concurrently(records.sparkSession, writes)
 
-    def append(self, records: DataFrame, now: datetime, batch_id: int) -> None:
+    def append(self, records: DataFrame, now: datetime, batch_id: str) -> None:
         """Add a stream's batch of records to each table that does not have it yet."""
-        for table, rows in self._routed(records, now):
-            if not table.has_batch(batch_id):
-                table.append(rows, batch_id=batch_id)
+        writes = [
+            partial(table.append, rows, batch_id=batch_id)
+            for table, rows in self._routed(records, now)
+            if not table.has_batch(batch_id)
+        ]
+        concurrently(records.sparkSession, writes)
 
     def _routed(self, records: DataFrame, now: datetime) -> list[tuple[Table, DataFrame]]:
         rows, accepted = as_source_rows(records, now), F.isnull("reject_reason")

@@ -40,14 +40,14 @@ class _Version:
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     last_id: int | None = None
-    batch_id: int | None = None
+    batch_id: str | None = None
     schema: str = ""
 
     @property
     def folders(self) -> list[str]:
         return self.base + self.changes
 
-    def advanced(self, added_id: int | None, batch_id: int | None) -> _Version:
+    def advanced(self, added_id: int | None, batch_id: str | None) -> _Version:
         """With last id and batch moved on past a further write. An unknown id stays unknown."""
         last_id = self.last_id if self.folders else added_id
         if last_id is not None and added_id is not None:
@@ -122,10 +122,9 @@ class Table:
             self._last_seen = version = replace(version, last_id=greatest)
         return version.last_id or 0
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already written this micro-batch here."""
-        last = self._current().batch_id
-        return last is not None and batch_id <= last
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether this micro-batch was written here already. Only the last is ever repeated."""
+        return self._current().batch_id == batch_id
 
     def adopt(self, data: Location) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
@@ -142,7 +141,7 @@ class Table:
         *,
         measure: Mapping[str, Column] | None = None,
         check: Callable[[Measures], None] | None = None,
-        batch_id: int | None = None,
+        batch_id: str | None = None,
     ) -> Measures:
         """Replace the table's content.
 
@@ -157,7 +156,7 @@ class Table:
         self._publish(_Version(number, folders, [], measures.get("last_id"), batch_id))
         return measures
 
-    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> int:
+    def append(self, rows: DataFrame, *, batch_id: str | None = None) -> int:
         """Add rows, whose keys must be new, and return their number."""
         version = self._current()
         folders, measures = self._write(rows)
@@ -165,7 +164,7 @@ class Table:
         self._publish(replace(version, base=version.base + folders))
         return measures["rows"]
 
-    def upsert(self, rows: DataFrame, *, batch_id: int | None = None) -> int:
+    def upsert(self, rows: DataFrame, *, batch_id: str | None = None) -> int:
         """Add or overwrite rows, one per key, and return their number.
 
         Only these rows are written. Readers lay them over the rest until :meth:`compact` does.

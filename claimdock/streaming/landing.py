@@ -7,7 +7,7 @@ from claimdock.plans.folder_landing import FolderLanding
 from claimdock.runs import utc_now
 from claimdock.sources.inbox import Inbox
 from claimdock.sources.location import Location
-from claimdock.streaming.source import file_options
+from claimdock.streaming.source import file_options, write_batches
 
 FILES_PER_BATCH = 1_000
 
@@ -28,9 +28,9 @@ def land_arriving_files(
         .load(f"{watched.pattern}/{names}")
     )
 
-    def land_batch(batch: DataFrame, batch_id: int) -> None:
+    def land_batch(batch: DataFrame, batch_id: str) -> None:
         paths = [Location(inbox.spark, row.path) for row in batch.collect()]
         files = [inbox.open(at, is_part=at.path != (watched / at.name).path) for at in paths]
         landing.append(inbox.read(files, landing.entity), utc_now(), batch_id)
 
-    return arrivals.select("path").writeStream.foreachBatch(land_batch)
+    return write_batches(arrivals.select("path"), land_batch)

@@ -13,6 +13,7 @@ from claimdock.runs import RUNNING
 from claimdock.sources.location import Location
 from claimdock.sources.scratch import materialized
 from claimdock.sources.table import Table
+from claimdock.streaming.source import write_batches
 
 
 class LandingMonitor:
@@ -44,9 +45,9 @@ class LandingMonitor:
             money_total(to_amount(F.col("billed_amount"))).alias("billed_total"),
         )
         changed = counts.withColumn("window_start", F.col("window.start"))
-        return changed.writeStream.outputMode("update").foreachBatch(self._store)
+        return write_batches(changed, self._store).outputMode("update")
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, batch: DataFrame, batch_id: str) -> None:
         self.table.upsert(batch, batch_id=batch_id)
 
 
@@ -73,9 +74,9 @@ class RunBoard:
 
     def writer(self, calls: DataFrame) -> DataStreamWriter:
         """Apply each batch of a stream of calls."""
-        return calls.writeStream.foreachBatch(self._apply)
+        return write_batches(calls, self._apply)
 
-    def _apply(self, calls: DataFrame, batch_id: int) -> None:
+    def _apply(self, calls: DataFrame, batch_id: str) -> None:
         # The counts move first: the moves are derived from the runs as they stood before the batch.
         if self._runs.has_batch(batch_id):
             return

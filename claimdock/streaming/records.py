@@ -5,10 +5,13 @@ time and then by content, which makes every result independent of arrival order
 Each table remembers its last batch, so a batch that is repeated after a stop is written once.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
 from claimdock.functions.hashing import key_text
 from claimdock.operators.extract import convert_fields, typed_rows, with_key
@@ -20,6 +23,7 @@ from claimdock.runs import Run, utc_now
 from claimdock.sources.location import Location
 from claimdock.sources.scratch import materialized
 from claimdock.sources.table import Table
+from claimdock.streaming.source import write_batches
 
 
 class DistinctVersions:
@@ -36,9 +40,9 @@ class DistinctVersions:
         """Append the rows of a stream of landed records that were never seen before."""
         unseen = typed_rows(landed, self.entity).select(*self.entity.columns).dropDuplicates()
         rows = with_row_hash(_keyed(unseen, self.entity, self.source_system), self.entity)
-        return rows.writeStream.foreachBatch(self._append)
+        return write_batches(rows, self._append)
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
+    def _append(self, batch: DataFrame, batch_id: str) -> None:
         if self.table.has_batch(batch_id):
             # The stream commits its state only for a batch that is computed.
             batch.write.format("noop").mode("append").save()
@@ -69,9 +73,9 @@ class LiveQuarantine:
     def writer(self, landed: DataFrame) -> DataStreamWriter:
         """Keep the table current from a stream of landed records."""
         latest = _latest_arrivals(typed_rows(landed, self.entity), self.entity, self.source_system)
-        return latest.writeStream.outputMode("update").foreachBatch(self._apply)
+        return write_batches(latest, self._apply).outputMode("update")
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: str) -> None:
         with materialized(batch) as decided:
             untouched = self.table.read().join(decided, KEY, "left_anti")
             self.table.replace(untouched.unionByName(self._invalid(decided)), batch_id=batch_id)
@@ -107,22 +111,25 @@ class LiveWarehouse:
         if self.entity.unique_across_sources and not self._taken_keys.exists():
             foreign = foreign_rows(self.table.read(), self.entity, self.source_system)
             self._taken_keys.replace(foreign.select(*self.entity.natural_key).distinct())
-        return landed.writeStream.foreachBatch(
-            lambda batch, batch_id: self._apply(batch, batch_id, Run(run_id, utc_now()))
-        )
+        return write_batches(landed, partial(self._apply, run_id=run_id))
 
-    def _apply(self, batch: DataFrame, batch_id: int, run: Run) -> None:
+    def _apply(self, batch: DataFrame, batch_id: str, run_id: int | None) -> None:
         key, taken = list(self.entity.natural_key), self._taken_keys.read()
         mandatory = self.entity.requiring([*key, *self.entity.required])
         complete = batch.filter(is_valid(mandatory))
-        if not self.set_aside.has_batch(batch_id):
-            lacking = batch.withColumn("reason", hold_reason(mandatory)).dropna(subset="reason")
-            refused = complete.join(taken, key, "left_semi").withColumn("reason", F.lit(KEY_TAKEN))
-            self.set_aside.append(lacking.unionByName(refused), batch_id=batch_id)
-        if not self.table.has_batch(batch_id):
-            with materialized(self._changes(complete.join(taken, key, "left_anti"))) as changes:
-                rows = upsert_rows(changes, self.entity, run, self.table.last_id())
-                self.table.upsert(rows, batch_id=batch_id)
+        lacking = batch.withColumn("reason", hold_reason(mandatory)).dropna(subset="reason")
+        refused = complete.join(taken, key, "left_semi").withColumn("reason", F.lit(KEY_TAKEN))
+        writes = {
+            self.set_aside: partial(self.set_aside.append, lacking.unionByName(refused)),
+            self.table: partial(self._upsert, complete.join(taken, key, "left_anti"), run_id),
+        }
+        due = [write for table, write in writes.items() if not table.has_batch(batch_id)]
+        concurrently(batch.sparkSession, [partial(write, batch_id=batch_id) for write in due])
+
+    def _upsert(self, accepted: DataFrame, run_id: int | None, batch_id: str) -> None:
+        with materialized(self._changes(accepted)) as changes:
+            rows = upsert_rows(changes, self.entity, Run(run_id, utc_now()), self.table.last_id())
+            self.table.upsert(rows, batch_id=batch_id)
 
     def _changes(self, accepted: DataFrame) -> DataFrame:
         entity = self.entity

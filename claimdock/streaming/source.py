@@ -16,6 +16,19 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def write_batches(rows: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """A writer that hands each micro-batch to ``store`` with an id for :meth:`Table.has_batch`.
+
+    Batch numbers begin again with every new checkpoint, so the id names the stream as well.
+    """
+
+    def store_numbered(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(batch, f"{stream}/{number}")
+
+    return rows.writeStream.foreachBatch(store_numbered)
+
+
 def start(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint.
 

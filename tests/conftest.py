@@ -12,8 +12,6 @@ from tests.awkward_data import AwkwardData, write_tables
 from tests.support import records
 
 QUERIES_AT_ONCE = 6
-# Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +23,6 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -126,6 +126,14 @@ def test_each_arriving_file_lands_once_by_its_own_header(spark, tmp_path, folder
     assert tuples(landing.rejects.read(), "line_text", "reject_reason") == [('"P2', "bad_syntax")]
 
 
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, tmp_path, folder):
+    landing, inbox = FolderLanding(folder / "landing", PROVIDER), Inbox(spark, tmp_path)
+    for name in ("P1", "P2"):
+        (inbox.root / name / "file.csv").write_line(f"ProviderID\n{name}")
+        run_available(land_arriving_files(inbox, name, landing), folder / f"checkpoint-{name}")
+    assert tuples(landing.src.read(), "provider_id") == [("P1",), ("P2",)]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_sends_every_row_once_in_several_batches(spark, tmp_path, files):
     spark.range(60, numPartitions=files).write.parquet(f"{tmp_path}/table")

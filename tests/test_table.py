@@ -100,11 +100,11 @@ def test_many_upserts_are_merged_and_rewrite_the_rest_only_if_large(
     monkeypatch.setattr(table_module, "REWRITE_SHARE", share)
     table = open_table(folder)
     table.replace(rows({1: "a", 2: "b"}))
-    for batch_id, text in enumerate("xyz"):
-        table.upsert(rows({1: text}), batch_id=batch_id)
+    for text in "xyz":
+        table.upsert(rows({1: text}), batch_id=text)
     assert content(table) == [(1, "z"), (2, "b")]
     assert table.read_superset().count() == kept_rows
-    assert table.has_batch(2) and not table.has_batch(3)
+    assert table.has_batch("z") and not table.has_batch("next")
 
 
 @pytest.mark.parametrize(("small_batch_rows", "ids"), [(3, [1, 2]), (2, [1, 2, 3, 4])])
