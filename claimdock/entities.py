@@ -13,6 +13,7 @@ AMOUNT = T.DecimalType(18, 2)
 
 KEY = "alternate_key"
 DEFAULT_SOURCE_SYSTEM = "CSV-IMPORT"
+BATCH_ROWS = 150_000
 
 _BOOKKEEPING_TYPES = {
     KEY: T.BinaryType(),
@@ -61,6 +62,7 @@ class Entity:
         exact_hash: Fingerprint an unambiguous encoding. The default skips nulls, and so misses a
             value that moves into a null column beside it. Switching rewrites each row once.
         extra_date_formats: Spark datetime patterns to try after the built-in date forms.
+        batch_rows: The most rows that a warehouse file gets. Raise it for billions of rows.
     """
 
     name: str
@@ -73,6 +75,7 @@ class Entity:
     key_width: int = 75
     exact_hash: bool = False
     extra_date_formats: tuple[str, ...] = ()
+    batch_rows: int = BATCH_ROWS
 
     def __post_init__(self) -> None:
         if not self.natural_key:

@@ -42,6 +42,7 @@ class Layers:
             StructType([*entity.warehouse_schema, *extra]),
             key=[KEY],
             id_column=entity.surrogate_key,
+            rows_per_file=entity.batch_rows,
         )
 
     def tables(self) -> dict[str, Table]:

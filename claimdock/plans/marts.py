@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.entities import CLAIM, KEY
+from claimdock.entities import BATCH_ROWS, CLAIM, KEY
 from claimdock.functions.values import MONEY_TOTAL, money_total
 from claimdock.operators.stage import is_valid
 from claimdock.sources.location import Location
@@ -19,9 +19,9 @@ def publish_by_month(claims: DataFrame, location: Location) -> Table:
     """
     month = F.coalesce(F.date_format("service_from_date", "yyyy-MM"), F.lit("unknown"))
     rows = claims.withColumn("service_month", month)
-    published = Table(location, rows.schema, partition_by=["service_month"])
-    published.replace(rows.hint("rebalance", "service_month"))
-    return published
+    table = Table(location, rows.schema, partition_by=["service_month"], rows_per_file=BATCH_ROWS)
+    table.replace(rows.hint("rebalance", "service_month"))
+    return table
 
 
 def publication_manifest(published: DataFrame) -> DataFrame:

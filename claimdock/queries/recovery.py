@@ -21,6 +21,15 @@ class _Stopped(Exception):
 class _StoppingTable(Table):
     """A table whose writer is lost when the data files are written but not yet listed."""
 
+    def __init__(self, table: Table) -> None:
+        super().__init__(
+            table.location,
+            table.schema,
+            key=table.key,
+            id_column=table.id_column,
+            rows_per_file=table.rows_per_file,
+        )
+
     def _publish(self, version: object) -> None:
         raise _Stopped
 
@@ -28,8 +37,7 @@ class _StoppingTable(Table):
 def claim_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load in its warehouse write, run the load phase alone again, return the warehouse."""
     layers = claim_layers(Dataset(spark, data_dir), "raw", "hold", "dw")
-    dw = layers.dw
-    layers.dw = _StoppingTable(dw.location, dw.schema, key=dw.key, id_column=dw.id_column)
+    layers.dw = _StoppingTable(layers.dw)
     with suppress(_Stopped):
         phases.load_raw(layers, STANDALONE_RUN)
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdock.entities import AMOUNT, CLAIM, DATE, DEFAULT_SOURCE_SYSTEM, KEY
+from claimdock.entities import AMOUNT, BATCH_ROWS, CLAIM, DATE, DEFAULT_SOURCE_SYSTEM, KEY
 from claimdock.operators import extract, load, stage
 from claimdock.operators.landing import as_source_rows
 from claimdock.queries.loads import INCREMENTAL_CUTOFF
@@ -23,7 +23,7 @@ from claimdock.queries.shared import (
 )
 from claimdock.sources.dataset import Dataset
 from claimdock.sources.scratch import materialize, scratch_folder
-from claimdock.sources.table import ROWS_PER_FILE, Table
+from claimdock.sources.table import Table
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +171,7 @@ def scd1_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(warehouse.read())
 
 
-def batched_write(
-    spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
+def batched_write(spark: SparkSession, data_dir: str, rows_per_file: int = BATCH_ROWS) -> DataFrame:
     """Write the claim feed in files of bounded size, and check the bound on what was stored."""
     table = Table(scratch_folder(spark, "src"), CLAIM.source_schema, rows_per_file=rows_per_file)
     table.replace(Dataset(spark, data_dir)["claim_feed"])

@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 from claimdock.sources.frames import as_schema, small_frame
 from claimdock.sources.location import Location
 
-ROWS_PER_FILE = 150_000
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.1
 LARGE_TABLE_BYTES = 2**30
@@ -65,7 +64,7 @@ class Table:
         key: Columns by which :meth:`upsert` matches rows. Only a part of a key may be null.
         id_column: A column of ascending ids, for :meth:`last_id`.
         partition_by: Columns to split folders by, for tables that are only ever replaced.
-        rows_per_file: The most rows that one file gets.
+        rows_per_file: The most rows that one file gets; 0 for one file per task.
     """
 
     def __init__(
@@ -76,7 +75,7 @@ class Table:
         key: Sequence[str] = (),
         id_column: str | None = None,
         partition_by: Sequence[str] = (),
-        rows_per_file: int = ROWS_PER_FILE,
+        rows_per_file: int = 0,
     ) -> None:
         self.location = location
         self.schema = as_schema(schema).toNullable()

@@ -166,6 +166,13 @@ def test_a_stored_row_without_fingerprint_fails_the_load(layers):
         phases.load(layers, run(2))
 
 
+def test_new_rows_are_written_in_bounded_batches(folder):
+    layers = Layers(folder, replace(CLAIM, batch_rows=2))
+    load_text(layers, FIRST_FILE)
+    sizes = layers.dw.read().groupBy(F.input_file_name()).count()
+    assert sorted(size for _, size in sizes.collect()) == [1, 2, 2]
+
+
 def test_the_cutoff_is_inclusive(layers):
     load_text(layers, VALID_AND_HELD)
     cutoffs = (None, run(1).now, datetime(2025, 1, 1, 0, 0, 1))
