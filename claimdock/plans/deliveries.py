@@ -78,7 +78,10 @@ class Delivery:
 
 
 class Backlog:
-    """A feed's deliveries, which are extracted together into one new working folder."""
+    """A feed's deliveries, which are extracted together into one new working folder.
+
+    That folder is no layer. A delivery's part of it becomes one only after passing its checks.
+    """
 
     def __init__(
         self,
@@ -96,7 +99,8 @@ class Backlog:
 
     def extract(self) -> list[Delivery]:
         """Extract and check all deliveries, and return them oldest first."""
-        widths, keys = concurrently(self._folder.spark, [self._check_widths, self._check_keys])
+        passes = [self._measure_widths, self._write_and_measure_keys]
+        widths, keys = concurrently(self._folder.spark, passes)
         keys_by_day = {day: findings for day, *findings in keys}
         return [
             Delivery(day, self._folder / f"delivery={day}", *findings, *keys_by_day.get(day, ()))
@@ -110,11 +114,11 @@ class Backlog:
     def _extracted(self) -> DataFrame:
         return self._folder.spark.read.schema(self._batches.schema).parquet(self._folder.pattern)
 
-    def _check_widths(self) -> list[Row]:
+    def _measure_widths(self) -> list[Row]:
         too_wide = F.count_if(is_too_wide(self._entity.landed_fields))
         return self._landed.groupBy("delivery").agg(F.count("*"), too_wide).collect()
 
-    def _check_keys(self) -> list[Row]:
+    def _write_and_measure_keys(self) -> list[Row]:
         self._batches.write.partitionBy("delivery").parquet(self._folder.path)
         conflicts = conflict_measures(self._entity).values()
         return self._extracted().groupBy("delivery").agg(F.count("*"), *conflicts).collect()

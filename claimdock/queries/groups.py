@@ -1,18 +1,20 @@
 """Configured groups of entities, loaded under audited runs."""
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM, ENTITIES, Entity
 from claimdock.operators.configuration import active_entries
 from claimdock.plans.group_load import GroupLoader, Targets
 from claimdock.plans.layers import Layers
+from claimdock.plans.phases import LoadResult
 from claimdock.queries.loads import PHASE_COUNTS
 from claimdock.queries.shared import archive_of, run_log_of, start_from
 from claimdock.reports.operations import readiness
+from claimdock.runs import RUNNING
 from claimdock.sources.dataset import Dataset
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import safe_name
@@ -84,36 +86,63 @@ def group_load_failures(
     )
 
 
+class _SharedTarget:
+    """A target that several runs load, and what each of them reported."""
+
+    def __init__(self, layers: Layers) -> None:
+        self.layers = layers
+        self.rows_before = layers.dw.read().count()
+        self.results: list[LoadResult] = []
+        self.run_ids: set[int] = set()
+
+    def totals(self, closed_runs: set[int]) -> dict[str, int]:
+        inserted, updated = (
+            sum(result.counts.get(name, 0) for result in self.results)
+            for name in ("inserted", "updated")
+        )
+        stored = self.layers.dw.read().count()
+        return {
+            "loads": len(self.results),
+            "failed_loads": sum(result.failed_phase is not None for result in self.results),
+            "inserted": inserted,
+            "updated": updated,
+            "stored_rows": stored,
+            "lost_rows": self.rows_before + inserted - stored,
+            "unclosed_runs": len(self.run_ids - closed_runs),
+        }
+
+
 def concurrent_group_loads(spark: SparkSession, data_dir: str, copies: int = 2) -> DataFrame:
     """Start every configured group several times at once, on one run log and shared targets.
 
-    Returns one row per target with the totals of all its loads. ``lost_rows`` is the rows that it
-    had, plus those that the runs inserted, less those that it has now, and must be 0.
+    Returns one row per target with the totals of all its loads. Two of them must be 0:
+    ``lost_rows``, which the target had or the runs inserted but which it does not have now, and
+    ``unclosed_runs``, which loaded it but have no closed row in the log.
     """
     data = Dataset(spark, data_dir)
     entries = active_entries(data["table_group"], data["source_table_load"]).collect()
     identity = ("source_table_name", "target_schema_name", "target_table_name")
     target_of, open_target = itemgetter(*identity), _fresh_targets(data)
-    shared = {
-        (layout, schema, table): open_target(ENTITIES[layout], schema, table)
+    targets = {
+        (layout, schema, table): _SharedTarget(open_target(ENTITIES[layout], schema, table))
         for layout, schema, table in set(map(target_of, entries))
         if layout in ENTITIES
     }
-    before = {target: layers.dw.read().count() for target, layers in shared.items()}
+    loader = _loader(data, lambda entity, *name: targets[entity.name, *name].layers)
+    is_new_run = F.col("run_id") > loader.log.table.last_id()
 
-    loader = _loader(data, lambda entity, schema, table: shared[entity.name, schema, table])
-    totals = defaultdict(Counter)
     for outcome in loader.run_concurrently(sorted({e.group_name for e in entries}) * copies):
         for entry, result in outcome.loads:
-            failed = int(result.failed_phase is not None)
-            totals[target_of(entry)].update(result.counts, loads=1, failed_loads=failed)
-
-    counted = ("loads", "failed_loads", "inserted", "updated", "stored_rows", "lost_rows")
-    reports = []
-    for target, layers in shared.items():
-        total = totals[target]
-        total["stored_rows"] = layers.dw.read().count()
-        total["lost_rows"] = before[target] + total["inserted"] - total["stored_rows"]
-        reports.append(dict(zip(identity, target)) | {name: total[name] for name in counted})
-    columns = [f"{name} string" for name in identity] + [f"{name} bigint" for name in counted]
-    return small_frame(spark, reports, ", ".join(columns))
+            if target := targets.get(target_of(entry)):
+                target.results.append(result)
+                target.run_ids.add(outcome.record.run_id)
+
+    new_runs = loader.log.read().filter(is_new_run).select("run_id", "status").collect()
+    closed = {run_id for run_id, status in new_runs if status != RUNNING}
+    return small_frame(
+        spark,
+        [dict(zip(identity, name)) | target.totals(closed) for name, target in targets.items()],
+        """source_table_name string, target_schema_name string, target_table_name string,
+        loads bigint, failed_loads bigint, inserted bigint, updated bigint, stored_rows bigint,
+        lost_rows bigint, unclosed_runs bigint""",
+    )

@@ -12,7 +12,7 @@ from claimdock.entities import CLAIM, CLAIM_DIAGNOSIS, DEFAULT_SOURCE_SYSTEM, KE
 from claimdock.functions.values import MONEY_TOTAL, money_total
 from claimdock.operators.extract import expand_conflicts, extract_batch, landed_since
 from claimdock.operators.landing import TOO_WIDE, as_source_rows
-from claimdock.plans import backlog, phases
+from claimdock.plans import bulk, phases
 from claimdock.plans.deliveries import Backlog, catch_up
 from claimdock.plans.folder_landing import FolderLanding
 from claimdock.plans.layers import Layers
@@ -207,8 +207,8 @@ def claim_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from the whole claim feed in one pass, and return it."""
     data = Dataset(spark, data_dir)
-    layers = claim_layers(data, extra_columns=backlog.HISTORY_COLUMNS)
-    backlog.rebuild_warehouse(data["claim_feed"], layers, STANDALONE_RUN)
+    layers = claim_layers(data, extra_columns=bulk.HISTORY_COLUMNS)
+    bulk.rebuild_warehouse(data["claim_feed"], layers, STANDALONE_RUN)
     history = ("first_delivery", "last_delivery", "valid_versions")
     return layers.dw.read().select("claim_sk", *CLAIM.columns, *history)
 
@@ -216,7 +216,7 @@ def claim_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_upsert_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole claim feed into the warehouse by value; return each row's ``action``."""
     data = Dataset(spark, data_dir)
-    layers = claim_layers(data, "dw", extra_columns=backlog.ACTION_COLUMN)
-    backlog.merge_by_value(data["claim_feed"], layers, STANDALONE_RUN)
+    layers = claim_layers(data, "dw", extra_columns=bulk.ACTION_COLUMN)
+    bulk.merge_by_value(data["claim_feed"], layers, STANDALONE_RUN)
     shown = ("claim_sk", KEY, "source_system", *CLAIM.columns, "run_id", "action")
     return readable(layers.dw.read().select(*shown).fillna({"action": "kept"}))

@@ -30,7 +30,7 @@ class Archive(Inbox):
     def __init__(self, files: DataFrame, lines: DataFrame) -> None:
         super().__init__(files.sparkSession, scratch_folder(files.sparkSession, "inbox").path)
         self._files = files
-        self._stored_lines = lines
+        self._lines = lines
 
     def entries(self, folder: str, name: str | None = None) -> list[Row]:
         """The rows that describe a folder's files, or the one of that name, in arrival order."""
@@ -47,7 +47,7 @@ class Archive(Inbox):
         target = folder / safe_name(entry.file_name)
         header = entry.header_text.translate({ord("\r"): " ", ord("\n"): " "})
         (
-            self._stored_lines.filter(F.col("file_id") == entry.file_id)
+            self._lines.filter(F.col("file_id") == entry.file_id)
             .select(_as_one_line(F.col("line_text")))
             .toDF(header if header.strip() else '""')
             .write.options(**WHOLE_LINES, **_VERBATIM)

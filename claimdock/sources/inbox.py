@@ -60,10 +60,7 @@ class Inbox:
         by_layout = defaultdict(list)
         for file in files:
             by_layout[file.header, file.in_parts].append(file.location.pattern)
-        scans = [
-            parse_records(self._lines(paths, *layout), layout[0].rstrip("\r"), entity, self.dialect)
-            for layout, paths in by_layout.items()
-        ]
+        scans = [self._records(paths, *layout, entity) for layout, paths in by_layout.items()]
         if not scans:
             no_lines = small_frame(self.spark, [], "file_name string, line_text string")
             return parse_records(no_lines, "", entity)
@@ -91,13 +88,13 @@ class Inbox:
         openings = [partial(self.open, child) for child in (self.root / folder).children()]
         return [file for file in concurrently(self.spark, openings) if file]
 
-    def _lines(self, paths: list[str], header: str, in_parts: bool) -> DataFrame:
+    def _records(self, paths: list[str], header: str, in_parts: bool, entity: Entity) -> DataFrame:
         reader = self.spark.read.options(**WHOLE_LINES, encoding=self.dialect.encoding)
         scan = reader.schema(StructType().add(header, "string")).csv(paths)
         lines = scan.select(_file_name(in_parts), "*").toDF("file_name", "line_text")
         if header.endswith("\r"):
-            return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-        return lines
+            lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+        return parse_records(lines, header.removesuffix("\r"), entity, self.dialect)
 
 
 def _file_name(in_parts: bool) -> Column:

@@ -17,7 +17,7 @@ from claimdock.functions.hashing import key_text
 from claimdock.operators.extract import convert_fields, typed_rows, with_key
 from claimdock.operators.load import UNCHANGED, change_code, foreign_rows, match_stored, upsert_rows
 from claimdock.operators.stage import hold_reason, is_valid, with_row_hash
-from claimdock.plans.backlog import KEY_TAKEN
+from claimdock.plans.bulk import KEY_TAKEN
 from claimdock.plans.layers import Layers
 from claimdock.runs import Run, utc_now
 from claimdock.sources.location import Location

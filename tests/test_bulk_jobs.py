@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from claimdock.entities import CLAIM
-from claimdock.plans import backlog
+from claimdock.plans import bulk
 from claimdock.plans.deliveries import catch_up
 from claimdock.plans.layers import Layers
 from claimdock.plans.marts import publish_by_month
@@ -33,26 +33,26 @@ def layers(folder) -> Layers:
 
 
 def test_a_rebuild_quarantines_broken_claims_and_sets_conflicts_aside(spark, layers):
-    backlog.rebuild_warehouse(landed_claims(spark, FEED), layers, RUN)
+    bulk.rebuild_warehouse(landed_claims(spark, FEED), layers, RUN)
     stored, held, aside = (
         tuples(table.read(), "claim_id", "paid_amount")
-        for table in (layers.dw, layers.hold, backlog.set_aside_table(layers))
+        for table in (layers.dw, layers.hold, bulk.set_aside_table(layers))
     )
     assert stored == [("BROKEN", 3), ("REPAIRED", 2), ("TORN", 5)]
     assert (held, aside) == ([("BROKEN", 4)], [("TORN", 6), ("TORN", 7)])
 
 
 def test_a_merge_gives_a_reason_for_every_row_that_it_leaves_out(spark, layers):
-    backlog.rebuild_warehouse(landed_claims(spark, [(1, "TAKEN", "M1", "0")]), layers, RUN, "TAPE")
+    bulk.rebuild_warehouse(landed_claims(spark, [(1, "TAKEN", "M1", "0")]), layers, RUN, "TAPE")
     refused = [(1, "TAKEN", "M1", "8"), (1, "W" * 21, "M1", "9")]
-    backlog.merge_by_value(landed_claims(spark, FEED + refused), layers, RUN)
-    assert tuples(backlog.set_aside_table(layers).read(), "paid_amount", "reason") == [
+    bulk.merge_by_value(landed_claims(spark, FEED + refused), layers, RUN)
+    assert tuples(bulk.set_aside_table(layers).read(), "paid_amount", "reason") == [
         (1, "MemberID; "),
         (4, "MemberID; "),
-        (6, backlog.CONFLICT),
-        (7, backlog.CONFLICT),
-        (8, backlog.KEY_TAKEN),
-        (9, backlog.KEY_TOO_WIDE),
+        (6, bulk.CONFLICT),
+        (7, bulk.CONFLICT),
+        (8, bulk.KEY_TAKEN),
+        (9, bulk.KEY_TOO_WIDE),
     ]
     assert tuples(layers.dw.read(), "paid_amount") == [(0,), (2,), (3,), (5,)]
 

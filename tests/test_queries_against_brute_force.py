@@ -88,7 +88,8 @@ def test_concurrent_loads_equal_loads_in_turn(query, dataset, datasets, result_o
                 dict(zip(identity, names))
                 | {name: sum(r[name] or 0 for r in reports) for name in ("inserted", "updated")}
                 | {"failed_loads": sum(bool(report["failed_phase"]) for report in reports)}
-                | {"loads": len(reports), "stored_rows": len(target.dw), "lost_rows": 0}
+                | {"loads": len(reports), "stored_rows": len(target.dw)}
+                | {"lost_rows": 0, "unclosed_runs": 0}
             )
     assert_same_rows(result_of(query, dataset), expected)
 

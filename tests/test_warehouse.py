@@ -40,6 +40,21 @@ def test_a_new_entity_takes_one_description_and_one_entry(spark, tmp_path, folde
     assert stored == [(1, "A", Decimal(3), 1), (2, "B", Decimal(2), 1)]
 
 
+def test_groups_that_load_one_target_at_the_same_time_lose_nothing(spark, tmp_path, folder):
+    warehouse, groups = Warehouse(spark, folder.path, {INVOICE.name: INVOICE}), ["A", "B", "C"]
+    for group in groups:
+        (tmp_path / group).write_text(f"InvoiceNo,Total\n{group}1,1\n{group}2,\n")
+        warehouse.configure(group, INVOICE, "", group)
+
+    warehouse.loader(Inbox(spark, tmp_path)).run_concurrently(groups)
+
+    layers = warehouse.layers(INVOICE)
+    assert tuples(layers.dw.read(), "invoice_no") == [("A1",), ("B1",), ("C1",)]
+    assert tuples(layers.dw.read(), "invoice_sk") == [(1,), (2,), (3,)]
+    assert tuples(layers.hold.read(), "invoice_no") == [("A2",), ("B2",), ("C2",)]
+    assert tuples(warehouse.log.read(), "run_id", "status") == [(n, "Succeeded") for n in (1, 2, 3)]
+
+
 def test_an_operator_configures_runs_and_verifies_a_load(spark, tmp_path, command):
     (tmp_path / "claim").mkdir()
     (tmp_path / "claim/claim.csv").write_text("ClaimID,MemberID,ProviderID\nC1,M1,P1\nC2,,P1\n,,\n")
