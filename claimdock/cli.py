@@ -77,7 +77,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a target's warehouse in one piece, and list the folders that are no longer used."""
     layers = _layers(spark, args)
     with layers.exclusive():
-        layers.dw.compact()
+        layers.dw.compact(args.buckets)
         for table in layers.tables().values():
             for folder in table.unused_folders():
                 print(folder)
@@ -147,9 +147,11 @@ def _parser() -> ArgumentParser:
     options.add_argument("--since", type=datetime.fromisoformat, help="extract's cut-off, in UTC")
 
     add(counts, warehouse, target)
-    add(compact, warehouse, target)
     add(runs, warehouse).add_argument("--count", type=int, default=5)
 
+    options = add(compact, warehouse, target)
+    options.add_argument("--buckets", type=int, help="bucket by key, so loads don't shuffle it")
+
     options = add(close, warehouse)
     options.add_argument("run_id", type=int)
     options.add_argument("--status", default=FAILED)

@@ -1,20 +1,14 @@
 """A Parquet table that can be replaced, appended to and upserted without exposing partial work.
 
 Spark cannot update Parquet, nor overwrite a folder that it reads. So each write goes to a new
-folder, and a numbered one-line file then lists the folders that make up the table::
+folder, which the table's manifest lists only afterwards. A job that stops before then has changed
+nothing, and a DataFrame once read keeps showing the same rows.
 
-    versions/1    {"base": ["data-4f..."], "changes": [], ...}
-    versions/2    {"base": ["data-4f..."], "changes": ["data-9c..."], ...}
-
-A job that stops before that file appears has changed nothing, and a DataFrame once read keeps
-showing the same rows. One job at a time may write a table; see :mod:`claimdock.sources.locks`.
+One job at a time may write a table; see :mod:`claimdock.sources.locks`.
 """
 
-from __future__ import annotations
-
-import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from functools import reduce
 from typing import Any
 
@@ -22,39 +16,22 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimdock.sources.buckets import read_bucketed, write_bucketed
 from claimdock.sources.frames import as_schema, small_frame
 from claimdock.sources.location import Location
+from claimdock.sources.manifest import Manifest, Version
 
+# After this many upserts they are merged, and folded into the rest if they are this share of it.
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.1
+
+# From this size on a table is filtered by a batch's keys, if the batch has no more rows than this.
 LARGE_TABLE_BYTES = 2**30
 SMALL_BATCH_ROWS = 1_000_000
 
 Measures = dict[str, Any]
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    last_id: int | None = None
-    batch_id: str | None = None
-    schema: str = ""
-
-    @property
-    def folders(self) -> list[str]:
-        return self.base + self.changes
-
-    def advanced(self, added_id: int | None, batch_id: str | None) -> _Version:
-        """With last id and batch moved on past a further write. An unknown id stays unknown."""
-        last_id = self.last_id if self.folders else added_id
-        if last_id is not None and added_id is not None:
-            last_id = max(last_id, added_id)
-        last_batch = self.batch_id if batch_id is None else batch_id
-        return replace(self, last_id=last_id, batch_id=last_batch)
-
-
 class Table:
     """A stored table with a fixed schema. One that was never written is empty.
 
@@ -83,56 +60,60 @@ class Table:
         self.id_column = id_column
         self.partition_by = list(partition_by)
         self.rows_per_file = rows_per_file
-        self._last_seen = _Version()
+        self._manifest = Manifest(location / "versions")
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._read(self._current())
+        return self._read(self._manifest.current())
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """At least the rows whose key the batch has, for joining the batch to.
 
-        The keys of a small batch are broadcast to filter a large table where it lies, so that only
-        the rows that matter are shuffled. In all other cases this is the whole table.
+        A large table is filtered where it lies, so that only the rows that matter are shuffled.
+        That works if it is bucketed, or if the batch is small enough to broadcast its keys. In
+        all other cases this is the whole table, with its upserts applied in the same shuffle that
+        the join needs anyway.
         """
-        version = self._current()
-        if self._size(version.folders) < LARGE_TABLE_BYTES or batch.count() > SMALL_BATCH_ROWS:
-            return self._read(version)
-        keys = F.broadcast(batch.select(*self.key))
+        version, keys = self._manifest.current(), batch.select(*self.key)
+        if not version.buckets:
+            if self._size(version.folders) < LARGE_TABLE_BYTES or keys.count() > SMALL_BATCH_ROWS:
+                return self._newest([self._scan(version.base), *self._change_sets(version)])
+            keys = F.broadcast(keys)
         return self._read(version, lambda rows: self._join_keys(rows, keys, "left_semi"))
 
     def read_superset(self) -> DataFrame:
         """All rows, and possibly some that have since been overwritten. It needs no join."""
-        return self._scan(self._current().folders)
+        return self._scan(self._manifest.current().folders)
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return self._current().number > 0
+        return self._manifest.current().number > 0
 
     def is_blank(self) -> bool:
         """Whether the table is known to have no rows, without running a job."""
-        return not self._current().folders
+        return not self._manifest.current().folders
 
     def last_id(self) -> int:
         """The greatest id in the table, or 0. Only adopted data has to be scanned for it."""
-        version = self._current()
+        version = self._manifest.current()
         if version.last_id is None and version.folders:
             (greatest,) = self.read_superset().agg(F.max(self.id_column)).head()
-            self._last_seen = version = replace(version, last_id=greatest)
+            version = replace(version, last_id=greatest)
+            self._manifest.remember(version)
         return version.last_id or 0
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether this micro-batch was written here already. Only the last is ever repeated."""
-        return self._current().batch_id == batch_id
+        return self._manifest.current().batch_id == batch_id
 
     def adopt(self, data: Location) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
         folder = data.path.removeprefix(f"{self.location}/")
-        self._publish(_Version(self._current().number, [folder]))
+        self._publish(Version(self._manifest.current().number, base=[folder]))
 
     def clear(self) -> None:
         """Make the table empty, creating it if need be."""
-        self._publish(_Version(self._current().number))
+        self._publish(Version(self._manifest.current().number))
 
     def replace(
         self,
@@ -150,14 +131,17 @@ class Table:
             check: Sees the measures before the table changes, and raises to keep it as it was.
             batch_id: The micro-batch that this write belongs to.
         """
-        number = self._current().number
+        number = self._manifest.current().number
         folders, measures = self._write(rows, measure, check)
-        self._publish(_Version(number, folders, [], measures.get("last_id"), batch_id))
+        last_id = measures.get("last_id")
+        self._publish(Version(number, base=folders, last_id=last_id, batch_id=batch_id))
         return measures
 
     def append(self, rows: DataFrame, *, batch_id: str | None = None) -> int:
         """Add rows, whose keys must be new, and return their number."""
-        version = self._current()
+        version = self._manifest.current()
+        if version.buckets:
+            return self.upsert(rows, batch_id=batch_id)
         folders, measures = self._write(rows)
         version = version.advanced(measures.get("last_id"), batch_id)
         self._publish(replace(version, base=version.base + folders))
@@ -168,35 +152,47 @@ class Table:
 
         Only these rows are written. Readers lay them over the rest until :meth:`compact` does.
         """
-        version = self._current()
+        version = self._manifest.current()
         if not version.folders:
             return self.append(rows, batch_id=batch_id)
         folders, measures = self._write(rows)
         version = version.advanced(measures.get("last_id"), batch_id)
         self._publish(replace(version, changes=version.changes + folders))
         if len(version.changes + folders) > MAX_CHANGE_SETS:
-            self.compact(unless_below=REWRITE_SHARE)
+            self._tidy()
         return measures["rows"]
 
-    def compact(self, unless_below: float = 0.0) -> None:
-        """Rewrite the table with its upserts applied.
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the table in one piece, with its upserts applied.
 
-        While the upserts are less than the given share of the table's bytes, they are only merged
-        with each other, so that small batches never cause a large rewrite.
+        Args:
+            buckets: Into how many buckets to divide it by key; 0 for none, and None for as before.
         """
-        version = self._current()
-        if self._size(version.changes) < unless_below * self._size(version.base):
-            merged, _ = self._write(self._newest_changes(version))
-            self._publish(replace(version, changes=merged))
+        version = self._manifest.current()
+        buckets = version.buckets if buckets is None else buckets
+        if buckets:
+            folder = self.location.new_child("data")
+            write_bucketed(self._read(version), folder, self.key, buckets, self.rows_per_file)
+            whole = [folder.name]
         else:
-            whole, _ = self._write(self.read())
-            self._publish(replace(version, base=whole, changes=[]))
+            whole, _ = self._write(self._read(version))
+        self._publish(replace(version, base=whole, changes=[], buckets=buckets))
 
     def unused_folders(self) -> list[Location]:
         """Folders of earlier versions and of stopped writes, for a retention policy to remove."""
-        used = {"versions", *(name.partition("/")[0] for name in self._current().folders)}
+        used = {name.partition("/")[0] for name in self._manifest.current().folders}
+        used.add(self._manifest.folder.name)
         return [child for child in self.location.children() if child.name not in used]
 
+    def _tidy(self) -> None:
+        """Merge the upserts with each other, or compact if they have grown to a real share."""
+        version = self._manifest.current()
+        if self._size(version.changes) < REWRITE_SHARE * self._size(version.base):
+            merged, _ = self._write(self._newest(self._change_sets(version)))
+            self._publish(replace(version, changes=merged))
+        else:
+            self.compact()
+
     def _folder(self, name: str) -> Location:
         return Location(self.location.spark, name) if ":/" in name else self.location / name
 
@@ -210,30 +206,35 @@ class Table:
         patterns = [self._folder(name).pattern for name in folders]
         return spark.read.schema(self.schema).parquet(*patterns)
 
+    def _scan_base(self, version: Version) -> DataFrame:
+        if not version.buckets:
+            return self._scan(version.base)
+        return read_bucketed(self._folder(*version.base), self.schema, self.key, version.buckets)
+
     def _read(
-        self, version: _Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        base = narrow(self._scan(version.base))
+        base = narrow(self._scan_base(version))
         if not version.changes:
             return base
         untouched = self._join_keys(base, narrow(self._scan(version.changes)), "left_anti")
-        return untouched.union(narrow(self._newest_changes(version)))
+        return untouched.union(narrow(self._newest(self._change_sets(version))))
 
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         key = F.struct(*self.key) if len(self.key) > 1 else F.col(*self.key)
         return rows.join(others.select(key.alias("_other")), key == F.col("_other"), how)
 
-    def _newest_changes(self, version: _Version) -> DataFrame:
-        """The last upserted row of each key."""
-        if len(version.changes) < 2:
-            return self._scan(version.changes)
-        change_sets = [
-            self._scan([name]).withColumn("_set", F.lit(position))
-            for position, name in enumerate(version.changes)
-        ]
-        next_set = F.lead("_set").over(Window.partitionBy(*self.key).orderBy("_set"))
-        stacked = reduce(DataFrame.union, change_sets).withColumn("_next_set", next_set)
-        return stacked.filter(F.isnull("_next_set")).drop("_set", "_next_set")
+    def _change_sets(self, version: Version) -> list[DataFrame]:
+        return [self._scan([name]) for name in version.changes]
+
+    def _newest(self, writes: list[DataFrame]) -> DataFrame:
+        """Each key's row from the last of the writes that has it."""
+        if len(writes) == 1:
+            return writes[0]
+        numbered = [rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes)]
+        later = F.lead("_write").over(Window.partitionBy(*self.key).orderBy("_write"))
+        stacked = reduce(DataFrame.union, numbered).withColumn("_later", later)
+        return stacked.filter(F.isnull("_later")).drop("_write", "_later")
 
     def _write(
         self,
@@ -264,24 +265,5 @@ class Table:
                 raise
         return [folder.name] if measures["rows"] else [], measures
 
-    def _current(self) -> _Version:
-        """The newest version. Numbers have no gaps, so growing strides find it without listing."""
-        version = self._last_seen
-        number, stride = version.number, 1
-        while stride:
-            if (self.location / f"versions/{number + stride}").exists():
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number != version.number:
-            text = (self.location / f"versions/{number}").first_line()
-            self._last_seen = version = _Version(**json.loads(text))
-        return version
-
-    def _publish(self, content: _Version) -> None:
-        """Store the successor of version ``content.number``. Fails if another writer was first."""
-        version = replace(content, number=content.number + 1, schema=self.schema.simpleString())
-        pending = (self.location / "versions").new_child("_pending")
-        pending.write_line(json.dumps(asdict(version)))
-        pending.move_to(self.location / f"versions/{version.number}")
-        self._last_seen = version
+    def _publish(self, version: Version) -> None:
+        self._manifest.publish(replace(version, schema=self.schema.simpleString()))

@@ -136,7 +136,8 @@ class LiveWarehouse:
         latest = _latest_arrivals(convert_fields(accepted, entity), entity, self.source_system)
         rank = _arrival_rank(entity, "landed_at")
         code = change_code(F.isnull("_stored"), rank > F.col("_stored"))
-        stored = self.table.read_around(_keyed(accepted, entity, self.source_system))
+        arriving = accepted.select(*entity.natural_key).distinct()
+        stored = self.table.read_around(_keyed(arriving, entity, self.source_system))
         matched = match_stored(latest, stored, entity, rank)
         classified = matched.withColumn("data_change_code", code).drop("_stored")
         return with_row_hash(classified.filter(F.col("data_change_code") != UNCHANGED), entity)

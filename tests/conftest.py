@@ -15,7 +15,7 @@ QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, on which no result may depend."""
     session = (
         session_builder("claimdock-tests")
@@ -23,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.warehouse.dir", tmp_path_factory.mktemp("catalog"))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

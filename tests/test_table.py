@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from claimdock.sources import table as table_module
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import Location
 from claimdock.sources.table import Table
+from tests.support import settings
 
 SCHEMA = "id bigint, text string"
 
@@ -119,6 +121,29 @@ def test_only_a_small_batch_narrows_a_large_table(folder, rows, monkeypatch, sma
     assert sorted(map(tuple, found.collect())) == [(id, "new") for id in ids]
 
 
+def test_a_bucketed_table_stays_right_and_joins_without_a_shuffle(spark, tmp_path, rows, capsys):
+    location, expected = Location(spark, f"{tmp_path}/a b"), dict.fromkeys(range(50), "first")
+    table = open_table(location)
+    table.replace(rows(expected))
+    table.compact(buckets=3)
+    table.upsert(rows({1: "second"}))
+    table.compact()
+    for change in ({1: "third", 2: "second"}, {2: "third", 77: "new"}):
+        table.upsert(rows(change))
+        expected |= change
+    table.append(rows({99: "new"}))
+
+    batch = spark.range(100).filter("id < 4 OR id > 60")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = batch.join(open_table(location).read_around(batch), "id")
+        found = dict(joined.collect())
+        joined.explain()
+        assert dict(content(table)) == expected | {99: "new"}
+    assert found == {0: "first", 1: "third", 2: "third", 3: "first", 77: "new", 99: "new"}
+    assert set(re.findall(r"Bucketed: (\w+)", capsys.readouterr().out)) == {"true"}
+    assert not spark.catalog.listTables()
+
+
 def test_a_null_part_of_a_key_matches_null(folder, rows):
     table = Table(folder, f"{SCHEMA}, n int", key=["id", "text"])
     for n in range(3):

@@ -68,8 +68,8 @@ def test_an_operator_configures_runs_and_verifies_a_load(spark, tmp_path, comman
     status, output = command(f"run CLAIMS --inbox {tmp_path}")
     assert status == 0 and "run2ofCLAIMS:Succeeded" in output and "'unchanged':1" in output
 
-    assert command("phase load")[0] == 0
-    assert "/stg/data-" in command("compact")[1]
+    assert "/stg/data-" in command("compact --buckets 2")[1]
+    assert "'unchanged':1" in command("phase load")[1]
     assert "|src|3|\n|raw|2|\n|stg|2|\n|hold|1|\n|dw|1|" in command("counts")[1]
 
     command("close 3 --message cancelled")
