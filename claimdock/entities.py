@@ -30,6 +30,7 @@ _BOOKKEEPING_TYPES = {
     "effective_end_date": T.TimestampNTZType(),
     "last_updated_date": T.TimestampNTZType(),
 }
+_WORKING_COLUMNS = ("action", "conflicting", "delivery", "file_name", "reason", "records")
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Entity:
     Attributes:
         name: The layout name by which the load configuration selects it.
         fields: The business fields, in the order in which they are fingerprinted.
-        natural_key: Columns that identify a record within one source system.
+        natural_key: Text columns that identify a record within one source system.
         required: Columns without which a record is quarantined.
         surrogate_key: Name of the warehouse's own integer key.
         landed_only: Fields that are landed and checked for width but go no further.
@@ -82,6 +83,10 @@ class Entity:
             raise ValueError(f"{self.name} needs a natural key")
         if unknown := {*self.natural_key, *self.required} - set(self.columns):
             raise ValueError(f"{self.name} has no field named {', '.join(sorted(unknown))}")
+        if any(self.field(name).type != TEXT for name in self.natural_key):
+            raise ValueError(f"the natural key of {self.name} must be text, which is never lost")
+        if reserved := set(self.columns) & {*_BOOKKEEPING_TYPES, *_WORKING_COLUMNS}:
+            raise ValueError(f"{self.name} uses the load's own {', '.join(sorted(reserved))}")
 
     @property
     def columns(self) -> list[str]:

@@ -49,6 +49,7 @@ def rebuild_warehouse(
 
     The warehouse gets each record's last valid version, and ``HISTORY_COLUMNS`` if it has them.
     Records whose very last version is invalid are quarantined, and conflicting rows set aside.
+    Surrogate keys are given out afresh from 1.
     """
     entity = layers.entity
     history = _history(feed, entity, run, source_system)

@@ -16,6 +16,12 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.rejected_lines(data["landing_files"], data["landing_lines"])
 
 
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that delivered files lack, add or repeat, and whose data a load silently loses."""
+    data = Dataset(spark, data_dir)
+    return feed_quality.header_findings(data["landing_files"], data["landing_lines"])
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose differing rows would fail their delivery's extract."""
     return feed_quality.key_conflicts(Dataset(spark, data_dir)["claim_feed"], CLAIM)

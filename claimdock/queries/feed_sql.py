@@ -21,8 +21,7 @@ from claimdock.queries.shared_sql import (
     upper_trimmed,
 )
 
-LANDING_REJECTS = f"""
-WITH {SPLIT_LINES_CTE},
+_LAYOUTS_CTE = """
 layouts(entity_name, headers) AS (VALUES
     ('Claim', ['ClaimID', 'MemberID', 'ProviderID', 'ServiceFromDate', 'ServiceToDate',
         'PaidAmount', 'BilledAmount', 'ClaimStatus', 'AdjudicationDate', 'SourceSystem']),
@@ -31,7 +30,31 @@ layouts(entity_name, headers) AS (VALUES
     ('Member', ['MemberID', 'MemberName', 'PlanCode', 'BirthDate', 'CoverageStartDate',
         'CoverageEndDate']),
     ('Provider', ['ProviderID', 'ProviderName', 'Specialty'])
+)"""
+
+HEADER_DRIFT = f"""
+WITH {_LAYOUTS_CTE},
+sent AS (
+    SELECT file_id, entity_name, unnest(string_split(header_text, ',')) AS column_name
+    FROM landing_files
+),
+expected AS (
+    SELECT file_id, entity_name, unnest(headers) AS column_name
+    FROM landing_files JOIN layouts USING (entity_name)
 )
+SELECT folder_path, file_name, column_name, finding,
+    (SELECT count(*) FROM landing_lines l WHERE l.file_id = f.file_id) AS line_count
+FROM landing_files f JOIN (
+    SELECT *, 'missing' AS finding FROM (FROM expected EXCEPT FROM sent)
+    UNION ALL
+    SELECT *, 'unknown' FROM (FROM sent SEMI JOIN layouts USING (entity_name) EXCEPT FROM expected)
+    UNION ALL
+    SELECT *, 'repeated' FROM sent GROUP BY ALL HAVING count(*) > 1
+) USING (file_id)
+"""
+
+LANDING_REJECTS = f"""
+WITH {SPLIT_LINES_CTE}, {_LAYOUTS_CTE}
 SELECT line_id, folder_path, file_name,
     CASE WHEN cells IS NULL THEN 'bad_syntax'
         WHEN len(cells) <> len(names) THEN 'field_count'

@@ -3,6 +3,7 @@
 from claimdock.queries.shared_sql import (
     CLAIM_FILE_CTE,
     CLAIM_HEADERS,
+    DIAGNOSIS_FILE_CTE,
     FIELDS,
     IS_CLAIM_FILE,
     LAST_SK,
@@ -23,7 +24,6 @@ from claimdock.queries.shared_sql import (
     hash_of,
     key_of,
     new_rows,
-    records_cte,
     staged_cte,
 )
 
@@ -110,18 +110,8 @@ FROM passed
 UNION ALL SELECT 'dw', count(*) FROM loaded
 """
 
-_DIAGNOSIS_FILE_CTE = records_cte(
-    "folder_path = 'inbox/diagnosis/' AND file_name = 'diagnoses.csv'",
-    {
-        "claim_id": "ClaimID",
-        "sequence_no": "Sequence",
-        "diagnosis_code": "DiagnosisCode",
-        "onset_date": "OnsetDate",
-    },
-)
-
 DIAGNOSIS_FILE_LOAD = f"""
-WITH {_DIAGNOSIS_FILE_CTE},
+WITH {DIAGNOSIS_FILE_CTE},
 merged AS (
     SELECT DISTINCT {key_of(SOURCE, "claim_id", "sequence_no")} AS alternate_key, claim_id,
         sequence_no, diagnosis_code, {date_of("onset_date")} AS onset_date

@@ -160,6 +160,24 @@ records AS (
 IS_CLAIM_FILE = "folder_path = 'inbox/claim/' AND file_name = 'claims_current.csv'"
 CLAIM_FILE_CTE = records_cte(IS_CLAIM_FILE)
 SENDERS_CTE = records_cte("folder_path = 'inbox/senders/'")
+DIAGNOSIS_FILE_CTE = records_cte(
+    "folder_path = 'inbox/diagnosis/' AND file_name = 'diagnoses.csv'",
+    {
+        "claim_id": "ClaimID",
+        "sequence_no": "Sequence",
+        "diagnosis_code": "DiagnosisCode",
+        "onset_date": "OnsetDate",
+    },
+)
+ADJUSTMENT_FILE_CTE = records_cte(
+    "folder_path = 'inbox/adjustment/' AND file_name = 'adjustments.csv'",
+    {
+        "adjustment_id": "AdjustmentID",
+        "claim_id": "ClaimID",
+        "reason_code": "ReasonCode",
+        "adjustment_amount": "AdjustmentAmount",
+    },
+)
 
 
 def staged_cte(batch: str, runs: str = "true") -> str:

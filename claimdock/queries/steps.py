@@ -29,7 +29,7 @@ from claimdock.sources.table import Table
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the current claim file: its line, its fields and any reason to reject it."""
     archive = archive_of(Dataset(spark, data_dir))
-    return archive.read(filter(None, [archive.find(*CLAIM_FILE)]), CLAIM).drop("file_name")
+    return archive.read_if_present(*CLAIM_FILE, CLAIM).drop("file_name")
 
 
 def landing_conform(spark: SparkSession, data_dir: str) -> DataFrame:

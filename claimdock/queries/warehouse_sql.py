@@ -1,6 +1,16 @@
 """The results of :mod:`claimdock.queries.warehouse` in SQL, except the clusters."""
 
-from claimdock.queries.shared_sql import LAYERS_CTE, VALID, hash_of, key_of, total, upper_trimmed
+from claimdock.queries.shared_sql import (
+    ADJUSTMENT_FILE_CTE,
+    DIAGNOSIS_FILE_CTE,
+    LAYERS_CTE,
+    VALID,
+    date_of,
+    hash_of,
+    key_of,
+    total,
+    upper_trimmed,
+)
 
 CHECK_REFERENCES = " UNION ALL ".join(
     f"""
@@ -15,6 +25,37 @@ CHECK_REFERENCES = " UNION ALL ".join(
     ]
 )
 
+ORPHAN_CLAIM_DETAILS = f"""
+SELECT entity_name, claim_id, count(*) AS detail_rows,
+    claim_id IN (SELECT claim_id FROM hold_claim) AS is_held
+FROM (
+    (WITH {DIAGNOSIS_FILE_CTE} SELECT 'ClaimDiagnosis', claim_id, reject_reason FROM records)
+    UNION ALL
+    (WITH {ADJUSTMENT_FILE_CTE} SELECT 'ClaimAdjustment', claim_id, reject_reason FROM records)
+) details(entity_name, claim_id, reject_reason)
+ANTI JOIN dw_claim USING (claim_id)
+WHERE reject_reason IS NULL AND claim_id IS NOT NULL GROUP BY entity_name, claim_id
+"""
+
+CLAIMS_OUTSIDE_COVERAGE = f"""
+WITH merged AS (
+    SELECT DISTINCT CAST(load_date AS DATE) AS delivery, member_id, member_name, plan_code,
+        {date_of("birth_date")} AS born, {date_of("coverage_start_date")} AS starts,
+        {date_of("coverage_end_date")} AS ends
+    FROM member_feed
+),
+members AS (
+    SELECT * FROM (FROM merged QUALIFY count(*) OVER (PARTITION BY member_id, delivery) = 1)
+    WHERE plan_code IS NOT NULL QUALIFY delivery = max(delivery) OVER (PARTITION BY member_id)
+)
+SELECT claim_sk, member_id, service_from_date,
+    CASE WHEN delivery IS NULL THEN 'unknown_member'
+        WHEN service_from_date < starts THEN 'before_coverage'
+        WHEN service_from_date > ends THEN 'after_coverage' END AS finding,
+    paid_amount
+FROM dw_claim LEFT JOIN members USING (member_id) WHERE finding IS NOT NULL
+"""
+
 WAREHOUSE_HASH_AUDIT = f"""
 WITH {LAYERS_CTE},
 recomputed AS (

@@ -76,6 +76,42 @@ def _width_limits(header: Column, entity: Entity) -> Column:
     )
 
 
+def header_findings(
+    files: DataFrame, lines: DataFrame, entities: Mapping[str, Entity] = ENTITIES
+) -> DataFrame:
+    """The columns in which archived files depart from their layouts, and the lines affected.
+
+    None of these fails a load. A ``missing`` column silently lands as null, and an ``unknown`` or
+    ``repeated`` one is ignored, so a sender who merely respells a name loses that column's data.
+    """
+    names, expected = F.col("names"), F.col("expected")
+    layouts = [
+        F.when(F.col("entity_name") == name, F.lit([f.header for f in entity.landed_fields]))
+        for name, entity in entities.items()
+    ]
+    seen_before = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
+    findings = {
+        "missing": F.array_except(expected, names),
+        "unknown": F.array_except(names, expected),
+        "repeated": F.array_distinct(seen_before),
+    }
+    file = ["file_id", "folder_path", "file_name"]
+    return (
+        files.withColumn("names", F.split("header_text", STANDARD_CSV.separator))
+        .withColumn("expected", F.coalesce(*layouts))
+        .withColumns(findings)
+        .unpivot(file, list(findings), "finding", "columns")
+        .join(lines.groupBy("file_id").count(), "file_id", "left")
+        .select(
+            "folder_path",
+            "file_name",
+            F.explode("columns").alias("column_name"),
+            "finding",
+            F.zeroifnull("count").alias("line_count"),
+        )
+    )
+
+
 def key_conflicts(feed: DataFrame, entity: Entity) -> DataFrame:
     """Natural keys with differing typed rows in one delivery, and the columns that differ.
 

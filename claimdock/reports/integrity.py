@@ -12,6 +12,7 @@ from claimdock.functions.hashing import alternate_key, row_hash
 from claimdock.functions.text import is_blank
 from claimdock.functions.values import any_of, money_total
 from claimdock.operators.checks import orphans
+from claimdock.operators.skew import Lookup
 
 
 class Relation(NamedTuple):
@@ -44,6 +45,43 @@ def missing_parents(relations: Mapping[str, Relation]) -> DataFrame:
     return reduce(DataFrame.union, findings)
 
 
+def details_without_claim(
+    details: Mapping[str, DataFrame], warehouse: DataFrame, hold: DataFrame
+) -> DataFrame:
+    """For each named kind of detail, the claim ids that it uses and the warehouse doesn't have.
+
+    ``is_held`` tells whether such a claim waits in quarantine rather than never having arrived.
+    """
+    relations = {name: Relation(rows, warehouse, "claim_id") for name, rows in details.items()}
+    missing = missing_parents(relations).toDF("entity_name", "claim_id", "detail_rows")
+    held = hold.select("claim_id").distinct().withColumn("held", F.lit(True))
+    return missing.join(held, "claim_id", "left").select(
+        *missing.columns, F.isnotnull("held").alias("is_held")
+    )
+
+
+def uncovered_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Claims of an ``unknown_member``, or served ``before_coverage`` or ``after_coverage``.
+
+    ``members`` has one row per member. A null date leaves that side of the coverage open.
+    """
+    served = F.col("service_from_date")
+    finding = (
+        F.when(F.isnull("coverage"), "unknown_member")
+        .when(served < F.col("coverage.coverage_start_date"), "before_coverage")
+        .when(served > F.col("coverage.coverage_end_date"), "after_coverage")
+    )
+    period = F.struct("coverage_start_date", "coverage_end_date").alias("coverage")
+    demand = claims.groupBy("member_id").count()
+    coverages = demand.join(members.select("member_id", period), "member_id", "left")
+    return (
+        Lookup(coverages, ["member_id"], demand="count")
+        .join(claims)
+        .select("claim_sk", "member_id", served, finding.alias("finding"), "paid_amount")
+        .filter(F.isnotnull("finding"))
+    )
+
+
 def hash_mismatches(warehouse: DataFrame, entity: Entity) -> DataFrame:
     """Rows whose stored key or fingerprint is not the one that their values give."""
     state = (

@@ -48,6 +48,11 @@ class Inbox:
             raise LandingError(f"there is no file {name} in {folder}")
         return self.read([file], entity)
 
+    def read_if_present(self, folder: str, name: str, entity: Entity) -> DataFrame:
+        """The records of one file, or none if it is absent; see :meth:`read`."""
+        file = self.find(folder, name)
+        return self.read([file] if file else [], entity)
+
     def read_folder(self, folder: str, entity: Entity) -> DataFrame:
         """The records of all files in a folder, but not in its subfolders; see :meth:`read`."""
         return self.read(self.files_in(folder), entity)

@@ -15,7 +15,15 @@ def test_required_list_takes_headers_or_column_names_in_the_given_order():
     assert CLAIM.requiring(["ClaimStatus", "member_id"]).required == ("claim_status", "member_id")
 
 
-@pytest.mark.parametrize("change", [{"required": ("x",)}, {"natural_key": ()}])
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"required": ("x",)},
+        {"natural_key": ()},
+        {"natural_key": ("paid_amount",)},
+        {"fields": (*CLAIM.fields, Field("RunID", "run_id"))},
+    ],
+)
 def test_an_inconsistent_entity_is_refused(change):
     with pytest.raises(ValueError, match="Claim"):
         replace(CLAIM, **change)
