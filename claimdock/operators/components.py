@@ -101,6 +101,7 @@ def _contracted(stars: DataFrame, parents: Lookup) -> DataFrame:
 def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each component of an earlier step by the one that later steps merged it into."""
     sizes = earlier.groupBy("component").agg(F.count("*").alias("size"))
-    merged = sizes.join(later.toDF("component", "final"), "component")
-    joined = Lookup(merged, ["component"], demand="size").join(earlier, "left")
+    merged = sizes.join(later.toDF("component", "final"), "component", "left")
+    finals = Lookup(merged, ["component"], demand="size", only=F.isnotnull("final"))
+    joined = finals.join(earlier, "left")
     return joined.select("node", F.coalesce("final", "component").alias("component"))

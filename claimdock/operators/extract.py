@@ -63,6 +63,13 @@ def merge_repeats(rows: DataFrame, key: Sequence[str], values: Sequence[str]) ->
     return bounds.select(*key, "least.*", "conflicting", "records")
 
 
+def in_conflict(rows: DataFrame, merged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key :func:`merge_repeats` has found to be conflicting."""
+    verdicts = merged.select(*key, "records", "conflicting")
+    conflicts = Lookup(verdicts, key, demand="records", only=F.col("conflicting"))
+    return conflicts.join(rows).select(*rows.columns)
+
+
 def extract_batch(
     landed: DataFrame,
     entity: Entity,
@@ -95,8 +102,7 @@ def expand_conflicts(
 ) -> DataFrame:
     """Replace each conflicting row of :func:`extract_batch` by all the rows that it stands for."""
     key = key_text(entity, F.lit(source_system)).alias("_key")
-    conflicts = batch.filter("conflicting").select(key, *within, "records")
-    involved = Lookup(conflicts, ["_key", *within], "records").join(landed.select("*", key))
+    involved = in_conflict(landed.select("*", key), batch.select("*", key), ["_key", *within])
     variants = stamp_source(distinct_rows(involved, entity, within), source_system, now)
     flagged = with_key(variants, entity).withColumn("conflicting", F.lit(True))
     columns = [*within, *entity.raw_schema.names, "conflicting"]

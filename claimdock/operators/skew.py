@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimdock.sources.scratch import materialize
@@ -21,20 +21,29 @@ class Lookup:
         values: One row per key, typically an aggregate of the rows that will be joined.
         key: The columns to join on.
         demand: The column of ``values`` that tells about how many rows have the key.
+        only: Which of the values to use. Filtering them beforehand would hide a hot key that has
+            no match, whose rows would then be shuffled to one task only to find that out.
     """
 
-    def __init__(self, values: DataFrame, key: Sequence[str], demand: str) -> None:
-        is_hot, seen = F.col(demand) >= HOT_KEY_ROWS, Observation()
+    def __init__(
+        self, values: DataFrame, key: Sequence[str], demand: str, only: Column | None = None
+    ) -> None:
         self.key = list(key)
-        self.values = materialize(values.observe(seen, F.count_if(is_hot).alias("hot_keys")))
+        self._is_used = F.lit(True) if only is None else only
+        is_hot, seen = F.col(demand) >= HOT_KEY_ROWS, Observation()
+        hot_keys = F.count_if(is_hot).alias("hot_keys")
+        stored = materialize(values.filter(self._is_used | is_hot).observe(seen, hot_keys))
+        self.values = stored.filter(self._is_used)
         self._hot = None
         if seen.get["hot_keys"]:
-            busiest = self.values.filter(is_hot).orderBy(F.desc(demand), *self.key)
-            self._hot = F.broadcast(materialize(busiest.limit(MAX_HOT_KEYS)))
+            busiest = stored.filter(is_hot).orderBy(F.desc(demand), *self.key)
+            self._hot = materialize(busiest.limit(MAX_HOT_KEYS))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner`` or ``left`` join of the rows, which are read twice if any key is hot."""
         if self._hot is None:
             return rows.join(self.values, self.key, how)
-        others = rows.join(self._hot, self.key, "left_anti").join(self.values, self.key, how)
-        return others.unionByName(rows.join(self._hot, self.key))
+        hot, hot_values = F.broadcast(self._hot), F.broadcast(self._hot.filter(self._is_used))
+        in_place = rows.join(hot, self.key, "left_semi").join(hot_values, self.key, how)
+        shuffled = rows.join(hot, self.key, "left_anti").join(self.values, self.key, how)
+        return shuffled.union(in_place)

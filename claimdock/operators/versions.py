@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from claimdock.entities import Entity
 from claimdock.functions.values import delivery_day
-from claimdock.operators.extract import distinct_rows, merge_repeats, typed_rows
-from claimdock.operators.skew import Lookup
+from claimdock.operators.extract import distinct_rows, in_conflict, merge_repeats, typed_rows
 from claimdock.operators.stage import is_valid
 
 
@@ -36,9 +35,8 @@ def last_valid_versions(feed: DataFrame, entity: Entity) -> DataFrame:
 
 def conflicting_rows(feed: DataFrame, arrived: DataFrame, entity: Entity) -> DataFrame:
     """Every distinct typed row behind the conflicting ones among :func:`arrivals`."""
-    key = ["delivery", *entity.natural_key]
-    conflicts = Lookup(arrived.filter("conflicting").select(*key, "records"), key, "records")
-    involved = conflicts.join(feed.select(delivery_day(), *entity.columns))
+    landed = feed.select(delivery_day(), *entity.columns)
+    involved = in_conflict(landed, arrived, ["delivery", *entity.natural_key])
     return distinct_rows(involved, entity, within=["delivery"])
 
 

@@ -41,12 +41,10 @@ def member_clusters(feed: DataFrame) -> DataFrame:
 
 def _links(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Edges between nodes that share values: from each to the least of them, not between all."""
-    groups = (
-        rows.groupBy(*shared)
-        .agg(F.min(node).alias("right"), F.max(node).alias("greatest"), F.count("*").alias("rows"))
-        .filter("right != greatest")
+    groups = rows.groupBy(*shared).agg(
+        F.min(node).alias("right"), F.max(node).alias("greatest"), F.count("*").alias("rows")
     )
-    members = Lookup(groups, shared, demand="rows").join(rows)
+    members = Lookup(groups, shared, demand="rows", only=F.expr("right != greatest")).join(rows)
     return members.select(F.col(node).alias("left"), "right").filter("left != right")
 
 

@@ -104,14 +104,17 @@ def test_surrogate_keys_follow_key_order_however_rows_are_partitioned(spark, par
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_equals_a_plain_join_but_spreads_the_hot_key(skewed, monkeypatch, how):
+@pytest.mark.parametrize("only", ["key % 5 < 3", "key % 5 > 2"], ids=["matched", "unmatched"])
+def test_a_lookup_equals_a_plain_join_but_spreads_the_hot_key(skewed, monkeypatch, how, only):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
-    sizes = skewed.groupBy("key").count().filter("key % 5 < 3")
-    joined = skew.Lookup(sizes, ["key"], demand="count").join(skewed, how)
-    plain = skewed.join(sizes, "key", how)
+    sizes = skewed.groupBy("key").count()
+    joined = skew.Lookup(sizes, ["key"], demand="count", only=F.expr(only)).join(skewed, how)
+    plain = skewed.join(sizes.filter(only), "key", how)
     assert_same_rows(joined, records(plain))
-    assert largest_task(joined) < ROWS / 4 < largest_task(plain)
+    assert largest_task(joined) < ROWS / 4
+    if not plain.filter("key = 0").isEmpty():
+        assert largest_task(plain) > ROWS / 4
 
 
 @pytest.mark.parametrize("node_type", ["bigint", "string"])
