@@ -1,4 +1,7 @@
-"""The Spark session of the command line. The library itself works in any session."""
+"""Spark sessions and their settings. The library works in any session that it is given."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -14,6 +17,22 @@ SETTINGS = {
 
 
 def session_builder(app_name: str = "claimdock") -> SparkSession.Builder:
-    """A builder with ``SETTINGS``. Master, memory and partitions are left to ``spark-submit``."""
+    """The command line's session. Master, memory and partitions are left to ``spark-submit``."""
     conf = SparkConf().setAppName(app_name).setAll(list(SETTINGS.items()))
     return SparkSession.Builder().config(conf=conf)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

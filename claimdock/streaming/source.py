@@ -1,20 +1,27 @@
 """Starting streams, and replaying a stored table through one."""
 
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimdock.session import settings
 from claimdock.sources.location import Location
 from claimdock.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
+INPUT_BYTES_PER_PARTITION = 2**24
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so starts must not interleave.
+_starting = threading.Lock()
+
 
 def write_batches(rows: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``store`` with an id for :meth:`Table.has_batch`.
@@ -29,26 +36,30 @@ def write_batches(rows: DataFrame, store: Callable[[DataFrame, str], None]) -> D
     return rows.writeStream.foreachBatch(store_numbered)
 
 
-def start(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, checkpoint: Location, partitions: int | None = None
+) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint.
 
     State grows with the number of records, so it is kept in RocksDB rather than on the heap,
-    unless the session names a store of its own.
+    unless the session names a store of its own. It is divided into ``partitions``, by default the
+    session's shuffle partitions; the checkpoint fixes that number for good.
     """
-    settings = checkpoint.spark.conf
-    writer = writer.option("checkpointLocation", checkpoint.path)
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
-
-
-def run_available(writer: DataStreamWriter, checkpoint: Location) -> None:
+    conf = checkpoint.spark.conf
+    with _starting:
+        wanted = {
+            _STATE_STORE: conf.get(_STATE_STORE, None) or _ROCKSDB,
+            _PARTITIONS: partitions or conf.get(_PARTITIONS),
+        }
+        with settings(checkpoint.spark, wanted):
+            return writer.option("checkpointLocation", checkpoint.path).start()
+
+
+def run_available(
+    writer: DataStreamWriter, checkpoint: Location, partitions: int | None = None
+) -> None:
     """Resume from the checkpoint, process everything that has arrived since, and stop."""
-    start(writer.trigger(availableNow=True), checkpoint).awaitTermination()
+    start(writer.trigger(availableNow=True), checkpoint, partitions).awaitTermination()
 
 
 def replay(
@@ -70,7 +81,14 @@ def replay(
     for names in (first.pattern.rpartition("/")[2], "*"):
         reader = spark.readStream.schema(schema).options(**file_options(files_per_batch))
         stream = reader.parquet(table.pattern, pathGlobFilter=names)
-        run_available(job(stream), work / "checkpoint")
+        run_available(job(stream), work / "checkpoint", _partitions_for(table))
+
+
+def _partitions_for(table: Location) -> int:
+    """Adaptive execution cannot merge a stream's partitions, so a small table is given fewer."""
+    needed = math.ceil(table.size() / INPUT_BYTES_PER_PARTITION)
+    cores = table.spark.sparkContext.defaultParallelism
+    return min(max(needed, cores), int(table.spark.conf.get(_PARTITIONS)))
 
 
 def file_options(files_per_batch: int) -> dict[str, object]:

@@ -9,12 +9,13 @@ import pytest
 from claimdock.entities import PROVIDER
 from claimdock.errors import LandingError
 from claimdock.functions.delimited import STANDARD_CSV, Dialect
+from claimdock.session import settings
 from claimdock.sources.archive import Archive
 from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
 from claimdock.sources.inbox import Inbox
 from tests.brute_force import read_file
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture

@@ -22,9 +22,10 @@ from claimdock.operators.ordered import (
     with_running,
 )
 from claimdock.reports.estimates import amount_quantiles, dominant_values
+from claimdock.session import settings
 from claimdock.sources.frames import small_frame
 from tests.brute_force import clusters
-from tests.support import assert_same_rows, records, settings, tuples
+from tests.support import assert_same_rows, records, tuples
 
 ROWS = 6000
 

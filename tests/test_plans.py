@@ -10,8 +10,8 @@ from claimdock.operators.load import classify_by_hash
 from claimdock.operators.stage import stage_rows
 from claimdock.queries import feed, runs, steps, warehouse
 from claimdock.queries.shared import STANDALONE_RUN
+from claimdock.session import settings
 from claimdock.sources.dataset import Dataset
-from tests.support import settings
 
 
 @pytest.fixture

@@ -5,7 +5,8 @@ import pytest
 from claimdock.operators import skew
 from claimdock.queries import batch, feed, loads, runs, warehouse
 from claimdock.reports import operations
-from tests.support import assert_same_rows, run_sql, settings
+from claimdock.session import settings
+from tests.support import assert_same_rows, run_sql
 from tests.test_queries_against_sql import SQL
 
 SPLITTING_QUERIES = [

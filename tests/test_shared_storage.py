@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from claimdock.concurrency import concurrently
+from claimdock.session import settings
 from claimdock.sources.location import safe_name
 from claimdock.sources.locks import exclusive
 from claimdock.sources.scratch import materialize, materialized, scratch_folder
-from tests.support import settings
 
 LONG_LEASE = timedelta(hours=1)
 

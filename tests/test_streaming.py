@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM, PROVIDER
 from claimdock.plans.folder_landing import FolderLanding
+from claimdock.session import settings
 from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
 from claimdock.sources.inbox import Inbox
@@ -17,7 +18,7 @@ from claimdock.streaming.landing import land_arriving_files
 from claimdock.streaming.monitors import LandingMonitor, RunBoard
 from claimdock.streaming.records import DistinctVersions, LiveQuarantine, LiveWarehouse
 from claimdock.streaming.source import replay, run_available
-from tests.support import landed_claims, settings, tuples
+from tests.support import landed_claims, tuples
 
 NEWER_ROWS = [(5, "FIXED", "M1", "2"), (5, "BROKEN", None, "4"), (5, "TIED", "M1", "6")]
 LATE_ROWS = [(1, "FIXED", None, "1"), (1, "BROKEN", "M1", "3"), (5, "TIED", "M1", "5")]

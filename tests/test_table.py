@@ -4,11 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from claimdock.session import settings
 from claimdock.sources import table as table_module
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import Location
 from claimdock.sources.table import Table
-from tests.support import settings
 
 SCHEMA = "id bigint, text string"
 
