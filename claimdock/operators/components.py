@@ -57,27 +57,33 @@ def _local_stars(edges: DataFrame, step: int) -> DataFrame:
 
     ``followers`` counts the nodes of the slice that point at the node itself.
     """
-    batches_per_slice = BATCHES_PER_SLICE
 
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, batches_per_slice)):
-            left, right, *priorities = pa.Table.from_batches(chunk).columns
-            ends = pa.concat_arrays(left.chunks + right.chunks).dictionary_encode()
-            codes = ends.indices.to_numpy()
-            priority = np.empty(len(ends.dictionary), dtype=np.int64)
-            priority[codes] = np.concatenate([column.to_numpy() for column in priorities])
-            by_priority = np.argsort(priority)
-            nodes = ends.dictionary.take(by_priority)
-            pairs = np.argsort(by_priority)[codes].reshape(2, len(left))
-
-            root = np.arange(len(nodes))
-            while pairs.size:
-                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                pairs = root[pairs]
-                pairs = pairs[:, pairs[0] != pairs[1]]
+    # Nested functions are sent to the executors whole, so these need no copy of the package.
+    def lowest_reachable(pairs: np.ndarray, size: int) -> np.ndarray:
+        """Hook the higher end of each edge to the lower, flatten the trees, and repeat."""
+        root = np.arange(size)
+        while pairs.size:
+            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+            pairs = root[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        return root
+
+    def numbered_by_priority(edges: pa.Table) -> tuple[pa.Array, np.ndarray]:
+        """The distinct nodes, lowest priority first, and both ends of each edge as positions."""
+        left, right, *priorities = edges.columns
+        ends = pa.concat_arrays(left.chunks + right.chunks).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        priority = np.empty(len(ends.dictionary), dtype=np.int64)
+        priority[codes] = np.concatenate([column.to_numpy() for column in priorities])
+        order = np.argsort(priority)
+        return ends.dictionary.take(order), np.argsort(order)[codes].reshape(2, len(left))
 
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_SLICE)):
+            nodes, pairs = numbered_by_priority(pa.Table.from_batches(chunk))
+            root = lowest_reachable(pairs, len(nodes))
             followers = np.bincount(root, minlength=len(nodes))
             yield pa.record_batch({"node": nodes, "root": nodes.take(root), "followers": followers})
 

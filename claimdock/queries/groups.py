@@ -96,6 +96,7 @@ class _SharedTarget:
         self.run_ids: set[int] = set()
 
     def totals(self, closed_runs: set[int]) -> dict[str, int]:
+        """The runs' reports summed up, and set against what is stored and logged."""
         inserted, updated = (
             sum(result.counts.get(name, 0) for result in self.results)
             for name in ("inserted", "updated")

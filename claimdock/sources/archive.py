@@ -61,10 +61,12 @@ class Archive(Inbox):
         return F.url_decode(file_name)
 
     def find(self, folder: str, name: str) -> CsvFile | None:
+        """Restore the file with exactly this folder and name, if the archive has it."""
         found = self.entries(folder, name)
         return self.restore(found[0], self.root.new_child("folder")) if found else None
 
     def files_in(self, folder: str) -> list[CsvFile]:
+        """Restore all files with exactly this folder."""
         target = self.root.new_child("folder")
         restores = [partial(self.restore, entry, target) for entry in self.entries(folder)]
         return concurrently(self.spark, restores)

@@ -59,9 +59,11 @@ class Location:
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._fs.exists(self._hadoop_path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
         return self._fs.isDirectory(self._hadoop_path)
 
     def children(self) -> list[Location]:
@@ -98,6 +100,7 @@ class Location:
             stream.write(f"{text}\n".encode())
 
     def make_folder(self) -> None:
+        """Create this folder and any missing parents."""
         self._fs.mkdirs(self._hadoop_path)
 
     def move_to(self, target: Location) -> None:

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
-from claimdock.functions.hashing import key_text
 from claimdock.operators.extract import convert_fields, typed_rows, with_key
 from claimdock.operators.load import UNCHANGED, change_code, foreign_rows, match_stored, upsert_rows
 from claimdock.operators.stage import hold_reason, is_valid, with_row_hash
@@ -154,6 +153,6 @@ def _arrival_rank(entity: Entity, time: str) -> Column:
 
 def _latest_arrivals(typed: DataFrame, entity: Entity, source_system: str) -> DataFrame:
     """The highest-ranking row of each key, with the time at which it ``landed_at``."""
-    by_key = typed.groupBy(key_text(entity, F.lit(source_system)).alias("key_text"))
+    by_key = _keyed(typed, entity, source_system).groupBy(KEY)
     latest = by_key.agg(F.max(_arrival_rank(entity, "load_date")).alias("latest"))
-    return _keyed(latest.select("latest.*"), entity, source_system)
+    return latest.select(KEY, F.lit(source_system).alias("source_system"), "latest.*")
