@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimdock.sources.scratch import materialize
 
+# A key is hot from this many rows on. Any key beyond the busiest has under 0.01 percent of all.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 

@@ -95,7 +95,8 @@ class Inbox:
 
     def _records(self, paths: list[str], header: str, in_parts: bool, entity: Entity) -> DataFrame:
         reader = self.spark.read.options(**WHOLE_LINES, encoding=self.dialect.encoding)
-        scan = reader.schema(StructType().add(header, "string")).csv(paths)
+        # Only the first part's header was read, so Spark is to verify those of the others.
+        scan = reader.csv(paths, StructType().add(header, "string"), enforceSchema=not in_parts)
         lines = scan.select(_file_name(in_parts), "*").toDF("file_name", "line_text")
         if header.endswith("\r"):
             lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))

@@ -81,6 +81,14 @@ def test_a_folder_yields_its_files_by_name_but_not_its_subfolders(spark, tmp_pat
     }
 
 
+def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "p.csv").mkdir()
+    (tmp_path / "p.csv/part-0").write_text("ProviderID,Specialty\nP1,LAB")
+    (tmp_path / "p.csv/part-1").write_text("Specialty,ProviderID\nLAB,P2")
+    with pytest.raises(Exception, match="header does not conform"):
+        Inbox(spark, tmp_path).read_file("", "p.csv", PROVIDER).collect()
+
+
 def test_an_absent_file_cannot_land(spark, tmp_path):
     with pytest.raises(LandingError, match="no file gone.csv"):
         Inbox(spark, tmp_path).read_file("in/", "gone.csv", PROVIDER)
