@@ -1,14 +1,16 @@
 """Working space on shared storage, for intermediate results that must survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.sources.location import Location
 
 _own_folders: dict[tuple[str, str], str] = {}
+_intermediates: ContextVar[list[Location]] = ContextVar("intermediates")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
@@ -29,7 +31,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like a checkpoint. In addition, later readers prune columns and the planner
     knows the true size when it chooses a join.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+    folder = scratch_folder(rows.sparkSession, "rows")
+    _intermediates.get([]).append(folder)
+    return _store(rows, folder)
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` a result, and free everything that was materialized on the way to it."""
+    folders: list[Location] = []
+    outer = _intermediates.set(folders)
+    try:
+        result = materialize(compute())
+        kept = folders.pop()
+    finally:
+        _intermediates.reset(outer)
+        for folder in folders:
+            folder.discard()
+    _intermediates.get([]).append(kept)
+    return result
 
 
 @contextmanager
