@@ -33,7 +33,8 @@ def drop_boilerplate_lines(
     page of only boilerplate becomes empty. Null sites form one site. Repeated rows each count as a
     page, ids may be null, texts of any length are read whole, and no rows give no rows.
     """
-    identity = F.struct(F.col(page_id).alias("id"), F.xxhash64(_site_key(site), "text").alias("hash"))
+    content = F.xxhash64(_site_key(site), "text")
+    identity = F.struct(F.col(page_id).alias("id"), content.alias("content"))
     keyed = pages.select(identity.alias("page"), _site_key(site).alias("site"), "text")
     dropped = _boilerplate_positions(keyed, max_ratio, min_pages)
 
@@ -62,12 +63,10 @@ def _site_key(site: str) -> Column:
 @stored_step
 def _boilerplate_positions(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """For each ``page`` that has boilerplate, the ``positions`` of those lines."""
-
-    def line_hash(line: Column) -> Column:
-        return F.when(line != "", F.xxhash64(line))
-
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(string.whitespace)))
-    hashed = materialize(pages.select("page", "site", F.transform(trimmed, line_hash).alias("lines")))
+    padding = F.lit(string.whitespace)
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, padding))
+    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+    hashed = materialize(pages.select("page", "site", hashes.alias("lines")))
 
     sites = Lookup(hashed.groupBy("site").agg(F.count("*").alias("total")), ["site"], "total")
     frequent = (

@@ -104,7 +104,7 @@ def _reaches(overlap: Column, union: Column, threshold: Fraction) -> Column:
 def _sets_with_a_chance(
     texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """``doc_id``, ``copies`` and ``shingles`` of the distinct sets that share enough with others."""
+    """``doc_id``, ``copies`` and ``shingles`` of the distinct sets that share enough."""
     total = classes.agg(F.sum("size")).first()[0] or 0
     lone = count_lone_shingles(texts, width, share=2 * float(1 - threshold), total=total)
     size = F.col("size")
@@ -275,7 +275,9 @@ def _clique_links(members: DataFrame) -> DataFrame:
 def _components(links: DataFrame) -> DataFrame:
     """``doc_id``, total ``links`` and ``component_id`` of the sets that have links."""
     labels = materialize(connected_components(links.select("doc_id", "root").toDF("left", "right")))
-    least = labels.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("sets"))
+    least = labels.groupBy("component").agg(
+        F.min("node").alias("component_id"), F.count("*").alias("sets")
+    )
     named = Lookup(least, ["component"], "sets").join(labels)
     totals = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     return totals.join(named.select(F.col("node").alias("doc_id"), "component_id"), "doc_id")

@@ -72,7 +72,8 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
         yield from () if schema else [f"{path} not allowed"]
         return
     types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if isinstance(types, str) else types)):
+    types = [types] if isinstance(types, str) else types
+    if not any(type(value) in _TYPES[name] for name in types):
         yield f"{path} type"
     if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
         yield f"{path} enum"

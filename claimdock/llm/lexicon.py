@@ -45,8 +45,8 @@ def folded_words(text: str) -> list[str]:
 
     Invisible characters vanish. Accents stay, since they tell words apart in many languages.
     """
-    text = _SYMBOL_IN_WORD.sub(lambda symbol: SYMBOLS[symbol[0]], unicodedata.normalize("NFKC", text))
-    return text.translate(_FOLDING).split()
+    text = unicodedata.normalize("NFKC", text)
+    return _SYMBOL_IN_WORD.sub(lambda symbol: SYMBOLS[symbol[0]], text).translate(_FOLDING).split()
 
 
 class TermMatcher:

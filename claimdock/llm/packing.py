@@ -73,7 +73,7 @@ def best_fit(lengths: Sequence[int], policy: PackingPolicy) -> Iterator[tuple[in
         elif (demand <= policy.capacity).all():
             sequence, opened = opened, opened + 1
         else:
-            raise ValueError(f"a piece of {length} tokens exceeds an empty sequence; cut it shorter")
+            raise ValueError(f"a piece of {length} tokens exceeds an empty sequence")
         yield sequence, policy.max_tokens - int(residuals[0, sequence])
         residuals[:, sequence] -= demand
 
@@ -114,8 +114,9 @@ def _placements(pieces: DataFrame, policy: PackingPolicy) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``doc_ids`` and their ``lengths`` in order, and all ``ids``."""
+    """One row per ``sequence_id``: its ``doc_ids``, ``lengths`` and ``ids`` in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
@@ -123,6 +124,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )

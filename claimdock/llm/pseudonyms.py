@@ -116,7 +116,8 @@ def _email(value: str, shuffle: Shuffle) -> str:
     """Keeps the top-level domain and the capitals, which do not make it another address."""
     address, dot, top_level = value.rpartition(".")
     changed = zip(address, _same_classes(address.encode().lower().decode(), shuffle))
-    return "".join(new.upper() if "A" <= old <= "Z" else new for old, new in changed) + dot + top_level
+    recased = "".join(new.upper() if "A" <= old <= "Z" else new for old, new in changed)
+    return recased + dot + top_level
 
 
 def _access_key(value: str, shuffle: Shuffle) -> str:

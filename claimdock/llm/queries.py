@@ -97,7 +97,8 @@ def is_held_out() -> Column:
 
 def trained_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
     """The toxicity lexicon for these documents, from the folder's labels that are not held out."""
-    return learn_lexicon(docs, read_table(docs.sparkSession, data_dir, "labels").filter(~is_held_out()))
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return learn_lexicon(docs, labels.filter(~is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +128,5 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of texts that are equal but for white space, and the one that stays."""
+    """Every document's group of texts that are equal but for white space, and which stays."""
     return find_exact_copies(read_table(spark, data_dir, "documents"))

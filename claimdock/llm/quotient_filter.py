@@ -7,11 +7,10 @@ The fingerprints can therefore be read back in order, which lets filters of any
 loss, like sorted lists.
 """
 
-from __future__ import annotations
-
 import struct
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -35,7 +34,7 @@ class CountingQuotientFilter:
     counters: np.ndarray
 
     @classmethod
-    def build(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> CountingQuotientFilter:
+    def build(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> Self:
         """The smallest filter that holds the fingerprints; counts of equal ones add up."""
         fingerprints, counts = sum_by_key(fingerprints.astype(np.int64), counts)
         quotient_bits = min(bits, int(len(fingerprints) / MAX_LOAD).bit_length())
@@ -54,7 +53,7 @@ class CountingQuotientFilter:
         return cls(bits, remainder_bits, occupied, run_ends, has_counter, remainders, counters)
 
     @classmethod
-    def merge(cls, filters: Iterable[CountingQuotientFilter]) -> CountingQuotientFilter:
+    def merge(cls, filters: Iterable[Self]) -> Self:
         """One filter with the summed counts of one or more, by merging their sorted entries."""
         filters = list(filters)
         fingerprints, counts = map(np.concatenate, zip(*(part.entries() for part in filters)))
@@ -81,7 +80,7 @@ class CountingQuotientFilter:
         return header + b"".join(part.tobytes() for part in parts)
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> CountingQuotientFilter:
+    def from_bytes(cls, data: bytes) -> Self:
         """The inverse of :meth:`to_bytes`."""
         bits, remainder_bits, size = struct.unpack_from(_HEADER, data)
         width = -(-remainder_bits // 8)
@@ -90,4 +89,5 @@ class CountingQuotientFilter:
         remainders = np.zeros((size, 8), dtype=np.uint8)
         remainders[:, :width] = stored.reshape(size, width)
         flags = np.unpackbits(flags, count=3 * size).astype(bool).reshape(3, size)
-        return cls(bits, remainder_bits, *flags, remainders.view("<i8").ravel(), counters.view("<i8"))
+        numbers = remainders.view("<i8").ravel(), counters.view("<i8")
+        return cls(bits, remainder_bits, *flags, *numbers)

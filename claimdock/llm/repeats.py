@@ -8,7 +8,7 @@ a line that a third of the corpus has, they are searched as a corpus in their ow
 anchors, which tell them apart.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -79,7 +79,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     return map_rows(
         texts.drop("copies").join(_listed(spans, "start", "length"), "text_id", "left"),
         cut_out,
-        "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary",
+        """doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>,
+        kept binary""",
         rows_per_batch=512,
     )
 
@@ -220,7 +221,7 @@ def _covered_spans(array: SuffixArray) -> Iterator[tuple]:
             yield segment_id, start, end - start
 
 
-def _merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Start and end of the maximal runs that spans of a start and a length cover."""
     runs: list[tuple[int, int]] = []
     for start, length in sorted(spans):

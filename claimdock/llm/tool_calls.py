@@ -123,7 +123,9 @@ def _tool_events(calls: DataFrame, results: DataFrame) -> DataFrame:
     )
     identifiers = materialize(
         uses.groupBy("identifier").agg(
-            problem.alias("link_problem"), F.min("turn").alias("first_turn"), F.count("*").alias("uses")
+            problem.alias("link_problem"),
+            F.min("turn").alias("first_turn"),
+            F.count("*").alias("uses"),
         )
     )
     is_faulty = F.isnotnull("link_problem")

@@ -70,4 +70,5 @@ def test_visible_text_has_one_line_per_block(spark):
         '<!DOCTYPE html><title>T</title><SCRIPT>a="</p>"</SCRIPT><!-- <p>no -->'
         "<ul><li><a href='/'>Home</a></ul><p>1 < 2 &amp;lt; <b>3</b><br>end<style>p{}"
     )
-    assert spark.range(1).select(visible_text(F.lit(html))).first()[0] == "T\nHome\n1 < 2 &lt; 3\nend"
+    (text,) = spark.range(1).select(visible_text(F.lit(html))).first()
+    assert text == "T\nHome\n1 < 2 &lt; 3\nend"

@@ -30,12 +30,11 @@ def brute_force(texts: dict) -> dict:
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id))
-    return {
-        doc_id: (keep_id, len(members), doc_id == keep_id, hashlib.sha256(text.encode()).hexdigest())
-        for text, members in groups.items()
-        for keep_id in [min(members)[1]]
-        for _, doc_id in members
-    }
+    result = {}
+    for text, members in groups.items():
+        (_, keep_id), digest = min(members), hashlib.sha256(text.encode()).hexdigest()
+        result |= {n: (keep_id, len(members), n == keep_id, digest) for _, n in members}
+    return result
 
 
 def copies(docs, **options) -> dict:
@@ -62,7 +61,8 @@ def test_no_documents_give_no_rows(spark):
 def test_filters_merge_without_loss_through_their_bytes(data, bits):
     parts = data.draw(st.lists(st.lists(st.integers(0, 2**bits - 1)), min_size=1, max_size=4))
     arrays = [np.array(part, dtype=np.int64) for part in parts]
-    stored = [CountingQuotientFilter.build(own, np.ones_like(own), bits).to_bytes() for own in arrays]
+    filters = [CountingQuotientFilter.build(own, np.ones_like(own), bits) for own in arrays]
+    stored = [counted.to_bytes() for counted in filters]
     merged = CountingQuotientFilter.merge(map(CountingQuotientFilter.from_bytes, stored))
     assert list(zip(*merged.entries())) == sorted(Counter(sum(parts, [])).items())
 

@@ -92,12 +92,15 @@ def test_answers_derived_from_the_leader_are_the_true_overlaps(left, right):
         owners, own = np.array([(n, shingle) for n, one in enumerate(sets) for shingle in one]).T
         return Block(np.arange(len(sets)), None, None, owners, own)
 
-    assert overlaps(block(left), block(right)).tolist() == [[len(a & b) for b in right] for a in left]
+    expected = [[len(a & b) for b in right] for a in left]
+    assert overlaps(block(left), block(right)).tolist() == expected
 
 
 @given(st.lists(st.tuples(st.integers(10, 20), st.integers(0, 30)), max_size=12))
 def test_skipping_loses_no_pair_that_passes_the_filters(entries):
-    postings = [Posting(n, size, min(reach, size * 4 // 3)) for n, (size, reach) in enumerate(entries)]
+    postings = [
+        Posting(n, size, min(reach, size * 4 // 3)) for n, (size, reach) in enumerate(entries)
+    ]
     passing = {
         (a.family, b.family)
         for a, b in combinations(postings, 2)

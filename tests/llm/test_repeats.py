@@ -37,12 +37,14 @@ def awkward_corpus(seed: int) -> dict:
     rng = random.Random(seed)
     exact, short = ("".join(rng.choices("abcdefgh", k=count)) for count in (200, 199))
     passage, line, original, long = (prose(rng, count) for count in (60, 12, 150, 12_000))
-    texts = [None, "", "tiny", "tiny", exact, f"é{exact}è", f"©{exact}é", f"1{short}2", f"3{short}4"]
+    texts = [None, "", "tiny", "tiny", exact, f"é{exact}è", f"©{exact}é"]
+    texts += [f"1{short}2", f"3{short}4"]
     texts += ["y" * 200, "z" * 201, "ab" * 400, "\0" * 300, short[:100], short[100:] + "2", long]
     texts += [edited(rng, long, 150), f"{prose(rng, 40)} | " * 2]
     texts += [edited(rng, original, rng.randint(0, 3)) for _ in range(25)]
     for shared in [passage, line] * 20:
-        texts.append(f"{prose(rng, rng.randint(0, 50))}\n{shared}\n{prose(rng, rng.randint(0, 50))}")
+        before, after = (prose(rng, rng.randint(0, 50)) for _ in range(2))
+        texts.append(f"{before}\n{shared}\n{after}")
     return dict(enumerate(texts, start=-3))
 
 

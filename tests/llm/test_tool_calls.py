@@ -107,7 +107,9 @@ def test_empty_tables_give_no_rows(spark):
     assert formatted(spark) == []
 
 
-@pytest.mark.parametrize("text", ["", "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5])
+@pytest.mark.parametrize(
+    "text", ["", "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len
+)
 def test_what_is_no_portable_json_is_refused(text):
     with pytest.raises(ValueError):
         parse_json(text)

@@ -44,7 +44,8 @@ def test_reputation_flows_from_domains_to_hosts_and_yields_to_evidence(spark, mo
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     tallies = {f"h{n}.spam.org": (30, 0) for n in range(20)}
     tallies |= {f"h{n}.site{n % 9}.org": (1, 20) for n in range(40)}
-    tallies |= {"honest.spam.org": (0, 60), "unlucky.site1.org": (1, 0), "hacked.site1.org": (60, 0)}
+    tallies |= {"honest.spam.org": (0, 60), "hacked.site1.org": (60, 0)}
+    tallies |= {"unlucky.site1.org": (1, 0)}
     outcomes = [(None, True), ("http://new.site1.org/", None)] + [
         (f"http://{host}/", outcome)
         for host, (bad, good) in tallies.items()
