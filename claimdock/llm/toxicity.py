@@ -1,8 +1,8 @@
 """Scoring documents for toxicity with a weighted lexicon, and learning one from labels.
 
-Scoring is one pass without a shuffle. Learning counts, in Spark, the labelled documents that hold
-each word and each stem. From the terms that lean most towards toxic documents it then picks a few
-that explain them, so that the chance words of a much-copied document stay out of the lexicon.
+Scoring is one pass without a shuffle. Learning sums, in Spark, how present each word and stem is in
+toxic and in clean documents. From the terms that lean most towards the toxic ones it then picks a
+few that explain them, so that the chance words of a much-copied document stay out of the lexicon.
 """
 
 import heapq
@@ -24,9 +24,12 @@ STEM_LENGTHS = range(3, 9)
 LONGEST_TERM = 40
 MAX_CANDIDATES = 5_000
 MIN_PRECISION = 0.75
+# A term is fully present in a text from this share of its words on. So a passing use in a long,
+# clean text, which would not condemn that text, hardly counts against the term.
+FULL_PRESENCE = 0.02
 # What a toxic document still counts for each chosen term that it holds.
 EXPLAINED_DISCOUNT = 0.3
-# A term must explain this many toxic documents more than it has clean ones.
+# A term must explain this many toxic documents more than it is present in clean ones.
 MIN_GAIN = 1.5
 
 # Common English insults, and everyday phrases that contain them.
@@ -89,35 +92,44 @@ def learn_lexicon(
     )
     labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
     with materialized(labelled.select("toxic", "text").distinct()) as examples:
-        candidates = _candidate_terms(examples)
+        candidates = _candidate_terms(examples, base.padding_words)
         learned = _explaining_terms(_terms_of_toxic(examples, list(candidates)), candidates)
         lexicon = replace(base, weights={**base.weights, **learned})
         return replace(lexicon, threshold=_best_threshold(examples, lexicon))
 
 
-def _candidate_terms(examples: DataFrame) -> dict[str, int]:
-    """The terms that lean most towards toxic examples, each with its number of clean ones."""
+def _presences(text: str, padding_words: int) -> dict[str, float]:
+    """From 0 to 1, how much each of its words and stems marks a text."""
+    words = folded_words(text)
+    counts = Counter(word for word in words if len(word) <= LONGEST_TERM)
+    counts.update(f"{word[:n]}+" for n in STEM_LENGTHS for word in words if len(word) > n)
+    full = FULL_PRESENCE * (len(words) + padding_words)
+    return {term: min(count / full, 1.0) for term, count in counts.items()}
+
+
+def _candidate_terms(examples: DataFrame, padding_words: int) -> dict[str, float]:
+    """The terms that lean most towards toxic examples, each with its presence in clean ones."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for verdicts, texts in text_chunks(rows, 2**22):
-            holders = {True: Counter(), False: Counter()}
+            holders, in_toxic, in_clean = Counter(), Counter(), Counter()
             for toxic, text in zip(verdicts, texts):
-                words = {word for word in folded_words(text) if len(word) <= LONGEST_TERM}
-                stems = {f"{word[:n]}+" for n in STEM_LENGTHS for word in words if len(word) > n}
-                holders[toxic].update(words | stems)
-            for toxic, counts in holders.items():
-                yield from ((term, toxic, documents) for term, documents in counts.items())
-
-    counts = map_rows(examples, count, "term string, toxic boolean, documents bigint")
-    toxic, total = F.col("toxic"), F.col("total")
+                presences = _presences(text, padding_words)
+                (in_toxic if toxic else in_clean).update(presences)
+                holders.update(presences.keys() if toxic else ())
+            for term in in_toxic.keys() | in_clean.keys():
+                yield term, holders[term], in_toxic[term], in_clean[term]
+
+    counts = map_rows(examples, count, "term string, holders bigint, toxic double, clean double")
+    holders, toxic, clean = map(F.col, counts.columns[1:])
     best = (
         counts.groupBy("term")
-        .agg(F.sum(F.when(toxic, F.col("documents"))).alias("toxic"), F.sum("documents").alias("total"))
-        .filter((toxic >= MIN_GAIN) & (toxic >= MIN_PRECISION * total))
-        .orderBy((2 * toxic - total).desc(), "term")
+        .agg(*[F.round(F.sum(name), 6).alias(name) for name in counts.columns[1:]])
+        .filter((holders - clean >= MIN_GAIN) & (toxic >= MIN_PRECISION * (toxic + clean)))
+        .orderBy((holders - clean).desc(), "term")
         .limit(MAX_CANDIDATES)
     )
-    return dict(best.select("term", total - toxic).collect())
+    return dict(best.select("term", "clean").collect())
 
 
 def _terms_of_toxic(examples: DataFrame, terms: Sequence[str]) -> list[list[str]]:
@@ -133,19 +145,20 @@ def _terms_of_toxic(examples: DataFrame, terms: Sequence[str]) -> list[list[str]
 
 
 def _explaining_terms(
-    toxic_examples: Sequence[Sequence[str]], clean_counts: Mapping[str, int]
+    toxic_examples: Sequence[Sequence[str]], in_clean: Mapping[str, float]
 ) -> dict[str, float]:
     """Cover the toxic examples greedily. A chosen term weighs its smoothed precision."""
     holders = defaultdict(set)
     for example, terms in enumerate(sorted(map(sorted, toxic_examples))):
         for term in terms:
             holders[term].add(example)
-    precision = {t: len(own) / (len(own) + clean_counts[t] + 3) for t, own in holders.items()}
+    precision = {t: len(own) / (len(own) + in_clean[t] + 3) for t, own in holders.items()}
     unexplained = np.ones(len(toxic_examples))
 
     def priority(term: str) -> tuple[float, int, str]:
         """The greatest gain first, and of equal ones the longest, which is the most cautious."""
-        return clean_counts[term] - unexplained[sorted(holders[term])].sum(), -len(term), term
+        gain = unexplained[sorted(holders[term])].sum() - in_clean[term]
+        return -gain, -len(term.rstrip("+")), term
 
     queue = sorted(map(priority, holders))
     weights = {}
