@@ -1,8 +1,11 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side, and dependent ones in turn."""
 
+import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import TypeVar
+from weakref import WeakValueDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,6 +14,9 @@ MAX_CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
+_turns: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
+_finding_turn = threading.Lock()
+
 
 def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run the jobs under the caller's job group and return their results in order.
@@ -20,3 +26,9 @@ def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def in_turn(name: str) -> AbstractContextManager:
+    """Let one thread of this application at a time into the blocks of this name."""
+    with _finding_turn:
+        return _turns.setdefault(name, threading.RLock())

@@ -9,5 +9,13 @@ class LandingError(LoadError):
     """A file is absent, has no known layout, or holds malformed or too wide records."""
 
 
-class UniqueKeyError(LoadError):
+class ConstraintError(LoadError):
+    """Storing the rows would break a constraint of the warehouse, which the message names."""
+
+
+class UniqueKeyError(ConstraintError):
     """Storing the rows would repeat a key that must be unique."""
+
+
+class WriteConflictError(LoadError):
+    """Another application wrote a table in the meantime. Its write stands; repeat this one."""

@@ -1,15 +1,15 @@
 """Where the tables of one load target are stored."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql.types import StructType
 
+from claimdock.concurrency import in_turn
 from claimdock.entities import KEY, Entity
 from claimdock.operators.load import kept_columns
-from claimdock.runs import RUN_TIMEOUT
 from claimdock.sources.frames import as_schema
 from claimdock.sources.location import Location
-from claimdock.sources.locks import exclusive
 from claimdock.sources.table import Table
 
 LAYER_NAMES = ("src", "raw", "stg", "hold", "dw")
@@ -43,6 +43,7 @@ class Layers:
             key=[KEY],
             id_column=entity.surrogate_key,
             rows_per_file=entity.batch_rows,
+            bucketed=True,
         )
 
     def tables(self) -> dict[str, Table]:
@@ -55,6 +56,14 @@ class Layers:
             if not table.exists():
                 table.clear()
 
-    def exclusive(self) -> AbstractContextManager[None]:
-        """Keep other runs out, which would replace these layers in the middle of a load."""
-        return exclusive(self.location, lease=RUN_TIMEOUT)
+    @contextmanager
+    def exclusive(self) -> Iterator[None]:
+        """Keep other runs from replacing these layers in the middle of a load.
+
+        Runs of this application wait their turn. Another application's cannot be made to wait:
+        whichever of the two writes a table second fails, and neither sees the other's layers.
+        """
+        with in_turn(self.location.path), ExitStack() as pins:
+            for table in self.tables().values():
+                pins.enter_context(table.pinned())
+            yield

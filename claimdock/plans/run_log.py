@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from claimdock.concurrency import in_turn
+from claimdock.errors import WriteConflictError
 from claimdock.operators.run_calls import closed_runs, opened_runs
 from claimdock.plans.phases import LoadResult
 from claimdock.runs import FAILED, RUNNING, SUCCEEDED, Run, utc_now
 from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import Location
-from claimdock.sources.locks import exclusive
 from claimdock.sources.table import Table
 
-_LOCK_LEASE = timedelta(minutes=30)
+WRITE_ATTEMPTS = 5
+
+Result = TypeVar("Result")
 
 
 @dataclass
@@ -78,15 +82,12 @@ class RunLog:
             if record.status == RUNNING:
                 record.status, record.error_activity, record.error_message = SUCCEEDED, "", ""
             record.end_time = max(self._clock(), record.start_time)
-            with self._exclusive():
-                self._store(record)
+            self._write(lambda: self._store(record))
 
     def start(self, job_name: str, group_name: str | None = None) -> RunRecord:
         """Open a run under the next id."""
-        with self._exclusive():
-            record = RunRecord(self.table.last_id() + 1, job_name, group_name, self._clock())
-            self._store(record)
-        return record
+        opening = (job_name, group_name, self._clock())
+        return self._write(lambda: self._store(RunRecord(self.table.last_id() + 1, *opening)))
 
     def end(
         self,
@@ -110,16 +111,24 @@ class RunLog:
 
     def start_all(self, calls: DataFrame) -> int:
         """Open a run for each start call among ``calls`` and return their number."""
-        with self._exclusive():
-            return self.table.append(opened_runs(calls, after=self.table.last_id()))
+        return self._write(lambda: self.table.append(opened_runs(calls, self.table.last_id())))
 
     def end_all(self, calls: DataFrame) -> int:
         """Close the runs that the end calls among ``calls`` address and return their number."""
-        with self._exclusive():
-            return self.table.upsert(closed_runs(self.table.read(), calls))
+        return self._write(lambda: self.table.upsert(closed_runs(self.table.read(), calls)))
 
-    def _store(self, record: RunRecord) -> None:
+    def _store(self, record: RunRecord) -> RunRecord:
         self.table.upsert(small_frame(self._spark, [asdict(record)], self.table.schema))
+        return record
+
+    def _write(self, change: Callable[[], Result]) -> Result:
+        """Read and write the log in one step, and start over if another application was faster."""
+
+        def attempt() -> Result:
+            with in_turn(self.table.location.path), self.table.pinned():
+                return change()
 
-    def _exclusive(self) -> AbstractContextManager[None]:
-        return exclusive(self.table.location, _LOCK_LEASE)
+        for _ in range(WRITE_ATTEMPTS - 1):
+            with suppress(WriteConflictError):
+                return attempt()
+        return attempt()

@@ -7,11 +7,11 @@
 """
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from claimdock.concurrency import in_turn
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, ENTITIES, Entity
 from claimdock.plans.group_load import GroupLoader
 from claimdock.plans.layers import Layers
@@ -21,13 +21,10 @@ from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
 from claimdock.sources.inbox import Inbox
 from claimdock.sources.location import Location, safe_name
-from claimdock.sources.locks import exclusive
 from claimdock.sources.table import Table
 
 DEFAULT_SCHEMA = "dw"
 
-_CONFIGURATION_LEASE = timedelta(minutes=10)
-
 
 class Warehouse:
     """Everything that loads keep between runs. The folder is created by the first write."""
@@ -68,7 +65,7 @@ class Warehouse:
         is_active: bool = True,
     ) -> None:
         """Let a group load a file into a target, or change how it does. The group may be new."""
-        with exclusive(self.root / "meta", _CONFIGURATION_LEASE):
+        with in_turn(self.root.path), self.groups.pinned(), self.entries.pinned():
             group_id = self._put(self.groups, {"group_name": group}, {"is_active": True})
             source = {"source_folder_path": folder, "source_file_name": file_name}
             settings = {

@@ -11,31 +11,38 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimdock.concurrency import in_turn
+from claimdock.session import settings
 from claimdock.sources.location import Location
 
+# Otherwise Spark looks for a stream's log under the pattern itself, and warns that it is no folder.
+_NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def write_bucketed(
     rows: DataFrame, folder: Location, key: Sequence[str], buckets: int, rows_per_file: int = 0
 ) -> None:
-    """Write a new folder with one task per bucket."""
-    if folder.pattern != folder.path:
-        raise ValueError(f"Spark's catalog would take a character in {folder} as a wildcard")
-    writer = rows.repartition(buckets, *key).write.format("parquet").bucketBy(buckets, *key)
+    """Write a new folder. Rows that are not partitioned like the buckets make many small files."""
+    writer = rows.write.format("parquet").bucketBy(buckets, *key)
     with _table_name(folder.spark) as name:
-        writer.saveAsTable(name, path=folder.path, maxRecordsPerFile=rows_per_file)
+        # Spark looks the folder up again after writing it, and must not take its path as a pattern.
+        literal = writer.option("__globPaths__", False)
+        literal.saveAsTable(name, path=folder.path, maxRecordsPerFile=rows_per_file)
 
 
 def read_bucketed(
-    folder: Location, schema: StructType, key: Sequence[str], buckets: int
+    parent: Location, folders: Sequence[str], schema: StructType, key: Sequence[str], buckets: int
 ) -> DataFrame:
-    """Read a folder that was written with the same key and number of buckets."""
-    with _table_name(folder.spark) as name:
-        folder.spark.sql(
+    """Read as one table folders that were written with this key and number of buckets."""
+    spark = parent.spark
+    with in_turn(__name__), settings(spark, _NO_STREAM_LOG), _table_name(spark) as name:
+        spark.sql(
             f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet
             CLUSTERED BY ({", ".join(key)}) INTO {buckets} BUCKETS LOCATION :path""",
-            args={"path": folder.path},
+            args={"path": f"{parent.pattern}/{{{','.join(folders)}}}"},
         )
-        return folder.spark.table(name)
+        # Spark sees that a union of such reads is still bucketed only if no column names its table.
+        return spark.table(name).toDF(*schema.names)
 
 
 @contextmanager

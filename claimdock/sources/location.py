@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import copy
 import re
-import time
 import uuid
 from contextlib import closing
 from urllib.parse import quote
@@ -66,21 +65,21 @@ class Location:
         """Whether there is a folder at this path."""
         return self._fs.isDirectory(self._hadoop_path)
 
-    def children(self) -> list[Location]:
-        """The entries that Spark would read, by name; none if the folder is absent."""
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over this name, even when they are given it."""
+        return self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_")
+
+    def children(self, hidden: bool = False) -> list[Location]:
+        """The entries that Spark would read, or else the ``hidden`` ones; none for no folder."""
         statuses = self._fs.listStatus(self._hadoop_path) if self.is_folder() else []
-        names = sorted(status.getPath().getName() for status in statuses)
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        entries = [self / name for name in sorted(s.getPath().getName() for s in statuses)]
+        return [entry for entry in entries if entry.is_hidden == hidden]
 
     def size(self) -> int:
         """Bytes in and below this path."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
-    def age(self) -> float:
-        """Seconds since the last change; 0 if the path is absent."""
-        found = self._fs.globStatus(self._java("org.apache.hadoop.fs.Path")(self.pattern))
-        return time.time() - found[0].getModificationTime() / 1000 if found else 0.0
-
     def first_line(self, encoding: str = "UTF-8") -> str:
         """The text before the first line feed, also of a compressed file."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
@@ -92,7 +91,7 @@ class Location:
             reader.readLine(line, _LONGEST_LINE_BYTES, _LONGEST_LINE_BYTES)
         if line.getLength() == _LONGEST_LINE_BYTES:
             raise ValueError(f"{self} does not seem to consist of lines")
-        return bytes(line.copyBytes()).decode(encoding, errors="replace")
+        return bytes(line.copyBytes()).decode(encoding)
 
     def write_line(self, text: str) -> None:
         """Write a new file of one line. Fails if the file exists."""

@@ -2,15 +2,18 @@
 
 ::
 
-    versions/1    {"base": ["data-4f..."], "changes": [], ...}
-    versions/2    {"base": ["data-4f..."], "changes": ["data-9c..."], ...}
+    versions/1    {"base": ["data-4f..."], "updates": [], ...}
+    versions/2    {"base": ["data-4f..."], "updates": ["data-9c..."], ...}
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, asdict, dataclass, field, replace
 
+from claimdock.errors import WriteConflictError
 from claimdock.sources.location import Location
 
 
@@ -20,9 +23,9 @@ class Version:
 
     Attributes:
         number: Counts the writes from 1; 0 stands for a table that was never written.
-        base: Folders whose rows together are the table before any upsert.
-        changes: Folders of upserted rows, oldest first, that overwrite rows with the same key.
-        buckets: Into how many buckets the one base folder is divided, or 0.
+        base: Folders whose rows together are the table, but for the updates.
+        updates: At most one folder, whose rows overwrite those with the same key.
+        buckets: Into how many buckets each folder is divided, or 0.
         last_id: The greatest id, if it is known.
         batch_id: The last micro-batch that a stream wrote.
         schema: The table's columns, for other tools that read it.
@@ -31,7 +34,7 @@ class Version:
     number: int = 0
     _: KW_ONLY
     base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    updates: list[str] = field(default_factory=list)
     buckets: int = 0
     last_id: int | None = None
     batch_id: str | None = None
@@ -40,13 +43,12 @@ class Version:
     @property
     def folders(self) -> list[str]:
         """All folders that hold rows of this version."""
-        return self.base + self.changes
+        return self.base + self.updates
 
-    def advanced(self, added_id: int | None, batch_id: str | None) -> Version:
+    def advanced(self, added_ids: Iterable[int | None], batch_id: str | None) -> Version:
         """With last id and batch moved on past a further write. An unknown id stays unknown."""
-        last_id = self.last_id if self.folders else added_id
-        if last_id is not None and added_id is not None:
-            last_id = max(last_id, added_id)
+        known = [value for value in (self.last_id, *added_ids) if value is not None]
+        last_id = None if self.folders and self.last_id is None else max(known, default=None)
         return replace(self, last_id=last_id, batch_id=batch_id or self.batch_id)
 
 
@@ -56,12 +58,23 @@ class Manifest:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
         self._last_seen = Version()
+        self._is_pinned = False
+
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Look for no newer version during a block, so that publishing notices any."""
+        self.current()
+        was_pinned, self._is_pinned = self._is_pinned, True
+        try:
+            yield
+        finally:
+            self._is_pinned = was_pinned
 
     def current(self) -> Version:
         """The newest version. Numbers have no gaps, so growing strides find it without listing."""
         version = self._last_seen
         number, stride = version.number, 1
-        while stride:
+        while stride and not self._is_pinned:
             if self._file(number + stride).exists():
                 number, stride = number + stride, stride * 2
             else:
@@ -79,7 +92,11 @@ class Manifest:
         version = replace(content, number=content.number + 1)
         pending = self.folder.new_child("_pending")
         pending.write_line(json.dumps(asdict(version)))
-        pending.move_to(self._file(version.number))
+        try:
+            pending.move_to(self._file(version.number))
+        except FileExistsError as error:
+            pending.discard()
+            raise WriteConflictError(f"another job wrote {self._file(version.number)}") from error
         self._last_seen = version
 
     def _file(self, number: int) -> Location:

@@ -33,37 +33,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     _intermediates.get([]).append(folder)
-    return _store(rows, folder)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
-def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
-    """:func:`materialize` a result, and free everything that was materialized on the way to it."""
+@contextmanager
+def intermediates() -> Iterator[list[Location]]:
+    """Free, at the end of a block, whatever this thread has materialized in it."""
     folders: list[Location] = []
     outer = _intermediates.set(folders)
     try:
-        result = materialize(compute())
-        kept = folders.pop()
+        yield folders
     finally:
         _intermediates.reset(outer)
         for folder in folders:
             folder.discard()
-    _intermediates.get([]).append(kept)
-    return result
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a stream leaves nothing behind."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    try:
-        yield _store(rows, folder)
-    finally:
-        folder.discard()
+    with intermediates():
+        yield materialize(rows)
 
 
-def _store(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` a result, and free everything that was materialized on the way to it."""
+    with intermediates() as folders:
+        result = materialize(compute())
+        kept = folders.pop()
+    _intermediates.get([]).append(kept)
+    return result
 
 
 def _shared_root(spark: SparkSession) -> str:

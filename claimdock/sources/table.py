@@ -4,30 +4,25 @@ Spark cannot update Parquet, nor overwrite a folder that it reads. So each write
 folder, which the table's manifest lists only afterwards. A job that stops before then has changed
 nothing, and a DataFrame once read keeps showing the same rows.
 
-One job at a time may write a table; see :mod:`claimdock.sources.locks`.
+Of two jobs that write a table at the same time, the slower fails with ``WriteConflictError``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import replace
-from functools import reduce
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimdock.concurrency import concurrently
 from claimdock.sources.buckets import read_bucketed, write_bucketed
 from claimdock.sources.frames import as_schema, small_frame
 from claimdock.sources.location import Location
 from claimdock.sources.manifest import Manifest, Version
-
-# After this many upserts they are merged, and folded into the rest if they are this share of it.
-MAX_CHANGE_SETS = 16
-REWRITE_SHARE = 0.1
-
-# From this size on a table is filtered by a batch's keys, if the batch has no more rows than this.
-LARGE_TABLE_BYTES = 2**30
-SMALL_BATCH_ROWS = 1_000_000
+from claimdock.sources.scratch import intermediates, materialize
 
 Measures = dict[str, Any]
 
@@ -42,6 +37,8 @@ class Table:
         id_column: A column of ascending ids, for :meth:`last_id`.
         partition_by: Columns to split folders by, for tables that are only ever replaced.
         rows_per_file: The most rows that one file gets; 0 for one file per task.
+        bucketed: Whether to store the rows in buckets by ``key``, so that no join on it shuffles
+            them. The first write makes as many as its session has shuffle partitions.
     """
 
     def __init__(
@@ -53,6 +50,7 @@ class Table:
         id_column: str | None = None,
         partition_by: Sequence[str] = (),
         rows_per_file: int = 0,
+        bucketed: bool = False,
     ) -> None:
         self.location = location
         self.schema = as_schema(schema).toNullable()
@@ -60,30 +58,20 @@ class Table:
         self.id_column = id_column
         self.partition_by = list(partition_by)
         self.rows_per_file = rows_per_file
+        self.bucketed = bucketed
         self._manifest = Manifest(location / "versions")
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._read(self._manifest.current())
-
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """At least the rows whose key the batch has, for joining the batch to.
-
-        A large table is filtered where it lies, so that only the rows that matter are shuffled.
-        That works if it is bucketed, or if the batch is small enough to broadcast its keys. In
-        all other cases this is the whole table, with its upserts applied in the same shuffle that
-        the join needs anyway.
-        """
-        version, keys = self._manifest.current(), batch.select(*self.key)
-        if not version.buckets:
-            if self._size(version.folders) < LARGE_TABLE_BYTES or keys.count() > SMALL_BATCH_ROWS:
-                return self._newest([self._scan(version.base), *self._change_sets(version)])
-            keys = F.broadcast(keys)
-        return self._read(version, lambda rows: self._join_keys(rows, keys, "left_semi"))
+        version = self._manifest.current()
+        base = self._scan(version.base, version.buckets)
+        if not version.updates:
+            return base
+        return self._overwritten(base, self._scan(version.updates, version.buckets))
 
-    def read_superset(self) -> DataFrame:
-        """All rows, and possibly some that have since been overwritten. It needs no join."""
-        return self._scan(self._manifest.current().folders)
+    def pinned(self) -> AbstractContextManager[None]:
+        """See no other job's writes during a block. If there are any, an own write then fails."""
+        return self._manifest.pinned()
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -97,7 +85,7 @@ class Table:
         """The greatest id in the table, or 0. Only adopted data has to be scanned for it."""
         version = self._manifest.current()
         if version.last_id is None and version.folders:
-            (greatest,) = self.read_superset().agg(F.max(self.id_column)).head()
+            (greatest,) = self._scan(version.folders).agg(F.max(self.id_column)).head()
             version = replace(version, last_id=greatest)
             self._manifest.remember(version)
         return version.last_id or 0
@@ -131,52 +119,50 @@ class Table:
             check: Sees the measures before the table changes, and raises to keep it as it was.
             batch_id: The micro-batch that this write belongs to.
         """
-        number = self._manifest.current().number
-        folders, measures = self._write(rows, measure, check)
-        last_id = measures.get("last_id")
-        self._publish(Version(number, base=folders, last_id=last_id, batch_id=batch_id))
+        version = self._manifest.current()
+        buckets = version.buckets or self._default_buckets()
+        folders, measures = self._write(rows, buckets, measure, check)
+        whole = Version(version.number, base=folders, buckets=buckets, batch_id=batch_id)
+        self._publish(replace(whole, last_id=measures.get("last_id")))
         return measures
 
     def append(self, rows: DataFrame, *, batch_id: str | None = None) -> int:
         """Add rows, whose keys must be new, and return their number."""
-        version = self._manifest.current()
-        if version.buckets:
-            return self.upsert(rows, batch_id=batch_id)
-        folders, measures = self._write(rows)
-        version = version.advanced(measures.get("last_id"), batch_id)
-        self._publish(replace(version, base=version.base + folders))
-        return measures["rows"]
+        return self.upsert(None, new=rows, batch_id=batch_id)
 
-    def upsert(self, rows: DataFrame, *, batch_id: str | None = None) -> int:
-        """Add or overwrite rows, one per key, and return their number.
+    def upsert(
+        self, rows: DataFrame | None, *, new: DataFrame | None = None, batch_id: str | None = None
+    ) -> int:
+        """Add or overwrite ``rows``, one per key, in one step with appending ``new`` ones.
 
-        Only these rows are written. Readers lay them over the rest until :meth:`compact` does.
+        The stored rows are not rewritten. The overwriting ones are kept in one folder, which
+        readers lay over the rest until :meth:`compact` does. Returns how many rows were given.
         """
         version = self._manifest.current()
         if not version.folders:
-            return self.append(rows, batch_id=batch_id)
-        folders, measures = self._write(rows)
-        version = version.advanced(measures.get("last_id"), batch_id)
-        self._publish(replace(version, changes=version.changes + folders))
-        if len(version.changes + folders) > MAX_CHANGE_SETS:
-            self._tidy()
-        return measures["rows"]
+            version = replace(version, buckets=version.buckets or self._default_buckets())
+        writes = [
+            partial(self._write, new, version.buckets),
+            partial(self._write, rows, version.buckets, over=version.updates),
+        ]
+        (added, of_new), (updates, of_rows) = concurrently(self.location.spark, writes)
+        version = version.advanced([of_new.get("last_id"), of_rows.get("last_id")], batch_id)
+        updates = updates or version.updates
+        self._publish(replace(version, base=version.base + added, updates=updates))
+        return of_new["rows"] + of_rows["rows"]
 
     def compact(self, buckets: int | None = None) -> None:
-        """Rewrite the table in one piece, with its upserts applied.
-
-        Args:
-            buckets: Into how many buckets to divide it by key; 0 for none, and None for as before.
-        """
+        """Rewrite the table in one piece, by default in as many ``buckets`` as before."""
         version = self._manifest.current()
-        buckets = version.buckets if buckets is None else buckets
-        if buckets:
-            folder = self.location.new_child("data")
-            write_bucketed(self._read(version), folder, self.key, buckets, self.rows_per_file)
-            whole = [folder.name]
-        else:
-            whole, _ = self._write(self._read(version))
-        self._publish(replace(version, base=whole, changes=[], buckets=buckets))
+        buckets = buckets or version.buckets or self._default_buckets()
+        whole, measures = self._write(self.read(), buckets)
+        last_id = measures.get("last_id")
+        self._publish(replace(version, base=whole, updates=[], buckets=buckets, last_id=last_id))
+
+    def ensure_bucketed(self) -> None:
+        """Copy adopted data into buckets: one shuffle now, instead of one in each later load."""
+        if not self.is_blank() and not self._manifest.current().buckets:
+            self.compact()
 
     def unused_folders(self) -> list[Location]:
         """Folders of earlier versions and of stopped writes, for a retention policy to remove."""
@@ -184,86 +170,72 @@ class Table:
         used.add(self._manifest.folder.name)
         return [child for child in self.location.children() if child.name not in used]
 
-    def _tidy(self) -> None:
-        """Merge the upserts with each other, or compact if they have grown to a real share."""
-        version = self._manifest.current()
-        if self._size(version.changes) < REWRITE_SHARE * self._size(version.base):
-            merged, _ = self._write(self._newest(self._change_sets(version)))
-            self._publish(replace(version, changes=merged))
-        else:
-            self.compact()
-
-    def _folder(self, name: str) -> Location:
-        return Location(self.location.spark, name) if ":/" in name else self.location / name
+    def _default_buckets(self) -> int:
+        partitions = self.location.spark.conf.get("spark.sql.shuffle.partitions")
+        return int(partitions) if self.bucketed else 0
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(self._folder(name).size() for name in folders)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], buckets: int = 0) -> DataFrame:
         spark = self.location.spark
         if not folders:
             return small_frame(spark, [], self.schema)
+        if buckets:
+            return read_bucketed(self.location, folders, self.schema, self.key, buckets)
         patterns = [self._folder(name).pattern for name in folders]
         return spark.read.schema(self.schema).parquet(*patterns)
 
-    def _scan_base(self, version: Version) -> DataFrame:
-        if not version.buckets:
-            return self._scan(version.base)
-        return read_bucketed(self._folder(*version.base), self.schema, self.key, version.buckets)
-
-    def _read(
-        self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        base = narrow(self._scan_base(version))
-        if not version.changes:
-            return base
-        untouched = self._join_keys(base, narrow(self._scan(version.changes)), "left_anti")
-        return untouched.union(narrow(self._newest(self._change_sets(version))))
+    def _folder(self, name: str) -> Location:
+        return Location(self.location.spark, name) if ":/" in name else self.location / name
 
-    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _overwritten(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         key = F.struct(*self.key) if len(self.key) > 1 else F.col(*self.key)
-        return rows.join(others.select(key.alias("_other")), key == F.col("_other"), how)
-
-    def _change_sets(self, version: Version) -> list[DataFrame]:
-        return [self._scan([name]) for name in version.changes]
-
-    def _newest(self, writes: list[DataFrame]) -> DataFrame:
-        """Each key's row from the last of the writes that has it."""
-        if len(writes) == 1:
-            return writes[0]
-        numbered = [rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes)]
-        later = F.lead("_write").over(Window.partitionBy(*self.key).orderBy("_write"))
-        stacked = reduce(DataFrame.union, numbered).withColumn("_later", later)
-        return stacked.filter(F.isnull("_later")).drop("_write", "_later")
+        newer_keys = newer.select(key.alias("_newer"))
+        return rows.join(newer_keys, key == F.col("_newer"), "left_anti").union(newer)
 
     def _write(
         self,
-        rows: DataFrame,
+        rows: DataFrame | None,
+        buckets: int,
         measure: Mapping[str, Column] | None = None,
         check: Callable[[Measures], None] | None = None,
+        over: Sequence[str] = (),
     ) -> tuple[list[str], Measures]:
-        """Write a folder that no version lists yet. Returns its name, unless it has no rows."""
+        """Write a folder that no version lists yet. Returns its name, unless there are no rows.
+
+        It also gets those rows of the folders in ``over`` that the given rows do not overwrite.
+        """
+        if rows is None:
+            return [], {"rows": 0}
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.location} lack {', '.join(sorted(missing))}")
         aggregates = {"rows": F.count("*"), **(measure or {})}
         if self.id_column:
             aggregates["last_id"] = F.max(self.id_column)
-        observation = Observation()
-        folder = self.location.new_child("data")
-        (
-            rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-            .to(self.schema)
-            .write.option("maxRecordsPerFile", self.rows_per_file)
-            .parquet(folder.path, partitionBy=self.partition_by)
-        )
-        measures = observation.get
-        if check:
-            try:
-                check(measures)
-            except Exception:
-                folder.discard()
-                raise
-        return [folder.name] if measures["rows"] else [], measures
+        # Measuring comes last, because Spark forgets measures below a shuffle that has no rows.
+        seen, rows = Observation(), rows if over else self._dealt(rows, buckets)
+        rows = rows.observe(seen, *[value.alias(name) for name, value in aggregates.items()])
+        rows, folder = rows.to(self.schema), self.location.new_child("data")
+        try:
+            with intermediates():
+                if over:
+                    merged = self._overwritten(self._scan(over, buckets), materialize(rows))
+                    rows = self._dealt(merged, buckets)
+                self._save(rows, folder, buckets)
+            if check:
+                check(seen.get)
+        except Exception:
+            folder.discard()
+            raise
+        return [folder.name] if seen.get["rows"] else [], seen.get
+
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.repartition(buckets, *self.key) if buckets else rows
+
+    def _save(self, rows: DataFrame, folder: Location, buckets: int) -> None:
+        if buckets:
+            write_bucketed(rows, folder, self.key, buckets, self.rows_per_file)
+        else:
+            writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
+            writer.parquet(folder.path, partitionBy=self.partition_by)
 
     def _publish(self, version: Version) -> None:
         self._manifest.publish(replace(version, schema=self.schema.simpleString()))

@@ -64,6 +64,7 @@ class RunBoard:
             location / "runs",
             "run_id long, group_name string, status string, called_at timestamp_ntz, call_id long",
             key=["run_id"],
+            bucketed=True,
         )
 
     def start_from(self, log: DataFrame) -> None:
@@ -90,7 +91,7 @@ class RunBoard:
         ending = F.struct(*CALL_ORDER, closing_status().alias("status"))
         latest = calls.filter(closes_run()).groupBy("run_id").agg(F.max(ending).alias("ending"))
         return (
-            self._runs.read_around(latest)
+            self._runs.read()
             .join(latest, "run_id")
             .filter(F.col("ending") > F.struct(*CALL_ORDER, "status"))
             .select("run_id", "group_name", F.col("status").alias("old_status"), "ending.*")

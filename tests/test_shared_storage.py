@@ -1,23 +1,19 @@
 import time
-from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 
-from claimdock.concurrency import concurrently
+from claimdock.concurrency import concurrently, in_turn
 from claimdock.session import settings
-from claimdock.sources.location import safe_name
-from claimdock.sources.locks import exclusive
-from claimdock.sources.scratch import materialize, materialized, scratch_folder
+from claimdock.sources.location import Location, safe_name
+from claimdock.sources.scratch import materialize, materialize_result, materialized, scratch_folder
 
-LONG_LEASE = timedelta(hours=1)
 
-
-def test_only_one_holder_has_the_lock_at_a_time(spark, folder):
+def test_threads_take_turns_on_one_name(spark, folder):
     inside = []
 
     def visit() -> int:
-        with exclusive(folder, LONG_LEASE):
+        with in_turn(folder.path):
             inside.append(True)
             time.sleep(0.05)
             company = len(inside)
@@ -27,17 +23,22 @@ def test_only_one_holder_has_the_lock_at_a_time(spark, folder):
     assert concurrently(spark, [visit] * 6) == [1] * 6
 
 
-def test_a_lock_is_released_when_its_holder_fails(folder):
-    with pytest.raises(ZeroDivisionError), exclusive(folder, LONG_LEASE):
+def test_a_turn_ends_when_its_holder_fails(spark):
+    turn = in_turn("table")
+    with pytest.raises(ZeroDivisionError), turn:
         raise ZeroDivisionError
-    assert not (folder / "_lock-0").exists()
+    assert concurrently(spark, [lambda: turn.acquire(blocking=False)]) == [True]
+
+
+def test_only_the_result_of_a_computation_is_kept(spark):
+    steps = []
 
+    def compute():
+        steps.append(materialize_result(lambda: materialize(spark.range(3))))
+        return steps[0].filter("id > 0")
 
-def test_an_abandoned_lock_is_passed_by_and_left_in_place(folder):
-    (folder / "_lock-0").write_line("an application that died")
-    with exclusive(folder, lease=timedelta(milliseconds=200)):
-        assert (folder / "_lock-1").exists()
-    assert (folder / "_lock-0").exists()
+    assert materialize_result(compute).count() == 2
+    assert not [path for path in steps[0].inputFiles() if Location(spark, path).exists()]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):

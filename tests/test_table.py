@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from claimdock.errors import WriteConflictError
 from claimdock.session import settings
-from claimdock.sources import table as table_module
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import Location
 from claimdock.sources.table import Table
@@ -77,7 +77,7 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(folder,
     def overtake(_):
         open_table(folder).replace(rows({2: "quick"}))
 
-    with pytest.raises(FileExistsError):
+    with pytest.raises(WriteConflictError):
         open_table(folder).replace(rows({1: "slow"}), check=overtake)
     assert content(open_table(folder)) == [(2, "quick")]
 
@@ -94,36 +94,30 @@ def test_adopted_data_is_neither_copied_nor_changed(spark, tmp_path, folder, row
     assert {path: path.read_bytes() for path in Path(tmp_path, "export").iterdir()} == files
 
 
-@pytest.mark.parametrize(("share", "kept_rows"), [(0.0, 2), (1000.0, 3)])
-def test_many_upserts_are_merged_and_rewrite_the_rest_only_if_large(
-    folder, rows, monkeypatch, share, kept_rows
-):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 2)
-    monkeypatch.setattr(table_module, "REWRITE_SHARE", share)
+def test_any_number_of_upserts_is_read_from_one_folder_beside_the_base(folder, rows):
     table = open_table(folder)
-    table.replace(rows({1: "a", 2: "b"}))
-    for text in "xyz":
-        table.upsert(rows({1: text}), batch_id=text)
-    assert content(table) == [(1, "z"), (2, "b")]
-    assert table.read_superset().count() == kept_rows
+    table.replace(rows({1: "a", 2: "b", 3: "c"}))
+    for key, text in zip((1, 2, 1), "xyz"):
+        assert table.upsert(rows({key: text}), batch_id=text) == 1
+    assert content(table) == [(1, "z"), (2, "y"), (3, "c")]
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
     assert table.has_batch("z") and not table.has_batch("next")
 
 
-@pytest.mark.parametrize(("small_batch_rows", "ids"), [(3, [1, 2]), (2, [1, 2, 3, 4])])
-def test_only_a_small_batch_narrows_a_large_table(folder, rows, monkeypatch, small_batch_rows, ids):
-    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(table_module, "SMALL_BATCH_ROWS", small_batch_rows)
+def test_a_pinned_table_neither_sees_nor_overwrites_another_jobs_write(folder, rows):
     table = open_table(folder)
-    table.replace(rows({1: "new", 2: "old", 3: "new"}))
-    table.upsert(rows({2: "newer", 4: "new"}))
-    table.upsert(rows({2: "new"}))
-    found = table.read_around(rows({1: "", 2: "", 7: ""}))
-    assert sorted(map(tuple, found.collect())) == [(id, "new") for id in ids]
+    table.replace(rows({1: "ours"}))
+    with table.pinned():
+        open_table(folder).append(rows({2: "theirs"}))
+        assert content(table) == [(1, "ours")]
+        with pytest.raises(WriteConflictError):
+            table.append(rows({2: "ours"}))
+    assert content(table) == [(1, "ours"), (2, "theirs")]
 
 
-def test_a_bucketed_table_stays_right_and_joins_without_a_shuffle(spark, tmp_path, rows, capsys):
-    location, expected = Location(spark, f"{tmp_path}/a b"), dict.fromkeys(range(50), "first")
-    table = open_table(location)
+def test_a_bucketed_table_stays_right_and_joins_without_a_shuffle(spark, folder, rows, capsys):
+    expected = dict.fromkeys(range(50), "first")
+    table = open_table(folder)
     table.replace(rows(expected))
     table.compact(buckets=3)
     table.upsert(rows({1: "second"}))
@@ -135,12 +129,13 @@ def test_a_bucketed_table_stays_right_and_joins_without_a_shuffle(spark, tmp_pat
 
     batch = spark.range(100).filter("id < 4 OR id > 60")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        joined = batch.join(open_table(location).read_around(batch), "id")
-        found = dict(joined.collect())
+        joined = batch.join(open_table(folder).read(), "id")
         joined.explain()
+        found = dict(joined.collect())
         assert dict(content(table)) == expected | {99: "new"}
     assert found == {0: "first", 1: "third", 2: "third", 3: "first", 77: "new", 99: "new"}
-    assert set(re.findall(r"Bucketed: (\w+)", capsys.readouterr().out)) == {"true"}
+    plan = capsys.readouterr().out
+    assert set(re.findall(r"Bucketed: (\w+)", plan)) == {"true"} and plan.count("Exchange") == 1
     assert not spark.catalog.listTables()
 
 
