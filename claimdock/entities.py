@@ -13,7 +13,10 @@ AMOUNT = T.DecimalType(18, 2)
 
 KEY = "alternate_key"
 DEFAULT_SOURCE_SYSTEM = "CSV-IMPORT"
+SOURCE_SYSTEM_WIDTH = 50
 BATCH_ROWS = 150_000
+# Existing warehouses of the built-in entities have keys that were hashed from this many characters.
+_BUILT_IN_KEY_WIDTH = 75
 
 _BOOKKEEPING_TYPES = {
     KEY: T.BinaryType(),
@@ -59,7 +62,9 @@ class Entity:
         surrogate_key: Name of the warehouse's own integer key.
         landed_only: Fields that are landed and checked for width but go no further.
         unique_across_sources: Whether two source systems are barred from sharing a natural key.
-        key_width: Characters of source system and natural key that enter the hashed key.
+        not_null: Columns in which the warehouse refuses a null, whatever the required list says.
+        key_width: Hash only this many characters of source system and natural key, to match an
+            existing warehouse. A load in which two records then share a key is refused.
         exact_hash: Fingerprint an unambiguous encoding. The default skips nulls, and so misses a
             value that moves into a null column beside it. Switching rewrites each row once.
         extra_date_formats: Spark datetime patterns to try after the built-in date forms.
@@ -73,7 +78,8 @@ class Entity:
     surrogate_key: str
     landed_only: tuple[Field, ...] = ()
     unique_across_sources: bool = False
-    key_width: int = 75
+    not_null: tuple[str, ...] = ()
+    key_width: int | None = None
     exact_hash: bool = False
     extra_date_formats: tuple[str, ...] = ()
     batch_rows: int = BATCH_ROWS
@@ -81,7 +87,7 @@ class Entity:
     def __post_init__(self) -> None:
         if not self.natural_key:
             raise ValueError(f"{self.name} needs a natural key")
-        if unknown := {*self.natural_key, *self.required} - set(self.columns):
+        if unknown := {*self.natural_key, *self.required, *self.not_null} - set(self.columns):
             raise ValueError(f"{self.name} has no field named {', '.join(sorted(unknown))}")
         if any(self.field(name).type != TEXT for name in self.natural_key):
             raise ValueError(f"the natural key of {self.name} must be text, which is never lost")
@@ -114,6 +120,16 @@ class Entity:
         """The same entity under another required list, given as table names or file headers."""
         return replace(self, required=tuple(self.field(name).name for name in names))
 
+    def requiring_all_that_must_be_filled(self) -> Entity:
+        """For jobs that set single rows aside where a load would refuse its whole batch."""
+        return self.requiring(dict.fromkeys([*self.natural_key, *self.required, *self.not_null]))
+
+    @property
+    def keys_can_collide(self) -> bool:
+        """Whether two natural keys can give one key text: by a cut, or a separator in a value."""
+        widest = SOURCE_SYSTEM_WIDTH + 1 + self.field(self.natural_key[0]).width
+        return len(self.natural_key) > 1 or widest > (self.key_width or widest)
+
     @property
     def source_schema(self) -> T.StructType:
         """Records as they landed: all text, plus the landing time."""
@@ -165,11 +181,13 @@ CLAIM = Entity(
         Field("ClaimStatus", "claim_status"),
         Field("AdjudicationDate", "adjudication_date", DATE),
     ),
-    landed_only=(Field("SourceSystem", "source_system", width=50),),
+    landed_only=(Field("SourceSystem", "source_system", width=SOURCE_SYSTEM_WIDTH),),
     natural_key=("claim_id",),
     required=("member_id", "provider_id"),
     surrogate_key="claim_sk",
     unique_across_sources=True,
+    not_null=("member_id", "provider_id"),
+    key_width=_BUILT_IN_KEY_WIDTH,
 )
 
 CLAIM_DIAGNOSIS = Entity(
@@ -183,6 +201,7 @@ CLAIM_DIAGNOSIS = Entity(
     natural_key=("claim_id", "sequence_no"),
     required=("diagnosis_code",),
     surrogate_key="diagnosis_sk",
+    key_width=_BUILT_IN_KEY_WIDTH,
 )
 
 CLAIM_ADJUSTMENT = Entity(
@@ -196,6 +215,7 @@ CLAIM_ADJUSTMENT = Entity(
     natural_key=("adjustment_id",),
     required=("claim_id", "reason_code"),
     surrogate_key="adjustment_sk",
+    key_width=_BUILT_IN_KEY_WIDTH,
 )
 
 MEMBER = Entity(
@@ -211,6 +231,7 @@ MEMBER = Entity(
     natural_key=("member_id",),
     required=("plan_code",),
     surrogate_key="member_sk",
+    key_width=_BUILT_IN_KEY_WIDTH,
 )
 
 PROVIDER = Entity(
@@ -223,6 +244,7 @@ PROVIDER = Entity(
     natural_key=("provider_id",),
     required=("provider_name",),
     surrogate_key="provider_sk",
+    key_width=_BUILT_IN_KEY_WIDTH,
 )
 
 ENTITIES = {

@@ -15,7 +15,7 @@ SEPARATOR = "~"
 def key_text(entity: Entity, source_system: Column) -> Column:
     """The text that identifies a record: source system and natural key, not normalised."""
     joined = F.concat_ws(SEPARATOR, source_system, *entity.natural_key)
-    return F.substring(joined, 1, entity.key_width)
+    return F.substring(joined, 1, entity.key_width) if entity.key_width else joined
 
 
 def alternate_key(entity: Entity, source_system: Column) -> Column:

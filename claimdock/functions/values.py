@@ -1,8 +1,8 @@
 """Small helpers for conditions, money and time."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date, datetime, time
 from functools import reduce
 
 from pyspark.sql import Column
@@ -58,3 +58,12 @@ def month_of(day: str) -> Column:
 def delivery_day() -> Column:
     """The delivery that a landed row belongs to: the calendar day on which it landed."""
     return F.col("load_date").cast("date").alias("delivery")
+
+
+def landed_on(days: Collection[date]) -> Column:
+    """Whether a row belongs to one of these deliveries, with bounds that reach a Parquet scan."""
+    if not days:
+        return F.lit(False)
+    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    landed = F.col("load_date")
+    return landed.between(moment(first), moment(last)) & landed.cast("date").isin(*days)

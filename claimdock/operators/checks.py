@@ -2,10 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.entities import Entity
+from claimdock.entities import SOURCE_SYSTEM_WIDTH, TEXT, Entity
+
+
+def forbidden_nulls(entity: Entity) -> dict[str, Column]:
+    """The warehouse's null constraints by name, each with whether a typed row breaks it."""
+    return {f"{name} not null": F.isnull(name) for name in (*entity.natural_key, *entity.not_null)}
+
+
+def excess_widths(entity: Entity) -> dict[str, Column]:
+    """The warehouse's width constraints by name, each with whether a typed row breaks it."""
+    widths = {field.name: field.width for field in entity.fields if field.type == TEXT}
+    widths["source_system"] = SOURCE_SYSTEM_WIDTH
+    return {f"{name} within {n} characters": F.length(name) > n for name, n in widths.items()}
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

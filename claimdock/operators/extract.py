@@ -6,11 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity, Field
+from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, SOURCE_SYSTEM_WIDTH, Entity, Field
+from claimdock.errors import ConstraintError
 from claimdock.functions.casts import converted
-from claimdock.functions.hashing import alternate_key, key_text
+from claimdock.functions.hashing import SEPARATOR, alternate_key, key_text
 from claimdock.functions.values import any_null, moment
+from claimdock.operators.checks import repeated_keys
 from claimdock.operators.skew import Lookup
+from claimdock.sources.scratch import materialize
 
 
 def drop_null_keys(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -40,6 +43,9 @@ def typed_rows(landed: DataFrame, entity: Entity) -> DataFrame:
 
 def stamp_source(rows: DataFrame, source_system: str, now: datetime) -> DataFrame:
     """Set provenance from the call. What a file says about its own source is ignored."""
+    if len(source_system) > SOURCE_SYSTEM_WIDTH or SEPARATOR in source_system:
+        limits = f"within {SOURCE_SYSTEM_WIDTH} characters and without {SEPARATOR!r}"
+        raise ConstraintError(f"source_system must be {limits}, unlike {source_system!r}")
     return rows.withColumns({"source_system": F.lit(source_system), "load_date": moment(now)})
 
 
@@ -92,18 +98,16 @@ def distinct_rows(landed: DataFrame, entity: Entity, within: Sequence[str] = ())
     return typed_rows(landed, entity).select(*within, *entity.columns).distinct()
 
 
-def expand_conflicts(
-    batch: DataFrame,
+def refused_batch(
     landed: DataFrame,
     entity: Entity,
     now: datetime,
     source_system: str = DEFAULT_SOURCE_SYSTEM,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace each conflicting row of :func:`extract_batch` by all the rows that it stands for."""
-    key = key_text(entity, F.lit(source_system)).alias("_key")
-    involved = in_conflict(landed.select("*", key), batch.select("*", key), ["_key", *within])
-    variants = stamp_source(distinct_rows(involved, entity, within), source_system, now)
-    flagged = with_key(variants, entity).withColumn("conflicting", F.lit(True))
-    columns = [*within, *entity.raw_schema.names, "conflicting"]
-    return batch.filter("NOT conflicting").select(*columns).union(flagged.select(*columns))
+    """:func:`extract_batch` with every one of the ``conflicting`` rows, for repairing them."""
+    variants = stamp_source(distinct_rows(landed, entity, within), source_system, now)
+    keyed, key = materialize(with_key(variants, entity)), [KEY, *within]
+    repeated = Lookup(repeated_keys(keyed, key), key, demand="row_count")
+    conflicting = F.isnotnull("row_count").alias("conflicting")
+    return repeated.join(keyed, "left").select(*within, *entity.raw_schema.names, conflicting)

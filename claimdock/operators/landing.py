@@ -31,6 +31,7 @@ def parse_records(
 
     Columns are matched to the header by exact name, the first of a repeated name counting. One
     that the header lacks is null, and unknown ones are ignored. Nothing is trimmed or clipped.
+    A ``reject_reason`` that a line already has stands.
     """
     names = dialect.names(header)
     fields = F.col("_fields")
@@ -41,12 +42,15 @@ def parse_records(
         for field in entity.landed_fields
     }
     reason = reject_reason(fields, F.lit(len(names)), is_too_wide(entity.landed_fields))
+    if "reject_reason" in lines.columns:
+        lines = lines.withColumnRenamed("reject_reason", "_unreadable")
+        reason = F.coalesce("_unreadable", reason)
     return (
         lines.filter(~is_blank("line_text"))
         .withColumn("_fields", computed_once(dialect.split(F.col("line_text"))))
         .withColumns(values)
         .withColumn("reject_reason", computed_once(reason))
-        .drop("_fields")
+        .drop("_fields", "_unreadable")
     )
 
 

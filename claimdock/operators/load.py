@@ -14,8 +14,6 @@ from claimdock.runs import Run
 
 UNCHANGED, NEW, CHANGED = 0, 1, 2
 
-_KEY_BLOCK_DIGITS = 3
-
 
 class Routes(NamedTuple):
     """Classified rows by what happens to them. Unchanged rows cause no write and are in none."""
@@ -42,19 +40,30 @@ def change_code(is_new: Column, is_changed: Column) -> Column:
     return F.when(is_new, NEW).when(is_changed, CHANGED).otherwise(UNCHANGED)
 
 
-def classify_by_hash(staged: DataFrame, warehouse: DataFrame, entity: Entity) -> DataFrame:
+def classify_by_hash(
+    staged: DataFrame, warehouse: DataFrame, entity: Entity, **also: Column
+) -> DataFrame:
     """Set ``data_change_code`` on valid rows by comparing fingerprints.
 
-    A row counts as new whenever no stored fingerprint is found, also if its key is stored.
+    A row counts as new whenever no stored fingerprint is found, also if its key is stored. ``also``
+    names further values of the matched warehouse row to add.
     """
-    code = change_code(F.isnull("_stored"), F.col("row_hash") != F.col("_stored"))
+    stored = F.struct("row_hash", *[value.alias(name) for name, value in also.items()])
+    stored_hash = F.col("_stored.row_hash")
+    code = change_code(stored_hash.isNull(), F.col("row_hash") != stored_hash)
     return (
-        match_stored(staged, warehouse, entity, F.col("row_hash"))
+        match_stored(staged, warehouse, entity, stored)
         .withColumn("data_change_code", F.when(~F.col("is_error"), code))
+        .select("*", *[f"_stored.{name}" for name in also])
         .drop("_stored")
     )
 
 
+def is_written() -> Column:
+    """Whether a classified row is inserted or overwrites another."""
+    return F.col("data_change_code").isin(NEW, CHANGED)
+
+
 def classify_by_value(rows: DataFrame, warehouse: DataFrame, entity: Entity) -> DataFrame:
     """Set ``data_change_code`` by comparing the values themselves, null equalling only null."""
     content = F.struct("source_system", *entity.columns)
@@ -72,10 +81,11 @@ def route_rows(classified: DataFrame) -> Routes:
 def with_surrogate_keys(new: DataFrame, entity: Entity, after: int) -> DataFrame:
     """Number rows without gaps from ``after + 1`` in key order, the same way on every attempt.
 
-    Keys are uniform hashes, so their first digits cut them into 4,096 even blocks without any
-    sampling. ``new`` is read twice and should be stored data.
+    Keys are uniform hashes, so their first digits cut them into even blocks, several for each
+    shuffle partition, without any sampling. ``new`` is read twice and should be stored data.
     """
-    first_digits = F.rpad(F.hex(F.substring(KEY, 1, 2)), _KEY_BLOCK_DIGITS, "0")
+    partitions = int(new.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first_digits = F.rpad(F.hex(F.substring(KEY, 1, 4)), len(f"{4 * partitions:x}"), "0")
     blocks = new.withColumn(BLOCK, F.conv(first_digits, 16, 10).cast("int"))
     return number_rows(blocks, [KEY, *entity.natural_key], entity.surrogate_key, after).drop(BLOCK)
 
@@ -98,18 +108,20 @@ def inserted_rows(new: DataFrame, entity: Entity, run: Run, after: int) -> DataF
     )
 
 
-def upsert_rows(classified: DataFrame, entity: Entity, run: Run, after: int) -> DataFrame:
-    """The new and the changed ones among stored, classified rows, as they will be stored."""
-    routes = route_rows(classified)
-    inserted = inserted_rows(routes.new, entity, run, after)
-    return inserted.unionByName(updated_rows(routes.changed, run))
+def natural_key_clashes(classified: DataFrame, warehouse: DataFrame, entity: Entity) -> DataFrame:
+    """The natural keys that writing the classified rows would repeat.
 
-
-def natural_key_clashes(new: DataFrame, warehouse: DataFrame, entity: Entity) -> DataFrame:
-    """Natural keys of new rows that the warehouse or another new row has too."""
-    key = list(entity.natural_key)
-    wanted = new.select(*key)
-    return repeated_keys(warehouse.select(*key).join(wanted, key, "left_semi").union(wanted), key)
+    A new row may not take the natural key of any stored row. An overwriting one may take that of a
+    row which is given another by the same load.
+    """
+    key, code = list(entity.natural_key), F.col("data_change_code")
+    written = classified.filter(is_written()).select(*key, KEY, code)
+    holders = warehouse.select(*key, F.col(KEY).alias("_holder")).join(written, key)
+    overwritten = route_rows(classified).changed.select(F.col(KEY).alias("_overwritten"))
+    makes_way = (F.col("_holder") == F.col("_overwritten")) & (code == CHANGED)
+    others = holders.filter(F.col("_holder") != F.col(KEY))
+    in_the_way = others.join(overwritten, makes_way, "left_anti")
+    return in_the_way.select(*key).union(repeated_keys(written, key).select(*key))
 
 
 def foreign_rows(warehouse: DataFrame, entity: Entity, source_system: str) -> DataFrame:

@@ -130,3 +130,21 @@ def with_running(
         .withColumns(whole)
         .drop(*brought_along.columns)
     )
+
+
+def with_group_size(
+    rows: DataFrame, blocks: DataFrame, group: Sequence[str], name: str
+) -> DataFrame:
+    """Add each group's number of rows to what :func:`with_running` made of the ``blocks``.
+
+    They must come from :func:`split_large_groups`, whose few split groups bound the broadcast. All
+    other groups are counted where the running aggregates left them, with no further shuffle.
+    """
+    split = blocks.filter(F.col(BLOCK) != _UNSPLIT).groupBy(*group).count()
+    sizes = split.select(F.struct(*group).alias("_group"), F.col("count").alias("_size"))
+    return (
+        rows.withColumn(name, F.count("*").over(Window.partitionBy(BLOCK, *group)))
+        .join(F.broadcast(sizes), F.struct(*group) == F.col("_group"), "left")
+        .withColumn(name, F.coalesce("_size", name))
+        .drop(*sizes.columns)
+    )

@@ -1,7 +1,6 @@
 """The history in a feed. A version is the typed row that a record has in one delivery."""
 
 from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
 
 from claimdock.entities import Entity
 from claimdock.functions.values import delivery_day
@@ -26,13 +25,6 @@ def valid_versions(feed: DataFrame, entity: Entity) -> DataFrame:
     return versions(feed, entity).filter(is_valid(entity))
 
 
-def last_valid_versions(feed: DataFrame, entity: Entity) -> DataFrame:
-    """Each record's valid version that arrived last."""
-    next_delivery = F.lead("delivery").over(in_delivery_order(entity))
-    followed = valid_versions(feed, entity).withColumn("_next", next_delivery)
-    return followed.filter(F.isnull("_next")).drop("_next")
-
-
 def conflicting_rows(feed: DataFrame, arrived: DataFrame, entity: Entity) -> DataFrame:
     """Every distinct typed row behind the conflicting ones among :func:`arrivals`."""
     landed = feed.select(delivery_day(), *entity.columns)

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimdock.concurrency import concurrently
-from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
+from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
+from claimdock.errors import UniqueKeyError
 from claimdock.functions.text import is_too_wide
+from claimdock.functions.values import landed_on
+from claimdock.operators.checks import repeated_keys
 from claimdock.operators.extract import stamp_source, with_key
-from claimdock.operators.load import (
-    NEW,
-    UNCHANGED,
-    classify_by_value,
-    foreign_rows,
-    inserted_rows,
-    upsert_rows,
-)
+from claimdock.operators.load import NEW, UNCHANGED, classify_by_value, foreign_rows, inserted_rows
 from claimdock.operators.stage import (
     hold_reason,
     is_valid,
@@ -24,6 +20,7 @@ from claimdock.operators.stage import (
 )
 from claimdock.operators.versions import arrivals, conflicting_rows
 from claimdock.plans.layers import Layers
+from claimdock.plans.phases import store_classified, write_changes
 from claimdock.runs import Run
 from claimdock.sources.scratch import materialize
 from claimdock.sources.table import Table
@@ -49,11 +46,15 @@ def rebuild_warehouse(
 
     The warehouse gets each record's last valid version, and ``HISTORY_COLUMNS`` if it has them.
     Records whose very last version is invalid are quarantined, and conflicting rows set aside.
-    Surrogate keys are given out afresh from 1.
+    Surrogate keys are given out afresh from 1. Widths are not checked, but two records that would
+    share a key are refused with ``UniqueKeyError``.
     """
-    entity = layers.entity
+    entity = layers.entity.requiring_all_that_must_be_filled()
     history = _history(feed, entity, run, source_system)
     last, last_valid = history.filter("is_last"), history.filter("delivery = last_delivery")
+    may_collide = entity.key_width or entity.keys_can_collide
+    if may_collide and (shared := repeated_keys(last, [KEY]).count()):
+        raise UniqueKeyError(f"{shared} keys would belong to several records")
     current = with_row_hash(last_valid, entity)
     writes = [
         lambda: layers.dw.replace(inserted_rows(current, entity, run, after=0)),
@@ -73,20 +74,21 @@ def merge_by_value(
     constraint is set aside and the others load. Written rows say in ``ACTION_COLUMN``, if the
     warehouse has it, whether they were ``inserted`` or ``updated``.
     """
-    entity, code, is_refused = layers.entity, F.col("data_change_code"), F.isnotnull("reason")
+    entity = layers.entity.requiring_all_that_must_be_filled()
+    code, is_refused = F.col("data_change_code"), F.isnotnull("reason")
     history = _history(feed, entity, run, source_system)
     with layers.exclusive():
         warehouse = layers.dw.read()
         incoming = history.filter("delivery = last_delivery")
         judged = _with_refusal(incoming, warehouse, entity, source_system)
         classified = classify_by_value(judged, warehouse, entity)
-        outcomes = materialize(classified.filter(is_refused | (code != UNCHANGED)))
+        outcomes, counts = store_classified(classified.filter(is_refused | (code != UNCHANGED)))
 
         action = F.when(code == NEW, "inserted").otherwise("updated")
         accepted = with_row_hash(outcomes.filter(~is_refused), entity).withColumn("action", action)
         refused = outcomes.filter(is_refused)
         writes = [
-            lambda: layers.dw.upsert(upsert_rows(accepted, entity, run, layers.dw.last_id())),
+            lambda: write_changes(layers.dw, accepted, counts, entity, run),
             lambda: set_aside_table(layers).replace(_left_out(feed, history, refused, entity)),
         ]
         concurrently(feed.sparkSession, writes)
@@ -110,7 +112,10 @@ def _history(feed: DataFrame, entity: Entity, run: Run, source_system: str) -> D
 
 
 def _conflicts(feed: DataFrame, history: DataFrame, entity: Entity) -> DataFrame:
-    return conflicting_rows(feed, history, entity).withColumn("reason", F.lit(CONFLICT))
+    """The conflicting rows, for which only the deliveries that have any are read again."""
+    days = [day for (day,) in history.filter("conflicting").select("delivery").distinct().collect()]
+    landed, arrived = feed.filter(landed_on(days)), history.filter(F.col("delivery").isin(days))
+    return conflicting_rows(landed, arrived, entity).withColumn("reason", F.lit(CONFLICT))
 
 
 def _left_out(feed: DataFrame, history: DataFrame, refused: DataFrame, entity: Entity) -> DataFrame:

@@ -4,22 +4,19 @@ Width checks and extraction do not depend on earlier runs, so they take one pass
 backlog. Only staging and loading, which carry state forward, go delivery by delivery.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
 from claimdock.errors import LandingError
 from claimdock.functions.text import is_too_wide
-from claimdock.functions.values import delivery_day
-from claimdock.operators.extract import expand_conflicts, extract_batch
+from claimdock.functions.values import delivery_day, landed_on
+from claimdock.operators.extract import extract_batch
 from claimdock.plans.layers import Layers
 from claimdock.plans.phases import (
     Counts,
@@ -40,22 +37,13 @@ JOB_NAME = "catch_up"
 
 @dataclass(frozen=True)
 class Delivery:
-    """One day's rows, extracted and checked but not yet part of any layer."""
+    """One day's extracted rows, which are not yet part of any layer, or why it has none."""
 
-    day: date
-    folder: Location
-    landed: int
-    too_wide: int
+    folder: Location | None = None
     extracted: int = 0
     conflicts: int = 0
     example: str | None = None
 
-    def check_widths(self) -> Counts:
-        """Refuse the delivery if any landed value is too wide."""
-        if self.too_wide:
-            raise LandingError(f"{self.too_wide} records of {self.day} are too wide")
-        return {"landed": self.landed}
-
     def store_as(self, raw: Table) -> Counts:
         """Make the rows the content of a raw layer, unless differing ones share a key."""
         refuse_conflicts(self.conflicts, self.example)
@@ -65,63 +53,35 @@ class Delivery:
             raw.clear()
         return {"extracted": self.extracted}
 
-    def load_into(self, layers: Layers, run: Run) -> LoadResult:
-        """Take the delivery through the phases of a load."""
-        return run_phases(
-            {
-                "landing": self.check_widths,
-                "extract": partial(self.store_as, layers.raw),
-                "stage": partial(stage, layers, run),
-                "load": partial(load, layers, run),
-            }
-        )
-
 
-class Backlog:
-    """A feed's deliveries, which are extracted together into one new working folder.
+def extract_deliveries(
+    feed: DataFrame,
+    entity: Entity,
+    parent: Location,
+    now: datetime,
+    source_system: str = DEFAULT_SOURCE_SYSTEM,
+) -> dict[date, Delivery]:
+    """Extract all deliveries that have keyed rows together, into a new folder under ``parent``.
 
-    That folder is no layer. A delivery's part of it becomes one only after passing its checks.
+    Nothing is left there of a delivery in which differing rows share a key.
     """
+    folder, landed = parent.new_child("backlog"), feed.select("*", delivery_day())
+    batches = extract_batch(landed, entity, now, source_system, within=["delivery"])
+    batches.write.partitionBy("delivery").parquet(folder.path)
+    written = feed.sparkSession.read.schema(batches.schema).parquet(folder.pattern)
+    measured = written.groupBy("delivery").agg(F.count("*"), *conflict_measures(entity).values())
+    deliveries = {}
+    for day, *findings in sorted(measured.collect()):
+        deliveries[day] = delivery = Delivery(folder / f"delivery={day}", *findings)
+        if delivery.conflicts:
+            delivery.folder.discard()
+    return deliveries
+
 
-    def __init__(
-        self,
-        feed: DataFrame,
-        entity: Entity,
-        folder: Location,
-        now: datetime,
-        source_system: str = DEFAULT_SOURCE_SYSTEM,
-    ) -> None:
-        self._landed = feed.select("*", delivery_day())
-        self._entity = entity
-        self._folder = folder
-        self._how = {"now": now, "source_system": source_system, "within": ["delivery"]}
-        self._batches = extract_batch(self._landed, entity, **self._how)
-
-    def extract(self) -> list[Delivery]:
-        """Extract and check all deliveries, and return them oldest first."""
-        passes = [self._measure_widths, self._write_and_measure_keys]
-        widths, keys = concurrently(self._folder.spark, passes)
-        keys_by_day = {day: findings for day, *findings in keys}
-        return [
-            Delivery(day, self._folder / f"delivery={day}", *findings, *keys_by_day.get(day, ()))
-            for day, *findings in sorted(widths)
-        ]
-
-    def distinct_rows(self) -> DataFrame:
-        """After :meth:`extract`, every distinct raw row by delivery, conflicting ones included."""
-        return expand_conflicts(self._extracted(), self._landed, self._entity, **self._how)
-
-    def _extracted(self) -> DataFrame:
-        return self._folder.spark.read.schema(self._batches.schema).parquet(self._folder.pattern)
-
-    def _measure_widths(self) -> list[Row]:
-        too_wide = F.count_if(is_too_wide(self._entity.landed_fields))
-        return self._landed.groupBy("delivery").agg(F.count("*"), too_wide).collect()
-
-    def _write_and_measure_keys(self) -> list[Row]:
-        self._batches.write.partitionBy("delivery").parquet(self._folder.path)
-        conflicts = conflict_measures(self._entity).values()
-        return self._extracted().groupBy("delivery").agg(F.count("*"), *conflicts).collect()
+def _check_widths(landed: int, too_wide: int) -> Counts:
+    if too_wide:
+        raise LandingError(f"{too_wide} records are too wide")
+    return {"landed": landed}
 
 
 def catch_up(
@@ -130,7 +90,7 @@ def catch_up(
     log: RunLog,
     source_system: str = DEFAULT_SOURCE_SYSTEM,
     time_of: Callable[[date], datetime] | None = None,
-    after_each: Callable[[date], None] | None = None,
+    control_total: str | None = None,
 ) -> dict[date, LoadResult]:
     """Load each delivery in turn, oldest first. One that fails ends only its own run.
 
@@ -140,16 +100,24 @@ def catch_up(
         log: Gets one closed run per delivery.
         source_system: The provenance that loaded rows get.
         time_of: The time to stamp on a day's rows, to backdate them; by default their run's start.
-        after_each: Called with each day while the layers are as its run left them.
+        control_total: An amount column whose change each load is to report; see :func:`load`.
     """
-    results = {}
+    entity, results = layers.entity, {}
+    too_wide = F.count_if(is_too_wide(entity.landed_fields))
+    widths = sorted(feed.groupBy(delivery_day()).agg(F.count("*"), too_wide).collect())
+    fitting = feed.filter(~landed_on([day for day, _, wide in widths if wide]))
+    extracted = extract_deliveries(fitting, entity, layers.raw.location, utc_now(), source_system)
     with layers.exclusive():
-        folder = layers.raw.location.new_child("backlog")
-        for delivery in Backlog(feed, layers.entity, folder, utc_now(), source_system).extract():
+        layers.dw.ensure_bucketed()
+        for day, *measured in widths:
             with log.audited(JOB_NAME) as record:
-                run = Run(record.run_id, time_of(delivery.day)) if time_of else record.run
-                results[delivery.day] = delivery.load_into(layers, run)
-                record.add(layers.entity.name, results[delivery.day])
-            if after_each:
-                after_each(delivery.day)
+                run = Run(record.run_id, time_of(day)) if time_of else record.run
+                phases = {
+                    "landing": partial(_check_widths, *measured),
+                    "extract": partial(extracted.get(day, Delivery()).store_as, layers.raw),
+                    "stage": partial(stage, layers, run),
+                    "load": partial(load, layers, run, control_total),
+                }
+                results[day] = run_phases(phases)
+                record.add(entity.name, results[day])
     return results

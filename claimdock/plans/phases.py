@@ -12,12 +12,15 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimdock.concurrency import concurrently
-from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
-from claimdock.errors import LandingError, LoadError, UniqueKeyError
+from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
+from claimdock.errors import ConstraintError, LandingError, LoadError, UniqueKeyError
+from claimdock.functions.hashing import alternate_key
+from claimdock.functions.values import money_total
+from claimdock.operators.checks import excess_widths, forbidden_nulls
 from claimdock.operators.extract import extract_batch, landed_since
 from claimdock.operators.landing import as_source_rows
 from claimdock.operators.load import (
@@ -25,16 +28,19 @@ from claimdock.operators.load import (
     NEW,
     UNCHANGED,
     classify_by_hash,
+    inserted_rows,
+    is_written,
     kept_columns,
     natural_key_clashes,
     route_rows,
-    upsert_rows,
+    updated_rows,
 )
 from claimdock.operators.stage import quarantine_rows, retried_rows, stage_rows
 from claimdock.plans.layers import Layers
 from claimdock.runs import Run
-from claimdock.sources.inbox import Inbox
-from claimdock.sources.table import Measures
+from claimdock.sources.inbox import Inbox, refusing_unreadable_files
+from claimdock.sources.scratch import materialize
+from claimdock.sources.table import Measures, Table
 
 logger = logging.getLogger(__name__)
 
@@ -55,18 +61,19 @@ class LoadResult:
 
 
 def land(layers: Layers, records: DataFrame, run: Run) -> Counts:
-    """Replace the source layer with a file's records, unless any is malformed or too wide."""
+    """Replace the source layer with a file's records, if it can be read whole and all can land."""
 
     def all_accepted(found: Measures) -> None:
         if found["rejected"]:
             raise LandingError(f"{found['rejected']} records cannot land: {found['reasons']}")
 
     reasons = F.concat_ws(", ", F.array_sort(F.collect_set("reject_reason")))
-    written = layers.src.replace(
-        as_source_rows(records, run.now),
-        measure={"rejected": F.count("reject_reason"), "reasons": reasons},
-        check=all_accepted,
-    )
+    with refusing_unreadable_files():
+        written = layers.src.replace(
+            as_source_rows(records, run.now),
+            measure={"rejected": F.count("reject_reason"), "reasons": reasons},
+            check=all_accepted,
+        )
     return {"landed": written["rows"]}
 
 
@@ -122,41 +129,89 @@ def stage(layers: Layers, run: Run) -> Counts:
     return {"retried": retried, "staged": total - held, "held": held}
 
 
-def load(layers: Layers, run: Run) -> Counts:
-    """Upsert the valid staged rows into the warehouse, unless a new one repeats a unique key.
+def load(layers: Layers, run: Run, control_total: str | None = None) -> Counts:
+    """Upsert the valid staged rows into the warehouse, unless that would break a constraint.
+
+    The warehouse is joined on a few columns. What an update must keep of the matched row is stored
+    with the change code, so writing the changes needs no second look at the warehouse.
 
-    The warehouse is joined once, on a few columns. What an update must keep of the matched row is
-    stored with the change code, so writing the changes needs no second look at the warehouse.
+    Args:
+        control_total: An amount column. By how much the load changes its sum over the warehouse
+            is then reported as ``total_change``.
     """
-    entity, staged, code = layers.entity, layers.stg.read(), F.col("data_change_code")
+    entity = layers.entity
+    constraints = forbidden_nulls(entity) | excess_widths(entity)
+    broken = {name: F.count_if(is_written() & breaks) for name, breaks in constraints.items()}
+    stored, key_faults = _key_faults(entity)
+    reported = change_counts()
+    if control_total:
+        stored["_amount"] = F.col(control_total)
+        change = F.zeroifnull(control_total) - F.zeroifnull("_amount")
+        reported["total_change"] = money_total(F.when(is_written(), change))
     found = layers.stg.replace(
-        classify_by_hash(staged, layers.dw.read_around(staged), entity),
-        measure={
-            "inserted": F.count_if(code == NEW),
-            "updated": F.count_if(code == CHANGED),
-            "unchanged": F.count_if(code == UNCHANGED),
-            "key_taken": F.count_if((code == NEW) & F.isnotnull(entity.surrogate_key)),
-        },
+        classify_by_hash(layers.stg.read(), layers.dw.read(), entity, **stored),
+        measure=reported | broken | key_faults,
     )
-    if found["key_taken"]:
-        raise UniqueKeyError(f"{found['key_taken']} keys are stored without a fingerprint")
+    if faults := [f"{found[name]} rows break {name!r}" for name in broken if found[name]]:
+        raise ConstraintError(", ".join(faults))
+    if faults := [f"{found[name]} {name}" for name in key_faults if found[name]]:
+        raise UniqueKeyError(", ".join(faults))
     if found["inserted"] or found["updated"]:
         classified = layers.stg.read()
-        preparations = [lambda: upsert_rows(classified, entity, run, layers.dw.last_id())]
-        if found["inserted"] and entity.unique_across_sources:
-            preparations.append(partial(_require_free_natural_keys, classified, layers))
-        changes, *_ = concurrently(classified.sparkSession, preparations)
-        layers.dw.upsert(changes)
-    return {name: found[name] for name in ("inserted", "updated", "unchanged")}
+        if entity.unique_across_sources:
+            _require_free_natural_keys(classified, layers)
+        write_changes(layers.dw, classified, found, entity, run)
+    return {name: found[name] for name in reported}
+
+
+def _key_faults(entity: Entity) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What to fetch of each matched row, and counts of the rows that its key keeps out."""
+    is_taken = (F.col("data_change_code") == NEW) & F.isnotnull(entity.surrogate_key)
+    faults = {"keys are stored without a fingerprint": F.count_if(is_taken)}
+    if not entity.keys_can_collide:
+        return {}, faults
+    # A stored row whose values no longer give its key was edited by hand, and may be overwritten.
+    natural_key = F.struct(*entity.natural_key)
+    owner = F.when(alternate_key(entity, F.col("source_system")) == F.col(KEY), natural_key)
+    is_anothers = ~F.col("is_error") & (F.col("_owner") != natural_key)
+    return {"_owner": owner}, faults | {"keys belong to other records": F.count_if(is_anothers)}
+
+
+def change_counts() -> dict[str, Column]:
+    """Aggregates over classified rows: how many are inserted, updated and unchanged."""
+    codes = {"inserted": NEW, "updated": CHANGED, "unchanged": UNCHANGED}
+    return {name: F.count_if(F.col("data_change_code") == code) for name, code in codes.items()}
+
+
+def store_classified(classified: DataFrame) -> tuple[DataFrame, Counts]:
+    """Compute classified rows once, and with them their :func:`change_counts`."""
+    seen = Observation()
+    counts = [count.alias(name) for name, count in change_counts().items()]
+    return materialize(classified.observe(seen, *counts)), seen.get
+
+
+def write_changes(
+    warehouse: Table,
+    classified: DataFrame,
+    counts: Counts,
+    entity: Entity,
+    run: Run,
+    batch_id: str | None = None,
+) -> None:
+    """Insert the new and overwrite the changed ones among stored, classified rows, in one step."""
+    routes, new, changed = route_rows(classified), None, None
+    if counts["inserted"]:
+        new = inserted_rows(routes.new, entity, run, warehouse.last_id())
+    if counts["updated"]:
+        changed = updated_rows(routes.changed, run)
+    warehouse.upsert(changed, new=new, batch_id=batch_id)
 
 
 def _require_free_natural_keys(classified: DataFrame, layers: Layers) -> None:
-    """Clashes are rare, so the warehouse's exact content is only read to confirm one."""
-    entity, new = layers.entity, route_rows(classified).new
-    for stored in (layers.dw.read_superset, layers.dw.read):
-        examples = natural_key_clashes(new, stored(), entity).orderBy(*entity.natural_key).take(3)
-        if not examples:
-            return
+    entity = layers.entity
+    clashes = natural_key_clashes(classified, layers.dw.read(), entity)
+    if not (examples := clashes.orderBy(*entity.natural_key).take(3)):
+        return
     keys = ", ".join(repr(row[name]) for row in examples for name in entity.natural_key)
     raise UniqueKeyError(f"natural keys are already in use, such as {keys}")
 
@@ -175,9 +230,11 @@ def run_phases(phases: Mapping[str, Callable[[], Counts]]) -> LoadResult:
     return result
 
 
-def load_raw(layers: Layers, run: Run) -> LoadResult:
+def load_raw(layers: Layers, run: Run, control_total: str | None = None) -> LoadResult:
     """Stage and load the batch that waits in the raw layer."""
-    return run_phases({"stage": lambda: stage(layers, run), "load": lambda: load(layers, run)})
+    return run_phases(
+        {"stage": lambda: stage(layers, run), "load": lambda: load(layers, run, control_total)}
+    )
 
 
 def load_file(

@@ -1,6 +1,8 @@
 """Configured groups of entities, loaded under audited runs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import cache
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from claimdock.queries.loads import PHASE_COUNTS
 from claimdock.queries.shared import archive_of, run_log_of, start_from
 from claimdock.reports.operations import readiness
 from claimdock.runs import RUNNING
+from claimdock.sources.archive import Archive
 from claimdock.sources.dataset import Dataset
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import safe_name
@@ -32,8 +35,9 @@ def active_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_targets(data: Dataset) -> Targets:
-    """Gives each call new layers: the exported state for claims, and empty ones otherwise."""
+    """New layers for each layout and target: the exported state for claims, else empty ones."""
 
+    @cache
     def open_target(entity: Entity, schema: str, table: str) -> Layers:
         layers = Layers(scratch_folder(data.spark, safe_name(f"{schema}.{table}")), entity)
         return start_from(layers, data, "hold", "dw") if entity == CLAIM else layers
@@ -41,15 +45,15 @@ def _fresh_targets(data: Dataset) -> Targets:
     return open_target
 
 
-def _loader(data: Dataset, targets: Targets) -> GroupLoader:
+def _loader(data: Dataset) -> GroupLoader:
     groups, entries = data["table_group"], data["source_table_load"]
-    return GroupLoader(groups, entries, archive_of(data), targets, run_log_of(data))
+    return GroupLoader(groups, entries, archive_of(data), _fresh_targets(data), run_log_of(data))
 
 
 def group_load(spark: SparkSession, data_dir: str, group_name: str = "CLAIMS") -> DataFrame:
     """Load a group's active entities under one logged run, and return each one's phase counts."""
     data = Dataset(spark, data_dir)
-    outcome = _loader(data, _fresh_targets(data)).run(group_name)
+    outcome = _loader(data).run(group_name)
     return small_frame(
         spark,
         [
@@ -66,9 +70,10 @@ def group_load_failures(
 ) -> DataFrame:
     """Run groups with missing, broken or empty files in turn; return their closed log rows."""
     data = Dataset(spark, data_dir)
-    loader = _loader(data, _fresh_targets(data))
+    loader = _loader(data)
     tallies = []
-    for outcome in map(loader.run, group_names):
+    for name in group_names:
+        outcome = replace(loader, targets=_fresh_targets(data)).run(name)
         failed = [result.failed_phase is not None for _, result in outcome.loads]
         tally = {"entities_loaded": failed.count(False), "entities_failed": failed.count(True)}
         tallies.append({"run_id": outcome.record.run_id, **tally})
@@ -121,15 +126,40 @@ def concurrent_group_loads(spark: SparkSession, data_dir: str, copies: int = 2)
     ``unclosed_runs``, which loaded it but have no closed row in the log.
     """
     data = Dataset(spark, data_dir)
-    entries = active_entries(data["table_group"], data["source_table_load"]).collect()
+    return _run_all_at_once(_loader(data), copies)
+
+
+def concurrent_branch_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the branch offices' groups at once, which send other values for the same records.
+
+    Returns what :func:`concurrent_group_loads` does. Which branch's value stays, and so the number
+    of updates, depends on which comes second.
+    """
+    data = Dataset(spark, data_dir)
+    files = data["branch_files"]
+    groups = files.groupBy("group_name").agg(F.min("file_id").alias("group_id"))
+    as_entry = {
+        "file_id": "source_table_load_id",
+        "entity_name": "source_table_name",
+        "folder_path": "source_folder_path",
+        "file_name": "source_file_name",
+    }
+    entries = files.withColumnsRenamed(as_entry).withColumn("is_active", F.lit(True))
+    entries = entries.join(groups, "group_name").drop("group_name")
+    archive = Archive(files, data["branch_lines"])
+    loader = GroupLoader(groups, entries, archive, _fresh_targets(data), run_log_of(data))
+    return _run_all_at_once(loader, copies=1)
+
+
+def _run_all_at_once(loader: GroupLoader, copies: int) -> DataFrame:
+    entries = active_entries(loader.groups, loader.entries).collect()
     identity = ("source_table_name", "target_schema_name", "target_table_name")
-    target_of, open_target = itemgetter(*identity), _fresh_targets(data)
+    target_of = itemgetter(*identity)
     targets = {
-        (layout, schema, table): _SharedTarget(open_target(ENTITIES[layout], schema, table))
+        (layout, schema, table): _SharedTarget(loader.targets(ENTITIES[layout], schema, table))
         for layout, schema, table in set(map(target_of, entries))
         if layout in ENTITIES
     }
-    loader = _loader(data, lambda entity, *name: targets[entity.name, *name].layers)
     is_new_run = F.col("run_id") > loader.log.table.last_id()
 
     for outcome in loader.run_concurrently(sorted({e.group_name for e in entries}) * copies):
@@ -141,7 +171,7 @@ def concurrent_group_loads(spark: SparkSession, data_dir: str, copies: int = 2)
     new_runs = loader.log.read().filter(is_new_run).select("run_id", "status").collect()
     closed = {run_id for run_id, status in new_runs if status != RUNNING}
     return small_frame(
-        spark,
+        loader.inbox.spark,
         [dict(zip(identity, name)) | target.totals(closed) for name, target in targets.items()],
         """source_table_name string, target_schema_name string, target_table_name string,
         loads bigint, failed_loads bigint, inserted bigint, updated bigint, stored_rows bigint,

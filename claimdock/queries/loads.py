@@ -2,18 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from dataclasses import replace
+from datetime import datetime, time
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM, CLAIM_DIAGNOSIS, DEFAULT_SOURCE_SYSTEM, KEY, MEMBER
-from claimdock.functions.values import MONEY_TOTAL, money_total
-from claimdock.operators.extract import expand_conflicts, extract_batch, landed_since
+from claimdock.functions.values import MONEY_TOTAL, delivery_day, landed_on, money_total
+from claimdock.operators.extract import landed_since, refused_batch
 from claimdock.operators.landing import TOO_WIDE, as_source_rows
 from claimdock.plans import bulk, phases
-from claimdock.plans.deliveries import Backlog, catch_up
+from claimdock.plans.deliveries import catch_up, extract_deliveries
 from claimdock.plans.folder_landing import FolderLanding
 from claimdock.plans.layers import Layers
 from claimdock.plans.run_log import RunLog
@@ -82,11 +83,16 @@ def claim_extract(
     """
     feed, now = Dataset(spark, data_dir)["claim_feed"], STANDALONE_RUN.now
     folder = scratch_folder(spark, "deliveries")
-    deliveries = Backlog(feed, CLAIM, folder / "backlog", now, source_system)
-    for delivery in deliveries.extract():
-        raw = Table(folder / f"raw-{delivery.day}", CLAIM.raw_schema)
-        phases.run_phases({f"extract {delivery.day}": partial(delivery.store_as, raw)})
-    return readable(deliveries.distinct_rows())
+    stored, refused = [], []
+    for day, delivery in extract_deliveries(feed, CLAIM, folder, now, source_system).items():
+        raw = Table(folder / f"raw-{day}", CLAIM.raw_schema)
+        if phases.run_phases({f"extract {day}": partial(delivery.store_as, raw)}).failed_phase:
+            refused.append(day)
+        else:
+            stored.append(raw.read().select(F.lit(day), "*", F.lit(False)))
+    landed = feed.filter(landed_on(refused)).select("*", delivery_day())
+    returned = refused_batch(landed, CLAIM, now, source_system, within=["delivery"])
+    return readable(reduce(DataFrame.union, stored, returned))
 
 
 def claim_extract_incremental(
@@ -101,7 +107,7 @@ def claim_extract_incremental(
     if not phases.run_phases({"extract": extract}).failed_phase:
         return readable(layers.raw.read().withColumn("conflicting", F.lit(False)))
     landed = landed_since(layers.src.read(), since)
-    return readable(expand_conflicts(extract_batch(landed, CLAIM, now), landed, CLAIM, now))
+    return readable(refused_batch(landed, CLAIM, now))
 
 
 def claim_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,26 +195,28 @@ def claim_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the claim deliveries in order; report each run's counts and the state it leaves."""
     data = Dataset(spark, data_dir)
     layers = claim_layers(data, "hold", "dw")
-    state = f"hold_rows bigint, warehouse_rows bigint, warehouse_paid {MONEY_TOTAL}"
-    states = [small_frame(spark, [], f"delivery date, {state}")]
-
-    def keep_state(day: date) -> None:
-        held = layers.hold.read().agg(F.count("*")).scalar()
-        totals = layers.dw.read().agg(F.count("*"), money_total("paid_amount"))
-        states.append(totals.select(F.lit(day), held, "*"))
-
-    log = RunLog(layers.location / "run_log")
-    results = catch_up(data["claim_feed"], layers, log, after_each=keep_state)
-    runs = [{"delivery": day, **result.as_row()} for day, result in results.items()]
-    report = small_frame(spark, runs, f"delivery date, {PHASE_COUNTS}")
-    return report.join(reduce(DataFrame.union, states), "delivery")
+    hold_rows = layers.hold.read().count()
+    rows, paid = layers.dw.read().agg(F.count("*"), money_total("paid_amount")).first()
+    log, runs = RunLog(layers.location / "run_log"), []
+    results = catch_up(data["claim_feed"], layers, log, control_total="paid_amount")
+    for day, result in results.items():
+        hold_rows = result.counts.get("held", hold_rows)
+        rows += result.counts.get("inserted", 0)
+        paid += result.counts.get("total_change", 0)
+        state = {"hold_rows": hold_rows, "warehouse_rows": rows, "warehouse_paid": paid}
+        runs.append({"delivery": day, **result.as_row(), **state})
+    totals = f"hold_rows bigint, warehouse_rows bigint, warehouse_paid {MONEY_TOTAL}"
+    return small_frame(spark, runs, f"delivery date, {PHASE_COUNTS}, {totals}")
 
 
 def claim_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the warehouse from the whole claim feed in one pass, and return it."""
-    data = Dataset(spark, data_dir)
-    layers = claim_layers(data, extra_columns=bulk.HISTORY_COLUMNS)
-    bulk.rebuild_warehouse(data["claim_feed"], layers, STANDALONE_RUN)
+    """Rebuild the warehouse from the whole claim feed in one pass, and return it.
+
+    Ids of any length are taken, so keys are not cut. Those of ids that can land are as always.
+    """
+    uncut = replace(CLAIM, key_width=None)
+    layers = Layers(scratch_folder(spark, "claim"), uncut, bulk.HISTORY_COLUMNS)
+    bulk.rebuild_warehouse(Dataset(spark, data_dir)["claim_feed"], layers, STANDALONE_RUN)
     history = ("first_delivery", "last_delivery", "valid_versions")
     return layers.dw.read().select("claim_sk", *CLAIM.columns, *history)
 

@@ -156,7 +156,7 @@ SELECT row_number() OVER (ORDER BY inserted_on, alternate_key) AS member_sk, * F
 
 CLAIM_BACKFILL = f"""
 WITH {VERSIONS_CTE}
-SELECT row_number() OVER (ORDER BY {key_of(SOURCE, "claim_id")}, claim_id) AS claim_sk, *
+SELECT row_number() OVER (ORDER BY {key_of(SOURCE, "claim_id", width=None)}) AS claim_sk, *
 FROM (
     SELECT {FIELDS}, min(delivery) OVER claim AS first_delivery, delivery AS last_delivery,
         count(*) OVER claim AS valid_versions

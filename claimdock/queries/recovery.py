@@ -28,6 +28,7 @@ class _StoppingTable(Table):
             key=table.key,
             id_column=table.id_column,
             rows_per_file=table.rows_per_file,
+            bucketed=table.bucketed,
         )
 
     def _publish(self, version: object) -> None:
@@ -54,11 +55,13 @@ def claim_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     layers = claim_layers(data, "hold", "dw")
     waiting_batch = partial(start_from, layers, data, "raw")
-    reports = []
+    layers.dw.ensure_bucketed()
+    reports, stored = [], layers.dw.read().count()
     for run_no, fill_raw in enumerate((waiting_batch, waiting_batch, layers.raw.clear), start=1):
         fill_raw()
         result = phases.load_raw(layers, Run(STANDALONE_RUN.id + run_no - 1, STANDALONE_RUN.now))
-        failed, stored = result.failed_phase is not None, layers.dw.read().count()
+        failed = result.failed_phase is not None
+        stored += result.counts.get("inserted", 0)
         reports.append(
             {"run_no": run_no, "load_failed": failed, "warehouse_rows": stored, **result.counts}
         )

@@ -21,6 +21,7 @@ STANDALONE_RUN = Run(id=5_000_000_000, now=datetime(2025, 3, 4))
 CLAIM_FILE = ("inbox/claim/", "claims_current.csv")
 DIAGNOSIS_FILE = ("inbox/diagnosis/", "diagnoses.csv")
 ADJUSTMENT_FILE = ("inbox/adjustment/", "adjustments.csv")
+PROVIDER_FILE = ("inbox/provider/", "providers.csv")
 SENDERS_FOLDER = "inbox/senders/"
 
 _EXPORTED_LAYERS = {"src": "claim_feed", "raw": "raw_claim", "hold": "hold_claim", "dw": "dw_claim"}

@@ -60,9 +60,10 @@ def amount_of(column: str) -> str:
         THEN TRY_CAST(round(TRY_CAST({shortened} AS DECIMAL(30,3)), 2) AS DECIMAL(18,2)) END"""
 
 
-def key_of(*parts: str) -> str:
+def key_of(*parts: str, width: int | None = 75) -> str:
     """The hashed key in hex. DuckDB has no UTF-16, so the code units are spelt out."""
-    characters = f"string_split(left(concat_ws('~', {', '.join(parts)}), 75), '')"
+    text = f"concat_ws('~', {', '.join(parts)})"
+    characters = f"string_split({f'left({text}, {width})' if width else text}, '')"
     units = f"""flatten(list_transform({characters}, lambda c: CASE
         WHEN c = '' THEN []
         WHEN unicode(c) < 65536 THEN [unicode(c)]
@@ -93,8 +94,8 @@ def normal_id_of(column: str) -> str:
 
 
 def width_of(column: str) -> int:
-    """The widest text that a claim or diagnosis column may land."""
-    return 50 if column == "source_system" else 20
+    """The widest text that a column may land."""
+    return 50 if column == "source_system" else 100 if column.endswith("_name") else 20
 
 
 def each(template: str, names: Sequence[str] = tuple(FIELD_NAMES), between: str = ", ") -> str:
@@ -160,32 +161,29 @@ records AS (
 IS_CLAIM_FILE = "folder_path = 'inbox/claim/' AND file_name = 'claims_current.csv'"
 CLAIM_FILE_CTE = records_cte(IS_CLAIM_FILE)
 SENDERS_CTE = records_cte("folder_path = 'inbox/senders/'")
+DIAGNOSIS_HEADERS = {
+    "claim_id": "ClaimID",
+    "sequence_no": "Sequence",
+    "diagnosis_code": "DiagnosisCode",
+    "onset_date": "OnsetDate",
+}
+ADJUSTMENT_HEADERS = {
+    "adjustment_id": "AdjustmentID",
+    "claim_id": "ClaimID",
+    "reason_code": "ReasonCode",
+    "adjustment_amount": "AdjustmentAmount",
+}
 DIAGNOSIS_FILE_CTE = records_cte(
-    "folder_path = 'inbox/diagnosis/' AND file_name = 'diagnoses.csv'",
-    {
-        "claim_id": "ClaimID",
-        "sequence_no": "Sequence",
-        "diagnosis_code": "DiagnosisCode",
-        "onset_date": "OnsetDate",
-    },
-)
-ADJUSTMENT_FILE_CTE = records_cte(
-    "folder_path = 'inbox/adjustment/' AND file_name = 'adjustments.csv'",
-    {
-        "adjustment_id": "AdjustmentID",
-        "claim_id": "ClaimID",
-        "reason_code": "ReasonCode",
-        "adjustment_amount": "AdjustmentAmount",
-    },
+    "folder_path = 'inbox/diagnosis/' AND file_name = 'diagnoses.csv'", DIAGNOSIS_HEADERS
 )
 
 
-def staged_cte(batch: str, runs: str = "true") -> str:
+def staged_cte(batch: str, runs: str = "true", valid: str = VALID) -> str:
     """``staged``: a batch and the retried held rows, validated; none unless ``runs`` holds."""
     columns = f"alternate_key, source_system, {FIELDS}"
     return f"""
 staged AS (
-    SELECT *, NOT {VALID} AS is_error, {HOLD_REASON} AS hold_reason, {hash_of()} AS row_hash
+    SELECT *, NOT {valid} AS is_error, {HOLD_REASON} AS hold_reason, {hash_of()} AS row_hash
     FROM (
         SELECT {columns} FROM {batch}
         UNION ALL
@@ -206,6 +204,8 @@ def new_rows(source: str, after: str) -> str:
 
 
 LAST_SK = "(SELECT coalesce(max(claim_sk), 0) FROM dw)"
+_TEXTS = ("claim_id", "member_id", "provider_id", "claim_status")
+TOO_WIDE_TO_STORE = f"(length(source_system) > 50 OR {each('length({0}) > 20', _TEXTS, ' OR ')})"
 
 LOAD_CTE = f"""
 classified AS (
@@ -223,10 +223,15 @@ overwritten AS (
     FROM dw JOIN changed c USING (alternate_key)
 ),
 clashes AS (
+    SELECT claim_id FROM classified
+    WHERE data_change_code > 0 AND (NOT {VALID} OR {TOO_WIDE_TO_STORE})
+    UNION ALL
     SELECT claim_id FROM inserted
     WHERE alternate_key IN (SELECT alternate_key FROM dw) OR claim_id IN (SELECT claim_id FROM dw)
     UNION ALL
-    SELECT claim_id FROM inserted GROUP BY claim_id HAVING count(*) > 1
+    SELECT claim_id FROM (FROM overwritten UNION ALL FROM inserted)
+    WHERE claim_id IN (SELECT claim_id FROM classified WHERE data_change_code > 0)
+    GROUP BY claim_id HAVING count(*) > 1
 ),
 loaded AS (
     SELECT * FROM dw WHERE EXISTS (FROM clashes)

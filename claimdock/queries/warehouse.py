@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdock.entities import CLAIM, CLAIM_ADJUSTMENT, CLAIM_DIAGNOSIS, MEMBER
-from claimdock.operators.versions import last_valid_versions
+from claimdock.entities import CLAIM, CLAIM_ADJUSTMENT, CLAIM_DIAGNOSIS
 from claimdock.plans.marts import ProviderTotals, publication_manifest, publish_by_month
-from claimdock.queries.shared import ADJUSTMENT_FILE, DIAGNOSIS_FILE, archive_of, readable
+from claimdock.queries.shared import archive_of, readable
 from claimdock.reports import duplicates, integrity, payments
 from claimdock.reports.integrity import Relation
 from claimdock.sources.dataset import Dataset
@@ -29,22 +28,21 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_claim_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered diagnoses and adjustments whose claim is not in the warehouse."""
+    """Delivered diagnoses and adjustments whose claim is not in the warehouse, and where it is."""
     data = Dataset(spark, data_dir)
-    files = {CLAIM_DIAGNOSIS: DIAGNOSIS_FILE, CLAIM_ADJUSTMENT: ADJUSTMENT_FILE}
-    read = archive_of(data).read_if_present
-    details = {
-        entity.name: read(*file, entity).filter(F.isnull("reject_reason"))
-        for entity, file in files.items()
+    archive = archive_of(data)
+    delivered = {
+        entity.name: archive.read_layout(entity).filter(F.isnull("reject_reason"))
+        for entity in (CLAIM, CLAIM_DIAGNOSIS, CLAIM_ADJUSTMENT)
     }
-    return integrity.details_without_claim(details, data["dw_claim"], data["hold_claim"])
+    claims = delivered.pop(CLAIM.name)
+    return integrity.details_without_claim(delivered, data["dw_claim"], data["hold_claim"], claims)
 
 
 def claims_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse claims that the member roster does not cover, and what was paid on them."""
     data = Dataset(spark, data_dir)
-    members = last_valid_versions(data["member_feed"], MEMBER)
-    return integrity.uncovered_claims(data["dw_claim"], members)
+    return integrity.uncovered_claims(data["dw_claim"], data["member_feed"])
 
 
 def warehouse_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:

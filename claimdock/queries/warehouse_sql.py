@@ -1,13 +1,15 @@
 """The results of :mod:`claimdock.queries.warehouse` in SQL, except the clusters."""
 
 from claimdock.queries.shared_sql import (
-    ADJUSTMENT_FILE_CTE,
-    DIAGNOSIS_FILE_CTE,
+    ADJUSTMENT_HEADERS,
+    CLAIM_HEADERS,
+    DIAGNOSIS_HEADERS,
     LAYERS_CTE,
     VALID,
     date_of,
     hash_of,
     key_of,
+    records_cte,
     total,
     upper_trimmed,
 )
@@ -25,16 +27,25 @@ CHECK_REFERENCES = " UNION ALL ".join(
     ]
 )
 
+_DELIVERED_CLAIM_IDS = " UNION ALL ".join(
+    f"""(WITH {records_cte(f"entity_name = '{layout}'", headers)}
+    SELECT entity_name, claim_id FROM records
+    WHERE reject_reason IS NULL AND claim_id IS NOT NULL)"""
+    for layout, headers in [
+        ("Claim", CLAIM_HEADERS),
+        ("ClaimDiagnosis", DIAGNOSIS_HEADERS),
+        ("ClaimAdjustment", ADJUSTMENT_HEADERS),
+    ]
+)
+
 ORPHAN_CLAIM_DETAILS = f"""
+WITH delivered AS ({_DELIVERED_CLAIM_IDS})
 SELECT entity_name, claim_id, count(*) AS detail_rows,
-    claim_id IN (SELECT claim_id FROM hold_claim) AS is_held
-FROM (
-    (WITH {DIAGNOSIS_FILE_CTE} SELECT 'ClaimDiagnosis', claim_id, reject_reason FROM records)
-    UNION ALL
-    (WITH {ADJUSTMENT_FILE_CTE} SELECT 'ClaimAdjustment', claim_id, reject_reason FROM records)
-) details(entity_name, claim_id, reject_reason)
-ANTI JOIN dw_claim USING (claim_id)
-WHERE reject_reason IS NULL AND claim_id IS NOT NULL GROUP BY entity_name, claim_id
+    CASE WHEN claim_id IN (SELECT claim_id FROM hold_claim) THEN 'held'
+        WHEN claim_id IN (SELECT claim_id FROM delivered WHERE entity_name = 'Claim')
+        THEN 'arriving' ELSE 'unknown' END AS claim_state
+FROM delivered ANTI JOIN dw_claim USING (claim_id)
+WHERE entity_name <> 'Claim' GROUP BY entity_name, claim_id
 """
 
 CLAIMS_OUTSIDE_COVERAGE = f"""
@@ -44,12 +55,15 @@ WITH merged AS (
         {date_of("coverage_end_date")} AS ends
     FROM member_feed
 ),
+sound AS (FROM merged QUALIFY count(*) OVER (PARTITION BY member_id, delivery) = 1),
 members AS (
-    SELECT * FROM (FROM merged QUALIFY count(*) OVER (PARTITION BY member_id, delivery) = 1)
+    SELECT * FROM sound
     WHERE plan_code IS NOT NULL QUALIFY delivery = max(delivery) OVER (PARTITION BY member_id)
 )
 SELECT claim_sk, member_id, service_from_date,
-    CASE WHEN delivery IS NULL THEN 'unknown_member'
+    CASE WHEN (member_id IN (SELECT member_id FROM merged)) IS NOT TRUE THEN 'unknown_member'
+        WHEN (member_id IN (SELECT member_id FROM sound)) IS NOT TRUE THEN 'conflicting_rows'
+        WHEN delivery IS NULL THEN 'no_plan'
         WHEN service_from_date < starts THEN 'before_coverage'
         WHEN service_from_date > ends THEN 'after_coverage' END AS finding,
     paid_amount

@@ -263,16 +263,18 @@ def blocked_claims(
         )
     )
     own_key = alternate_key(CLAIM, F.lit(source_system))
+    # The row in the way is found by key where its hash is missing, and else by the very claim id.
     unhashed = warehouse.filter(F.isnull("row_hash")).withColumn("reason", F.lit("missing_hash"))
     taken = foreign_rows(warehouse, CLAIM, source_system).withColumns(
         {KEY: own_key, "reason": F.lit("claim_id_taken")}
     )
-    blockers = unhashed.unionByName(taken).select(
-        KEY, "claim_sk", "reason", F.col("source_system").alias("stored_source")
+    blockers = unhashed.unionByName(taken).withColumnsRenamed(
+        {"claim_id": "stored_id", "source_system": "stored_source"}
     )
     return (
         delivered.withColumn(KEY, own_key)
         .join(blockers, KEY)
+        .filter("reason = 'missing_hash' OR stored_id = claim_id")
         .select(
             "claim_id", "claim_sk", "reason", "stored_source", "first_delivery", "delivery_count"
         )

@@ -7,12 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.entities import KEY, Entity
+from claimdock.entities import KEY, MEMBER, Entity
 from claimdock.functions.hashing import alternate_key, row_hash
 from claimdock.functions.text import is_blank
 from claimdock.functions.values import any_of, money_total
 from claimdock.operators.checks import orphans
 from claimdock.operators.skew import Lookup
+from claimdock.operators.stage import is_valid
+from claimdock.operators.versions import arrivals
 
 
 class Relation(NamedTuple):
@@ -46,36 +48,52 @@ def missing_parents(relations: Mapping[str, Relation]) -> DataFrame:
 
 
 def details_without_claim(
-    details: Mapping[str, DataFrame], warehouse: DataFrame, hold: DataFrame
+    details: Mapping[str, DataFrame], warehouse: DataFrame, hold: DataFrame, arriving: DataFrame
 ) -> DataFrame:
     """For each named kind of detail, the claim ids that it uses and the warehouse doesn't have.
 
-    ``is_held`` tells whether such a claim waits in quarantine rather than never having arrived.
+    ``claim_state`` tells where such a claim is: ``held`` in quarantine, else ``arriving`` in a file
+    that is yet to be loaded, else ``unknown``.
     """
     relations = {name: Relation(rows, warehouse, "claim_id") for name, rows in details.items()}
     missing = missing_parents(relations).toDF("entity_name", "claim_id", "detail_rows")
-    held = hold.select("claim_id").distinct().withColumn("held", F.lit(True))
-    return missing.join(held, "claim_id", "left").select(
-        *missing.columns, F.isnotnull("held").alias("is_held")
+    elsewhere = (
+        hold.select("claim_id", F.lit(True).alias("is_held"))
+        .union(arriving.select("claim_id", F.lit(False)))
+        .groupBy("claim_id")
+        .agg(F.when(F.max("is_held"), "held").otherwise("arriving").alias("state"))
     )
+    state = F.coalesce("state", F.lit("unknown")).alias("claim_state")
+    return missing.join(elsewhere, "claim_id", "left").select(*missing.columns, state)
 
 
-def uncovered_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
-    """Claims of an ``unknown_member``, or served ``before_coverage`` or ``after_coverage``.
+def uncovered_claims(claims: DataFrame, member_feed: DataFrame) -> DataFrame:
+    """The claims that the roster does not cover, each with its ``finding``.
 
-    ``members`` has one row per member. A null date leaves that side of the coverage open.
+    A member's last valid version decides whether a claim was served ``before_coverage`` or
+    ``after_coverage``; a null date leaves that side open. A member without a valid version has
+    ``no_plan``, or else only ``conflicting_rows``. An ``unknown_member`` was never on the roster.
     """
+    is_sound = ~F.col("conflicting")
+    version = F.struct(
+        (is_sound & is_valid(MEMBER)).alias("is_valid"),
+        is_sound.alias("is_sound"),
+        "delivery",
+        "coverage_start_date",
+        "coverage_end_date",
+    )
+    members = arrivals(member_feed, MEMBER).groupBy("member_id").agg(F.max(version).alias("member"))
     served = F.col("service_from_date")
     finding = (
-        F.when(F.isnull("coverage"), "unknown_member")
-        .when(served < F.col("coverage.coverage_start_date"), "before_coverage")
-        .when(served > F.col("coverage.coverage_end_date"), "after_coverage")
+        F.when(F.isnull("member"), "unknown_member")
+        .when(~F.col("member.is_sound"), "conflicting_rows")
+        .when(~F.col("member.is_valid"), "no_plan")
+        .when(served < F.col("member.coverage_start_date"), "before_coverage")
+        .when(served > F.col("member.coverage_end_date"), "after_coverage")
     )
-    period = F.struct("coverage_start_date", "coverage_end_date").alias("coverage")
     demand = claims.groupBy("member_id").count()
-    coverages = demand.join(members.select("member_id", period), "member_id", "left")
     return (
-        Lookup(coverages, ["member_id"], demand="count")
+        Lookup(demand.join(members, "member_id", "left"), ["member_id"], demand="count")
         .join(claims)
         .select("claim_sk", "member_id", served, finding.alias("finding"), "paid_amount")
         .filter(F.isnotnull("finding"))

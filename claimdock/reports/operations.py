@@ -165,29 +165,29 @@ def simultaneous_runs(log: DataFrame) -> DataFrame:
     started before its end, less those that had ended by its start, less itself.
     """
     run = ("run_id", "group_name", "start_time", "end_time")
-    is_start = F.col("is_start")
+    # Within a moment runs end, then those about to start look around, and then they start. So
+    # touching runs do not overlap, and of runs that start together none is already running.
+    step, (ends, looks, starts) = F.col("step"), range(3)
     events = (
         log.filter(F.isnotnull("group_name") & (F.col("end_time") > F.col("start_time")))
-        .select(*run, F.explode(F.lit([False, True])).alias("is_start"))
-        .withColumn("at", F.when(is_start, F.col("start_time")).otherwise(F.col("end_time")))
+        .select(*run, F.explode(F.lit([ends, looks, starts])).alias("step"))
+        .withColumn("at", F.when(step == ends, F.col("end_time")).otherwise(F.col("start_time")))
     )
-    # Ends sort before starts of the same moment, because touching runs do not overlap.
-    instant = ["at", "is_start"]
-    blocks = split_in_order(events, "group_name", *instant, "run_id")
+    order = ["at", "step", "run_id"]
     counted = with_running(
-        blocks,
+        split_in_order(events, "group_name", *order),
         ["group_name"],
-        [*instant, "run_id"],
-        started=running_sum(is_start.cast("int")),
-        ended=running_sum((~is_start).cast("int")),
+        order,
+        started=running_sum((step == starts).cast("int")),
+        ended=running_sum((step == ends).cast("int")),
     )
-    counted = with_running(counted, ["group_name", *instant], ["run_id"], tied=running_count())
     started, ended = F.col("started"), F.col("ended")
     return (
-        counted.groupBy(*run)
+        counted.filter(step != starts)
+        .groupBy(*run)
         .agg(
-            (F.sum(F.when(is_start, -ended).otherwise(started)) - 1).alias("overlap_count"),
-            F.max(F.when(is_start, started - F.col("tied") - ended)).alias("already_running"),
+            (F.sum(F.when(step == looks, -ended).otherwise(started)) - 1).alias("overlap_count"),
+            F.max(F.when(step == looks, started - ended)).alias("already_running"),
         )
         .filter("overlap_count > 0")
     )

@@ -12,12 +12,11 @@ from claimdock.operators.ordered import (
     running_sum,
     split_in_order,
     split_large_groups,
+    with_group_size,
     with_running,
 )
 from claimdock.sources.frames import small_frame
 
-_TICKET_BLOCK_DIGITS = 3
-
 
 def monthly_rollup(claims: DataFrame) -> DataFrame:
     """Claims, exact distinct members and money per service month and status, per month, and in
@@ -122,25 +121,15 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
 def sample_per_provider(claims: DataFrame, one_in: int = 100, seed: str = "audit-1") -> DataFrame:
     """Exactly one in ``one_in`` of each provider's claims, and at least one, the same every time.
 
-    Claims are drawn in the order of a ticket hashed from seed and claim id. Tickets are counted
-    by their first digits, so only those that can be drawn are sorted, block by block.
+    Claims are drawn in the order of a ticket hashed from seed and claim id. Only providers that are
+    too large for one task are split; the others take a plain window.
     """
-    ticket = F.md5(F.concat(F.lit(f"{seed}~"), "claim_id"))
-    tickets = claims.withColumn("ticket", ticket).withColumn(
-        "block", F.substring("ticket", 1, _TICKET_BLOCK_DIGITS)
-    )
-    provider, block = Window.partitionBy("provider_id"), ["provider_id", "block"]
-    in_reach = (
-        tickets.groupBy(*block)
-        .agg(F.count("*").alias("claims"))
-        .withColumn("before", F.sum("claims").over(provider.orderBy("block")) - F.col("claims"))
-        .withColumn("provider_claims", F.sum("claims").over(provider))
-        .filter(F.col("before") * one_in < F.col("provider_claims"))
-    )
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("ticket", "claim_sk"))
+    shown, order = ["claim_sk", "provider_id", "claim_id", "paid_amount"], ["ticket", "claim_sk"]
+    tickets = claims.select(*shown, F.md5(F.concat(F.lit(f"{seed}~"), "claim_id")).alias("ticket"))
+    blocks = split_large_groups(tickets, ["provider_id"], order)
+    drawn = with_running(blocks, ["provider_id"], order, draw_no=running_count())
     return (
-        tickets.join(in_reach, block)
-        .withColumn("draw_no", F.col("before") + place)
+        with_group_size(drawn, blocks, ["provider_id"], "provider_claims")
         .filter((F.col("draw_no") - 1) * one_in < F.col("provider_claims"))
-        .select("claim_sk", "provider_id", "claim_id", "paid_amount", "draw_no", "provider_claims")
+        .select(*shown, "draw_no", "provider_claims")
     )

@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimdock.concurrency import concurrently
-from claimdock.sources.inbox import WHOLE_LINES, CsvFile, Inbox
+from claimdock.entities import Entity
+from claimdock.sources.inbox import CsvFile, Inbox
 from claimdock.sources.location import Location, safe_name
 from claimdock.sources.scratch import scratch_folder
 
+# Options under which Spark's CSV writer gives each part the header but passes every line through
+# whole: the only character that they treat as special cannot occur inside a line.
 _VERBATIM = {
+    "header": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
-    "comment": "\n",
+    **dict.fromkeys(("lineSep", "sep", "quote", "escape", "comment"), "\n"),
 }
 
 
@@ -22,8 +26,8 @@ class Archive(Inbox):
     """An inbox in scratch space, which restores each file from the archive when it is asked for.
 
     Args:
-        files: One row per file: ``file_id``, ``folder_path``, ``file_name``, ``header_text`` and
-            ``arrived_at``.
+        files: One row per file: ``file_id``, ``folder_path``, ``file_name``, ``entity_name``,
+            ``header_text`` and ``arrived_at``.
         lines: The lines after the header: ``file_id`` and ``line_text``.
     """
 
@@ -42,15 +46,16 @@ class Archive(Inbox):
     def restore(self, entry: Row, folder: Location) -> CsvFile:
         """Write an archived file into a folder, in parts so that no one task writes all of it.
 
-        The lines are not sorted, because nothing depends on the order of records.
+        The lines are not sorted, because nothing depends on the order of records. A line feed would
+        split a stored line, so it becomes a carriage return, which is just as malformed.
         """
         target = folder / safe_name(entry.file_name)
         header = entry.header_text.translate({ord("\r"): " ", ord("\n"): " "})
         (
             self._lines.filter(F.col("file_id") == entry.file_id)
-            .select(_as_one_line(F.col("line_text")))
+            .select(F.replace("line_text", F.lit("\n"), F.lit("\r")))
             .toDF(header if header.strip() else '""')
-            .write.options(**WHOLE_LINES, **_VERBATIM)
+            .write.options(**_VERBATIM)
             .csv(target.path)
         )
         return self.open(target)
@@ -71,13 +76,8 @@ class Archive(Inbox):
         restores = [partial(self.restore, entry, target) for entry in self.entries(folder)]
         return concurrently(self.spark, restores)
 
-
-def _as_one_line(text: Column) -> Column:
-    """A stored line in a form that reads back as the same single record.
-
-    A line feed would split it, so it becomes a carriage return, which is just as malformed. A line
-    of nothing but control characters would be skipped as blank, so it is quoted.
-    """
-    unbroken = F.replace(text, F.lit("\n"), F.lit("\r"))
-    only_controls = unbroken.rlike(r"^ *+[\x00-\x1f][\x00- ]*+\z")
-    return F.when(only_controls, F.concat(F.lit('"'), unbroken, F.lit('"'))).otherwise(unbroken)
+    def read_layout(self, entity: Entity) -> DataFrame:
+        """The records of all files that are archived under the entity's name, in any folder."""
+        entries = self._files.filter(F.col("entity_name") == entity.name).collect()
+        restores = [partial(self.restore, one, self.root.new_child("folder")) for one in entries]
+        return self.read(concurrently(self.spark, restores), entity)

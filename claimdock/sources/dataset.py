@@ -15,6 +15,11 @@ SCHEMAS = {
         file_id bigint, folder_path string, file_name string, entity_name string,
         header_text string, arrived_at timestamp_ntz""",
     "landing_lines": "line_id bigint, file_id bigint, line_text string",
+    "branch_files": """
+        file_id bigint, folder_path string, file_name string, entity_name string,
+        header_text string, arrived_at timestamp_ntz, group_name string, load_order int,
+        target_schema_name string, target_table_name string""",
+    "branch_lines": "line_id bigint, file_id bigint, line_text string",
     "table_group": """
         group_id bigint, group_name string, group_description string, is_active boolean,
         created_date timestamp_ntz""",

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import codecs
+import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimdock.concurrency import concurrently
 from claimdock.entities import Entity
@@ -19,16 +23,27 @@ from claimdock.operators.landing import parse_records
 from claimdock.sources.frames import small_frame
 from claimdock.sources.location import Location
 
-# Options under which Spark's CSV reader and writer handle the header of each file but pass every
-# line through whole: the only character that they treat as special cannot occur inside a line.
-WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
+BAD_ENCODING = "bad_encoding"
+
+_READ_FAILURE = re.compile(r"\[(FAILED_READ_FILE|MALFORMED_CHARACTER_CODING)[^\]]*\] *(.*)")
+
+
+@contextmanager
+def refusing_unreadable_files() -> Iterator[None]:
+    """Turn the failure of a job to read a file, such as a truncated one, into ``LandingError``."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if failure := _READ_FAILURE.search(str(error)):
+            raise LandingError(failure[2]) from error
+        raise
 
 
 @dataclass(frozen=True)
 class CsvFile:
     """A delivered file: one file, or parts that each repeat the header in a folder of its name."""
 
-    location: Location
+    parts: list[Location]
     header: str
     in_parts: bool
 
@@ -64,7 +79,7 @@ class Inbox:
         """
         by_layout = defaultdict(list)
         for file in files:
-            by_layout[file.header, file.in_parts].append(file.location.pattern)
+            by_layout[file.header, file.in_parts].extend(part.pattern for part in file.parts)
         scans = [self._records(paths, *layout, entity) for layout, paths in by_layout.items()]
         if not scans:
             no_lines = small_frame(self.spark, [], "file_name string, line_text string")
@@ -72,17 +87,23 @@ class Inbox:
         return reduce(DataFrame.unionByName, scans)
 
     def open(self, location: Location, is_part: bool = False) -> CsvFile | None:
-        """Read the header at a path. Gives None for an absent path or an ordinary folder."""
-        first = location
+        """Read the header at a path. Gives None for an absent path or an ordinary folder.
+
+        Raises ``LandingError`` for a file that Spark would not read, or not read rightly.
+        """
+        parts = [location]
         if location.is_folder():
-            parts = location.children()
+            parts, is_part = location.children(), True
             if not parts or not all(part.name.startswith("part-") for part in parts):
                 return None
-            first, is_part = parts[0], True
         elif not location.exists():
             return None
-        header = first.first_line(self.dialect.encoding).removeprefix("\N{BYTE ORDER MARK}")
-        return CsvFile(location, header, is_part)
+        if location.is_hidden:
+            raise LandingError(f"Spark would pass over {location} for its name; rename it")
+        header, *others = set(concurrently(self.spark, [partial(self._header, p) for p in parts]))
+        if others:
+            raise LandingError(f"the parts of {location} have different headers")
+        return CsvFile(parts, header, is_part)
 
     def find(self, folder: str, name: str) -> CsvFile | None:
         """The file of that name in a folder, if there is one."""
@@ -90,20 +111,60 @@ class Inbox:
 
     def files_in(self, folder: str) -> list[CsvFile]:
         """The files directly in a folder."""
+        self.refuse_hidden_files(folder)
         openings = [partial(self.open, child) for child in (self.root / folder).children()]
         return [file for file in concurrently(self.spark, openings) if file]
 
+    def refuse_hidden_files(self, folder: str) -> None:
+        """Raise ``LandingError`` if Spark would pass over more than markers and checksums there."""
+        for entry in (self.root / folder).children(hidden=True):
+            if not entry.name.endswith(".crc") and entry.size():
+                self.open(entry)
+
+    def _header(self, file: Location) -> str:
+        try:
+            return file.first_line(self.dialect.encoding).removeprefix("\N{BYTE ORDER MARK}")
+        except (Py4JJavaError, ValueError) as error:
+            cause = getattr(error, "java_exception", error)
+            raise LandingError(f"the header of {file} cannot be read: {cause}") from error
+
     def _records(self, paths: list[str], header: str, in_parts: bool, entity: Entity) -> DataFrame:
-        reader = self.spark.read.options(**WHOLE_LINES, encoding=self.dialect.encoding)
-        # Only the first part's header was read, so Spark is to verify those of the others.
-        scan = reader.csv(paths, StructType().add(header, "string"), enforceSchema=not in_parts)
-        lines = scan.select(_file_name(in_parts), "*").toDF("file_name", "line_text")
+        """Lines are read as plain text, since the CSV reader drops those of control characters."""
+        line = F.col("value")
+        if codecs.lookup(self.dialect.encoding).name != "utf-8":
+            line = F.decode(line.cast("binary"), self.dialect.encoding)
+        scan = self.spark.read.text(paths, lineSep="\n").select(
+            "_metadata.file_path", "_metadata.file_block_start", line.alias("line")
+        )
+        text = F.make_valid_utf8("line")
         if header.endswith("\r"):
-            lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+            text = F.regexp_replace(text, r"\r\z", "")
+        lines = _without_headers(scan, header, len(paths)).select(
+            _file_name(in_parts).alias("file_name"),
+            text.alias("line_text"),
+            F.when(~F.is_valid_utf8("line"), BAD_ENCODING).alias("reject_reason"),
+        )
         return parse_records(lines, header.removesuffix("\r"), entity, self.dialect)
 
 
+def _without_headers(lines: DataFrame, header: str, files: int) -> DataFrame:
+    """``file_path`` and ``line`` of all but each file's first line, even if others equal it.
+
+    The first block of a single file always begins a task. Several small files may share a task, so
+    their lines that equal the header are counted apart, and all but one of each file put back.
+    """
+    if files == 1:
+        begins_task = F.monotonically_increasing_id() % 2**33 == 0
+        marked = lines.withColumn("is_header", begins_task & (F.col("file_block_start") == 0))
+        return marked.filter("NOT is_header").select("file_path", "line")
+    is_like_header = F.col("line") == header
+    alike = lines.filter(is_like_header).groupBy("file_path").count()
+    repeats = F.explode(F.array_repeat(F.lit(header), (F.col("count") - 1).cast("int")))
+    others = lines.filter(~is_like_header).select("file_path", "line")
+    return others.union(alike.select("file_path", repeats))
+
+
 def _file_name(in_parts: bool) -> Column:
     """The delivered file's name. Spark reports paths as URIs, where a plus stands for itself."""
-    tail = F.substring_index(F.col("_metadata.file_path"), "/", -2 if in_parts else -1)
+    tail = F.substring_index(F.col("file_path"), "/", -2 if in_parts else -1)
     return F.url_decode(F.replace(F.substring_index(tail, "/", 1), F.lit("+"), F.lit("%2B")))

@@ -19,7 +19,10 @@ def land_arriving_files(
 
     A CSV stream has one schema for all files, whereas each sender has its own header. So the
     stream tracks only which files are new, and every batch reads its files by their headers.
+    Spark does not see names that start with ``_`` or ``.``, so senders can upload under such a name
+    and rename. One that is there when the job starts is refused, lest it be forgotten.
     """
+    inbox.refuse_hidden_files(folder)
     watched = inbox.root / folder
     arrivals = (
         inbox.spark.readStream.format("binaryFile")

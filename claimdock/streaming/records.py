@@ -14,13 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
 from claimdock.operators.extract import convert_fields, typed_rows, with_key
-from claimdock.operators.load import UNCHANGED, change_code, foreign_rows, match_stored, upsert_rows
+from claimdock.operators.load import UNCHANGED, change_code, foreign_rows, match_stored
+from claimdock.operators.skew import Lookup
 from claimdock.operators.stage import hold_reason, is_valid, with_row_hash
 from claimdock.plans.bulk import KEY_TAKEN
 from claimdock.plans.layers import Layers
+from claimdock.plans.phases import store_classified, write_changes
 from claimdock.runs import Run, utc_now
 from claimdock.sources.location import Location
-from claimdock.sources.scratch import materialized
+from claimdock.sources.scratch import intermediates, materialized
 from claimdock.sources.table import Table
 from claimdock.streaming.source import write_batches
 
@@ -75,9 +77,13 @@ class LiveQuarantine:
         return write_batches(latest, self._apply).outputMode("update")
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
+        """Rewrite the quarantine, unless the batch neither holds nor releases anything."""
         with materialized(batch) as decided:
-            untouched = self.table.read().join(decided, KEY, "left_anti")
-            self.table.replace(untouched.unionByName(self._invalid(decided)), batch_id=batch_id)
+            held, invalid = self.table.read(), self._invalid(decided)
+            if invalid.isEmpty() and held.join(decided, KEY, "left_semi").isEmpty():
+                return
+            untouched = held.join(decided, KEY, "left_anti")
+            self.table.replace(untouched.unionByName(invalid), batch_id=batch_id)
 
     def _invalid(self, rows: DataFrame) -> DataFrame:
         invalid = rows.filter(~is_valid(self.entity))
@@ -95,7 +101,7 @@ class LiveWarehouse:
     def __init__(
         self, location: Location, entity: Entity, source_system: str = DEFAULT_SOURCE_SYSTEM
     ) -> None:
-        self.entity = entity
+        self.entity = entity.requiring_all_that_must_be_filled()
         self.source_system = source_system
         self.table = Layers(location, entity, extra_columns="landed_at timestamp_ntz").dw
         self.set_aside = Table(location / "set_aside", entity.source_schema.add("reason", "string"))
@@ -105,41 +111,64 @@ class LiveWarehouse:
         """Upsert each batch of a stream of landed records.
 
         The natural keys that are stored under another key are looked up once, at the very first
-        start, so that what is refused does not depend on the order of arrival.
+        start, so that what is refused does not depend on the order of arrival. An adopted warehouse
+        is bucketed then, so that no batch shuffles it.
         """
+        self.table.ensure_bucketed()
         if self.entity.unique_across_sources and not self._taken_keys.exists():
             foreign = foreign_rows(self.table.read(), self.entity, self.source_system)
             self._taken_keys.replace(foreign.select(*self.entity.natural_key).distinct())
         return write_batches(landed, partial(self._apply, run_id=run_id))
 
     def _apply(self, batch: DataFrame, batch_id: str, run_id: int | None) -> None:
-        key, taken = list(self.entity.natural_key), self._taken_keys.read()
-        mandatory = self.entity.requiring([*key, *self.entity.required])
-        complete = batch.filter(is_valid(mandatory))
-        lacking = batch.withColumn("reason", hold_reason(mandatory)).dropna(subset="reason")
-        refused = complete.join(taken, key, "left_semi").withColumn("reason", F.lit(KEY_TAKEN))
-        writes = {
-            self.set_aside: partial(self.set_aside.append, lacking.unionByName(refused)),
-            self.table: partial(self._upsert, complete.join(taken, key, "left_anti"), run_id),
-        }
-        due = [write for table, write in writes.items() if not table.has_batch(batch_id)]
-        concurrently(batch.sparkSession, [partial(write, batch_id=batch_id) for write in due])
-
-    def _upsert(self, accepted: DataFrame, run_id: int | None, batch_id: str) -> None:
-        with materialized(self._changes(accepted)) as changes:
-            rows = upsert_rows(changes, self.entity, Run(run_id, utc_now()), self.table.last_id())
-            self.table.upsert(rows, batch_id=batch_id)
-
-    def _changes(self, accepted: DataFrame) -> DataFrame:
-        entity = self.entity
-        latest = _latest_arrivals(convert_fields(accepted, entity), entity, self.source_system)
-        rank = _arrival_rank(entity, "landed_at")
+        """The batch is read once, and reduced to one row per record before it is joined."""
+        batch.persist()
+        try:
+            with materialized(self._records(batch)) as records:
+                writes = {
+                    self.set_aside: partial(self._set_aside, batch, records, batch_id),
+                    self.table: partial(self._upsert, records, run_id, batch_id),
+                }
+                due = [write for table, write in writes.items() if not table.has_batch(batch_id)]
+                concurrently(batch.sparkSession, due)
+        finally:
+            batch.unpersist()
+
+    def _records(self, batch: DataFrame) -> DataFrame:
+        """Each natural key's latest complete row, its ``records``, and whether it ``is_taken``."""
+        key, entity = list(self.entity.natural_key), self.entity
+        latest = F.max(_arrival_rank(entity, "load_date")).alias("latest")
+        return (
+            typed_rows(batch, entity)
+            .filter(is_valid(entity))
+            .groupBy(*key)
+            .agg(latest, F.count("*").alias("records"))
+            .join(self._taken_keys.read().withColumn("is_taken", F.lit(True)), key, "left")
+            .select("latest.*", "records", F.isnotnull("is_taken").alias("is_taken"))
+        )
+
+    @intermediates()
+    def _set_aside(self, batch: DataFrame, records: DataFrame, batch_id: str) -> None:
+        key, is_taken = list(self.entity.natural_key), F.col("is_taken")
+        typed = convert_fields(batch.select("*", F.struct("*").alias("_landed")), self.entity)
+        judged = typed.withColumn("reason", hold_reason(self.entity))
+        rows = judged.dropna(subset="reason").select("_landed.*", "reason")
+        if not records.filter(is_taken).isEmpty():
+            taken = Lookup(records.select(*key, "records", is_taken), key, "records", only=is_taken)
+            refused = taken.join(judged.filter(F.isnull("reason")))
+            rows = rows.union(refused.select("_landed.*", F.lit(KEY_TAKEN)))
+        self.set_aside.append(rows, batch_id=batch_id)
+
+    @intermediates()
+    def _upsert(self, records: DataFrame, run_id: int | None, batch_id: str) -> None:
+        entity, rank = self.entity, _arrival_rank(self.entity, "landed_at")
+        accepted = records.filter("NOT is_taken").withColumnRenamed("landed_at", "load_date")
+        latest = _latest_arrivals(accepted, entity, self.source_system)
         code = change_code(F.isnull("_stored"), rank > F.col("_stored"))
-        arriving = accepted.select(*entity.natural_key).distinct()
-        stored = self.table.read_around(_keyed(arriving, entity, self.source_system))
-        matched = match_stored(latest, stored, entity, rank)
+        matched = match_stored(latest, self.table.read(), entity, rank).filter(code != UNCHANGED)
         classified = matched.withColumn("data_change_code", code).drop("_stored")
-        return with_row_hash(classified.filter(F.col("data_change_code") != UNCHANGED), entity)
+        changes, counts = store_classified(with_row_hash(classified, entity))
+        write_changes(self.table, changes, counts, entity, Run(run_id, utc_now()), batch_id)
 
 
 def _keyed(rows: DataFrame, entity: Entity, source_system: str) -> DataFrame:

@@ -207,6 +207,7 @@ class AwkwardData:
         entries = [
             (0, 2, "ClaimDiagnosis", "inbox/diagnosis/", "diagnoses.csv", True),
             (0, 2, "Claim", "inbox/claim/", "claims_current.csv", True),
+            (0, 3, "Claim", "inbox/claim/", "claims_current.csv", True),
             (0, -1, "claim", "inbox/claim/", "claims_current.csv", True),
             (0, 1, "ClaimAdjustment", "inbox/fixes/", "conflict.csv", True),
             (1, 1, "Provider", "inbox/fixes/", "empty.csv", True),

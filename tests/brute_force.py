@@ -2,10 +2,11 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
+from operator import itemgetter
 
 from claimdock.entities import AMOUNT, DATE, Entity
 
@@ -126,21 +127,22 @@ class Target:
         stored = {key: self.dw.get(key, {}).get("row_hash") for key in valid}
         new = [key for key in valid if stored[key] is None]
         changed = [key for key in valid if stored[key] not in (None, valid[key]["row_hash"])]
-        if any(key in self.dw for key in new) or self._clash([valid[key] for key in new]):
+        if any(key in self.dw for key in new) or self._clash(valid, new, changed):
             unknown = dict.fromkeys(("inserted", "updated", "unchanged"))
             return report | unknown | {"failed_phase": "load"}
         self.dw |= {key: valid[key] for key in new + changed}
         unchanged = len(valid) - len(new) - len(changed)
         return report | {"inserted": len(new), "updated": len(changed), "unchanged": unchanged}
 
-    def _clash(self, new: list[dict]) -> bool:
+    def _clash(self, valid: dict[bytes, dict], new: list[bytes], changed: list[bytes]) -> bool:
         if not self.entity.unique_across_sources:
             return False
-        wanted, taken = (
-            [tuple(row[name] for name in self.entity.natural_key) for row in rows]
-            for rows in (new, self.dw.values())
-        )
-        return len(set(wanted) - set(taken)) < len(wanted)
+        natural_key = itemgetter(*self.entity.natural_key)
+        written = {key: valid[key] for key in new + changed}
+        before = set(map(natural_key, self.dw.values()))
+        after = Counter(map(natural_key, (self.dw | written).values()))
+        is_repeated = any(after[natural_key(row)] > 1 for row in written.values())
+        return is_repeated or any(natural_key(valid[key]) in before for key in new)
 
 
 def clusters(memberships: Iterable[tuple[Hashable, Hashable]]) -> list[set]:

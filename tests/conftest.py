@@ -12,6 +12,7 @@ from tests.awkward_data import AwkwardData, write_tables
 from tests.support import records
 
 QUERIES_AT_ONCE = 6
+SAMPLES = {"sample": "sf0.001", "larger sample": "sf0.01", "largest sample": "sf0.1"}
 
 
 @pytest.fixture(scope="session")
@@ -32,18 +33,26 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Datasets(dict):
+    """Finds the samples on demand, so that tests on made-up data run without them."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the samples")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / SAMPLES[name])
+
+
 @pytest.fixture(scope="session")
 def datasets(spark, tmp_path_factory) -> dict[str, str]:
-    """Folders of exported tables by name: two samples, and those that the tests make up."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
+    """Folders of exported tables by name: the samples, and those that the tests make up."""
     made_up = {
         "awkward": AwkwardData(seed=1, loadable=True).tables(),
         "unloadable": AwkwardData(seed=2, loadable=False).tables(),
         "empty": {},
     }
-    return {"sample": str(samples / "sf0.001"), "larger sample": str(samples / "sf0.01")} | {
-        name: write_tables(tmp_path_factory.mktemp(name), made_up[name]) for name in made_up
-    }
+    return _Datasets(
+        {name: write_tables(tmp_path_factory.mktemp(name), made_up[name]) for name in made_up}
+    )
 
 
 @pytest.fixture

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from claimdock.entities import CLAIM
+from claimdock.errors import UniqueKeyError
 from claimdock.plans import bulk
 from claimdock.plans.deliveries import catch_up
 from claimdock.plans.layers import Layers
@@ -69,6 +70,25 @@ def test_catching_up_logs_a_closed_run_per_delivery_and_stamps_its_rows(spark, l
     assert stamps == [("BROKEN", 1), ("REPAIRED", 3), ("TORN", 1)]
 
 
+def test_no_file_of_a_refused_delivery_remains(spark, tmp_path, layers):
+    feed = landed_claims(spark, [*FEED, (3, "W" * 21, "M1", "8")])
+    catch_up(feed, layers, RunLog(layers.location / "log"))
+    assert [path.name for path in tmp_path.rglob("delivery=*")] == ["delivery=2025-01-01"]
+
+
+def test_a_rebuild_refuses_records_that_would_share_a_key(spark, layers):
+    feed = landed_claims(spark, [(1, "x" * 70 + end, "M1", "1") for end in "ab"])
+    with pytest.raises(UniqueKeyError, match="several records"):
+        bulk.rebuild_warehouse(feed, layers, RUN)
+    assert not layers.dw.exists()
+
+
+def test_a_rebuild_holds_what_the_warehouse_forbids_whatever_is_required(spark, folder):
+    layers = Layers(folder, CLAIM.requiring([]))
+    bulk.rebuild_warehouse(landed_claims(spark, [(1, "C1", None, "1")]), layers, RUN)
+    assert (layers.dw.read().count(), layers.hold.read().count()) == (0, 1)
+
+
 def test_publishing_twice_leaves_each_claim_once_under_its_month(spark, datasets, folder):
     claims = Dataset(spark, datasets["awkward"])["dw_claim"]
     publish_by_month(claims, folder)

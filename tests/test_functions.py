@@ -104,7 +104,7 @@ def test_key_and_fingerprint_are_the_ones_that_stored_warehouses_have(spark):
     assert digests(spark, row_hash(CLAIM), [C001]) == ["73c0ffd432eab9556b471ccf9a649c45"]
 
 
-@pytest.mark.parametrize(("key_width", "distinct_keys"), [(75, 1), (200, 2)])
+@pytest.mark.parametrize(("key_width", "distinct_keys"), [(75, 1), (200, 2), (None, 2)])
 def test_ids_that_differ_beyond_the_key_width_share_a_key(spark, key_width, distinct_keys):
     claims = [C001 | {"claim_id": "x" * 64 + end} for end in "ab"]
     key = alternate_key(replace(CLAIM, key_width=key_width), F.col("source_system"))

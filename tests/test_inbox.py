@@ -15,7 +15,7 @@ from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
 from claimdock.sources.inbox import Inbox
 from tests.brute_force import read_file
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -85,8 +85,24 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "p.csv").mkdir()
     (tmp_path / "p.csv/part-0").write_text("ProviderID,Specialty\nP1,LAB")
     (tmp_path / "p.csv/part-1").write_text("Specialty,ProviderID\nLAB,P2")
-    with pytest.raises(Exception, match="header does not conform"):
-        Inbox(spark, tmp_path).read_file("", "p.csv", PROVIDER).collect()
+    with pytest.raises(LandingError, match="different headers"):
+        Inbox(spark, tmp_path).read_file("", "p.csv", PROVIDER)
+
+
+def test_each_of_several_files_loses_its_header_and_no_other_line(spark, tmp_path):
+    for name, text in {"a": "P1\nProviderID\nProviderID", "b": "\t", "c": ""}.items():
+        (tmp_path / name).write_text(f"ProviderID\n{text}")
+    found = tuples(Inbox(spark, tmp_path).read_folder("", PROVIDER), "file_name", "provider_id")
+    assert found == [("a", "P1"), ("a", "ProviderID"), ("a", "ProviderID"), ("b", "\t")]
+
+
+def test_a_folder_with_a_file_that_spark_would_pass_over_is_refused(spark, tmp_path):
+    for name, text in {"p.csv": "ProviderID\nP1", "_SUCCESS": "", ".q.csv.crc": "crc"}.items():
+        (tmp_path / name).write_text(text)
+    assert Inbox(spark, tmp_path).read_folder("", PROVIDER).count() == 1
+    (tmp_path / "_q.csv").write_text("ProviderID\nP2")
+    with pytest.raises(LandingError, match="_q.csv"):
+        Inbox(spark, tmp_path).read_folder("", PROVIDER)
 
 
 def test_an_absent_file_cannot_land(spark, tmp_path):

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from claimdock.entities import CLAIM
+from claimdock.entities import CLAIM, Entity, Field
 from claimdock.errors import UniqueKeyError
 from claimdock.plans import phases
 from claimdock.plans.layers import Layers
@@ -136,8 +136,9 @@ def test_refused_files_leave_quarantine_and_warehouse_as_they_were(layers):
 
 
 def test_a_file_with_only_a_header_still_retries_the_quarantine(layers):
-    load_text(layers, VALID_AND_HELD)
-    lenient = Layers(layers.location, CLAIM.requiring([]))
+    strict = Layers(layers.location, CLAIM.requiring(["PaidAmount"]))
+    load_text(strict, "\nC1,M1,P1,,,1,,,,\nC2,M2,P1,,,,,,,")
+    lenient = Layers(layers.location, CLAIM)
     counts = load_text(lenient, "", 2).counts
     assert [counts[name] for name in ("landed", "retried", "held", "inserted")] == [0, 1, 0, 1]
     assert by_claim(lenient.dw)["C2"]["claim_sk"] == 2
@@ -166,8 +167,61 @@ def test_a_stored_row_without_fingerprint_fails_the_load(layers):
         phases.load(layers, run(2))
 
 
+def test_no_required_list_lets_a_null_member_into_the_warehouse(folder):
+    layers = Layers(folder, CLAIM.requiring([]))
+    result = load_text(layers, VALID_AND_HELD)
+    assert (result.failed_phase, result.error) == ("load", "1 rows break 'member_id not null'")
+    assert not layers.dw.exists()
+
+
+def test_a_too_wide_source_system_is_refused_as_a_parameter_and_in_staged_rows(layers):
+    result = load_text(layers, VALID_AND_HELD, source_system="S" * 51)
+    assert result.failed_phase == "extract" and "within 50 characters" in result.error
+    phases.extract(layers, run(2), source_system="S" * 50)
+    layers.raw.replace(layers.raw.read().withColumn("source_system", F.lit("S" * 51)))
+    assert "source_system within 50 characters" in phases.load_raw(layers, run(2)).error
+
+
+def test_an_update_may_not_give_a_row_the_natural_key_of_another(layers):
+    load_text(layers, "\nC1,M1,P1,,,1,,,,\nC2,M1,P1,,,1,,,,")
+    swapped = F.translate("claim_id", "12", "21")
+    layers.dw.replace(layers.dw.read().withColumn("claim_id", swapped))
+    assert "'C1'" in load_text(layers, "\nC1,M1,P1,,,2,,,,", 2).error
+    assert load_text(layers, "\nC1,M1,P1,,,2,,,,\nC2,M1,P1,,,2,,,,", 3).counts["updated"] == 2
+
+
+@pytest.mark.parametrize(
+    ("key_width", "keys", "stored"),
+    [
+        (None, [f"{'x' * 80}{end},1" for end in "ab"], 2),
+        (75, [f"{'x' * 80}{end},1" for end in "ab"], 1),
+        (None, ["a~b,c", "a,b~c"], 1),
+    ],
+    ids=["long", "cut", "separator"],
+)
+def test_a_record_never_overwrites_another_that_has_its_key(folder, key_width, keys, stored):
+    fields = (Field("ClaimID", "claim_id", width=100), Field("MemberID", "member_id"))
+    entity = Entity("Visit", fields, ("claim_id", "member_id"), (), "visit_sk")
+    layers = Layers(folder, replace(entity, key_width=key_width) if key_width else entity)
+    _, second = (load_text(layers, f"\n{key},,,,,,,,", n) for n, key in enumerate(keys, start=1))
+    assert second.error == (None if stored == 2 else "1 keys belong to other records")
+    assert sorted(by_claim(layers.dw)) == [key.split(",")[0] for key in keys[:stored]]
+
+
+def test_a_load_that_another_application_overtakes_fails_and_loses_nothing(layers):
+    load_text(layers, VALID_AND_HELD)
+    layers.stg.replace(layers.stg.read().withColumn("row_hash", F.lit(b"changed")))
+    with layers.exclusive():
+        theirs = Layers(layers.location, CLAIM).dw
+        theirs.upsert(theirs.read().withColumn("claim_status", F.lit("THEIRS")))
+        result = phases.run_phases({"load": lambda: phases.load(layers, run(2))})
+    assert "another job wrote" in result.error
+    assert by_claim(layers.dw)["C1"]["claim_status"] == "THEIRS"
+
+
 def test_new_rows_are_written_in_bounded_batches(folder):
     layers = Layers(folder, replace(CLAIM, batch_rows=2))
+    layers.dw.compact(buckets=1)
     load_text(layers, FIRST_FILE)
     sizes = layers.dw.read().groupBy(F.input_file_name()).count()
     assert sorted(size for _, size in sizes.collect()) == [1, 2, 2]

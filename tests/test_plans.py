@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM
 from claimdock.operators.extract import extract_batch
 from claimdock.operators.load import classify_by_hash
 from claimdock.operators.stage import stage_rows
-from claimdock.queries import feed, runs, steps, warehouse
-from claimdock.queries.shared import STANDALONE_RUN
+from claimdock.plans import phases
+from claimdock.queries import feed, loads, runs, steps, warehouse
+from claimdock.queries.shared import STANDALONE_RUN, claim_layers
 from claimdock.session import settings
 from claimdock.sources.dataset import Dataset
 
@@ -49,6 +51,36 @@ def test_change_detection_reads_no_business_column_of_the_warehouse(data, plan_o
     assert not [name for name in CLAIM.columns if name in columns_read]
 
 
+def test_an_insert_only_load_leaves_even_an_adopted_warehouse_to_be_read_plainly(data, plan_of):
+    layers = claim_layers(data, "dw")
+    layers.raw.replace(data["raw_claim"].join(data["dw_claim"], "claim_id", "left_anti"))
+    assert phases.load_raw(layers, STANDALONE_RUN).counts["inserted"]
+    assert not re.search("Exchange|Join", plan_of(layers.dw.read()))
+
+
+def test_a_warehouse_that_the_library_wrote_is_never_shuffled(data, plan_of):
+    layers, waiting = claim_layers(data), data["raw_claim"]
+    for batch in (waiting.limit(50), waiting.withColumn("claim_status", F.lit("CHANGED"))):
+        layers.raw.replace(batch)
+        counts = phases.load_raw(layers, STANDALONE_RUN).counts
+    assert counts["inserted"] and counts["updated"]
+    assert "Exchange" not in plan_of(layers.dw.read())
+    next_load = classify_by_hash(layers.stg.read(), layers.dw.read(), CLAIM)
+    assert plan_of(next_load).count("Exchange") == 1
+
+
+def test_the_replays_report_reads_no_table_again(spark, datasets, plan_of):
+    plan = plan_of(loads.claim_delivery_replay(spark, datasets["awkward"]))
+    assert not re.search("FileScan|Exchange", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "most"), [(runs.overlapping_runs, 4), (warehouse.audit_sample, 1)]
+)
+def test_shuffles_are_few(spark, datasets, plan_of, query, most):
+    assert plan_of(query(spark, datasets["larger sample"])).count("Exchange hash") <= most
+
+
 def test_the_cutoff_reaches_the_scan(spark, datasets, plan_of):
     plan = plan_of(steps.incremental_filter(spark, datasets["sample"]))
     assert "GreaterThanOrEqual(load_date" in plan

@@ -5,6 +5,8 @@ import string
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import cache
+from operator import itemgetter
 
 import pytest
 
@@ -94,13 +96,35 @@ def test_concurrent_loads_equal_loads_in_turn(query, dataset, datasets, result_o
     assert_same_rows(result_of(query, dataset), expected)
 
 
+@cases(groups.concurrent_branch_loads, ["sample"])
+def test_branches_that_race_end_as_one_order_of_their_loads_would(
+    query, dataset, datasets, result_of
+):
+    data_dir, reports = datasets[dataset], result_of(query, dataset)
+    files, lines = (read_table(data_dir, name) for name in ("branch_files", "branch_lines"))
+    assert {report["source_table_name"] for report in reports} == {f["entity_name"] for f in files}
+    for report in reports:
+        own, outcomes = [f for f in files if f["entity_name"] == report["source_table_name"]], []
+        for order in (own, own[::-1]):
+            target, updated = starting_target(data_dir, report["source_table_name"]), 0
+            for file in order:
+                texts = [line["line_text"] for line in lines if line["file_id"] == file["file_id"]]
+                landed = read_file(target.entity, file["header_text"], texts)
+                updated += target.run(landed)["updated"]
+            outcomes.append((updated, len(target.dw)))
+        assert (report["updated"], report["stored_rows"]) in outcomes
+        assert report["failed_loads"] == report["lost_rows"] == report["unclosed_runs"] == 0
+
+
 @cases(groups.group_load)
 def test_group_load_reports_each_active_entity(query, dataset, datasets, result_of):
     data_dir = datasets[dataset]
+    target = cache(lambda layout, *_: starting_target(data_dir, layout))
+    identity = itemgetter("source_table_name", "target_schema_name", "target_table_name")
     expected = [
         {name: entry[name] for name in ("source_table_load_id", "source_table_name")}
         | {"run_id": next_run_id(data_dir), "load_position": position}
-        | load_entry(data_dir, entry)
+        | load_entry(data_dir, entry, target(*identity(entry)))
         for position, entry in enumerate(entries_by_group(data_dir).get("CLAIMS", []), start=1)
     ]
     assert_same_rows(result_of(query, dataset), expected)

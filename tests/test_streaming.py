@@ -78,6 +78,16 @@ def test_late_rows_neither_undo_a_release_nor_end_a_hold(folder, stream, claims)
     assert tuples(job.table.read(), "claim_id", "paid_amount") == [("BROKEN", 4)]
 
 
+def test_a_batch_without_holds_or_releases_does_not_rewrite_the_quarantine(spark, folder, stream):
+    job = LiveQuarantine(folder / "hold", CLAIM)
+    stream([landed_claims(spark, NEWER_ROWS)], job.writer)
+    files = job.table.read().inputFiles()
+    stream([landed_claims(spark, [(6, "TIED", "M1", "7")])], job.writer)
+    assert job.table.read().inputFiles() == files
+    stream([landed_claims(spark, [(6, "BROKEN", "M1", "8")])], job.writer)
+    assert job.table.is_blank()
+
+
 def test_late_rows_overwrite_nothing_and_invalid_ones_are_set_aside_once(folder, stream, claims):
     job = LiveWarehouse(folder / "claim", CLAIM)
     stream(claims, job.writer)
