@@ -1,8 +1,15 @@
 """Load delimited files into a validated, audited warehouse with Spark."""
 
 from claimdock.entities import AMOUNT, CLAIM, DATE, ENTITIES, TEXT, Entity, Field
-from claimdock.errors import LandingError, LoadError, UniqueKeyError
+from claimdock.errors import (
+    ConstraintError,
+    LandingError,
+    LoadError,
+    UniqueKeyError,
+    WriteConflictError,
+)
 from claimdock.functions.delimited import Dialect
+from claimdock.layouts import parse_layouts
 from claimdock.plans.layers import Layers
 from claimdock.plans.phases import load_file
 from claimdock.plans.warehouse import Warehouse
@@ -16,6 +23,7 @@ __all__ = [
     "DATE",
     "ENTITIES",
     "TEXT",
+    "ConstraintError",
     "Dialect",
     "Entity",
     "Field",
@@ -27,5 +35,7 @@ __all__ = [
     "Run",
     "UniqueKeyError",
     "Warehouse",
+    "WriteConflictError",
     "load_file",
+    "parse_layouts",
 ]

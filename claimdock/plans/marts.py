@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimdock.entities import BATCH_ROWS, CLAIM, KEY
 from claimdock.functions.values import MONEY_TOTAL, money_total
+from claimdock.operators.skew import Lookup
 from claimdock.operators.stage import is_valid
 from claimdock.sources.location import Location
 from claimdock.sources.scratch import materialize
@@ -36,6 +37,46 @@ def publication_manifest(published: DataFrame) -> DataFrame:
     )
 
 
+def claim_mart(
+    claims: DataFrame,
+    members: DataFrame,
+    providers: DataFrame,
+    diagnoses: DataFrame,
+    adjustments: DataFrame,
+) -> DataFrame:
+    """One row per claim with its plan, provider, diagnoses and adjustments, from loaded tables.
+
+    Details are summed per claim before they are joined, so no claim is repeated. The busiest
+    members and providers are joined in place.
+    """
+    first = F.max(F.when(F.col("sequence_no") == "1", F.col("diagnosis_code")))
+    details = (
+        diagnoses.select("claim_id", "sequence_no", "diagnosis_code")
+        .unionByName(
+            adjustments.select("claim_id", "adjustment_id", "adjustment_amount"),
+            allowMissingColumns=True,
+        )
+        .groupBy("claim_id")
+        .agg(
+            F.count("sequence_no").alias("diagnosis_count"),
+            first.alias("first_diagnosis"),
+            F.count("adjustment_id").alias("adjustment_count"),
+            money_total("adjustment_amount").alias("adjustment_total"),
+        )
+    )
+    ids = ("claim_sk", KEY, "claim_id", "member_id", "provider_id")
+    mart = claims.select(*ids, "service_from_date", "claim_status", "paid_amount", "billed_amount")
+    for dimension, key, *attributes in (
+        (members, "member_id", "member_sk", "plan_code"),
+        (providers, "provider_id", "provider_sk", "provider_name", "specialty"),
+    ):
+        used = claims.groupBy(key).count().join(dimension.select(key, *attributes), key, "left")
+        mart = Lookup(used, [key], demand="count").join(mart, "left").drop("count")
+    sums = ("diagnosis_count", "adjustment_count", "adjustment_total")
+    joined = mart.join(details, "claim_id", "left").withColumns({n: F.zeroifnull(n) for n in sums})
+    return joined.select(*ids, *[name for name in joined.columns if name not in ids])
+
+
 class ProviderTotals:
     """Claims and payments per provider, kept current without summing the warehouse again."""
 

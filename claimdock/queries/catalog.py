@@ -3,6 +3,7 @@
 import inspect
 
 from claimdock.queries import (
+    administration,
     batch,
     feed,
     groups,
@@ -15,7 +16,10 @@ from claimdock.queries import (
     warehouse,
 )
 
-_MODULES = (groups, loads, recovery, steps, feed, batch, warehouse, runs, streams, predictions)
+_MODULES = (
+    *(groups, loads, recovery, administration, steps),
+    *(feed, batch, warehouse, runs, streams, predictions),
+)
 
 QUERIES = {
     name: function

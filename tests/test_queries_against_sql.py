@@ -3,6 +3,8 @@
 import pytest
 
 from claimdock.queries import (
+    administration,
+    administration_sql,
     batch,
     batch_sql,
     feed,
@@ -24,7 +26,7 @@ from claimdock.queries.catalog import QUERIES
 from tests.support import assert_same_rows, read_table, run_sql
 
 SQL_MODULES = (
-    *(groups_sql, loads_sql, steps_sql, feed_sql),
+    *(groups_sql, loads_sql, administration_sql, steps_sql, feed_sql),
     *(batch_sql, warehouse_sql, runs_sql, streams_sql),
 )
 SQL = {
@@ -49,6 +51,8 @@ CAN_REFUSE_INPUT = [
     loads.layer_counts,
     loads.diagnosis_file_load,
     recovery.claim_load_restart,
+    administration.configured_entity_load,
+    administration.claim_load_constraints,
     steps.surrogate_keys,
 ]
 SPECIAL_WHEN_EMPTY = [
@@ -58,6 +62,8 @@ SPECIAL_WHEN_EMPTY = [
     loads.claim_upsert,
     loads.layer_counts,
     loads.claim_backfill,
+    administration.claim_mart_build,
+    administration.warehouse_rekey,
     feed.approx_hot_keys,
     feed.claim_status_snapshots,
     batch.hold_provider_suggestions,

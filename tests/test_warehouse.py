@@ -1,10 +1,11 @@
 """A warehouse folder, used from Python and from the command line. The files are made up."""
 
+import gzip
 from decimal import Decimal
 
 import pytest
 
-from claimdock import AMOUNT, Entity, Field, Inbox, Warehouse, cli
+from claimdock import AMOUNT, CLAIM, Entity, Field, Inbox, Warehouse, cli, parse_layouts
 from tests.support import records, tuples
 
 INVOICE = Entity(
@@ -81,3 +82,76 @@ def test_an_operator_configures_runs_and_verifies_a_load(spark, tmp_path, comman
 def test_a_named_query_can_be_written_to_a_folder(spark, datasets, tmp_path, command):
     assert command(f"query recent_runs --data {datasets['sample']} --output {tmp_path}/out")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+
+
+def test_a_file_that_cannot_be_read_whole_fails_its_landing_and_the_next_loads(spark, tmp_path):
+    sound = b"InvoiceNo,Total\nA,1\nB,2\n"
+    many = sound + b"".join(b"%d,1\n" % (number * 7919) for number in range(100_000))
+    # All but the last are corrupted on purpose.
+    files = {
+        "_hidden.csv": (sound, "pass over"),
+        "tab.csv": (sound + b"\t\n", "field_count"),
+        "bytes.csv": (sound + b"C\xe9,1\nC\xe8,1\n", "bad_encoding"),
+        "header.csv": (b"\xff" + sound, "header"),
+        "cut.csv.gz": (gzip.compress(many)[:-1000], "reading file"),
+        "plain.csv.gz": (sound, "header"),
+        "sound.csv": (sound, None),
+    }
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", {INVOICE.name: INVOICE})
+    for order, (name, (content, _)) in enumerate(files.items()):
+        (tmp_path / name).write_bytes(content)
+        warehouse.configure("BILLING", INVOICE, "", name, load_order=order)
+
+    outcome = warehouse.loader(Inbox(spark, tmp_path)).run("BILLING")
+
+    *refused, (_, loaded) = outcome.loads
+    for entry, result in refused:
+        assert result.failed_phase == "landing" and len(result.error) < 400
+        assert files[entry.source_file_name][1] in result.error
+    assert (loaded.counts["inserted"], outcome.record.error_activity) == (2, "Invoice landing")
+
+
+LAYOUTS = """
+[Invoice]
+fields = [
+    { header = "InvoiceNo", name = "invoice_no" },
+    { header = "Total", name = "total", type = "amount" },
+]
+natural_key = ["invoice_no"]
+required = ["total"]
+surrogate_key = "invoice_sk"
+
+[Claim]
+required = ["claim_status"]
+"""
+
+
+def test_a_layout_file_adds_entities_and_changes_built_in_ones():
+    entities = parse_layouts(LAYOUTS)
+    assert (entities["Invoice"], entities["Claim"]) == (INVOICE, CLAIM.requiring(["ClaimStatus"]))
+
+
+@pytest.mark.parametrize("slip", [("amount", "float"), ("required", "needed"), ("Claim", "X")])
+def test_a_faulty_layout_file_is_refused(slip):
+    with pytest.raises(ValueError):
+        parse_layouts(LAYOUTS.replace(*slip))
+
+
+def test_a_configured_entity_runs_phase_by_phase_or_whole_and_can_be_migrated(tmp_path, command):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/i.csv").write_text("InvoiceNo,Total\nA,1\nB,\n")
+    (tmp_path / "layouts.toml").write_text(LAYOUTS)
+    layouts, inbox = f"--layouts {tmp_path}/layouts.toml", f"--inbox {tmp_path}"
+    steps = {
+        f"land in i.csv {inbox}": "'landed':2",
+        "phase extract --source-system TAPE": "'extracted':2",
+        "phase stage": "'held':1",
+        "phase load": "'inserted':1",
+        "migrate": "'dw_changed':1,'hold_changed':1",
+        "migrate ": "'dw_changed':0,'hold_changed':0",
+        "configure BILLING in i.csv": "",
+    }
+    for line, expected in steps.items():
+        status, output = command(f"{line} --entity Invoice {layouts}")
+        assert status == 0 and expected in output
+    assert "'held':1,'inserted':0" in command(f"run BILLING {inbox} {layouts}")[1]
