@@ -19,6 +19,8 @@ WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizers")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 

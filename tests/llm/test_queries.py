@@ -1,28 +1,137 @@
-import os
+"""The named corpus queries on the sample tables, against SQL or plain Python."""
+
+import hashlib
+import re
 import zlib
-from pathlib import Path
+from array import array
+from collections import Counter, defaultdict
+from math import ceil
+from urllib.parse import urlsplit
 
 import duckdb
 import pytest
 
 from claimdock.llm import queries, queries_sql
-from tests.support import assert_same_rows, read_table, records
+from tests.llm.test_packing import WORD_LEVEL, plain_ids
+from tests.llm.test_repeats import brute_force as repeats_by_brute_force
+from tests.support import assert_same_rows, read_table
+
+SAMPLE = "larger sample"
+
 
+def on_sample(*functions, sample: str = SAMPLE):
+    return pytest.mark.parametrize(("query", "dataset"), [(query, sample) for query in functions])
 
-@pytest.fixture
-def sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
+@pytest.fixture(scope="module")
+def texts(datasets) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] for row in read_table(datasets[SAMPLE], "documents")}
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS),
-        (queries.exact_copy_groups, queries_sql.EXACT_COPY_GROUPS),
-    ],
-    ids=["near copies", "exact copies"],
-)
-def test_a_query_returns_what_its_sql_states(spark, sample, query, sql):
+
+@on_sample(queries.near_duplicate_components, queries.exact_copy_groups)
+def test_a_query_returns_what_its_sql_states(query, dataset, datasets, result_of):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
-        assert_same_rows(query(spark, sample), database.sql(sql).to_arrow_table().to_pylist())
+        database.execute(f"CREATE VIEW documents AS FROM '{datasets[dataset]}/documents.parquet'")
+        expected = database.sql(getattr(queries_sql, query.__name__.upper())).to_arrow_table()
+    assert_same_rows(result_of(query, dataset), expected.to_pylist())
+
+
+@on_sample(queries.url_verdicts)
+def test_every_page_gets_its_longest_rule(query, dataset, datasets, result_of):
+    verdicts = {row["page_id"]: row for row in result_of(query, dataset)}
+    assert any(row["labelled_pages"] for row in verdicts.values())
+    for page in read_table(datasets[dataset], "pages"):
+        row, (_, host, path, *_) = verdicts.pop(page["page_id"]), urlsplit(page["url"])
+        fitting = {
+            str(rule): rule.verdict
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        }
+        rule = max(fitting, key=len, default=None)
+        earned = "block" if row["bad_rate_lower_bound"] > 0.5 else "allow"
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
+        assert row["verdict"] == fitting.get(rule, earned)
+    assert not verdicts
+
+
+# The hosts of the smaller samples have too few pages to have any boilerplate.
+@on_sample(queries.pages_without_boilerplate, sample="largest sample")
+def test_no_line_is_left_frequent_on_its_host(query, dataset, datasets, result_of):
+    pages = result_of(query, dataset)
+    sizes = Counter(page["host"] for page in pages)
+    lines = Counter((p["host"], line) for p in pages for line in set(p["text"].splitlines()))
+    assert len(pages) == len(read_table(datasets[dataset], "pages"))
+    assert any(page["lines_removed"] for page in pages)
+    assert all(n < 5 or n <= 0.05 * sizes[host] for (host, _), n in lines.items())
+
+
+@on_sample(queries.repeat_removal_digest)
+def test_the_digest_is_that_of_counting_every_window(query, dataset, texts, result_of):
+    expected = [
+        {"doc_id": doc_id, "n_bytes": size, "n_removed": size - len(kept), "n_spans": len(runs)}
+        | {"kept_sha256": hashlib.sha256(kept).hexdigest()}
+        for doc_id, (size, runs, kept) in repeats_by_brute_force(texts, 200).items()
+    ]
+    assert_same_rows(result_of(query, dataset), expected)
+
+
+@on_sample(queries.pseudonymized_documents)
+def test_personal_data_changes_and_nothing_else(query, dataset, texts, result_of):
+    personal = re.compile(r"\S+@\S+|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|AKIA\w{16}")
+    rows = result_of(query, dataset)
+    assert len(rows) == len(texts) and any(row["n_replaced"] for row in rows)
+    for row in rows:
+        before = texts[row["doc_id"]]
+        assert not any(value in row["text"] for value in personal.findall(before))
+        spans = {n for span in row["pseudonyms"] for n in range(span["start"], span["end"])}
+        pairs = enumerate(zip(before, row["text"], strict=True))
+        assert {place for place, (old, new) in pairs if old != new} <= spans
+
+
+@on_sample(queries.toxicity_scores)
+def test_held_out_labels_are_predicted(query, dataset, datasets, texts, result_of):
+    scores = {row["doc_id"]: row for row in result_of(query, dataset)}
+    held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 0}
+    assert scores.keys() == texts.keys()
+    assert {doc_id for doc_id, row in scores.items() if row["held_out"]} == held_out
+    outcomes = Counter(
+        (label["toxic"], scores[label["doc_id"]]["predicted"])
+        for label in read_table(datasets[dataset], "labels")
+        if label["doc_id"] in held_out
+    )
+    assert outcomes[0, 0] + outcomes[1, 1] >= 0.95 * outcomes.total()
+    assert outcomes[1, 1] > outcomes[1, 0]
+
+
+@on_sample(queries.benchmark_contamination)
+def test_exactly_the_items_that_a_document_quotes_are_found(
+    query, dataset, datasets, texts, result_of
+):
+    def runs(text: str) -> set[tuple]:
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    items = {r["item_id"]: runs(r["text"]) for r in read_table(datasets[dataset], "benchmark")}
+    quoted = {
+        doc_id: [item_id for item_id, item in items.items() if item & own]
+        for doc_id, own in zip(texts, map(runs, texts.values()))
+    }
+    assert any(quoted.values())
+    assert {row["doc_id"]: row["item_ids"] for row in result_of(query, dataset)} == quoted
+
+
+@on_sample(queries.packing_manifest)
+def test_all_tokens_are_packed_tightly(query, dataset, texts, result_of):
+    expected, sequences = {}, defaultdict(int)
+    for doc_id, text in texts.items():
+        ids = array("I", [*plain_ids(WORD_LEVEL, text), 1])
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            own = ids[start : start + 4096]
+            expected[doc_id, piece] = start, len(own), zlib.crc32(own)
+    for row in sorted(result_of(query, dataset), key=lambda row: row["offset"]):
+        described = row["start"], row["length"], row["ids_crc32"]
+        assert described == expected.pop((row["doc_id"], row["piece"]))
+        assert row["offset"] == sequences[row["sequence_id"]]
+        sequences[row["sequence_id"]] += row["length"]
+    assert not expected and max(sequences.values()) == 4096
+    assert len(sequences) <= ceil(1.005 * sum(sequences.values()) / 4096)
