@@ -1,18 +1,21 @@
 """Turning documents into token ids, and cutting those that exceed a sequence into pieces."""
 
+import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain
+from itertools import batched
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from claimdock.llm.batches import map_rows, text_chunks
+from claimdock.llm.batches import CHUNK_BYTES, map_rows, text_chunks
 from claimdock.llm.corpus import identified_texts
 
-CACHED_WORDS = 500_000
-WORDS_PER_CALL = 4096
+CACHED_WORDS = 1_500_000
+TEXTS_PER_CALL = 4096
 ID_BYTES = 4
 
 _STOPS = [(re.compile(rb"\.(?<=[a-z]\.)"), b" ."), (re.compile(rb",(?<=[a-z],)"), b" ,")]
@@ -30,12 +33,14 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._case_matters = [*_COMBINING_MARKS, *(one.content.encode().lower() for one in added)]
-        self._ids_of: dict[bytes, bytes] = {}
+        self._cache = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         self._is_word_level = self._by_word([_PROBE]) == self._whole([_PROBE])
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -43,29 +48,41 @@ class Encoder:
         return self._by_word(texts) if self._is_word_level else self._whole(texts)
 
     def _whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return [
+            array("I", encoding.ids).tobytes()
+            for some in batched(texts, TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
 
     def _by_word(self, texts: Sequence[str]) -> list[bytes]:
-        if len(self._ids_of) > CACHED_WORDS:
-            self._ids_of.clear()
-        words = [self._words(text.encode()) for text in texts]
-        for unseen in batched(set(chain(*words)).difference(self._ids_of), WORDS_PER_CALL):
-            self._ids_of.update(zip(unseen, self._whole([word.decode() for word in unseen])))
-        return [b"".join(map(self._ids_of.__getitem__, own)) for own in words]
-
-    def _words(self, text: bytes) -> list[bytes]:
-        """Lower-case and split off stops, so that few words are new.
+        spelt = pa.array([self._plainly_spelt(text.encode()) for text in texts], pa.string())
+        words = pc.ascii_split_whitespace(spelt)
+        coded = words.flatten().dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full cache keeps those it met first, which are commonest."""
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        unseen = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.table([unseen, self._whole(unseen.to_pylist())], schema=self._cache.schema)
+        kept = self._cache[: CACHED_WORDS // 2] if len(self._cache) > CACHED_WORDS else self._cache
+        self._cache = pa.concat_tables([kept, new])
+        found = pa.concat_tables([known, new])
+        return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
+
+    def _plainly_spelt(self, text: bytes) -> bytes:
+        """In lower case and with stops set apart, so that few words are new.
 
         Added tokens and combining marks are handled before a tokenizer lower-cases, so a text that
         has any keeps its spelling.
         """
         lowered = text.lower()
         if any(part in lowered for part in self._case_matters):
-            return text.split()
+            return text
         for stop, detached in _STOPS:
             lowered = stop.sub(detached, lowered)
-        return lowered.split()
+        return lowered
 
 
 def tokenize_into_pieces(
@@ -88,17 +105,18 @@ def tokenize_into_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def tokenize(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = None
-        for doc_ids, texts in text_chunks(rows):
-            encoder = encoder or Encoder(definition.value)
-            for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
+        # A Python worker keeps its copy of a broadcast between tasks, and with it the word cache.
+        if "encoder" not in (own := shared.value):
+            own["encoder"] = Encoder(own["definition"])
+        for doc_ids, texts in text_chunks(rows, 4 * CHUNK_BYTES):
+            for doc_id, ids in zip(doc_ids, own["encoder"].encode(texts)):
                 ids += end_id.to_bytes(ID_BYTES, "little")
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
-                    own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
-                    yield doc_id, piece, start, len(own) // ID_BYTES, own
+                    part = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
+                    yield doc_id, piece, start, len(part) // ID_BYTES, part
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return map_rows(identified_texts(docs), tokenize, schema, rows_per_batch=512)
