@@ -2,10 +2,12 @@
 
 This is the one step of the similarity join that sees shingles of all documents, so they travel as
 packed arrays of twelve bytes apiece, one array per chunk of texts and bucket. A shingle that is
-repeated within a chunk is sent only twice, which keeps very common ones from crowding a bucket.
+repeated is sent only twice by a chunk and kept only twice by its bucket, so even one that every
+document has fills no task's memory.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from claimdock.llm.batches import CHUNK_BYTES, rows_of, run_starts, sum_by_key,
 from claimdock.llm.words import scramble, shingle_sets
 
 SHINGLES_PER_BUCKET = 500_000
+BATCHES_PER_MERGE = 50
 
 _PACKED = "bucket bigint, doc_ids array<bigint>, numbers array<int>"
 
@@ -34,19 +37,21 @@ def count_lone_shingles(texts: DataFrame, width: int, share: float, total: int)
             owners = np.repeat(doc_ids, [len(own) for own in sets])
             shingles = np.concatenate(sets)
             keys = (shingles >> 32) % buckets << 32 | shingles & 0xFFFFFFFF
-            order = np.argsort(keys)
-            sent = np.delete(order, np.flatnonzero(keys[order[2:]] == keys[order[:-2]]))
-            yield _pack(keys[sent] >> 32, owners[sent], keys[sent])
-
-    def to_document_buckets(bucket: pa.Table) -> pa.Table:
-        owners, shingles = _unpack(bucket)
-        order = np.argsort(shingles)
-        starts = run_starts(shingles[order])
-        lone = order[starts[np.diff(starts, append=len(order)) == 1]]
+            owners, keys = _at_most_twice(owners, keys)
+            yield _pack(keys >> 32, owners, keys)
+
+    def to_document_buckets(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
+        for some in batched(bucket, BATCHES_PER_MERGE):
+            more = _unpack(pa.Table.from_batches(some))
+            entries = _at_most_twice(*map(np.concatenate, zip(entries, more)))
+        owners, shingles = entries
+        starts = run_starts(shingles)
+        lone = starts[np.diff(starts, append=len(shingles)) == 1]
         doc_ids, counts = np.unique(owners[lone], return_counts=True)
         targets = scramble(doc_ids.view(np.uint64)).view(np.int64) % buckets
         order = np.argsort(targets, kind="stable")
-        return pa.table(_pack(targets[order], doc_ids[order], counts[order]))
+        yield _pack(targets[order], doc_ids[order], counts[order])
 
     def add_up(bucket: pa.Table) -> pa.Table:
         doc_ids, counts = sum_by_key(*_unpack(bucket))
@@ -57,6 +62,13 @@ def count_lone_shingles(texts: DataFrame, width: int, share: float, total: int)
     return by_document.applyInArrow(add_up, "doc_id bigint, lone bigint")
 
 
+def _at_most_twice(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries in key order, with two of each key being enough to tell that it is shared."""
+    order = np.argsort(keys)
+    kept = np.delete(order, np.flatnonzero(keys[order[2:]] == keys[order[:-2]]))
+    return owners[kept], keys[kept]
+
+
 def _pack(buckets: np.ndarray, doc_ids: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
     """One row per bucket from entries in bucket order. Numbers keep their low 32 bits."""
     starts = run_starts(buckets)

@@ -64,6 +64,8 @@ def test_splitting_every_group_changes_nothing(spark, monkeypatch, percent, widt
     monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 4)
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_STRIPE", 2)
     monkeypatch.setattr(lone_shingles, "SHINGLES_PER_BUCKET", 2_000)
+    monkeypatch.setattr(lone_shingles, "BATCHES_PER_MERGE", 1)
+    monkeypatch.setitem(corpus._STEP_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch", "2k")
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
     texts = awkward_corpus(2)
