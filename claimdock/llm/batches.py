@@ -22,6 +22,10 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _values(column: pa.Array) -> list:
+    """A column as Python values. Spark's strings may hold bytes that are no UTF-8: U+FFFD here."""
+    if pa.types.is_string(column.type):
+        texts = _values(column.cast(pa.binary()))
+        return [None if text is None else text.decode(errors="replace") for text in texts]
     if column.null_count or pa.types.is_nested(column.type):
         return column.to_pylist()
     return column.to_numpy(zero_copy_only=False).tolist()

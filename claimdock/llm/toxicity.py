@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.llm.batches import map_rows, text_chunks
+from claimdock.llm.batches import map_rows, rows_of, text_chunks
 from claimdock.llm.corpus import text_or_empty
 from claimdock.llm.lexicon import Lexicon, TermMatcher, folded_words
 from claimdock.sources.scratch import materialized
@@ -52,7 +52,8 @@ def toxicity_score(text: Column | str, lexicon: Lexicon = ENGLISH_INSULTS) -> Co
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([lexicon.score(text.as_py()) for text in texts], pa.float64())
+        rows = rows_of([pa.record_batch({"text": texts})])
+        return pa.array([lexicon.score(text) for (text,) in rows], pa.float64())
 
     # Otherwise Spark may copy the call into a filter, and score every text twice.
     return score.asNondeterministic()(text)
