@@ -24,8 +24,12 @@ def session_builder(app_name: str = "claimdock") -> SparkSession.Builder:
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
+    """Change session settings for the length of a block.
+
+    One that already has its value is not put back, since an overlapping block may have set it.
+    """
+    current = {name: spark.conf.get(name, None) for name in changes}
+    before = {name: value for name, value in current.items() if value != changes[name]}
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:
