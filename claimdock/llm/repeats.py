@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.llm.batches import map_groups, map_rows, rows_of, text_chunks
+from claimdock.llm.batches import map_groups, map_rows, rows_of, run_starts, text_chunks
 from claimdock.llm.corpus import identified_texts, stored_step
 from claimdock.llm.suffix_array import Segment, SuffixArray, cut_segments
 from claimdock.operators.skew import Lookup
@@ -130,12 +130,15 @@ def _search(
         crowd = segments.filter("is_crowded").withColumnRenamed("segment_id", "text_id")
         as_texts = crowd.select(texts.columns)
         found = found.union(_search(as_texts, min_length, longer_shares, report))
-    return _at_every_place(found, distinct, places)
+    return _at_every_place(found, distinct, places, min_length)
 
 
 @stored_step
 def _places_of_repeated_anchors(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
-    """Where the segments lie whose anchor occurs twice, with hashes of anchor and segment."""
+    """Where the segments lie whose anchor occurs twice, with hashes of anchor and segment.
+
+    Periodic text has the same segment once per period. Such a run is one row, with its ``times``.
+    """
 
     def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
         """Long texts in overlapping pieces that have each window once."""
@@ -153,10 +156,12 @@ def _places_of_repeated_anchors(texts: DataFrame, min_length: int, anchor_length
             text_ids, copies, offsets = np.array(numbers)[:, owners]
             keys = hashes(chunk, owners, starts + anchors, starts + anchors + anchor_length)
             digests = hashes(chunk, owners, starts, starts + lengths)
-            columns = [keys, digests, text_ids, copies, offsets + starts, lengths, anchors]
-            yield pa.record_batch(columns, names=names)
+            firsts = np.union1d(run_starts(digests), run_starts(owners))
+            times = np.diff(firsts, append=len(digests))
+            place = np.stack([keys, digests, text_ids, offsets + starts, lengths, anchors])
+            yield pa.record_batch([*place[:, firsts], times, copies[firsts] * times], names=names)
 
-    names = ["key", "digest", "text_id", "copies", "start", "length", "anchor"]
+    names = ["key", "digest", "text_id", "start", "length", "anchor", "times", "copies"]
     places = materialize(texts.mapInArrow(cut, ", ".join(f"{name} bigint" for name in names)))
     anchors = places.groupBy("key").agg(F.sum("copies").alias("occurrences"))
     repeated = Lookup(anchors, ["key"], "occurrences", only=F.col("occurrences") > 1)
@@ -180,7 +185,9 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _at_every_place(found: DataFrame, distinct: DataFrame, places: DataFrame) -> DataFrame:
+def _at_every_place(
+    found: DataFrame, distinct: DataFrame, places: DataFrame, min_length: int
+) -> DataFrame:
     """Repeat what was found in each distinct segment for every place that it lies in."""
     by_segment = found.groupBy(F.col("text_id").alias("segment_id")).agg(
         F.collect_list(F.struct(found.columns[1:])).alias("findings")
@@ -192,8 +199,11 @@ def _at_every_place(found: DataFrame, distinct: DataFrame, places: DataFrame) ->
         "copies",
         only=F.isnotnull("findings"),
     )
+    period = F.col("length") - min_length + 1
+    origins = F.sequence("start", F.col("start") + (F.col("times") - 1) * period, period)
     return (
-        findings.join(places.select("key", "digest", "text_id", F.col("start").alias("origin")))
+        findings.join(places.drop("copies"))
+        .select("text_id", F.explode(origins).alias("origin"), "findings")
         .select("text_id", "origin", F.inline("findings"))
         .withColumn("start", F.col("origin") + F.col("start"))
         .drop("origin")
