@@ -36,20 +36,14 @@ class _Report(NamedTuple):
     schema: str
 
 
-def find_repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
-    """Every maximal repeat of at least ``min_length`` bytes, with all of its occurrences.
+def repeat_pieces(texts: DataFrame, min_length: int) -> DataFrame:
+    """All occurrences of the repeats that are maximal within their segments.
 
-    A repeat is maximal if its occurrences cannot all be extended by the same byte, to the left or
-    to the right, within their segments. Segments are shorter than twice ``min_length``, so a longer
-    repeat comes as a chain of overlapping groups. Input is taken as by :func:`remove_repeats`.
-
-    Returns:
-        One row per occurrence: ``group_id`` (a hash of the repeated bytes), ``length``, ``doc_id``
-        and ``start``, the byte offset from 0.
+    Each has ``text_id``, ``start``, ``length`` and ``piece``, a hash of the repeated bytes.
+    :mod:`claimdock.llm.repeat_groups` puts them together.
     """
-    schema = "text_id bigint, start bigint, length bigint, group_id string"
-    found = _search(_as_bytes(docs), min_length, ANCHOR_SHARES, _Report(_occurrences, schema))
-    return found.select("group_id", "length", F.col("text_id").alias("doc_id"), "start")
+    schema = "text_id bigint, start bigint, length bigint, piece string"
+    return _search(texts, min_length, ANCHOR_SHARES, _Report(_occurrences, schema))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
@@ -65,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
         For every document ``doc_id``, its ``n_bytes``, the ``removed`` runs as ``start`` and
         ``end`` in order, and the ``kept`` bytes. These are binary, as a cut may split a character.
     """
-    texts = _as_bytes(docs)
+    texts = as_byte_texts(docs)
     report = _Report(_covered_spans, "text_id bigint, start bigint, length bigint")
     spans = _search(texts, min_length, ANCHOR_SHARES, report)
 
@@ -77,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
             yield doc_id, len(text), removed, kept
 
     return map_rows(
-        texts.drop("copies").join(_listed(spans, "start", "length"), "text_id", "left"),
+        texts.drop("copies").join(listed_by_text(spans, "start", "length"), "text_id", "left"),
         cut_out,
         """doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>,
         kept binary""",
@@ -85,7 +79,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     )
 
 
-def _as_bytes(docs: DataFrame) -> DataFrame:
+def as_byte_texts(docs: DataFrame) -> DataFrame:
+    """The documents as they are searched: ``text_id``, one of ``copies``, and binary ``text``."""
     return identified_texts(docs).select(
         F.col("doc_id").alias("text_id"),
         F.lit(1).cast("bigint").alias("copies"),
@@ -93,7 +88,7 @@ def _as_bytes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _listed(rows: DataFrame, *names: str) -> DataFrame:
+def listed_by_text(rows: DataFrame, *names: str) -> DataFrame:
     """One row per ``text_id`` with a list per column, all in one order. Its text bounds them."""
     lists = rows.groupBy("text_id").agg(F.collect_list(F.struct(*names)).alias("entries"))
     return lists.select("text_id", *[F.col("entries")[name].alias(name) for name in names])
@@ -177,9 +172,9 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
                 yield *fields, text[start : start + length]
 
     fields = ("key", "is_crowded", "segment_id", "copies", "anchor")
-    joined = texts.drop("copies").join(_listed(wanted, "start", "length", *fields), "text_id")
+    lists = listed_by_text(wanted, "start", "length", *fields)
     return map_rows(
-        joined.drop("text_id"),
+        texts.drop("copies").join(lists, "text_id").drop("text_id"),
         cut_out,
         "key bigint, is_crowded boolean, segment_id bigint, copies bigint, anchor int, text binary",
     )
@@ -212,9 +207,9 @@ def _at_every_place(
 
 def _occurrences(array: SuffixArray) -> Iterator[tuple]:
     for length, first, end in array.maximal_repeats():
-        group_id = xxhash.xxh3_128_hexdigest(array.suffixes[first][0][:length])
+        piece = xxhash.xxh3_128_hexdigest(array.suffixes[first][0][:length])
         for segment_id, start in {suffix[1:3] for suffix in array.suffixes[first:end]}:
-            yield segment_id, start, length, group_id
+            yield segment_id, start, length, piece
 
 
 def _covered_spans(array: SuffixArray) -> Iterator[tuple]:

@@ -106,7 +106,7 @@ def _possible_starts(segments: Sequence[Segment]) -> Iterator[tuple[Segment, int
 def _prefix_intervals(strings: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
     """The inner nodes of the trie of sorted strings, children first, by one scan with a stack."""
     open_intervals = [(-1, 0)]
-    for end, common in enumerate([*map(_common_prefix, strings, strings[1:]), -1], start=1):
+    for end, common in enumerate([*map(common_prefix, strings, strings[1:]), -1], start=1):
         first = end - 1
         while common < open_intervals[-1][0]:
             length, first = open_intervals.pop()
@@ -115,7 +115,8 @@ def _prefix_intervals(strings: Sequence[bytes]) -> Iterator[tuple[int, int, int]
             open_intervals.append((common, first))
 
 
-def _common_prefix(a: bytes, b: bytes) -> int:
+def common_prefix(a: bytes, b: bytes) -> int:
+    """The number of bytes with which both begin."""
     length = min(len(a), len(b))
     difference = int.from_bytes(a[:length]) ^ int.from_bytes(b[:length])
     return length - (difference.bit_length() + 7) // 8

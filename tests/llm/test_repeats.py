@@ -7,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from claimdock.llm import repeats
-from claimdock.llm.repeats import find_repeat_groups, remove_repeats
+from claimdock.llm.repeat_groups import find_repeat_groups
+from claimdock.llm.repeats import remove_repeats
 from claimdock.llm.suffix_array import Segment, SuffixArray, cut_segments
 from claimdock.operators import skew
 from tests.llm.corpora import by_id, documents, edited, prose
@@ -66,7 +67,7 @@ def test_crowded_anchors_and_long_texts_are_split_without_loss(spark, monkeypatc
     assert removed(documents(spark, texts), min_length=length) == brute_force(texts, length)
 
 
-def test_a_group_lists_every_occurrence_and_groups_cover_what_is_removed(spark):
+def test_groups_are_maximal_list_every_occurrence_and_cover_what_is_removed(spark):
     texts = {doc_id: text for doc_id, text in awkward_corpus(3).items() if len(text or "") < 5_000}
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     groups, covered = defaultdict(list), defaultdict(set)
@@ -84,12 +85,31 @@ def test_a_group_lists_every_occurrence_and_groups_cover_what_is_removed(spark):
             if text.startswith(repeat, start)
         ]
         assert sorted(occurrences) == everywhere and len(everywhere) > 1 and len(repeat) >= 200
+        for side in (-1, len(repeat)):
+            beside = {encoded[n][start + side : start + side + 1] for n, start in occurrences}
+            assert len(beside) > 1 or beside == {b""}
     for doc_id, (_, runs, _) in brute_force(texts, 200).items():
         assert covered[doc_id] == {place for run in runs for place in range(*run)}
 
 
+def test_a_long_repeat_is_one_group_also_across_a_part_that_occurs_more_often(spark):
+    passage = "".join(random.Random(4).choices("abcdefgh", k=5_000))
+    texts = {1: f"<{passage}>", 2: f"(({passage}))", 3: passage[1_000:3_000], 4: passage[-300:]}
+    assert sorted(find_repeat_groups(documents(spark, texts)).collect()) == [
+        ("1:1001:2000", 2_000, 1, 1_001),
+        ("1:1001:2000", 2_000, 2, 1_002),
+        ("1:1001:2000", 2_000, 3, 0),
+        ("1:1:5000", 5_000, 1, 1),
+        ("1:1:5000", 5_000, 2, 2),
+        ("1:4701:300", 300, 1, 4_701),
+        ("1:4701:300", 300, 2, 4_702),
+        ("1:4701:300", 300, 4, 0),
+    ]
+
+
 def test_no_documents_give_no_rows(spark):
     assert removed(documents(spark, {})) == {}
+    assert find_repeat_groups(documents(spark, {})).collect() == []
 
 
 def test_a_repeat_with_one_left_context_is_not_maximal():
