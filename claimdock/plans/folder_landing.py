@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimdock.concurrency import concurrently
 from claimdock.entities import Entity
 from claimdock.operators.landing import as_source_rows
+from claimdock.sources.inbox import refusing_unreadable_files
 from claimdock.sources.location import Location
 from claimdock.sources.table import Table
 
@@ -24,11 +25,13 @@ class FolderLanding:
             "file_name string, line_text string, reject_reason string, load_date timestamp_ntz",
         )
 
+    @refusing_unreadable_files()
     def replace(self, records: DataFrame, now: datetime) -> None:
         """Replace both tables with records from :meth:`Inbox.read`."""
         writes = [partial(table.replace, rows) for table, rows in self._routed(records, now)]
         concurrently(records.sparkSession, writes)
 
+    @refusing_unreadable_files()
     def append(self, records: DataFrame, now: datetime, batch_id: str) -> None:
         """Add a stream's batch of records to each table that does not have it yet."""
         writes = [
