@@ -19,6 +19,8 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         step = max(1, batch.num_rows * CHUNK_BYTES // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, step):
             yield from zip(*map(_values, batch.slice(start, step).columns))
+            # Arrow's allocator would keep its high-water mark for as long as the worker is reused.
+            pa.default_memory_pool().release_unused()
 
 
 def _values(column: pa.Array) -> list:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from claimdock.llm.batches import map_groups
 from claimdock.llm.corpus import spread, stored_step
-from claimdock.sources.scratch import materialize
 
 PIECES_PER_SHARD = 10_000
 
@@ -87,14 +86,17 @@ def pack_pieces(pieces: DataFrame, policy: PackingPolicy = PackingPolicy()) -> D
     a place, and a piece that fits no empty sequence is an error. Other columns are carried along,
     except that those named like the two results are replaced. No rows give no rows.
     """
-    complete = pieces.drop("sequence_id", "offset").dropna(subset=["doc_id", "piece", "length"])
-    stored = materialize(
-        complete.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
-    )
+    stored = _numbered(pieces.drop("sequence_id", "offset"))
     places = _placements(stored.select("number", "row.length", "row.doc_id", "row.piece"), policy)
     return stored.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
+@stored_step
+def _numbered(pieces: DataFrame) -> DataFrame:
+    complete = pieces.dropna(subset=["doc_id", "piece", "length"])
+    return complete.select(F.monotonically_increasing_id(), F.struct("*")).toDF("number", "row")
+
+
 @stored_step
 def _placements(pieces: DataFrame, policy: PackingPolicy) -> DataFrame:
     shards = pieces.count() // PIECES_PER_SHARD + 1
