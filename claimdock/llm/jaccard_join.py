@@ -201,7 +201,11 @@ def _candidate_families(members: DataFrame, threshold: Fraction) -> DataFrame:
         members.withColumn("shared", F.size("shingles"))
         .select("family", "size", "shared", F.posexplode(prefix).alias("position", "shingle"))
         .groupBy("shingle", "family")
-        .agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
+        .agg(
+            F.min("size").alias("size"),
+            F.max(reach).alias("reach"),
+            (F.max("size") - F.min("size")).alias("size_range"),
+        )
     )
 
     # A long list is cut into stripes, and each task probes one stripe with one other.

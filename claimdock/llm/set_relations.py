@@ -8,7 +8,7 @@ of a similar one.
 from bisect import bisect_left
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +21,14 @@ class Posting(NamedTuple):
     """A family's entry in the index list of one shingle.
 
     ``reach`` is the size of the largest set that a member could still match if this shingle were
-    the first they share. It falls as the shingle's position in the member rises.
+    the first they share. It falls as the shingle's position in the member rises. ``size`` is that
+    of the smallest member in the list, and the largest has ``size_range`` shingles more.
     """
 
     family: int
     size: int
     reach: int
+    size_range: int = 0
 
 
 def probe_list(postings: list[Posting], threshold: Fraction) -> Iterator[tuple[int, int]]:
@@ -34,11 +36,14 @@ def probe_list(postings: list[Posting], threshold: Fraction) -> Iterator[tuple[i
 
     The list comes in blocks of equal size, each in order of position. A probe visits only blocks
     of a fitting size, and skips the rest of a block at the first entry whose position is too late.
+    A family is too short for a probe only if its largest member is.
     """
     blocks = [(size, list(block)) for size, block in groupby(postings, lambda entry: entry.size)]
+    largest = (size + max(entry.size_range for entry in block) for size, block in blocks)
+    largest_so_far = list(accumulate(largest, max))
     for probe in postings:
         smallest = -(-probe.size * threshold.numerator // threshold.denominator)
-        for size, block in islice(blocks, bisect_left(blocks, (smallest,)), None):
+        for size, block in islice(blocks, bisect_left(largest_so_far, smallest), None):
             if size > min(probe.size, probe.reach):
                 break
             for entry in block:

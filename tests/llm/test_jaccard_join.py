@@ -73,6 +73,15 @@ def test_splitting_every_group_changes_nothing(spark, monkeypatch, percent, widt
     assert found == brute_force(texts, percent, width)
 
 
+def test_a_short_member_of_a_family_hides_no_link_of_a_long_one(spark):
+    texts = []
+    for case in range(60):
+        own = [f"c{case}w{n}" for n in range(264)]
+        texts += [" ".join(part) for part in (own, own[:254], own[:184], own[70:254])]
+    texts = dict(enumerate(texts))
+    assert linked(documents(spark, texts)) == brute_force(texts, 75, 5)
+
+
 def test_no_documents_give_no_rows(spark):
     assert linked(documents(spark, {})) == {}
 
