@@ -51,6 +51,14 @@ def hash_words(texts: Sequence[bytes], folding: bytes) -> tuple[np.ndarray, np.n
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` word hashes in a row."""
+    runs = words
+    for word in range(1, width):
+        runs = runs[:-1] * _ODD + words[word:]
+    return scramble(runs)
+
+
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` words, as sorted signed 64-bit hashes.
 
@@ -61,10 +69,7 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     # Zeros after each text keep shingles from reaching into the next one.
     padded = np.zeros(len(words) + width * len(texts), dtype=np.uint64)
     padded[np.arange(len(words)) + np.repeat(np.arange(len(texts)) * width, counts)] = words
-    shingles = padded
-    for word in range(1, width):
-        shingles = shingles[:-1] * _ODD + padded[word:]
-    shingles = scramble(shingles).view(np.int64)
+    shingles = run_hashes(padded, width).view(np.int64)
 
     sets, start = [], 0
     for count in counts.tolist():
