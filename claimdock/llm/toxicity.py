@@ -1,12 +1,13 @@
 """Scoring documents for toxicity with a weighted lexicon, and learning one from labels.
 
 Scoring is one pass without a shuffle. Learning sums, in Spark, how present each word and stem is in
-toxic and in clean documents. From the terms that lean most towards the toxic ones it then picks a
+toxic and in clean documents. From all terms that lean towards the toxic ones it then picks a
 few that explain them, so that the chance words of a much-copied document stay out of the lexicon.
 """
 
 import heapq
-from collections import Counter, defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
@@ -22,7 +23,6 @@ from claimdock.sources.scratch import materialized
 
 STEM_LENGTHS = range(3, 9)
 LONGEST_TERM = 40
-MAX_CANDIDATES = 5_000
 MIN_PRECISION = 0.75
 # A term is fully present in a text from this share of its words on. So a passing use in a long,
 # clean text, which would not condemn that text, hardly counts against the term.
@@ -94,7 +94,7 @@ def learn_lexicon(
     labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
     with materialized(labelled.select("toxic", "text").distinct()) as examples:
         candidates = _candidate_terms(examples, base.padding_words)
-        learned = _explaining_terms(_terms_of_toxic(examples, list(candidates)), candidates)
+        learned = _explaining_terms(_terms_of_toxic(examples, sorted(candidates)), candidates)
         lexicon = replace(base, weights={**base.weights, **learned})
         return replace(lexicon, threshold=_best_threshold(examples, lexicon))
 
@@ -109,7 +109,7 @@ def _presences(text: str, padding_words: int) -> dict[str, float]:
 
 
 def _candidate_terms(examples: DataFrame, padding_words: int) -> dict[str, float]:
-    """The terms that lean most towards toxic examples, each with its presence in clean ones."""
+    """All terms that lean towards toxic examples, each with its presence in clean ones."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for verdicts, texts in text_chunks(rows, 2**22):
@@ -123,42 +123,63 @@ def _candidate_terms(examples: DataFrame, padding_words: int) -> dict[str, float
 
     counts = map_rows(examples, count, "term string, holders bigint, toxic double, clean double")
     holders, toxic, clean = map(F.col, counts.columns[1:])
-    best = (
+    leaning = (
         counts.groupBy("term")
         .agg(*[F.round(F.sum(name), 6).alias(name) for name in counts.columns[1:]])
         .filter((holders - clean >= MIN_GAIN) & (toxic >= MIN_PRECISION * (toxic + clean)))
-        .orderBy((holders - clean).desc(), "term")
-        .limit(MAX_CANDIDATES)
     )
-    return dict(best.select("term", "clean").collect())
+    return dict(leaning.select("term", "clean").collect())
 
 
-def _terms_of_toxic(examples: DataFrame, terms: Sequence[str]) -> list[list[str]]:
-    """Which of the terms each toxic example holds."""
+def _terms_of_toxic(examples: DataFrame, terms: Sequence[str]) -> list[np.ndarray]:
+    """The numbers of the terms that each toxic example holds, in a repeatable order."""
 
     def match(rows: Iterator[tuple]) -> Iterator[tuple]:
-        matcher = TermMatcher(terms)
+        matcher, number_of = TermMatcher(terms), {term: n for n, term in enumerate(terms)}
         for (text,) in rows:
-            yield (list({term for *_, term in matcher.find(folded_words(text))}),)
+            numbers = {number_of[term] for *_, term in matcher.find(folded_words(text))}
+            yield (np.array(sorted(numbers), dtype=np.int32).tobytes(),)
 
-    held = map_rows(examples.filter("toxic").select("text"), match, "terms array<string>")
-    return [row.terms for row in held.collect()]
+    held = map_rows(examples.filter("toxic").select("text"), match, "terms binary")
+    return [np.frombuffer(row.terms, dtype=np.int32) for row in sorted(held.collect())]
+
+
+def _holders(examples: Sequence[np.ndarray], terms: Sequence[str]) -> dict[str, np.ndarray]:
+    """The numbers of the examples that hold each term, as slices of one compact array."""
+    counts = np.zeros(len(terms), dtype=np.int64)
+    for own in examples:
+        counts[own] += 1
+    holders = np.empty(counts.sum(), dtype=np.min_scalar_type(len(examples)))
+    ends = counts.cumsum() - counts
+    for example, own in enumerate(examples):
+        holders[ends[own]] = example
+        ends[own] += 1
+    return dict(zip(terms, np.split(holders, ends)))
+
+
+def _forms(term: str, terms: Sequence[str]) -> set[str]:
+    """The sorted terms that begin like this one, and every word or stem that it begins with."""
+    stem = term.rstrip("+")
+    end = bisect_right(terms, stem, key=lambda other: other[: len(stem)])
+    shorter = (stem[:n] + ending for n in range(1, len(stem)) for ending in ("", "+"))
+    return {*terms[bisect_left(terms, stem) : end], *shorter}
 
 
 def _explaining_terms(
-    toxic_examples: Sequence[Sequence[str]], in_clean: Mapping[str, float]
+    toxic_examples: Sequence[np.ndarray], in_clean: Mapping[str, float]
 ) -> dict[str, float]:
-    """Cover the toxic examples greedily. A chosen term weighs its smoothed precision."""
-    holders = defaultdict(set)
-    for example, terms in enumerate(sorted(map(sorted, toxic_examples))):
-        for term in terms:
-            holders[term].add(example)
+    """Cover the toxic examples greedily. A chosen term weighs its smoothed precision.
+
+    The examples name their terms by their places among the sorted keys of ``in_clean``.
+    """
+    terms = sorted(in_clean)
+    holders = _holders(toxic_examples, terms)
     precision = {t: len(own) / (len(own) + in_clean[t] + 3) for t, own in holders.items()}
     unexplained = np.ones(len(toxic_examples))
 
     def priority(term: str) -> tuple[float, int, str]:
         """The greatest gain first, and of equal ones the longest, which is the most cautious."""
-        gain = unexplained[sorted(holders[term])].sum() - in_clean[term]
+        gain = unexplained[holders[term]].sum() - in_clean[term]
         return -gain, -len(term.rstrip("+")), term
 
     queue = sorted(map(priority, holders))
@@ -166,15 +187,14 @@ def _explaining_terms(
     while queue and -queue[0][0] >= MIN_GAIN:
         stale = heapq.heappop(queue)
         term = stale[-1]
-        if priority(term) != stale:
-            heapq.heappush(queue, priority(term))
+        if (current := priority(term)) != stale:
+            heapq.heappush(queue, current)
             continue
         weights[term], explained = precision[term], holders.pop(term)
-        unexplained[list(explained)] *= EXPLAINED_DISCOUNT
+        unexplained[explained] *= EXPLAINED_DISCOUNT
         # A longer or shorter form of the same word is no further evidence in these examples.
-        for other, own in holders.items():
-            if other.startswith(term.rstrip("+")) or term.startswith(other.rstrip("+")):
-                own -= explained
+        for other in holders.keys() & _forms(term, terms):
+            holders[other] = np.setdiff1d(holders[other], explained, assume_unique=True)
     return weights
 
 

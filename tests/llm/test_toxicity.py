@@ -71,6 +71,16 @@ def test_unknown_words_and_stems_are_learned_and_chance_words_are_not(spark):
     assert lexicon.score("a qwibnever seen before") > 0.5
 
 
+def test_near_copies_of_a_long_document_crowd_out_no_toxic_word(spark):
+    # A made-up insult, and a long text of made-up words that no clean document has.
+    rng = random.Random(2)
+    long = " ".join("".join(rng.choices("bcdfghjkmnpqrstvwxz", k=9)) for _ in range(1_500))
+    texts = {n: prose(rng, 30) + (" snarg" if n < 10 else "") for n in range(200)}
+    texts |= {-n: edited(rng, long, 3) for n in range(1, 31)}
+    labels = table(spark, [(n, int(n < 10)) for n in texts], LABELS)
+    assert learn_lexicon(documents(spark, texts), labels).score("what a snarg") > 0.5
+
+
 def test_without_examples_the_base_lexicon_stays_and_no_rows_are_scored(spark):
     docs = documents(spark, {})
     assert learn_lexicon(docs, table(spark, [], LABELS)) == ENGLISH_INSULTS
