@@ -5,7 +5,7 @@ result are joined, so a much-repeated one forms no pairs. Messages, calls and st
 become one stream of events, which is cut into parts of bounded size and serialised part by part.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
@@ -17,16 +17,26 @@ from pyspark.sql import functions as F
 
 from claimdock.llm.batches import map_groups
 from claimdock.llm.json_values import canonical_json, parse_json, violations
-from claimdock.operators.ordered import running_sum, split_large_groups, with_running
+from claimdock.operators.ordered import (
+    running_sum,
+    split_in_order,
+    split_large_groups,
+    with_running,
+)
 from claimdock.operators.skew import Lookup
 from claimdock.sources.scratch import materialize
 
 # The kinds of event, in their order within a turn.
 _MESSAGE, _CALL, _UNMET_DEPENDENCY, _STRAY_RESULT = range(4)
+# The wave of the calls in or behind a cycle, which come last.
+_CYCLE = 2**31 - 1
 
 
 class Event(NamedTuple):
-    """Something that happens in a turn. The ``content`` of a call is that of its result."""
+    """Something that happens in a turn. The ``content`` of a call is that of its result.
+
+    Only the calls of a turn that is cut into parts have their ``wave`` beforehand.
+    """
 
     turn: int | None
     kind: int
@@ -37,6 +47,7 @@ class Event(NamedTuple):
     content: str | None
     depends_on: list[str] | None
     link_problem: str | None
+    wave: int | None
 
 
 def format_conversations(
@@ -66,7 +77,7 @@ def format_conversations(
         results: ``conv_id``, ``call_id`` and ``content``.
         schemas: The JSON Schema of each tool's arguments.
         events_per_part: A conversation of more messages and calls is cut between turns into
-            several rows. A single turn of more is cut too, and is then ordered within each part.
+            several rows. A single turn of more is cut too, after it was ordered as a whole.
 
     Returns:
         ``conv_id``, ``part`` (rising from 0), ``chat_json``, ``n_messages``, ``n_calls``, the
@@ -146,7 +157,7 @@ def _tool_events(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _in_parts(events: DataFrame, size: int) -> DataFrame:
-    """Add ``part``, from the number of events in the earlier turns of the conversation."""
+    """Add ``wave``, and ``part`` from the number of events in a conversation's earlier turns."""
     turns = materialize(events.groupBy("conv_id", "turn").count())
     order = [F.asc_nulls_last("turn")]
     blocks = split_large_groups(turns, ["conv_id"], order)
@@ -157,13 +168,51 @@ def _in_parts(events: DataFrame, size: int) -> DataFrame:
     )
     joined = beyond_first.join(events.select("*", place), "left")
     before, is_huge = F.zeroifnull(F.col("until") - F.col("count")), F.zeroifnull("count") > size
-    whole = joined.filter(~is_huge).withColumn("part", F.floor(before / size))
+    whole = joined.filter(~is_huge).withColumns(
+        {"part": F.floor(before / size), "wave": F.lit(None).cast("int")}
+    )
     if beyond_first.values.filter(is_huge).isEmpty():
         return whole
-    # Equal rows can only be dealt by their arbitrary order, so the deal is stored.
-    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "count")
-    cut = joined.filter(is_huge).withColumn("part", F.floor((before + dealt) / size))
-    return whole.union(materialize(cut))
+    huge = joined.filter(is_huge).groupBy(*events.columns, before.alias("before"))
+    cut = _cut_in_order(_with_waves(materialize(huge.agg(F.count("*").alias("copies")))), size)
+    return whole.unionByName(cut, allowMissingColumns=True)
+
+
+def _with_waves(events: DataFrame) -> DataFrame:
+    """Add each call's ``wave`` in its whole turn. Only ids and their dependencies are gathered."""
+
+    def sort(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        calls, uses = [], Counter()
+        for call_id, depends_on, count in rows:
+            calls.append((call_id, depends_on))
+            uses[call_id] += count
+        for call_id, wave in _waves(calls).items():
+            yield *key, call_id, wave, uses[call_id]
+
+    is_call, call = F.col("kind") == _CALL, F.struct("conv_id", "turn", "call_id").alias("call")
+    waves = map_groups(
+        events.filter(is_call).groupBy("conv_id", "turn", "call_id", "depends_on").count(),
+        ["conv_id", "turn"],
+        sort,
+        "conv_id bigint, turn bigint, call_id string, wave int, uses bigint",
+    )
+    wave_of = Lookup(waves.select(call, "wave", "uses"), ["call"], "uses")
+    calls = wave_of.join(events.filter(is_call).select("*", call)).drop("call", "uses")
+    return calls.unionByName(events.filter(~is_call), allowMissingColumns=True)
+
+
+def _cut_in_order(events: DataFrame, size: int) -> DataFrame:
+    """Give each of the ``copies`` of distinct events the ``part`` of its place in the turn."""
+    turn = ["conv_id", "turn"]
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys(["kind", "wave", *Event._fields])]
+    blocks = split_in_order(events, *turn, *order)
+    counted = with_running(blocks, turn, order, until=running_sum("copies"))
+    end, part = F.col("before") + F.col("until"), F.col("part")
+    start = end - F.col("copies")
+    parts = F.sequence(F.floor(start / size), F.floor((end - 1) / size))
+    places = F.sequence(F.greatest(start, part * size), F.least(end, (part + 1) * size) - 1)
+    dealt = counted.withColumn("part", F.explode(parts)).repartition("conv_id", "part")
+    return dealt.withColumn("copy", F.explode(places)).select("conv_id", "part", *Event._fields)
 
 
 class _Chat:
@@ -205,11 +254,15 @@ class _Chat:
 
     def _add_calls(self, calls: Sequence[Event]) -> None:
         self.calls += len(calls)
-        wave_of, waves = _waves(calls), defaultdict(list)
+        if calls[0].wave is None:
+            wave_of = _waves([(call.call_id, call.depends_on) for call in calls])
+        else:
+            wave_of = {call.call_id: call.wave for call in calls}
+        waves = defaultdict(list)
         for call in calls:
-            if call.call_id not in wave_of:
+            if wave_of[call.call_id] == _CYCLE:
                 self._note("dependency_cycle", call)
-            waves[wave_of.get(call.call_id, len(calls))].append(call)
+            waves[wave_of[call.call_id]].append(call)
         for _, wave in sorted(waves.items()):
             described = [
                 {"id": call.call_id, "name": call.name, "arguments": self._arguments(call)}
@@ -234,15 +287,15 @@ class _Chat:
         return arguments
 
 
-def _waves(calls: Sequence[Event]) -> dict[str, int]:
-    """The earliest wave of each call id. Calls in or behind a cycle get none."""
-    present = {call.call_id for call in calls}
+def _waves(calls: Sequence[tuple[str | None, list[str] | None]]) -> dict[str | None, int]:
+    """From ids and their dependencies, the earliest wave of each id, or ``_CYCLE``."""
+    present = {call_id for call_id, _ in calls}
     graph = TopologicalSorter()
-    for call in calls:
-        graph.add(call.call_id, *present.intersection(call.depends_on or ()))
+    for call_id, depends_on in calls:
+        graph.add(call_id, *present.intersection(depends_on or ()))
     with suppress(CycleError):
         graph.prepare()
-    wave_of = {}
+    wave_of = dict.fromkeys(present, _CYCLE)
     for wave, ready in enumerate(iter(graph.get_ready, ())):
         wave_of.update(dict.fromkeys(ready, wave))
         graph.done(*ready)

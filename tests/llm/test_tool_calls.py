@@ -103,6 +103,24 @@ def test_a_huge_conversation_or_turn_is_cut_into_bounded_parts(spark, monkeypatc
     assert max(part.n_calls + part.n_messages for part in parts) <= 40
 
 
+def test_a_cut_turn_keeps_its_order_and_its_cycles_across_parts(spark):
+    # A made-up chain of calls whose ids sort against their order, and a made-up ring of calls.
+    ids = [f"call{n:02}" for n in reversed(range(40))]
+    calls = [(None, 1, ids[n], "any", "{}", ids[:n][-1:]) for n in range(40)]
+    calls += [(2, 1, ids[n], "any", "{}", [ids[n - 1]]) for n in range(40)]
+    results = [(conv_id, call_id, "done") for conv_id, _, call_id, *_ in calls]
+    messages = [(None, turn, "user", str(turn)) for turn in range(3)]
+    parts = formatted(spark, messages, calls, results, events_per_part=7)
+    chain, ring = ([part for part in parts if part.conv_id == conv_id] for conv_id in (None, 2))
+
+    said = [message for part in chain for message in json.loads(part.chat_json)["messages"]]
+    in_order = [m.get("tool_call_id", m["content"]) for m in said if "content" in m]
+    assert in_order == ["0", "1", *ids, "2"] and all(part.is_valid for part in chain)
+    problems = {problem for part in ring for problem in part.problems}
+    assert problems == {f"dependency_cycle: {call_id}" for call_id in ids}
+    assert max(part.n_calls for part in parts) == 7
+
+
 def test_empty_tables_give_no_rows(spark):
     assert formatted(spark) == []
 
