@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 from math import prod
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from claimdock.llm.batches import map_rows
 from claimdock.llm.feistel import Permutation
 
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
+# Permuting takes time quadratic in the length, so a longer secret is permuted in blocks.
+SECRET_BLOCK_LENGTH = 256
 
 # Given one value from each of some alphabets, gives another such choice.
 Shuffle = Callable[[Sequence, Sequence[Sequence]], list]
@@ -125,9 +128,13 @@ def _access_key(value: str, shuffle: Shuffle) -> str:
 
 
 def _secret(value: str, shuffle: Shuffle) -> str:
-    """Keeps the name that the secret is assigned to."""
+    """Keeps the name that the secret is assigned to. Blocks are even, so that none is short."""
     name_length = re.search("[=:]", value).end()
-    return value[:name_length] + _same_classes(value[name_length:], shuffle)
+    plain = _plain(value[name_length:])
+    blocks = max(-(-len(plain) // SECRET_BLOCK_LENGTH), 1)
+    cuts = (len(plain) * block // blocks for block in range(blocks + 1))
+    changed = "".join(_same_classes(plain[start:end], shuffle) for start, end in pairwise(cuts))
+    return value[:name_length] + _refill(value[name_length:], changed)
 
 
 def _number(pattern: str) -> str:
@@ -140,7 +147,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Shuffle], str | None]]] = {
     "email": (r"(?u:[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8})[A-Za-z]{2,24}", _email),
     "secret": (
         r"(?i:(?:\w{1,30}_)?(?:api_?key|passw(?:or)?d|secret|token))[\"']? ?"
-        r"(?:= ?[\"']?|: ?[\"'])[\w+/=-]{8,256}[\"']?",
+        r"(?:= ?[\"']?|: ?[\"'])[\w+/=-]{8,}[\"']?",
         _secret,
     ),
     "access_key": (r"A[KS]IA[A-Z0-9]{16}\b", _access_key),
