@@ -4,18 +4,23 @@ The suffix arrays of :mod:`claimdock.llm.repeats` see segments, so they find a l
 overlapping pieces. Here the pieces that occur in the same places are chained, and each chain is
 extended for as long as all its occurrences agree. It does go on where it runs into a passage that
 has further occurrences of its own.
+
+That gives, for every repeated window, the maximal repeat with exactly its occurrences. Any other
+maximal repeat begins with one of these, that of its first window. So the rest are found by sorting
+each one's occurrences by what follows them.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimdock.llm.batches import map_rows
+from claimdock.llm.batches import map_groups, map_rows
 from claimdock.llm.corpus import stored_step
 from claimdock.llm.repeats import as_byte_texts, listed_by_text, repeat_pieces
-from claimdock.llm.suffix_array import common_prefix
+from claimdock.llm.suffix_array import common_prefix, prefix_intervals
 from claimdock.operators.skew import Lookup
 
 FIRST_REACH_BYTES = 64
@@ -24,13 +29,12 @@ REACH_GROWTH = 16
 
 @stored_step
 def find_repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
-    """Maximal repeats of at least ``min_length`` bytes, each with all of its occurrences.
+    """All maximal repeats of at least ``min_length`` bytes, each with all of its occurrences.
 
     A repeat is maximal if its occurrences cannot all be extended by the same byte, to the left or
-    to the right. For every repeated string of ``min_length`` bytes, the maximal repeat with exactly
-    its occurrences is listed, so the groups cover what :func:`remove_repeats` removes. A longer
-    string that has fewer occurrences than each of its parts may be left out; among near copies
-    there are quadratically many. Input is taken as by :func:`remove_repeats`.
+    to the right. The groups cover what :func:`remove_repeats` removes. Among near copies, and in
+    periodic text, they have very many more occurrences than there are texts. Input is taken as by
+    :func:`remove_repeats`.
 
     Returns:
         One row per occurrence: ``group_id``, ``length``, ``doc_id`` and ``start``, the byte offset
@@ -46,8 +50,15 @@ def find_repeat_groups(docs: DataFrame, min_length: int = 200) -> DataFrame:
     # Chains on both sides of such a passage have grown into the same repeat.
     first_start = F.col("start") - F.col("shift")
     group_id = F.concat_ws(":", "first_text_id", first_start, "length").alias("group_id")
+    roots = reduce(DataFrame.union, finished).select(group_id, "length", "text_id", "start")
+
+    growing, finished, reach = roots.distinct(), [], FIRST_REACH_BYTES
+    while not finished or not growing.isEmpty():
+        branches = _branches(growing, texts, reach)
+        finished.append(branches.filter("is_maximal"))
+        growing, reach = branches.filter("NOT is_maximal").distinct(), reach * REACH_GROWTH
     occurrences = reduce(DataFrame.union, finished).withColumnRenamed("text_id", "doc_id")
-    return occurrences.select(group_id, "length", "doc_id", "start").distinct()
+    return occurrences.drop("is_maximal").distinct()
 
 
 @stored_step
@@ -123,3 +134,41 @@ def _extended(occurrences: DataFrame, texts: DataFrame, reach: int) -> DataFrame
     }
     joined = Lookup(gains, ["piece"], "count").join(occurrences)
     return joined.withColumns(grown).select(*occurrences.columns, "is_maximal")
+
+
+@stored_step
+def _branches(occurrences: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """The repeats that begin with a group's string and cannot be extended to the left.
+
+    One ``is_maximal`` if its occurrences part within ``reach`` more bytes; the others may go on.
+    """
+
+    def contexts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text_id, text, *lists in rows:
+            for group_id, start, length in zip(*lists):
+                after = text[start + length : start + length + reach]
+                yield group_id, length, text[max(start - 1, 0) : start], after, text_id, start
+
+    def branch(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        before, after, text_ids, starts = zip(*rows)
+        changes = [0, *accumulate(a != b or not a for a, b in pairwise(before))]
+        for gain, first, end in prefix_intervals(after):
+            if changes[end - 1] > changes[first]:
+                places, length = list(zip(text_ids[first:end], starts[first:end])), key[1] + gain
+                group_id = "{}:{}:{}".format(*min(places), length)
+                yield from ((group_id, length, *place, gain < reach) for place in places)
+
+    wanted = listed_by_text(occurrences, "group_id", "start", "length")
+    around = map_rows(
+        texts.drop("copies").join(wanted, "text_id"),
+        contexts,
+        "group_id string, length bigint, before binary, after binary, text_id bigint, start bigint",
+        rows_per_batch=max(1, 2**18 // reach),
+    )
+    return map_groups(
+        around,
+        ["group_id", "length"],
+        branch,
+        "group_id string, length bigint, text_id bigint, start bigint, is_maximal boolean",
+        order=["after"],
+    )

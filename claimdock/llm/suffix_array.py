@@ -87,7 +87,7 @@ class SuffixArray:
         """
         before = [suffix[3] for suffix in self.suffixes]
         changes = [0, *accumulate(a != b or not a for a, b in pairwise(before))]
-        for length, first, end in _prefix_intervals([suffix[0] for suffix in self.suffixes]):
+        for length, first, end in prefix_intervals([suffix[0] for suffix in self.suffixes]):
             if length >= self.min_length and changes[end - 1] > changes[first]:
                 yield length, first, end
 
@@ -95,7 +95,7 @@ class SuffixArray:
 def _possible_starts(segments: Sequence[Segment]) -> Iterator[tuple[Segment, int]]:
     """Where a repeat may start. A segment with copies repeats itself, so it starts twice."""
     backwards = sorted((segment.text[: segment.anchor][::-1], segment) for segment in segments)
-    for length, first, end in _prefix_intervals([context for context, _ in backwards]):
+    for length, first, end in prefix_intervals([context for context, _ in backwards]):
         for _, segment in backwards[first:end]:
             yield segment, segment.anchor - length
     for segment in segments:
@@ -103,7 +103,7 @@ def _possible_starts(segments: Sequence[Segment]) -> Iterator[tuple[Segment, int
             yield from [(segment, 0)] * 2
 
 
-def _prefix_intervals(strings: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
+def prefix_intervals(strings: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
     """The inner nodes of the trie of sorted strings, children first, by one scan with a stack."""
     open_intervals = [(-1, 0)]
     for end, common in enumerate([*map(common_prefix, strings, strings[1:]), -1], start=1):

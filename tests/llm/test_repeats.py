@@ -107,6 +107,25 @@ def test_a_long_repeat_is_one_group_also_across_a_part_that_occurs_more_often(sp
     ]
 
 
+def test_every_maximal_repeat_is_listed_also_if_all_its_parts_occur_more_often(spark):
+    # Made-up near copies, each with one byte changed on purpose.
+    original = "".join(random.Random(5).choices("abcdefgh", k=150))
+    texts = [f"{original[:n]}#{original[n + 1 :]}" for n in range(5, 150, 12)]
+    texts = dict(enumerate([*texts, original, original, "ab" * 50, "z" * 30]))
+    places, expected = defaultdict(list), []
+    for doc_id, text in texts.items():
+        for start in range(len(text)):
+            for end in range(start + 20, len(text) + 1):
+                places[text[start:end]].append((doc_id, start))
+    for repeat, own in places.items():
+        sides = [{texts[n][at + d : at + d + 1] for n, at in own} for d in (-1, len(repeat))]
+        if len(own) > 1 and all(len(beside) > 1 or beside == {""} for beside in sides):
+            group_id = "{}:{}:{}".format(*own[0], len(repeat))
+            expected += [(group_id, len(repeat), *place) for place in own]
+    found = find_repeat_groups(documents(spark, texts), min_length=20)
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert removed(documents(spark, {})) == {}
     assert find_repeat_groups(documents(spark, {})).collect() == []
