@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import chain
+from itertools import batched, chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.llm.batches import map_rows, text_chunks
+from claimdock.llm.batches import map_rows, run_starts, text_chunks
 from claimdock.llm.corpus import identified_texts, spread, stored_step, text_or_empty
 from claimdock.llm.latent_space import (
     STRIDE,
@@ -29,12 +29,14 @@ from claimdock.llm.latent_space import (
     plain_words,
     terms_of,
 )
-from claimdock.llm.words import run_hashes
+from claimdock.llm.words import run_hashes, scramble
 
 BENCHMARK_BYTES_PER_BLOCK = 2_000_000
 # An item without an answer of its own is taken to end in it.
 CLOSING_WORDS = 4
 PHRASE_FILTER_SLOTS = 2**22
+WORD_FILTER_SLOTS = 2**22
+ITEM_WORDS_PER_BATCH = 2**15
 
 
 @dataclass(frozen=True)
@@ -77,13 +79,18 @@ class Item:
         for place, word in enumerate(words.tolist()):
             self._places[word] |= 1 << place
         self._weights = dict(zip(words.tolist(), idf[terms_of(words)].tolist()))
-        self._total_weight = sum(self._weights.values())
+        self.total_weight = sum(self._weights.values())
+
+    def window(self, words: np.ndarray, start: int) -> np.ndarray:
+        """The part of a text that is checked if the item would start at this word of it."""
+        slack = 2 * STRIDE + self.length // 4
+        return words[max(start - slack, 0) : start + self.length + slack + len(self.answer) // 8]
 
     def evidence(self, words: np.ndarray, criteria: LeakCriteria) -> Evidence | None:
         """The evidence that the words leak this item, or None if they do not."""
         listed = words.tolist()
         present = self._weights.keys() & listed
-        weight = sum(map(self._weights.get, present)) / self._total_weight
+        weight = sum(map(self._weights.get, present)) / self.total_weight
         places = [self._places.get(word, 0) for word in listed]
         run = longest_common_run(places)
         if weight < criteria.min_weight and run < criteria.min_run:
@@ -106,10 +113,14 @@ def longest_common_subsequence(places: Sequence[int], length: int) -> int:
 
 def longest_common_run(places: Sequence[int]) -> int:
     """The most words in a row whose places in the item are in a row too."""
-    run, ends = 0, {word: own for word, own in enumerate(places) if own}
-    while ends:
-        run += 1
-        ends = {w: longer for w, own in ends.items() if (longer := own & ends.get(w - 1, 0) << 1)}
+    ends = {word: own for word, own in enumerate(places) if own}
+    run = step = min(len(ends), 1)
+    while step:
+        joined = ((word, own & ends.get(word - step, 0) << step) for word, own in ends.items())
+        if longer := {word: own for word, own in joined if own}:
+            ends, run, step = longer, run + step, step * 2
+        else:
+            step //= 2
     return run
 
 
@@ -131,7 +142,8 @@ class PhraseIndex:
     def find(self, words: np.ndarray, at_once: int = 64) -> Iterator[tuple[np.ndarray, ...]]:
         """In batches: each occurrence's place among the words, its item and its place in that."""
         hashes = run_hashes(words, self._width)
-        places = np.flatnonzero(self._is_taken[hashes & (PHRASE_FILTER_SLOTS - 1)])
+        slots = hashes.view(np.int64) & (PHRASE_FILTER_SLOTS - 1)
+        places = np.flatnonzero(self._is_taken.take(slots))
         first, end = (self._hashes.searchsorted(hashes[places], side) for side in ("left", "right"))
         hits = np.flatnonzero(first < end)
         for start in range(0, len(hits), at_once):
@@ -141,6 +153,45 @@ class PhraseIndex:
             yield found, self._numbers[entries], self._places[entries]
 
 
+class WordFilter:
+    """Rules out many candidates at once, by the words and runs that their items certainly lack.
+
+    It takes the word hashes of all items in a row, and the number of words in each item.
+    """
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, idf: np.ndarray, run: int) -> None:
+        self._idf, self._run = idf, run
+        self._salts = scramble(np.arange(len(lengths), dtype=np.uint64))
+        self._is_taken = np.zeros(WORD_FILTER_SLOTS, dtype=bool)
+        for hashes in (words, run_hashes(words, 2)):
+            self._is_taken[self._slots(hashes, self._salts.repeat(lengths))] = True
+
+    def may_share(
+        self, numbers: list[int], windows: list[np.ndarray], weights: list[float]
+    ) -> np.ndarray:
+        """Whether each window may hold that weight of its item's words, or ``run`` in a row."""
+        words, sizes = np.concatenate(windows), list(map(len, windows))
+        salts, owners = self._salts[numbers].repeat(sizes), np.arange(len(sizes)).repeat(sizes)
+        shared = np.flatnonzero(self._is_taken.take(self._slots(words, salts)))
+        words, salts, owners = words[shared], salts[shared], owners[shared]
+
+        bits = len(windows).bit_length()
+        owned = np.sort(words.view(np.int64) << bits | owners)
+        distinct, holders = np.divmod(owned[run_starts(owned)], 1 << bits)
+        most = np.bincount(holders, self._idf[terms_of(distinct)], len(windows))
+        possible = most * (1 + 1e-6) >= weights
+
+        # In a run, every word but the last forms a pair of the item with the next one.
+        pairs = np.r_[0, self._is_taken.take(self._slots(run_hashes(words, 2), salts))].cumsum()
+        at_ends = pairs[self._run - 1 : len(words)]
+        possible[owners[np.flatnonzero(at_ends - pairs[: len(at_ends)] == self._run - 1)]] = True
+        return possible
+
+    @staticmethod
+    def _slots(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        return (hashes ^ salts[: len(hashes)]).view(np.int64) & (WORD_FILTER_SLOTS - 1)
+
+
 class BenchmarkIndex:
     """The embedded passages of a block of items, given as id, text and answer.
 
@@ -151,7 +202,8 @@ class BenchmarkIndex:
     def __init__(self, items: Sequence[tuple], space: LatentSpace, criteria: LeakCriteria) -> None:
         self._ids, texts, answers = zip(*items)
         self._space, self._criteria = space, criteria
-        _, lengths = plain_words(texts)
+        words, lengths = plain_words(texts)
+        self._word_filter = WordFilter(words, lengths, space.idf, max(criteria.min_run, 1))
         answered = [n for n, answer in enumerate(answers) if answer and lengths[n]]
         self._passages = Passages([*texts, *(f"{texts[n]} {answers[n]}" for n in answered)])
         self._numbers = np.array([*range(len(texts)), *answered])[self._passages.owners]
@@ -165,6 +217,7 @@ class BenchmarkIndex:
             lambda n: Item(self._passages.words[n], plain_words([answers[n]])[0], space.idf)
         )
         self._phrases = self._index_phrases(answers)
+        self._batch_size = ITEM_WORDS_PER_BATCH // max(STRIDE, *map(len, self._passages.words)) + 1
 
     def _index_phrases(self, answers: Sequence[str]) -> list[PhraseIndex]:
         """Each item's distinct runs, and the start of its answer, placed before and after it."""
@@ -211,13 +264,19 @@ class BenchmarkIndex:
         """Document, item, evidence and cosine of each candidate that the checks confirm."""
         passages = Passages(texts)
         candidates = chain(self.candidates(passages), self.verbatim_candidates(passages))
-        for text, number, start, cosine in candidates:
-            item = self._item(number)
-            slack = 2 * STRIDE + item.length // 4
-            end = start + item.length + slack + len(item.answer) // 8
-            around = passages.words[text][max(start - slack, 0) : end]
-            if evidence := item.evidence(around, self._criteria):
-                yield doc_ids[text], self._ids[number], *evidence, round(cosine, 3)
+        for batch in batched(candidates, self._batch_size):
+            for (text, number, _, cosine), item, window in self._worth_checking(batch, passages):
+                if evidence := item.evidence(window, self._criteria):
+                    yield doc_ids[text], self._ids[number], *evidence, round(cosine, 3)
+
+    def _worth_checking(self, candidates: Sequence[tuple], passages: Passages) -> Iterator[tuple]:
+        """Each candidate with its item and window, but for those that cannot meet the criteria."""
+        texts, numbers, starts, _ = map(list, zip(*candidates))
+        items = list(map(self._item, numbers))
+        windows = list(map(Item.window, items, (passages.words[text] for text in texts), starts))
+        weights = [self._criteria.min_weight * item.total_weight for item in items]
+        possible = self._word_filter.may_share(numbers, windows, weights)
+        return compress(zip(candidates, items, windows), possible.tolist())
 
 
 @stored_step
@@ -227,7 +286,6 @@ def find_benchmark_leaks(
     criteria: LeakCriteria = LeakCriteria(),
     answer_column: str | None = None,
     rank: int = 128,
-    max_fit_passages: int = 20_000,
 ) -> DataFrame:
     """One row for each document and benchmark item that it leaks.
 
@@ -241,9 +299,7 @@ def find_benchmark_leaks(
 
     Args:
         benchmark: ``item_id`` and ``text``, and the column ``answer_column`` if one is named.
-        rank: The dimensions of the latent space.
-        max_fit_passages: The most passages of the corpus, and of the benchmark, that the space is
-            fitted on. Term weights come from all passages, and all are searched.
+        rank: The dimensions of the latent space, which is fitted on all passages of both tables.
 
     Returns:
         ``doc_id``, ``item_id``, and of the closest match ``overlap``, ``longest_run``,
@@ -255,7 +311,7 @@ def find_benchmark_leaks(
         F.col("item_id").cast("bigint"), text_or_empty(), answer.alias("answer")
     ).distinct()
     queries = items.select(F.concat_ws(" ", "text", "answer").alias("text"))
-    fitted = fit_latent_space(texts, queries, rank, max_fit_passages)
+    fitted = fit_latent_space(texts, queries, rank)
     space = docs.sparkSession.sparkContext.broadcast((fitted.idf, fitted.term_vectors))
 
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 100)).first()[0] or 0

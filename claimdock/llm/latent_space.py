@@ -10,22 +10,20 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimdock.llm.batches import map_groups, map_rows, text_chunks
-from claimdock.llm.corpus import spread
+from claimdock.llm.batches import CHUNK_BYTES, map_groups, map_rows, text_chunks
 from claimdock.llm.words import hash_words, word_folding
-from claimdock.sources.scratch import materialized
 
 STRIDE = 16
 FEATURES = 2**15
 OVERSAMPLING = 8
-PASSAGES_PER_TASK = 8_192
-TERMS_PER_SLAB = 2_048
+PASSAGES_PER_BLOCK = 24_576
+PASSAGES_PER_TASK = 500_000
+TERMS_PER_SLAB = 256
 
 _NO_TERM = 0
 _SLAB_SCHEMA = "first_term int, numbers binary"
@@ -118,98 +116,146 @@ def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return total
 
 
+def _add_rows(table: np.ndarray, picks: np.ndarray, rows: np.ndarray, at_once: int = 512) -> None:
+    """The transpose of :func:`_sum_rows`: add each row to those of the table that its picks name.
+
+    Rows of the table that are named equally often are summed in one step.
+    """
+    named = picks.ravel().astype(np.min_scalar_type(len(table)))
+    sources = named.argsort(kind="stable") // picks.shape[1]
+    counts = np.bincount(named)
+    starts = counts.cumsum() - counts
+    counts[_NO_TERM] = 0
+    for count in np.unique(counts[counts > 0]).tolist():
+        targets, step = np.flatnonzero(counts == count), at_once // count + 1
+        added = sources[starts[targets] + np.arange(count)[:, None]]
+        for start in range(0, len(targets), step):
+            own = slice(start, start + step)
+            table[targets[own]] += rows.take(added[:, own], axis=0).sum(axis=0)
+
+
+class _CountedTexts(NamedTuple):
+    """Texts, in how many of their strides each term occurs, and their strides and passages."""
+
+    texts: DataFrame
+    frequencies: np.ndarray
+    strides: int
+    passages: int
+
+
 def fit_latent_space(
     corpus: DataFrame,
     queries: DataFrame,
     rank: int = 128,
-    max_passages: int = 20_000,
+    *,
     power_iterations: int = 0,
     seed: int = 0,
 ) -> LatentSpace:
     """The space in which passages of the corpus are compared with those of the queries.
 
-    Document frequencies are counted over every passage of both. The SVD sees up to
-    ``max_passages`` passages of each, chosen by a hash, and both sides weigh the same in total, so
-    that the space keeps the rare words that tell one query from another.
+    Document frequencies and the SVD both come from every passage of both, repeated ones included.
+    The two sides weigh the same in total, so that the space keeps the rare words that tell one
+    query from another. The texts are read twice, and once more for each power iteration.
 
     Args:
-        corpus: ``doc_id`` and ``text``.
+        corpus: ``text``.
         queries: ``text``.
     """
-    frequencies, strides = _document_frequencies(corpus.select("text").union(queries))
-    idf = np.log((strides + 1) / (frequencies + 0.5)).astype(np.float32)
+    sides = [_counted(texts.select("text")) for texts in (corpus, queries)]
+    frequencies = sum(side.frequencies for side in sides)
+    idf = np.log((sum(side.strides for side in sides) + 1) / (frequencies + 0.5)).astype(np.float32)
     idf[_NO_TERM] = 0
-    documents = corpus.filter(spread("doc_id", 2**30) < 2**31 * max_passages / max(strides, 1))
-    sample = _sample(documents, max_passages, side=0).union(_sample(queries, max_passages, side=1))
-
-    with materialized(sample) as passages:
-        sizes = dict(passages.groupBy("side").count().collect())
-        matrix = passages.repartition(sum(sizes.values()) // PASSAGES_PER_TASK + 1)
-        random = np.random.default_rng(seed)
-        basis = random.standard_normal((FEATURES, rank + OVERSAMPLING), dtype=np.float32)
-        for _ in range(power_iterations + 1):
-            basis = _orthonormal(_gram_product(matrix, sizes, idf, basis))
-        _, rotation = np.linalg.eigh(basis.T @ _gram_product(matrix, sizes, idf, basis))
-    return LatentSpace(idf, basis @ rotation[:, -rank:] * idf[:, None])
 
+    random = np.random.default_rng(seed)
+    product = random.standard_normal((FEATURES, rank + OVERSAMPLING), dtype=np.float32)
+    for _ in range(power_iterations + 1):
+        basis, product = _orthonormal(product), np.zeros_like(product)
+        for side in sides:
+            product += _gram_product(side, idf, basis)
+    # The Nyström factor of the Gram matrix ranks the directions without a further pass.
+    factor = product @ _inverse_root(basis, product)
+    return LatentSpace(idf, _orthonormal(factor)[:, -rank:] * idf[:, None])
 
-def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """In how many strides each term occurs, and how many strides there are."""
 
+def _counted(texts: DataFrame) -> _CountedTexts:
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        counts = np.zeros((FEATURES, 1))
+        counts = np.zeros((FEATURES, 2), dtype=np.int64)
         for (chunk,) in text_chunks(rows):
-            strides = Passages(chunk).strides
-            counts[1:, 0] += np.bincount(strides.ravel(), minlength=FEATURES)[1:]
-            counts[_NO_TERM] += len(strides)
+            passages = Passages(chunk)
+            counts[1:, 0] += np.bincount(passages.strides.ravel(), minlength=FEATURES)[1:]
+            counts[_NO_TERM] += len(passages.strides), len(passages.first_strides)
         return _slabs(counts)
 
-    counts = _summed(map_rows(texts, count, _SLAB_SCHEMA), 1, np.float64).ravel()
-    return counts, int(counts[_NO_TERM])
-
-
-def _sample(texts: DataFrame, size: int, side: int) -> DataFrame:
-    """The ``terms`` of up to ``size`` distinct passages."""
-
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (chunk,) in text_chunks(rows):
-            yield from ((side, terms.tobytes()) for terms in Passages(chunk).terms())
+    counts = _summed(map_rows(texts, count, _SLAB_SCHEMA), 2, np.int64)
+    return _CountedTexts(texts, counts[:, 0], *counts[_NO_TERM].tolist())
 
-    passages = map_rows(texts.select("text"), cut, "side int, terms binary").distinct()
-    return passages.orderBy(F.xxhash64("terms")).limit(size)
 
+def _gram_product(side: _CountedTexts, idf: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ thin / len(A)``, where the rows of ``A`` are the passages' unit TF-IDF vectors.
 
-def _gram_product(
-    matrix: DataFrame, sizes: dict[int, int], idf: np.ndarray, thin: np.ndarray
-) -> np.ndarray:
-    """``A.T @ A @ thin``, where the rows of ``A`` are the passages' scaled TF-IDF vectors."""
-    shared = matrix.sparkSession.sparkContext.broadcast(thin * idf[:, None])
+    A task's share is as large as ``thin`` however little it reads, so small partitions are merged.
+    """
+    context = side.texts.sparkSession.sparkContext
+    busy_cores = min(context.defaultParallelism, side.passages // PASSAGES_PER_BLOCK + 1)
+    texts = side.texts.coalesce(max(busy_cores, side.passages // PASSAGES_PER_TASK + 1))
+    shared = context.broadcast(thin * idf[:, None])
 
     def multiply(rows: Iterator[tuple]) -> Iterator[tuple]:
         product = np.zeros_like(shared.value)
-        for chunk in batched(rows, 2_048):
-            sides, packed = zip(*chunk)
-            terms = np.frombuffer(b"".join(packed), dtype=np.int32).reshape(len(chunk), -1)
-            term_frequency = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            squared_norms = (term_frequency * idf[terms] ** 2).sum(axis=1)
-            scales = (1 / squared_norms / [sizes[side] for side in sides]).astype(np.float32)
-            projected = _sum_rows(shared.value, terms) * scales[:, None]
-            for column in terms.T:
-                np.add.at(product, column, projected)
-        return _slabs(product * idf[:, None])
+        for (chunk,) in text_chunks(rows, 2 * CHUNK_BYTES):
+            passages = Passages(chunk)
+            for start in range(0, len(passages.first_strides), PASSAGES_PER_BLOCK):
+                firsts = passages.first_strides[start : start + PASSAGES_PER_BLOCK]
+                strides = passages.strides[firsts[0] : firsts[-1] + 2]
+                shares = _stride_shares(strides, firsts - firsts[0], idf, shared.value)
+                _add_rows(product, strides, shares)
+        return _slabs(product)
 
     try:
-        return _summed(map_rows(matrix, multiply, _SLAB_SCHEMA, 1), thin.shape[1], np.float32)
+        total = _summed(map_rows(texts, multiply, _SLAB_SCHEMA, 1), thin.shape[1], np.float32)
     finally:
         shared.destroy()
+    total *= idf[:, None] / max(side.passages, 1)
+    return total
+
+
+def _stride_shares(
+    strides: np.ndarray, firsts: np.ndarray, idf: np.ndarray, table: np.ndarray, at_once: int = 512
+) -> np.ndarray:
+    """For each stride, the sum of its passages' projections, each over its squared TF-IDF norm."""
+    terms = np.sort(np.hstack([strides[firsts], strides[firsts + 1]]))
+    squares = (idf**2).take(terms)
+    in_both = np.einsum("ij,ij->i", squares[:, 1:], terms[:, 1:] == terms[:, :-1])
+    scales = np.zeros((len(strides) - 1, 1), dtype=np.float32)
+    scales[firsts, 0] = 1 / (squares.sum(axis=1) + 2 * in_both)
+
+    shares = np.zeros((len(strides), table.shape[1]), dtype=table.dtype)
+    for start in range(0, len(scales), at_once):
+        own = slice(start, start + at_once + 1)
+        sums = _sum_rows(table, strides[own])
+        projected = (sums[:-1] + sums[1:]) * scales[start : start + at_once]
+        shares[own][:-1] += projected
+        shares[own][1:] += projected
+    return shares
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """Orthonormal columns with the same span. Those beyond its dimension are zero."""
-    energies, directions = np.linalg.eigh((columns.T @ columns).astype(np.float64))
-    is_real = energies > max(energies.max(), 0) * 1e-6
-    scales = np.where(is_real, energies, np.inf) ** -0.5
-    return columns @ (directions * scales).astype(np.float32)
+    """The left singular vectors, the strongest last. Those beyond the columns' rank are zero."""
+    return columns @ _inverse_root(columns, columns)
+
+
+def _inverse_root(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The eigenvectors of ``left.T @ right`` over the roots of their eigenvalues; 0 for tiny ones.
+
+    That matrix is symmetric and semi-definite but for rounding, which must cost no weak direction
+    where a flood of copies makes one very strong.
+    """
+    slabs = zip(*(np.split(matrix, FEATURES // TERMS_PER_SLAB) for matrix in (left, right)))
+    gram = sum(ours.T.astype(np.float64) @ theirs for ours, theirs in slabs)
+    energies, directions = np.linalg.eigh((gram + gram.T) / 2)
+    energies = abs(energies)
+    is_real = energies > energies.max() * 1e-7
+    return (directions * np.where(is_real, energies, np.inf) ** -0.5).astype(np.float32)
 
 
 def _slabs(matrix: np.ndarray) -> Iterator[tuple]:

@@ -6,12 +6,15 @@ from hypothesis import strategies as st
 
 from claimdock.llm import decontamination
 from claimdock.llm.decontamination import (
+    BenchmarkIndex,
+    LeakCriteria,
+    WordFilter,
     find_benchmark_leaks,
     flag_contaminated,
     longest_common_run,
     longest_common_subsequence,
 )
-from claimdock.llm.latent_space import FEATURES, Passages, fit_latent_space
+from claimdock.llm.latent_space import FEATURES, LatentSpace, Passages, fit_latent_space
 from tests.llm.corpora import by_id, documents, edited, prose, table
 
 BENCHMARK = "item_id bigint, text string"
@@ -21,6 +24,13 @@ def leaking_pairs(leaks) -> set[tuple]:
     return {row[:2] for row in leaks.collect()}
 
 
+def unit_vectors(texts, space) -> np.ndarray:
+    """The TF-IDF vectors of the distinct passages."""
+    terms = np.unique(Passages(texts).terms(), axis=0)
+    matrix = np.array([np.bincount(row, minlength=FEATURES) for row in terms]) * space.idf
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=30))
 def test_bit_parallel_measures_agree_with_dynamic_programming(item, text):
     lengths = [0] * (len(item) + 1)
@@ -49,6 +59,34 @@ def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     assert ((matrix @ basis) ** 2).sum() > 0.99 * np.linalg.eigvalsh(matrix @ matrix.T)[-10:].sum()
 
 
+def test_the_space_spans_every_passage_of_a_large_corpus(spark):
+    # Made-up texts: a few rare ones among 60,000 copies of another.
+    rng = random.Random(6)
+    common, *rare = (prose(rng, 30) for _ in range(21))
+    docs = documents(spark, dict(enumerate([*rare, *[common] * 60_000])))
+    space = fit_latent_space(docs, docs.select("text").limit(0))
+
+    basis = space.term_vectors / np.maximum(space.idf, 1e-9)[:, None]
+    assert np.allclose(np.linalg.norm(unit_vectors(rare, space) @ basis, axis=1), 1, atol=0.01)
+
+
+def test_the_space_is_the_exact_one_of_both_sides_with_equal_weight(spark):
+    # Made-up texts with few distinct passages, of which the longest spans several blocks.
+    rng = random.Random(7)
+    first, second = prose(rng, 16), prose(rng, 16)
+    corpus = [f"{first} {second} {second} " * 7_000, "", *[prose(rng, 5)] * 9_000, prose(rng, 40)]
+    queries = [prose(rng, 30), *[f"{first} {prose(rng, 9)}"] * 4]
+    space = fit_latent_space(*(documents(spark, dict(enumerate(t))) for t in (corpus, queries)), 3)
+
+    rows = []
+    for texts in (corpus, queries):
+        _, repeats = np.unique(Passages(texts).terms(), axis=0, return_counts=True)
+        rows.append(unit_vectors(texts, space) * np.sqrt(repeats / repeats.sum())[:, None])
+    exact = np.linalg.svd(np.vstack(rows), full_matrices=False).Vh[2::-1]
+    basis = space.term_vectors / np.maximum(space.idf, 1e-9)[:, None]
+    assert np.allclose(abs(exact @ basis), np.eye(3), atol=1e-3)
+
+
 def test_verbatim_and_reworded_items_are_found_and_clean_documents_are_not(spark):
     rng = random.Random(2)
     items = {n: prose(rng, rng.randint(12, 90)) for n in range(150)}
@@ -83,6 +121,21 @@ def test_runs_and_answers_are_found_however_far_they_are_in_the_latent_space(spa
     assert leaking_pairs(found) == {(doc_id, doc_id % 100) for doc_id in texts}
 
 
+def test_the_word_filter_rules_out_no_leak(monkeypatch):
+    # Made-up items and leaks, in a space in which every pair of passages is a candidate.
+    rng = random.Random(8)
+    items = [(n, prose(rng, rng.randint(1, 70)), "") for n in range(30)]
+    leaks = [edited(rng, f"{item} and so on", len(item.split()) // 2) for _, item, _ in items]
+    leaks += [" ".join(item.split()[:count]) for _, item, _ in items for count in (12, 13)]
+    texts = [f"{prose(rng, n % 20)} {leak} {prose(rng, n % 3)}" for n, leak in enumerate(leaks)]
+    space = LatentSpace(np.linspace(0, 9, FEATURES, dtype=np.float32), np.ones((FEATURES, 1)))
+    index = BenchmarkIndex(items, space, LeakCriteria())
+
+    filtered = list(index.leaks(range(len(texts)), texts))
+    monkeypatch.setattr(WordFilter, "may_share", lambda _, numbers, *__: np.ones(len(numbers)))
+    assert filtered and filtered == list(index.leaks(range(len(texts)), texts))
+
+
 def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     # A made-up exam question.
     question = "Which river flows through the old town of Varnholt before it reaches the grey sea"
