@@ -1,7 +1,8 @@
 """Catching up on a backlog of landed deliveries, one run for each.
 
 Width checks and extraction do not depend on earlier runs, so they take one pass over the whole
-backlog. Only staging and loading, which carry state forward, go delivery by delivery.
+backlog. Only staging and loading, which carry state forward, go delivery by delivery. The backlog is
+stored in the warehouse's buckets, so they join and write it where it lies.
 """
 
 from collections.abc import Callable
@@ -12,23 +13,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.entities import DEFAULT_SOURCE_SYSTEM, Entity
+from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
 from claimdock.errors import LandingError
+from claimdock.functions.hashing import alternate_key
 from claimdock.functions.text import is_too_wide
 from claimdock.functions.values import delivery_day, landed_on
-from claimdock.operators.extract import extract_batch
+from claimdock.operators.extract import extract_batch, with_key
 from claimdock.plans.layers import Layers
 from claimdock.plans.phases import (
     Counts,
     LoadResult,
     conflict_measures,
-    load,
     refuse_conflicts,
     run_phases,
-    stage,
+    stage_and_load,
 )
 from claimdock.plans.run_log import RunLog
 from claimdock.runs import Run, utc_now
+from claimdock.sources.buckets import write_bucketed
 from claimdock.sources.location import Location
 from claimdock.sources.table import Table
 
@@ -43,12 +45,13 @@ class Delivery:
     extracted: int = 0
     conflicts: int = 0
     example: str | None = None
+    buckets: int = 0
 
     def store_as(self, raw: Table) -> Counts:
         """Make the rows the content of a raw layer, unless differing ones share a key."""
         refuse_conflicts(self.conflicts, self.example)
         if self.extracted:
-            raw.adopt(self.folder)
+            raw.adopt(self.folder, self.buckets)
         else:
             raw.clear()
         return {"extracted": self.extracted}
@@ -60,19 +63,27 @@ def extract_deliveries(
     parent: Location,
     now: datetime,
     source_system: str = DEFAULT_SOURCE_SYSTEM,
+    buckets: int = 0,
 ) -> dict[date, Delivery]:
     """Extract all deliveries that have keyed rows together, into a new folder under ``parent``.
 
-    Nothing is left there of a delivery in which differing rows share a key.
+    Nothing is left there of a delivery in which differing rows share a key. With ``buckets``, each
+    delivery is stored in that many buckets by its key.
     """
     folder, landed = parent.new_child("backlog"), feed.select("*", delivery_day())
     batches = extract_batch(landed, entity, now, source_system, within=["delivery"])
-    batches.write.partitionBy("delivery").parquet(folder.path)
+    if buckets:
+        # Hashed keys do not compress, so they are computed again after the shuffle.
+        key = alternate_key(entity, F.col("source_system"))
+        dealt = with_key(batches.drop(KEY).repartition(buckets, key), entity)
+        write_bucketed(dealt, folder, [KEY], buckets, partition_by=["delivery"])
+    else:
+        batches.write.partitionBy("delivery").parquet(folder.path)
     written = feed.sparkSession.read.schema(batches.schema).parquet(folder.pattern)
     measured = written.groupBy("delivery").agg(F.count("*"), *conflict_measures(entity).values())
     deliveries = {}
     for day, *findings in sorted(measured.collect()):
-        deliveries[day] = delivery = Delivery(folder / f"delivery={day}", *findings)
+        deliveries[day] = delivery = Delivery(folder / f"delivery={day}", *findings, buckets)
         if delivery.conflicts:
             delivery.folder.discard()
     return deliveries
@@ -106,17 +117,17 @@ def catch_up(
     too_wide = F.count_if(is_too_wide(entity.landed_fields))
     widths = sorted(feed.groupBy(delivery_day()).agg(F.count("*"), too_wide).collect())
     fitting = feed.filter(~landed_on([day for day, _, wide in widths if wide]))
-    extracted = extract_deliveries(fitting, entity, layers.raw.location, utc_now(), source_system)
     with layers.exclusive():
-        layers.dw.ensure_bucketed()
+        extracted = extract_deliveries(
+            fitting, entity, layers.raw.location, utc_now(), source_system, layers.align_buckets()
+        )
         for day, *measured in widths:
             with log.audited(JOB_NAME) as record:
                 run = Run(record.run_id, time_of(day)) if time_of else record.run
                 phases = {
                     "landing": partial(_check_widths, *measured),
                     "extract": partial(extracted.get(day, Delivery()).store_as, layers.raw),
-                    "stage": partial(stage, layers, run),
-                    "load": partial(load, layers, run, control_total),
+                    **stage_and_load(layers, run, control_total),
                 }
                 results[day] = run_phases(phases)
                 record.add(entity.name, results[day])

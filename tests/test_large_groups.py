@@ -104,6 +104,12 @@ def test_surrogate_keys_follow_key_order_however_rows_are_partitioned(spark, par
     assert [sk for _, sk in tuples(keyed, KEY, "claim_sk")] == list(range(11, 511))
 
 
+def test_rows_that_share_a_key_get_surrogate_keys_of_their_own(spark):
+    ids = spark.range(50).selectExpr("string(id) AS claim_id", f"unhex(md5(string(id % 7))) {KEY}")
+    keyed = with_surrogate_keys(ids, CLAIM, after=0)
+    assert [sk for *_, sk in tuples(keyed, KEY, "claim_id", "claim_sk")] == list(range(1, 51))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("only", ["key % 5 < 3", "key % 5 > 2"], ids=["matched", "unmatched"])
 def test_a_lookup_equals_a_plain_join_but_spreads_the_hot_key(skewed, monkeypatch, how, only):

@@ -2,18 +2,23 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from claimdock.entities import CLAIM
 from claimdock.operators.extract import extract_batch
 from claimdock.operators.load import classify_by_hash
-from claimdock.operators.stage import stage_rows
+from claimdock.operators.stage import retried_rows, stage_rows
 from claimdock.plans import phases
+from claimdock.plans.deliveries import catch_up
+from claimdock.plans.layers import Layers
+from claimdock.plans.run_log import RunLog
 from claimdock.queries import feed, loads, runs, steps, warehouse
 from claimdock.queries.shared import STANDALONE_RUN, claim_layers
 from claimdock.session import settings
 from claimdock.sources.dataset import Dataset
+from tests.support import landed_claims, tuples
 
 
 @pytest.fixture
@@ -69,6 +74,22 @@ def test_a_warehouse_that_the_library_wrote_is_never_shuffled(data, plan_of):
     assert plan_of(next_load).count("Exchange") == 1
 
 
+def test_a_backlog_is_staged_once_and_joined_without_a_shuffle(spark, folder, tmp_path, plan_of):
+    # Made-up claims.
+    claims = [(day, f"C{n}", "M1" if n else None, str(day)) for day in (1, 2) for n in range(3)]
+    layers = Layers(folder, CLAIM)
+    layers.dw.compact(buckets=3)
+    catch_up(landed_claims(spark, claims), layers, RunLog(folder / "log"))
+    assert tuples(layers.dw.read(), "claim_id", "paid_amount") == [("C1", 2), ("C2", 2)]
+
+    raw, hold, stored = (table.read() for table in (layers.raw, layers.hold, layers.dw))
+    classified = classify_by_hash(stage_rows(raw, CLAIM, STANDALONE_RUN), stored, CLAIM)
+    assert "Exchange" not in plan_of(retried_rows(hold, raw, CLAIM, STANDALONE_RUN.now))
+    assert "Exchange" not in plan_of(classified)
+    staged_files = tmp_path.rglob("stg/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in staged_files) == len(claims)
+
+
 def test_the_replays_report_reads_no_table_again(spark, datasets, plan_of):
     plan = plan_of(loads.claim_delivery_replay(spark, datasets["awkward"]))
     assert not re.search("FileScan|Exchange", plan)
