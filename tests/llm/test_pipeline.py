@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from claimdock.llm import decontamination
+from claimdock.llm.latent_space import fit_latent_space
 from claimdock.sources.scratch import materialize
 from tests.llm.corpora import edited, prose, table
+from tests.llm.test_decontamination import unit_vectors
 from tests.llm.test_packing import WORD_LEVEL, plain_ids, tokenizer_file
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -66,6 +70,22 @@ def test_a_stage_takes_odd_rows_and_returns_documents(spark, data_dir, name, dro
     assert all((row.n_chars or 0) == len(row.text or "") for row in kept)
 
 
+def test_decontamination_fits_its_space_on_every_document(spark, data_dir, monkeypatch):
+    def fit(*args):
+        spaces.append(fit_latent_space(*args))
+        return spaces[-1]
+
+    spaces, rare = [], [CLEAN[n] for n in range(10, 20)]
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit)
+    texts = [ITEM, *rare, *["a frequent line"] * 60_000]
+    docs = table(spark, [(n, text, None, None, None) for n, text in enumerate(texts)], DOCUMENTS)
+    assert corpus_pipeline.drop_contaminated(spark, docs, data_dir).count() == len(texts) - 1
+
+    (space,) = spaces
+    basis = space.term_vectors / np.maximum(space.idf, 1e-9)[:, None]
+    assert np.allclose(np.linalg.norm(unit_vectors(rare, space) @ basis, axis=1), 1, atol=0.01)
+
+
 def test_no_documents_give_no_rows(spark, data_dir):
     table(spark, [], DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet", mode="overwrite")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
