@@ -5,10 +5,8 @@ toxic and in clean documents. From all terms that lean towards the toxic ones it
 few that explain them, so that the chance words of a much-copied document stay out of the lexicon.
 """
 
-import heapq
-from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -17,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.llm.batches import map_rows, rows_of, text_chunks
-from claimdock.llm.corpus import text_or_empty
-from claimdock.llm.lexicon import Lexicon, TermMatcher, folded_words
-from claimdock.sources.scratch import materialized
+from claimdock.llm.corpus import broadcast_if_few, stored_step, text_or_empty
+from claimdock.llm.lexicon import Lexicon, folded_words
+from claimdock.llm.term_cover import MIN_GAIN, explaining_terms
+from claimdock.sources.scratch import intermediates
 
 STEM_LENGTHS = range(3, 9)
 LONGEST_TERM = 40
@@ -27,10 +26,6 @@ MIN_PRECISION = 0.75
 # A term is fully present in a text from this share of its words on. So a passing use in a long,
 # clean text, which would not condemn that text, hardly counts against the term.
 FULL_PRESENCE = 0.02
-# What a toxic document still counts for each chosen term that it holds.
-EXPLAINED_DISCOUNT = 0.3
-# A term must explain this many toxic documents more than it is present in clean ones.
-MIN_GAIN = 1.5
 
 # Common English insults, and everyday phrases that contain them.
 ENGLISH_INSULTS = Lexicon(
@@ -69,47 +64,56 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataF
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    base: Lexicon = ENGLISH_INSULTS,
-    max_examples: int = 40_000,
-) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, base: Lexicon = ENGLISH_INSULTS) -> Lexicon:
     """Extend a lexicon by the words and stems that mark labelled documents, and fit its threshold.
 
-    Labels that are null or have no document are ignored, and a document with several is toxic if
-    any says so. Equal texts count once. Without toxic examples the base lexicon's terms are kept.
+    Terms, weights and threshold come from every labelled document. Labels that are null or have no
+    document are ignored, and a document with several is toxic if any says so. Equal texts count
+    once. Without toxic examples the base lexicon's terms are kept.
 
     Args:
         labels: ``doc_id``, and ``toxic`` as 1 or 0.
-        max_examples: The most labelled documents to learn from, chosen by a hash of their ids.
     """
-    chosen = (
+    with intermediates():
+        examples = _examples(docs, labels)
+        candidates = _candidate_terms(examples, base.padding_words)
+        learned = explaining_terms(_terms_of_toxic(examples, candidates), candidates)
+        lexicon = replace(base, weights={**base.weights, **learned})
+        return replace(lexicon, threshold=_best_threshold(examples, lexicon))
+
+
+@stored_step
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct pairs of ``toxic`` and ``text`` among the labelled documents."""
+    verdicts = (
         labels.filter(F.isnotnull("doc_id") & F.isnotnull("toxic"))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
-    labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
-    with materialized(labelled.select("toxic", "text").distinct()) as examples:
-        candidates = _candidate_terms(examples, base.padding_words)
-        learned = _explaining_terms(_terms_of_toxic(examples, sorted(candidates)), candidates)
-        lexicon = replace(base, weights={**base.weights, **learned})
-        return replace(lexicon, threshold=_best_threshold(examples, lexicon))
+    labelled = docs.select("doc_id", text_or_empty()).join(broadcast_if_few(verdicts), "doc_id")
+    return labelled.select("toxic", "text").distinct()
+
+
+def _term_counts(words: list[str]) -> Counter[str]:
+    """How often each word and stem occurs among folded words."""
+    counts = Counter(word for word in words if len(word) <= LONGEST_TERM)
+    counts.update(f"{word[:n]}+" for n in STEM_LENGTHS for word in words if len(word) > n)
+    return counts
 
 
 def _presences(text: str, padding_words: int) -> dict[str, float]:
     """From 0 to 1, how much each of its words and stems marks a text."""
     words = folded_words(text)
-    counts = Counter(word for word in words if len(word) <= LONGEST_TERM)
-    counts.update(f"{word[:n]}+" for n in STEM_LENGTHS for word in words if len(word) > n)
     full = FULL_PRESENCE * (len(words) + padding_words)
-    return {term: min(count / full, 1.0) for term, count in counts.items()}
+    return {term: min(count / full, 1.0) for term, count in _term_counts(words).items()}
+
 
+@stored_step
+def _candidate_terms(examples: DataFrame, padding_words: int) -> DataFrame:
+    """Each ``term`` that leans towards toxic examples: its ``holders``, and presence in ``clean``.
 
-def _candidate_terms(examples: DataFrame, padding_words: int) -> dict[str, float]:
-    """All terms that lean towards toxic examples, each with its presence in clean ones."""
+    The rare terms that change when they are folded again are left out, as no lexicon finds them.
+    """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for verdicts, texts in text_chunks(rows, 2**22):
@@ -121,6 +125,9 @@ def _candidate_terms(examples: DataFrame, padding_words: int) -> dict[str, float
             for term in in_toxic.keys() | in_clean.keys():
                 yield term, holders[term], in_toxic[term], in_clean[term]
 
+    def findable(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((term, *sums) for term, *sums in rows if folded_words(term) == [term.rstrip("+")])
+
     counts = map_rows(examples, count, "term string, holders bigint, toxic double, clean double")
     holders, toxic, clean = map(F.col, counts.columns[1:])
     leaning = (
@@ -128,74 +135,25 @@ def _candidate_terms(examples: DataFrame, padding_words: int) -> dict[str, float
         .agg(*[F.round(F.sum(name), 6).alias(name) for name in counts.columns[1:]])
         .filter((holders - clean >= MIN_GAIN) & (toxic >= MIN_PRECISION * (toxic + clean)))
     )
-    return dict(leaning.select("term", "clean").collect())
-
-
-def _terms_of_toxic(examples: DataFrame, terms: Sequence[str]) -> list[np.ndarray]:
-    """The numbers of the terms that each toxic example holds, in a repeatable order."""
-
-    def match(rows: Iterator[tuple]) -> Iterator[tuple]:
-        matcher, number_of = TermMatcher(terms), {term: n for n, term in enumerate(terms)}
-        for (text,) in rows:
-            numbers = {number_of[term] for *_, term in matcher.find(folded_words(text))}
-            yield (np.array(sorted(numbers), dtype=np.int32).tobytes(),)
+    return map_rows(leaning.drop("toxic"), findable, "term string, holders bigint, clean double")
 
-    held = map_rows(examples.filter("toxic").select("text"), match, "terms binary")
-    return [np.frombuffer(row.terms, dtype=np.int32) for row in sorted(held.collect())]
 
+@stored_step
+def _terms_of_toxic(examples: DataFrame, candidates: DataFrame) -> DataFrame:
+    """As ``terms``, the candidates that each toxic example holds, with spaces between."""
 
-def _holders(examples: Sequence[np.ndarray], terms: Sequence[str]) -> dict[str, np.ndarray]:
-    """The numbers of the examples that hold each term, as slices of one compact array."""
-    counts = np.zeros(len(terms), dtype=np.int64)
-    for own in examples:
-        counts[own] += 1
-    holders = np.empty(counts.sum(), dtype=np.min_scalar_type(len(examples)))
-    ends = counts.cumsum() - counts
-    for example, own in enumerate(examples):
-        holders[ends[own]] = example
-        ends[own] += 1
-    return dict(zip(terms, np.split(holders, ends)))
+    def list_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((digest, " ".join(_term_counts(folded_words(text)))) for digest, text in rows)
 
-
-def _forms(term: str, terms: Sequence[str]) -> set[str]:
-    """The sorted terms that begin like this one, and every word or stem that it begins with."""
-    stem = term.rstrip("+")
-    end = bisect_right(terms, stem, key=lambda other: other[: len(stem)])
-    shorter = (stem[:n] + ending for n in range(1, len(stem)) for ending in ("", "+"))
-    return {*terms[bisect_left(terms, stem) : end], *shorter}
-
-
-def _explaining_terms(
-    toxic_examples: Sequence[np.ndarray], in_clean: Mapping[str, float]
-) -> dict[str, float]:
-    """Cover the toxic examples greedily. A chosen term weighs its smoothed precision.
-
-    The examples name their terms by their places among the sorted keys of ``in_clean``.
-    """
-    terms = sorted(in_clean)
-    holders = _holders(toxic_examples, terms)
-    precision = {t: len(own) / (len(own) + in_clean[t] + 3) for t, own in holders.items()}
-    unexplained = np.ones(len(toxic_examples))
-
-    def priority(term: str) -> tuple[float, int, str]:
-        """The greatest gain first, and of equal ones the longest, which is the most cautious."""
-        gain = unexplained[holders[term]].sum() - in_clean[term]
-        return -gain, -len(term.rstrip("+")), term
-
-    queue = sorted(map(priority, holders))
-    weights = {}
-    while queue and -queue[0][0] >= MIN_GAIN:
-        stale = heapq.heappop(queue)
-        term = stale[-1]
-        if (current := priority(term)) != stale:
-            heapq.heappush(queue, current)
-            continue
-        weights[term], explained = precision[term], holders.pop(term)
-        unexplained[explained] *= EXPLAINED_DISCOUNT
-        # A longer or shorter form of the same word is no further evidence in these examples.
-        for other in holders.keys() & _forms(term, terms):
-            holders[other] = np.setdiff1d(holders[other], explained, assume_unique=True)
-    return weights
+    toxic = examples.filter("toxic").select(F.unhex(F.sha2("text", 256)).alias("digest"), "text")
+    return (
+        map_rows(toxic, list_terms, "digest binary, terms string", rows_per_batch=64)
+        .select("digest", F.explode(F.split("terms", " ")).alias("term"))
+        .join(broadcast_if_few(candidates.select("term")), "term", "left_semi")
+        .groupBy("digest")
+        .agg(F.array_join(F.collect_list("term"), " ").alias("terms"))
+        .select("terms")
+    )
 
 
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:

@@ -29,6 +29,11 @@ def prose(rng: random.Random, count: int) -> str:
     return " ".join(words(rng, count))
 
 
+def marks(number: int) -> str:
+    """Punctuation that tells a text from all others, and adds no word to it."""
+    return f"{number:b}".replace("0", ".").replace("1", ",")
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """The text with some words replaced, dropped or added."""
     own = text.split(" ")

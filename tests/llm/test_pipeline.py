@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, on documents that are made up for the test."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import corpus_pipeline
 from claimdock.llm import decontamination
 from claimdock.llm.latent_space import fit_latent_space
 from claimdock.sources.scratch import materialize
-from tests.llm.corpora import edited, prose, table
+from tests.llm.corpora import edited, marks, prose, table
 from tests.llm.test_decontamination import unit_vectors
 from tests.llm.test_packing import WORD_LEVEL, plain_ids, tokenizer_file
 
@@ -70,6 +71,19 @@ def test_a_stage_takes_odd_rows_and_returns_documents(spark, data_dir, name, dro
     assert all((row.n_chars or 0) == len(row.text or "") for row in kept)
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, tmp_path):
+    # Made-up insults, each in just the two documents that it takes to learn it.
+    insults = [f"{first}{second}arg" for first in "bdfgk" for second in "mnrvz"] * 2
+    ids = [n for n in range(100_000) if zlib.crc32(str(n).encode()) % 5]
+    toxic = dict(zip(ids, insults))
+    labels = table(spark, [(n, int(n in toxic)) for n in ids], "doc_id bigint, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(n, toxic.get(n, "fine") + marks(n), None, None, None) for n in ids]
+
+    kept = corpus_pipeline.drop_toxic(spark, table(spark, rows, DOCUMENTS), str(tmp_path))
+    assert set(ids) - {row.doc_id for row in kept.collect()} == toxic.keys()
+
+
 def test_decontamination_fits_its_space_on_every_document(spark, data_dir, monkeypatch):
     def fit(*args):
         spaces.append(fit_latent_space(*args))

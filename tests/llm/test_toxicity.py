@@ -4,7 +4,7 @@ import pytest
 
 from claimdock.llm.lexicon import Lexicon
 from claimdock.llm.toxicity import ENGLISH_INSULTS, learn_lexicon, score_toxicity
-from tests.llm.corpora import by_id, documents, edited, prose, table, words
+from tests.llm.corpora import by_id, documents, edited, marks, prose, table, words
 
 LABELS = "doc_id bigint, toxic int"
 # The insults and their disguises below are made up for the test.
@@ -81,6 +81,16 @@ def test_near_copies_of_a_long_document_crowd_out_no_toxic_word(spark):
     assert learn_lexicon(documents(spark, texts), labels).score("what a snarg") > 0.5
 
 
+def test_weights_and_threshold_come_from_every_label(spark):
+    # A made-up insult. The one long text that has it is all that lowers the threshold.
+    texts = {n: ("fine" if n % 10 else "snarg") + marks(n) for n in range(100_000)}
+    texts[10] += " fine" * 400
+    labels = table(spark, [(n, int(n % 10 == 0)) for n in texts], LABELS)
+    lexicon = learn_lexicon(documents(spark, texts), labels)
+    assert lexicon.weights["snarg"] == 10_000 / 10_003
+    assert lexicon.threshold < ENGLISH_INSULTS.threshold and lexicon.score(texts[10]) >= 0.5
+
+
 def test_without_examples_the_base_lexicon_stays_and_no_rows_are_scored(spark):
     docs = documents(spark, {})
     assert learn_lexicon(docs, table(spark, [], LABELS)) == ENGLISH_INSULTS
