@@ -147,6 +147,23 @@ def _unpacked_key(entity: Entity, name: str) -> Column:
     return F.coalesce(F.col(name)[KEY], alternate_key(entity, F.col(name)["source_system"]))
 
 
+def rival_keys(
+    warehouse: DataFrame, released: DataFrame, entity: Entity, source_system: str
+) -> DataFrame:
+    """All that a warehouse can come to hold in :func:`natural_key_clashes` with a written row,
+    while it gets only rows of one source system and the ``released`` rows of its quarantine.
+
+    That source always gives a natural key the same key, so one of two clashing rows has another.
+    Either that row is the stored one, or it is released and meets the source's own.
+    """
+    own_key = alternate_key(entity, F.lit(source_system))
+    stored, waiting = (
+        rows.select(KEY, "source_system", *entity.natural_key).filter(F.col(KEY) != own_key)
+        for rows in (warehouse, released)
+    )
+    return stored.union(waiting.withColumn(KEY, F.explode(F.array(KEY, own_key))))
+
+
 def foreign_rows(warehouse: DataFrame, entity: Entity, source_system: str) -> DataFrame:
     """Warehouse rows that hold a natural key which the given source could only insert anew."""
     own_key = alternate_key(entity, F.lit(source_system))

@@ -19,6 +19,8 @@ from claimdock.functions.hashing import alternate_key
 from claimdock.functions.text import is_too_wide
 from claimdock.functions.values import delivery_day, landed_on
 from claimdock.operators.extract import extract_batch, with_key
+from claimdock.operators.load import rival_keys
+from claimdock.operators.stage import is_valid
 from claimdock.plans.layers import Layers
 from claimdock.plans.phases import (
     Counts,
@@ -32,6 +34,7 @@ from claimdock.plans.run_log import RunLog
 from claimdock.runs import Run, utc_now
 from claimdock.sources.buckets import write_bucketed
 from claimdock.sources.location import Location
+from claimdock.sources.scratch import intermediates, materialize
 from claimdock.sources.table import Table
 
 JOB_NAME = "catch_up"
@@ -51,7 +54,7 @@ class Delivery:
         """Make the rows the content of a raw layer, unless differing ones share a key."""
         refuse_conflicts(self.conflicts, self.example)
         if self.extracted:
-            raw.adopt(self.folder, self.buckets)
+            raw.adopt(self.folder, self.buckets, self.extracted)
         else:
             raw.clear()
         return {"extracted": self.extracted}
@@ -95,6 +98,15 @@ def _check_widths(landed: int, too_wide: int) -> Counts:
     return {"landed": landed}
 
 
+def _find_rivals(layers: Layers, source_system: str) -> DataFrame | None:
+    """What can be in the way of any delivery's natural keys, from one pass over the warehouse."""
+    entity = layers.entity
+    if not entity.unique_across_sources:
+        return None
+    released = layers.hold.read().filter(is_valid(entity))
+    return materialize(rival_keys(layers.dw.read(), released, entity, source_system))
+
+
 def catch_up(
     feed: DataFrame,
     layers: Layers,
@@ -117,17 +129,18 @@ def catch_up(
     too_wide = F.count_if(is_too_wide(entity.landed_fields))
     widths = sorted(feed.groupBy(delivery_day()).agg(F.count("*"), too_wide).collect())
     fitting = feed.filter(~landed_on([day for day, _, wide in widths if wide]))
-    with layers.exclusive():
+    with layers.exclusive(), intermediates():
         extracted = extract_deliveries(
             fitting, entity, layers.raw.location, utc_now(), source_system, layers.align_buckets()
         )
+        rivals = _find_rivals(layers, source_system)
         for day, *measured in widths:
             with log.audited(JOB_NAME) as record:
                 run = Run(record.run_id, time_of(day)) if time_of else record.run
                 phases = {
                     "landing": partial(_check_widths, *measured),
                     "extract": partial(extracted.get(day, Delivery()).store_as, layers.raw),
-                    **stage_and_load(layers, run, control_total),
+                    **stage_and_load(layers, run, control_total, rivals),
                 }
                 results[day] = run_phases(phases)
                 record.add(entity.name, results[day])

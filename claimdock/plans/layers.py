@@ -35,7 +35,7 @@ class Layers:
         extra = as_schema(extra_columns) if extra_columns else []
         self.src = Table(location / "src", entity.source_schema)
         self.raw = Table(location / "raw", entity.raw_schema, key=[KEY])
-        self.stg = Table(location / "stg", staging, key=[KEY])
+        self.stg = Table(location / "stg", staging, key=[KEY], sort_by=["data_change_code"])
         self.hold = Table(location / "hold", entity.hold_schema, key=[KEY])
         self.dw = Table(
             location / "dw",

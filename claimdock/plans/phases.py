@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from claimdock.concurrency import concurrently
@@ -117,7 +117,7 @@ def stage(layers: Layers, run: Run) -> Counts:
     return _stage(layers, run, layers.stg.replace)
 
 
-def _stage(layers: Layers, run: Run, store: Callable[[DataFrame], object]) -> Counts:
+def _stage(layers: Layers, run: Run, store: Callable[[DataFrame], Measures]) -> Counts:
     entity = layers.entity
     retried = 0
     if not layers.hold.is_blank():
@@ -125,8 +125,10 @@ def _stage(layers: Layers, run: Run, store: Callable[[DataFrame], object]) -> Co
         retried = layers.raw.append(waiting)
     unmatched = dict.fromkeys(kept_columns(entity), F.lit(None))
     rows = stage_rows(layers.raw.read(), entity, run).withColumns(unmatched)
-    quarantine = partial(layers.hold.replace, quarantine_rows(rows, entity, run.now))
-    _, held, total = concurrently(rows.sparkSession, [partial(store, rows), quarantine, rows.count])
+    stored, total = concurrently(rows.sparkSession, [partial(store, rows), layers.raw.count])
+    # Classifying repeats a row whose key the warehouse has twice, but it must be held only once.
+    validated = layers.stg.read() if stored["rows"] == total else rows
+    held = layers.hold.replace(quarantine_rows(validated, entity, run.now))
     return {"retried": retried, "staged": total - held["rows"], "held": held["rows"]}
 
 
@@ -145,21 +147,23 @@ def load(layers: Layers, run: Run, control_total: str | None = None) -> Counts:
 
 
 def stage_and_load(
-    layers: Layers, run: Run, control_total: str | None = None
+    layers: Layers, run: Run, control_total: str | None = None, rivals: DataFrame | None = None
 ) -> dict[str, Callable[[], Counts]]:
     """:func:`stage` and :func:`load` by name, for a run in which one directly follows the other.
 
     The rows are classified on their way into the staging layer, which is so written only once.
-    Either phase can still be repeated alone afterwards.
+    Either phase can still be repeated alone afterwards. With the ``rivals`` from
+    :func:`rival_keys`, the warehouse is searched for natural keys only if one of those is met.
     """
     found: Measures = {}
 
-    def store(staged: DataFrame) -> None:
+    def store(staged: DataFrame) -> Measures:
         found.update(_store_classified(layers, staged, control_total))
+        return found
 
     return {
         "stage": partial(_stage, layers, run, store),
-        "load": partial(_load_classified, layers, run, found),
+        "load": partial(_load_classified, layers, run, found, rivals),
     }
 
 
@@ -182,7 +186,9 @@ def _store_classified(layers: Layers, staged: DataFrame, control_total: str | No
     return layers.stg.replace(classified, measures)
 
 
-def _load_classified(layers: Layers, run: Run, found: Measures) -> Counts:
+def _load_classified(
+    layers: Layers, run: Run, found: Measures, rivals: DataFrame | None = None
+) -> Counts:
     entity = layers.entity
     _, key_faults = _key_faults(entity)
     if faults := [f"{found[n]} rows break {n!r}" for n in _constraints(entity) if found[n]]:
@@ -192,7 +198,7 @@ def _load_classified(layers: Layers, run: Run, found: Measures) -> Counts:
     if found["inserted"] or found["updated"]:
         classified = layers.stg.read()
         if entity.unique_across_sources:
-            _require_free_natural_keys(classified, layers)
+            _require_free_natural_keys(classified, layers, rivals)
         write_changes(layers.dw, classified, found, entity, run)
     return {name: found[name] for name in (*change_counts(), "total_change") if name in found}
 
@@ -237,13 +243,21 @@ def write_changes(
         new = inserted_rows(routes.new, entity, run, warehouse.last_id())
     if counts["updated"]:
         changed = updated_rows(routes.changed, run)
-    warehouse.upsert(changed, new=new, batch_id=batch_id)
+    warehouse.upsert(changed, new=new, batch_id=batch_id, rereadable=True)
 
 
-def _require_free_natural_keys(classified: DataFrame, layers: Layers) -> None:
+def _require_free_natural_keys(
+    classified: DataFrame, layers: Layers, rivals: DataFrame | None
+) -> None:
     entity = layers.entity
-    clashes = natural_key_clashes(classified, layers.dw.read(), entity)
-    if not (examples := clashes.orderBy(*entity.natural_key).take(3)):
+
+    def first_clashes(stored: DataFrame) -> list[Row]:
+        return natural_key_clashes(classified, stored, entity).orderBy(*entity.natural_key).take(3)
+
+    if rivals is not None and not first_clashes(rivals):
+        return
+    # A rival may not be stored yet, or no longer, so only the warehouse itself refuses a load.
+    if not (examples := first_clashes(layers.dw.read())):
         return
     keys = ", ".join(repr(row[name]) for row in examples for name in entity.natural_key)
     raise UniqueKeyError(f"natural keys are already in use, such as {keys}")

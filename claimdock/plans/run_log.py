@@ -118,7 +118,8 @@ class RunLog:
         return self._write(lambda: self.table.upsert(closed_runs(self.table.read(), calls)))
 
     def _store(self, record: RunRecord) -> RunRecord:
-        self.table.upsert(small_frame(self._spark, [asdict(record)], self.table.schema))
+        row = small_frame(self._spark, [asdict(record)], self.table.schema)
+        self.table.upsert(row, rereadable=True)
         return record
 
     def _write(self, change: Callable[[], Result]) -> Result:

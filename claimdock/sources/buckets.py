@@ -17,6 +17,8 @@ from claimdock.sources.location import Location
 
 # Otherwise Spark looks for a stream's log under the pattern itself, and warns that it is no folder.
 _NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+# Parquet skips whole pages, so short ones let a filter on sorted rows read little beyond its own.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 2048}
 
 
 def write_bucketed(
@@ -26,9 +28,12 @@ def write_bucketed(
     buckets: int,
     rows_per_file: int = 0,
     partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Write a new folder. Rows that are not partitioned like the buckets make many small files."""
     writer = rows.write.format("parquet").partitionBy(*partition_by).bucketBy(buckets, *key)
+    if sort_by:
+        writer = writer.sortBy(*sort_by).options(**_SHORT_PAGES)
     with _table_name(folder.spark) as name:
         # Spark looks the folder up again after writing it, and must not take its path as a pattern.
         literal = writer.option("__globPaths__", False)

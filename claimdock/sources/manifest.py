@@ -26,6 +26,7 @@ class Version:
         base: Folders whose rows together are the table, but for the updates.
         updates: At most one folder, whose rows overwrite those with the same key.
         buckets: Into how many buckets each folder is divided, or 0.
+        rows: The number of rows, if it is known.
         last_id: The greatest id, if it is known.
         batch_id: The last micro-batch that a stream wrote.
         schema: The table's columns, for other tools that read it.
@@ -36,6 +37,7 @@ class Version:
     base: list[str] = field(default_factory=list)
     updates: list[str] = field(default_factory=list)
     buckets: int = 0
+    rows: int | None = None
     last_id: int | None = None
     batch_id: str | None = None
     schema: str = ""

@@ -39,6 +39,7 @@ class Table:
         rows_per_file: The most rows that one file gets; 0 for one file per task.
         bucketed: Whether to store the rows in buckets by ``key``, so that no join on it shuffles
             them. The first write makes as many as its session has shuffle partitions.
+        sort_by: Columns to order each bucket by, so that a filter on them skips the other rows.
     """
 
     def __init__(
@@ -51,6 +52,7 @@ class Table:
         partition_by: Sequence[str] = (),
         rows_per_file: int = 0,
         bucketed: bool = False,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.location = location
         self.schema = as_schema(schema).toNullable()
@@ -59,6 +61,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.rows_per_file = rows_per_file
         self.bucketed = bucketed
+        self.sort_by = list(sort_by)
         self._manifest = Manifest(location / "versions")
 
     def read(self) -> DataFrame:
@@ -81,6 +84,13 @@ class Table:
         """Whether the table is known to have no rows, without running a job."""
         return not self._manifest.current().folders
 
+    def count(self) -> int:
+        """The number of rows. Only adopted or overwritten data has to be scanned for it."""
+        version = self._manifest.current()
+        if version.rows is None and version.folders:
+            return self.read().count()
+        return version.rows or 0
+
     def last_id(self) -> int:
         """The greatest id in the table, or 0. Only adopted data has to be scanned for it."""
         version = self._manifest.current()
@@ -98,13 +108,15 @@ class Table:
         """In how many buckets the rows are stored, or 0."""
         return self._manifest.current().buckets
 
-    def adopt(self, data: Location, buckets: int = 0) -> None:
+    def adopt(self, data: Location, buckets: int = 0, rows: int | None = None) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed.
 
         Data within the table's own folder may have been written in ``buckets`` by its key.
+        ``rows`` is the number of its rows, if the caller has counted them.
         """
         folder = data.path.removeprefix(f"{self.location}/")
-        self._publish(Version(self._manifest.current().number, base=[folder], buckets=buckets))
+        number = self._manifest.current().number
+        self._publish(Version(number, base=[folder], buckets=buckets, rows=rows))
 
     def clear(self) -> None:
         """Make the table empty, creating it if need be."""
@@ -130,7 +142,7 @@ class Table:
         buckets = version.buckets or self._default_buckets()
         folders, measures = self._write(rows, buckets, measure, check)
         whole = Version(version.number, base=folders, buckets=buckets, batch_id=batch_id)
-        self._publish(replace(whole, last_id=measures.get("last_id")))
+        self._publish(replace(whole, rows=measures["rows"], last_id=measures.get("last_id")))
         return measures
 
     def append(self, rows: DataFrame, *, batch_id: str | None = None) -> int:
@@ -138,24 +150,34 @@ class Table:
         return self.upsert(None, new=rows, batch_id=batch_id)
 
     def upsert(
-        self, rows: DataFrame | None, *, new: DataFrame | None = None, batch_id: str | None = None
+        self,
+        rows: DataFrame | None,
+        *,
+        new: DataFrame | None = None,
+        batch_id: str | None = None,
+        rereadable: bool = False,
     ) -> int:
         """Add or overwrite ``rows``, one per key, in one step with appending ``new`` ones.
 
         The stored rows are not rewritten. The overwriting ones are kept in one folder, which
         readers lay over the rest until :meth:`compact` does. Returns how many rows were given.
+
+        Merging ``rows`` into that folder reads them twice. So they are first copied to scratch
+        space, unless they are ``rereadable``: stored or literal data, the same on every read.
         """
         version = self._manifest.current()
         if not version.folders:
-            version = replace(version, buckets=version.buckets or self._default_buckets())
+            version = replace(version, rows=0, buckets=version.buckets or self._default_buckets())
+        write = partial(self._write, buckets=version.buckets)
         writes = [
-            partial(self._write, new, version.buckets),
-            partial(self._write, rows, version.buckets, over=version.updates),
+            partial(write, new),
+            partial(write, rows, over=version.updates, rereadable=rereadable),
         ]
         (added, of_new), (updates, of_rows) = concurrently(self.location.spark, writes)
         version = version.advanced([of_new.get("last_id"), of_rows.get("last_id")], batch_id)
+        total = None if updates or version.rows is None else version.rows + of_new["rows"]
         updates = updates or version.updates
-        self._publish(replace(version, base=version.base + added, updates=updates))
+        self._publish(replace(version, base=version.base + added, updates=updates, rows=total))
         return of_new["rows"] + of_rows["rows"]
 
     def compact(self, buckets: int | None = None) -> None:
@@ -163,8 +185,8 @@ class Table:
         version = self._manifest.current()
         buckets = buckets or version.buckets or self._default_buckets()
         whole, measures = self._write(self.read(), buckets)
-        last_id = measures.get("last_id")
-        self._publish(replace(version, base=whole, updates=[], buckets=buckets, last_id=last_id))
+        version = replace(version, rows=measures["rows"], last_id=measures.get("last_id"))
+        self._publish(replace(version, base=whole, updates=[], buckets=buckets))
 
     def ensure_bucketed(self) -> None:
         """Copy adopted data into buckets: one shuffle now, instead of one in each later load."""
@@ -194,9 +216,12 @@ class Table:
         return Location(self.location.spark, name) if ":/" in name else self.location / name
 
     def _overwritten(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        return self._untouched(rows, newer).union(newer)
+
+    def _untouched(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         key = F.struct(*self.key) if len(self.key) > 1 else F.col(*self.key)
         newer_keys = newer.select(key.alias("_newer"))
-        return rows.join(newer_keys, key == F.col("_newer"), "left_anti").union(newer)
+        return rows.join(newer_keys, key == F.col("_newer"), "left_anti")
 
     def _write(
         self,
@@ -205,6 +230,7 @@ class Table:
         measure: Mapping[str, Column] | None = None,
         check: Callable[[Measures], None] | None = None,
         over: Sequence[str] = (),
+        rereadable: bool = False,
     ) -> tuple[list[str], Measures]:
         """Write a folder that no version lists yet. Returns its name, unless there are no rows.
 
@@ -217,15 +243,19 @@ class Table:
         aggregates = {"rows": F.count("*"), **(measure or {})}
         if self.id_column:
             aggregates["last_id"] = F.max(self.id_column)
+        needs_copy = bool(over) and not rereadable
         # Measuring comes last, because Spark forgets measures below a shuffle that has no rows.
-        seen, rows = Observation(), rows if over else self._dealt(rows, buckets)
-        rows = rows.observe(seen, *[value.alias(name) for name, value in aggregates.items()])
+        seen, given = Observation(), rows if needs_copy else self._dealt(rows, buckets)
+        rows = given.observe(seen, *[value.alias(name) for name, value in aggregates.items()])
         rows, folder = rows.to(self.schema), self.location.new_child("data")
         try:
             with intermediates():
+                if needs_copy:
+                    rows = given = self._dealt(materialize(rows), buckets)
                 if over:
-                    newer = self._dealt(materialize(rows), buckets)
-                    rows = self._overwritten(self._scan(over, buckets), newer)
+                    # The measured rows lead, so that the write runs in the session that awaits the
+                    # measures. A micro-batch has one of its own.
+                    rows = rows.union(self._untouched(self._scan(over, buckets), given))
                 self._save(rows, folder, buckets)
             if check:
                 check(seen.get)
@@ -239,7 +269,9 @@ class Table:
 
     def _save(self, rows: DataFrame, folder: Location, buckets: int) -> None:
         if buckets:
-            write_bucketed(rows, folder, self.key, buckets, self.rows_per_file)
+            write_bucketed(
+                rows, folder, self.key, buckets, self.rows_per_file, sort_by=self.sort_by
+            )
         else:
             writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
             writer.parquet(folder.path, partitionBy=self.partition_by)

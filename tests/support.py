@@ -1,12 +1,14 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimdock.sources.dataset import SCHEMAS
@@ -23,6 +25,28 @@ def tuples(rows: DataFrame, *columns: Column | str) -> list[tuple]:
     return sorted(tuple(row.values()) for row in records(rows.select(*columns)))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of a job read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    total = 0
+    for stage in {stage for info in jobs for stage in info.stageIds}:
+        try:
+            total += scheduler.statusStore().lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError as error:
+            # A long session forgets its skipped stages first, and those have read nothing.
+            if "No stage with id" not in str(error):
+                raise
+    return total
+
+
 def landed_claims(spark: SparkSession, described: Iterable[tuple]) -> DataFrame:
     """Claims as they land, from (day of January 2025, claim id, member id, paid amount)."""
     claims = [
