stream_claim_upsert: keep a batch's changes in their buckets

Symptom: Every micro-batch read all of its changed rows up to five times and shuffled them by the same key again for each step.
Evidence: On ten times sf0.1, 1.4 million changed rows caused 6.6 million of the 17.1 million rows read, and ranking, joining and writing them took 580 of the 736 MB shuffled.
Fix: Shuffle the records into the warehouse's buckets once, store the changes there with inserts and updates in separate files, and count refused ids while the records are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1819 -> 1919 s, shuffle 7.06 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 11.23 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 159 MB; at 6 GB of input CPU 6563 -> 5088 s, shuffle 40.32 -> 18.76 GB, spill 6.88 -> 3.07 GB, read 70.46 -> 61.66 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1808 -> 1814 s, shuffle 6.68 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 10.67 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 159 MB.

@@ -39,7 +39,7 @@ from claimdock.operators.stage import quarantine_rows, retried_rows, stage_rows
 from claimdock.plans.layers import Layers
 from claimdock.runs import Run
 from claimdock.sources.inbox import Inbox, refusing_unreadable_files
-from claimdock.sources.scratch import materialize
+from claimdock.sources.scratch import materialize, materialize_in_buckets
 from claimdock.sources.table import Measures, Table
 
 logger = logging.getLogger(__name__)
@@ -222,11 +222,17 @@ def change_counts() -> dict[str, Column]:
     return {name: F.count_if(F.col("data_change_code") == code) for name, code in codes.items()}
 
 
-def store_classified(classified: DataFrame) -> tuple[DataFrame, Counts]:
-    """Compute classified rows once, and with them their :func:`change_counts`."""
+def store_classified(classified: DataFrame, buckets: int = 0) -> tuple[DataFrame, Counts]:
+    """Compute classified rows once, and with them their :func:`change_counts`.
+
+    Rows that were classified in a warehouse's ``buckets`` are kept in them, each route apart.
+    """
     seen = Observation()
     counts = [count.alias(name) for name, count in change_counts().items()]
-    return materialize(classified.observe(seen, *counts)), seen.get
+    counted = classified.observe(seen, *counts)
+    if buckets:
+        return materialize_in_buckets(counted, [KEY], buckets, "data_change_code"), seen.get
+    return materialize(counted), seen.get
 
 
 def write_changes(

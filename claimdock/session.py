@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task keeps a file open for each of a few folders, instead of sorting its rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
+
 
 def session_builder(app_name: str = "claimdock") -> SparkSession.Builder:
     """The command line's session. Master, memory and partitions are left to ``spark-submit``."""

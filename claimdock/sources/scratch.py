@@ -1,12 +1,15 @@
 """Working space on shared storage, for intermediate results that must survive lost executors."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimdock.session import UNSORTED_WRITES, settings
+from claimdock.sources.buckets import read_bucketed, write_bucketed
+from claimdock.sources.frames import small_frame
 from claimdock.sources.location import Location
 
 _own_folders: dict[tuple[str, str], str] = {}
@@ -37,6 +40,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
+def materialize_in_buckets(
+    rows: DataFrame, key: Sequence[str], buckets: int, split_by: str
+) -> DataFrame:
+    """:func:`materialize` rows that are partitioned like these buckets, so that they stay so.
+
+    Each of the few numbers in ``split_by`` gets files of its own, and a filter skips the others.
+    That takes a session setting under which other partitioned or bucketed writes can fail if it
+    changes while they run. So the rows' session must be the caller's own, as a micro-batch's is.
+    """
+    spark, part = rows.sparkSession, f"{split_by}_part"
+    folder = scratch_folder(spark, "rows")
+    _intermediates.get([]).append(folder)
+    with settings(spark, UNSORTED_WRITES):
+        split = rows.withColumn(part, rows[split_by])
+        write_bucketed(split, folder, key, buckets, partition_by=[part])
+    if parts := [child.name for child in folder.children()]:
+        return read_bucketed(folder, parts, rows.schema.toNullable(), key, buckets)
+    return small_frame(spark, [], rows.schema)
+
+
 @contextmanager
 def intermediates() -> Iterator[list[Location]]:
     """Free, at the end of a block, whatever this thread has materialized in it."""

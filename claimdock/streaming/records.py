@@ -7,12 +7,13 @@ Each table remembers its last batch, so a batch that is repeated after a stop is
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimdock.concurrency import concurrently
 from claimdock.entities import DEFAULT_SOURCE_SYSTEM, KEY, Entity
+from claimdock.functions.hashing import alternate_key
 from claimdock.operators.extract import convert_fields, typed_rows, with_key
 from claimdock.operators.load import UNCHANGED, change_code, foreign_rows, match_stored
 from claimdock.operators.skew import Lookup
@@ -122,11 +123,13 @@ class LiveWarehouse:
 
     def _apply(self, batch: DataFrame, batch_id: str, run_id: int | None) -> None:
         """The batch is read once, and reduced to one row per record before it is joined."""
+        seen, taken = Observation(), F.count_if("is_taken").alias("taken")
         batch.persist()
         try:
-            with materialized(self._records(batch)) as records:
+            with materialized(self._records(batch).observe(seen, taken)) as records:
+                any_taken = seen.get["taken"] > 0
                 writes = {
-                    self.set_aside: partial(self._set_aside, batch, records, batch_id),
+                    self.set_aside: partial(self._set_aside, batch, records, any_taken, batch_id),
                     self.table: partial(self._upsert, records, run_id, batch_id),
                 }
                 due = [write for table, write in writes.items() if not table.has_batch(batch_id)]
@@ -148,12 +151,14 @@ class LiveWarehouse:
         )
 
     @intermediates()
-    def _set_aside(self, batch: DataFrame, records: DataFrame, batch_id: str) -> None:
+    def _set_aside(
+        self, batch: DataFrame, records: DataFrame, any_taken: bool, batch_id: str
+    ) -> None:
         key, is_taken = list(self.entity.natural_key), F.col("is_taken")
         typed = convert_fields(batch.select("*", F.struct("*").alias("_landed")), self.entity)
         judged = typed.withColumn("reason", hold_reason(self.entity))
         rows = judged.dropna(subset="reason").select("_landed.*", "reason")
-        if not records.filter(is_taken).isEmpty():
+        if any_taken:
             taken = Lookup(records.select(*key, "records", is_taken), key, "records", only=is_taken)
             refused = taken.join(judged.filter(F.isnull("reason")))
             rows = rows.union(refused.select("_landed.*", F.lit(KEY_TAKEN)))
@@ -163,11 +168,15 @@ class LiveWarehouse:
     def _upsert(self, records: DataFrame, run_id: int | None, batch_id: str) -> None:
         entity, rank = self.entity, _arrival_rank(self.entity, "landed_at")
         accepted = records.filter("NOT is_taken").withColumnRenamed("landed_at", "load_date")
+        if buckets := self.table.buckets():
+            # This one shuffle serves the ranking, the join and the writes.
+            key = alternate_key(entity, F.lit(self.source_system))
+            accepted = accepted.repartition(buckets, key)
         latest = _latest_arrivals(accepted, entity, self.source_system)
         code = change_code(F.isnull("_stored"), rank > F.col("_stored"))
         matched = match_stored(latest, self.table.read(), entity, rank).filter(code != UNCHANGED)
         classified = matched.withColumn("data_change_code", code).drop("_stored")
-        changes, counts = store_classified(with_row_hash(classified, entity))
+        changes, counts = store_classified(with_row_hash(classified, entity), buckets)
         write_changes(self.table, changes, counts, entity, Run(run_id, utc_now()), batch_id)
 
 

@@ -6,8 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from claimdock.entities import CLAIM, PROVIDER
+from claimdock.entities import CLAIM, KEY, PROVIDER
+from claimdock.operators.load import route_rows
+from claimdock.plans.bulk import KEY_TAKEN
 from claimdock.plans.folder_landing import FolderLanding
+from claimdock.plans.phases import store_classified
 from claimdock.session import settings
 from claimdock.sources.dataset import SCHEMAS
 from claimdock.sources.frames import small_frame
@@ -18,7 +21,7 @@ from claimdock.streaming.landing import land_arriving_files
 from claimdock.streaming.monitors import LandingMonitor, RunBoard
 from claimdock.streaming.records import DistinctVersions, LiveQuarantine, LiveWarehouse
 from claimdock.streaming.source import replay, run_available
-from tests.support import landed_claims, tuples
+from tests.support import landed_claims, rows_read, tuples
 
 NEWER_ROWS = [(5, "FIXED", "M1", "2"), (5, "BROKEN", None, "4"), (5, "TIED", "M1", "6")]
 LATE_ROWS = [(1, "FIXED", None, "1"), (1, "BROKEN", "M1", "3"), (5, "TIED", "M1", "5")]
@@ -101,6 +104,44 @@ def test_late_rows_overwrite_nothing_and_invalid_ones_are_set_aside_once(folder,
     assert aside == [("1", "MemberID; "), ("4", "MemberID; ")]
 
 
+def test_a_batch_is_shuffled_into_buckets_once_and_each_route_is_read_alone(
+    spark, folder, monkeypatch, capsys
+):
+    job, read = LiveWarehouse(folder / "claim", CLAIM), []
+    job.table.compact(buckets=3)
+    job._apply(landed_claims(spark, [(1, f"C{n}", "M1", "1") for n in range(20)]), "1", None)
+
+    def store_and_inspect(classified, *buckets):
+        classified.explain()
+        changes, counts = store_classified(classified, *buckets)
+        changes.groupBy(KEY).count().explain()
+        read.extend(rows_read(spark, route.collect) for route in route_rows(changes))
+        return changes, counts
+
+    monkeypatch.setattr("claimdock.streaming.records.store_classified", store_and_inspect)
+    job._apply(landed_claims(spark, [(2, f"C{n}", "M1", "2") for n in range(50)]), "2", None)
+    assert read == [0, 30, 20]
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_null_repeated_cut_and_taken_ids_and_batches_without_changes(spark, folder, stream):
+    tape = LiveWarehouse(folder / "claim", CLAIM, "TAPE")
+    tape._apply(landed_claims(spark, [(1, "TAKEN", "M1", "0")]), "tape", None)
+    job, long_id = LiveWarehouse(folder / "claim", CLAIM), "x" * 70
+    batches = [
+        [(2, "C1", "M1", "1")] * 2 + [(2, long_id + "a", "M1", "2"), (2, long_id + "b", "M1", "3")],
+        [(3, "C1", "M1", "4")],
+        [(3, None, "M1", "5")] + [(3, "TAKEN", "M1", "6")] * 2,
+        [],
+        [(4, "C1", "M1", "7"), (1, long_id + "c", "M1", "8")],
+    ]
+    stream([landed_claims(spark, batch) for batch in batches], job.writer)
+    stored = tuples(job.table.read(), "claim_id", "paid_amount")
+    assert stored == [("C1", 7), ("TAKEN", 0), (long_id + "b", 3)]
+    aside = tuples(job.set_aside.read(), "paid_amount", "reason")
+    assert aside == [("5", "ClaimID; "), ("6", KEY_TAKEN), ("6", KEY_TAKEN)]
+
+
 def test_late_rows_count_once_in_their_own_window(folder, stream, claims):
     job = LandingMonitor(folder / "monitor")
     stream(claims, job.writer)
