@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimdock.functions.values import any_null
 from claimdock.sources.scratch import materialize
 
 # A key is hot from this many rows on. Any key beyond the busiest has under 0.01 percent of all.
@@ -40,11 +41,39 @@ class Lookup:
             busiest = stored.filter(is_hot).orderBy(F.desc(demand), *self.key)
             self._hot = materialize(busiest.limit(MAX_HOT_KEYS))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An ``inner`` or ``left`` join of the rows, which are read twice if any key is hot."""
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: str | None = None) -> DataFrame:
+        """An ``inner`` or ``left`` join of the rows, which are read twice if any key is hot.
+
+        For rows that are dear to compute, ``spread_by`` names a column of many values that has the
+        key's type. They are then read once, and those with a hot or null key are shuffled by it.
+        """
         if self._hot is None:
             return rows.join(self.values, self.key, how)
+        if spread_by:
+            return self._join_in_one_pass(rows, how, spread_by)
         hot, hot_values = F.broadcast(self._hot), F.broadcast(self._hot.filter(self._is_used))
         in_place = rows.join(hot, self.key, "left_semi").join(hot_values, self.key, how)
         shuffled = rows.join(hot, self.key, "left_anti").join(self.values, self.key, how)
         return shuffled.union(in_place)
+
+    def _join_in_one_pass(self, rows: DataFrame, how: str, spread_by: str) -> DataFrame:
+        def renamed(values: DataFrame, prefix: str) -> DataFrame:
+            marked = values.withColumn("_used", self._is_used)
+            return marked.toDF(*[f"{prefix}_{name}" for name in marked.columns])
+
+        def found(name: str) -> Column:
+            return F.coalesce(f"_hot_{name}", f"_cold_{name}")
+
+        is_cold = F.isnull(f"_hot_{self.key[0]}") & ~any_null(self.key)
+        meets_hot = [F.col(name) == F.col(f"_hot_{name}") for name in self.key]
+        meets_cold = [
+            F.when(is_cold, F.col(name)).otherwise(F.col(spread_by)) == F.col(f"_cold_{name}")
+            for name in self.key
+        ]
+        with_hot = rows.join(F.broadcast(renamed(self._hot, "_hot")), meets_hot, "left")
+        joined = with_hot.join(renamed(self.values, "_cold"), [is_cold, *meets_cold], "left")
+        if how == "inner":
+            joined = joined.filter(found("_used"))
+        names = [name for name in self.values.columns if name not in self.key]
+        values = [F.when(found("_used"), found(name)).alias(name) for name in names]
+        return joined.select(*dict.fromkeys([*self.key, *rows.columns]), *values)

@@ -46,8 +46,8 @@ def claim_mart(
 ) -> DataFrame:
     """One row per claim with its plan, provider, diagnoses and adjustments, from loaded tables.
 
-    Details are summed per claim before they are joined, so no claim is repeated. The busiest
-    members and providers are joined in place.
+    Details are summed per claim before they are joined, so no claim is repeated. The claims are
+    read once to find the busiest members and providers, which are broadcast, and once to be joined.
     """
     first = F.max(F.when(F.col("sequence_no") == "1", F.col("diagnosis_code")))
     details = (
@@ -66,12 +66,16 @@ def claim_mart(
     )
     ids = ("claim_sk", KEY, "claim_id", "member_id", "provider_id")
     mart = claims.select(*ids, "service_from_date", "claim_status", "paid_amount", "billed_amount")
-    for dimension, key, *attributes in (
-        (members, "member_id", "member_sk", "plan_code"),
-        (providers, "provider_id", "provider_sk", "provider_name", "specialty"),
-    ):
-        used = claims.groupBy(key).count().join(dimension.select(key, *attributes), key, "left")
-        mart = Lookup(used, [key], demand="count").join(mart, "left").drop("count")
+    dimensions = {
+        "member_id": members.select("member_id", "member_sk", "plan_code"),
+        "provider_id": providers.select("provider_id", "provider_sk", "provider_name", "specialty"),
+    }
+    references = claims.select(F.posexplode(F.array(*dimensions)).alias("dimension", "id"))
+    demand = materialize(references.groupBy("dimension", "id").count())
+    for number, (key, dimension) in enumerate(dimensions.items()):
+        counts = demand.filter(F.col("dimension") == number).select(F.col("id").alias(key), "count")
+        used = Lookup(counts.join(dimension, key, "left"), [key], demand="count")
+        mart = used.join(mart, "left", spread_by="claim_id").drop("count")
     sums = ("diagnosis_count", "adjustment_count", "adjustment_total")
     joined = mart.join(details, "claim_id", "left").withColumns({n: F.zeroifnull(n) for n in sums})
     return joined.select(*ids, *[name for name in joined.columns if name not in ids])

@@ -124,6 +124,20 @@ def test_a_lookup_equals_a_plain_join_but_spreads_the_hot_key(skewed, monkeypatc
         assert largest_task(plain) > ROWS / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("only", ["key % 5 < 3", "key % 5 > 2"], ids=["matched", "unmatched"])
+def test_a_lookup_in_one_pass_does_so_too(skewed, monkeypatch, how, only):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    sizes = skewed.groupBy("key").count()
+    lookup = skew.Lookup(sizes, ["key"], demand="count", only=F.expr(only))
+    joined = lookup.join(skewed, how, spread_by="id")
+    plain = skewed.join(sizes.filter(only), "key", how)
+    assert joined.columns == plain.columns
+    assert_same_rows(joined, records(plain))
+    assert largest_task(joined) < ROWS / 4
+
+
 @pytest.mark.parametrize("node_type", ["bigint", "string"])
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, node_type):
     pick = random.Random(5).randrange
